@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's, with expected rows and with earlier states."""
 
 import math
 from collections.abc import Iterable
@@ -50,6 +50,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def fingerprint(folder: Path) -> dict[str, tuple[int, bytes]]:
+    """Every file under a folder with its modification time and content."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path): (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

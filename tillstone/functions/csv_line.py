@@ -1,6 +1,6 @@
 """Taking apart a CSV line of any width.
 
-``from_csv`` pads and cuts a line to fit a schema. Checking a line needs the fields as they came.
+``from_csv`` pads and cuts a line to fit a schema. Checking a line needs all the fields it has.
 """
 
 from pyspark.sql import Column
@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.text import empty_to_null
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A comma and the field after it: the inside of a quoted field in group 1, any other in group 2.
+_COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array, quotes still on. Commas inside quotes do not split."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+    """The line's fields, unquoted. Inside quotes a comma is text, and a doubled quote is one."""
+    # A line holds no line break, which makes that a safe separator once the quotes are off.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n", -1)).otherwise(F.split(line, ",", -1))
 
 
 def field_text(fields: Column, index: Column | int) -> Column:
-    """The unquoted text of the field at ``index``, from 0. Null if it is empty or absent."""
-    field = F.get(fields, index)
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"')))
-    return empty_to_null(unquoted.otherwise(field))
+    """The field at ``index``, from 0. Null if it is empty or absent."""
+    return empty_to_null(F.get(fields, index))

@@ -14,7 +14,7 @@ MONTH_FIRST_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 PRICE_DECORATION = "₹,"
 
 _INT = r"\A[+-]?\d+\z"
-_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+_NUMBER = r"\A *([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity) *\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -31,7 +31,10 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Read a decimal number with optional sign, fraction, exponent and outer spaces."""
+    """Read a decimal number with optional sign, fraction, exponent and outer spaces.
+
+    ``NaN`` and ``Infinity`` are read too, so that every double survives being written as CSV.
+    """
     return F.when(text.rlike(_NUMBER), text).try_cast("double")
 
 

@@ -11,7 +11,7 @@ _WORD_START = r"(?!\A)(?=[A-Z][a-z])|(?<=[a-z0-9])(?=[A-Z])"
 
 def empty_to_null(text: Column) -> Column:
     """Null for empty text. Text of only spaces is a value and stays."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def normalize_text(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.clock import time_literal
@@ -26,6 +27,10 @@ FACT_COLUMNS = [
     "batch_id",
     "processed_at",
 ]
+_ORDER_TYPES = {field.name: field.dataType for field in ORDERS.clean_schema}
+FACT_SCHEMA = T.StructType(
+    [T.StructField(name, _ORDER_TYPES.get(name, T.StringType())) for name in FACT_COLUMNS]
+)
 
 
 def staging_rules(feed: Feed, columns: Sequence[str]) -> tuple[list[str], str]:

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.defaults import REPLAY_TIME, RUN_TIME
-from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, FEEDS, ORDERS, PRODUCTS, Feed
-from tillstone.operators import star
+from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.plans.journal import RunStopped
-from tillstone.plans.lakehouse import RAW_ORDERS, Lakehouse, RunReport
+from tillstone.plans.lakehouse import RAW_ORDERS, Lakehouse
 from tillstone.plans.landing import completeness
 from tillstone.plans.loading import count_raw, load_missing
 from tillstone.plans.modelling import build_dimension, build_star, check_marts, describe_models
@@ -214,16 +213,7 @@ def bronze_to_marts(
 ) -> DataFrame:
     """Take the latest landed batch through silver, raw and marts, and return its order fact."""
     lake = _lakehouse(spark, data_dir, output_dir)
-    return fact_after(lake, lake.run_batch(run_time))
-
-
-def fact_after(lake: Lakehouse, report: RunReport) -> DataFrame:
-    """The fact that a run has published. It has no rows if there was no complete batch to take."""
-    report.raise_if_broken()
-    if report.succeeded:
-        return lake.warehouse.read_mart(ORDERS)
-    empty = {feed: local_table(lake.spark, [], feed.clean_schema) for feed in FEEDS}
-    return star.fact(empty[ORDERS], {feed: star.key_map(empty[feed], feed) for feed in DIMENSION_FEEDS})
+    return lake.fact_after(lake.run_batch(run_time))
 
 
 def _backfilled(

@@ -2,9 +2,9 @@
 
 import json
 import logging
-import time
 from collections import Counter
 from collections.abc import Callable
+from time import sleep
 from typing import TypeVar
 from uuid import uuid4
 
@@ -96,7 +96,7 @@ class Journal:
                     self._record(batch_id, stage, revision, FAILED, error)
                     raise StageFailedError(batch_id, stage, _describe(error)) from error
                 self._record(batch_id, stage, revision, RETRYING, error)
-                time.sleep(waits.pop(0))
+                sleep(waits.pop(0))
             except BaseException as stop:
                 self._record(batch_id, stage, revision, STOPPED, stop)
                 raise

@@ -12,6 +12,7 @@ from tillstone.errors import IncompleteBatchError, UnknownBatchError
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, FEEDS, ORDERS, PRODUCTS
 from tillstone.operators.batches import rows_per_batch
 from tillstone.operators.checks import CHECK_COLUMNS, failed_checks
+from tillstone.operators.star import FACT_SCHEMA
 from tillstone.plans.journal import Journal, RunStopped, StageFailedError
 from tillstone.plans.landing import land
 from tillstone.plans.loading import load_batch
@@ -138,6 +139,13 @@ class Lakehouse:
         load_batch(self.silver, self.warehouse, batch_id, feeds)
         return refined
 
+    def fact_after(self, report: RunReport) -> DataFrame:
+        """The published fact after a run, or no rows if the run found no complete batch."""
+        report.raise_if_broken()
+        if report.succeeded:
+            return self.warehouse.read_mart(ORDERS)
+        return local_table(self.spark, [], FACT_SCHEMA)
+
     def layer_contents(self) -> DataFrame:
         """The rows that silver and raw hold of each feed and batch, and when they were cleaned."""
         layers = {"silver": self.silver.read, "raw": self.warehouse.read_raw}

@@ -6,8 +6,6 @@ the first that is not blank. It is *corrupt* if it has the wrong number of field
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,10 +115,7 @@ def _field(feed: Feed, name: str) -> Column:
 
 
 def _header_fits(feed: Feed) -> Column:
-    names = (
-        F.lower(_field(feed, name)) == header.lower() for name, header in zip(feed.columns, feed.header)
-    )
-    return reduce(and_, names, F.size("fields") == len(feed.header))
+    return F.lower(F.array_join("fields", "\n")) == "\n".join(feed.header).lower()
 
 
 def _first_bad_number(feed: Feed) -> Column:

@@ -41,23 +41,23 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     if share < 0.004:
         raise ValueError("The sketch cannot tell shares below 0.4% from its own error")
     listed_from = 0.75 * share
-    sketches = [
-        F.call_function("approx_top_k_accumulate", F.col(name), F.lit(_TRACKED_VALUES)).alias(name)
-        for name in columns
-    ]
+    tracked = F.lit(_TRACKED_VALUES)
 
-    def most_frequent(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), F.lit(_TRACKED_VALUES))
-        values = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / listed_from) + 1))
-        return F.struct(F.lit(name).alias("column_name"), values.alias("values"))
+    def sketch(name: str) -> Column:
+        state = F.call_function("approx_top_k_accumulate", F.col(name), tracked)
+        return F.struct(F.lit(name).alias("column_name"), state.alias("sketch"))
 
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(2 / listed_from)))
+    is_heavy = F.col("approx_rows") >= listed_from * F.col("total_rows")
     # Merging in two steps spares the last task from reading a sketch for every input partition.
     return (
-        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        rows.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), *sketches)
-        .agg(F.sum("rows").alias("total_rows"), F.array(*map(most_frequent, columns)).alias("found"))
-        .select("total_rows", F.inline("found"))
+        .agg(F.count("*").alias("rows"), F.array(*map(sketch, columns)).alias("sketches"))
+        .select("rows", F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), commonest.alias("values"))
         .select("column_name", F.inline("values").alias("heavy_value", "approx_rows"), "total_rows")
-        .where(F.isnotnull("heavy_value") & (F.col("approx_rows") >= listed_from * F.col("total_rows")))
+        .where(F.isnotnull("heavy_value") & is_heavy)
     )

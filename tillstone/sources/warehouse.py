@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstone.errors import TillstoneError
 from tillstone.feeds import FEEDS, Feed
 from tillstone.operators.star import staging_rules
 from tillstone.runtime import local_table
@@ -113,6 +114,8 @@ class Warehouse:
         return self.read_mart(feed)
 
     def read_mart(self, feed: Feed) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.mart_name(feed)):
+            raise TillstoneError(f"{self.mart_name(feed)} has not been built")
         return self.spark.table(self.mart_name(feed))
 
     def _mart(self, feed: Feed) -> VersionedTable:

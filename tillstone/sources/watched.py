@@ -8,16 +8,19 @@ Files must appear whole, for example by a rename. Names that start with ``.`` or
 files are ignored.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillstone.errors import RefusedFileError
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.clock import batch_id_of, in_utc
 from tillstone.operators.joins import lookup
 from tillstone.runtime import local_table, union_all
 from tillstone.scratch import materialize
-from tillstone.sources.csv_files import read_feed
+from tillstone.sources.csv_files import read_feed, write_feed
 from tillstone.sources.filesystem import Files
 from tillstone.sources.layers import BATCH_PREFIX, BINARY_FILE_SCHEMA
 
@@ -38,6 +41,14 @@ class WatchedFolder:
         self.root = self.files.qualified(root)
         self.uri = self.files.uri(root)
 
+    def drop(self, batch_id: str, feeds: Mapping[Feed, DataFrame]) -> None:
+        """Write rows of the bronze schemas as a new batch, the way the shop would."""
+        folders = {feed: f"{self.root}/{feed.name}/{BATCH_PREFIX}{batch_id}" for feed in feeds}
+        if any(map(self.files.exists, folders.values())):
+            raise RefusedFileError(f"Batch {batch_id} has already been dropped")
+        for feed, rows in feeds.items():
+            write_feed(rows, folders[feed], feed)
+
     def list_files(self) -> DataFrame:
         """The feeds' files: entity, batch, name and path below the root. None is opened."""
         reader = self.spark.read.option("recursiveFileLookup", True)

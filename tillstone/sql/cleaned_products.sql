@@ -4,7 +4,7 @@ SELECT
     nullif(product_name, '') AS product_name,
     nullif(category, '') AS category,
     CASE WHEN regexp_full_match(translate(price, '₹,', ''),
-                                ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                                ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity) *')
          THEN try_cast(translate(price, '₹, ', '') AS DOUBLE)
     END AS price,
     stock_quantity,

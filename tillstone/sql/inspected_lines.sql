@@ -3,7 +3,8 @@ SELECT
     *,
     try_cast(regexp_extract(fields[5], '^[+-]?\d+$') AS INT) AS whole_number,
     list_transform(fields[6:7], lambda field: try_cast(
-        regexp_extract(field, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+        regexp_extract(field, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity) *$', 1)
+        AS DOUBLE
     )) AS amounts,
     CASE WHEN len(fields) <> len(expected) OR entity = 'customers' THEN NULL
          WHEN fields[5] IS NOT NULL AND whole_number IS NULL THEN expected[5]
