@@ -18,6 +18,7 @@ from tillstone.operators.sales import sales
 from tillstone.runtime import session_settings
 from tillstone.scratch import materialize, shared_folder
 from tillstone.sources.tables import read_bronze, read_raw
+from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,6 +69,16 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_bucketed_snapshot_is_joined_where_it_lies(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["id"], bucketed=True)
+    table.replace(spark.range(100))
+    table.merge(spark.range(90, 110))
+    with session_settings(spark, WITHOUT_BROADCASTS):
+        for rows in (table.read(), table.rows_for(spark.range(5))):
+            above_snapshot = plan_of(rows).partition("Bucketed: true")[0]
+            assert "Exchange" not in above_snapshot.rpartition("SortMergeJoin")[2]
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "reports" in job.__module__])
 def test_reports_use_no_python_and_force_no_broadcast(spark, empty_dir, name):
     with session_settings(spark, WITHOUT_BROADCASTS):

@@ -1,6 +1,7 @@
 """Rebuilds and merges are all or nothing."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,9 @@ from tillstone.runtime import local_table
 from tillstone.sources.versioned import VersionedTable
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), keys=["key"], compact_after=3)
+@pytest.fixture(params=[False, True], ids=["plain", "bucketed"])
+def table(request, spark, tmp_path):
+    return VersionedTable(spark, str(tmp_path), keys=["key"], bucketed=request.param)
 
 
 @pytest.fixture
@@ -22,22 +23,32 @@ def rows(spark):
     return lambda *pairs: local_table(spark, pairs, "key string, value int")
 
 
-def test_merges_and_compactions_follow_a_dictionary(spark, table):
+@pytest.mark.parametrize(
+    ("columns", "keys", "bucketed"),
+    [
+        (["key"], list(zip("abcdefg")), False),
+        (["key"], list(zip("abcdefg")), True),
+        (["day", "kind"], list(product([None, "a", "b"], [None, "c"])), False),
+    ],
+    ids=["plain", "bucketed", "nulls in the key"],
+)
+def test_merges_and_compactions_follow_a_dictionary(spark, tmp_path, columns, keys, bucketed):
+    table = VersionedTable(spark, str(tmp_path), columns, bucketed, compact_after=3)
+    key_schema = ", ".join(f"{name} string" for name in columns)
     rng = random.Random(6)
     expected = {}
     for step in range(8):
-        changes = [(key, step, rng.random() < 0.3) for key in rng.sample([None, *"abcdef"], 4)]
-        table.merge(local_table(spark, changes, "key string, value int, _deleted boolean"))
-        for key, value, deleted in changes:
-            expected[key] = value
+        changes = [(*key, step, rng.random() < 0.3) for key in rng.sample(keys, 4)]
+        table.merge(local_table(spark, changes, f"{key_schema}, value int, _deleted boolean"))
+        for *key, value, deleted in changes:
+            expected[tuple(key)] = (*key, value)
             if deleted:
-                del expected[key]
-        assert_same_rows(rows_of(table.read()), expected.items())
+                del expected[tuple(key)]
+        assert_same_rows(rows_of(table.read()), expected.values())
 
-    reopened = VersionedTable(spark, table.root, keys=["key"])
-    wanted = [None, "a", "b", "b", "unknown"]
-    found = reopened.rows_for(local_table(spark, zip(wanted), "key string"))
-    assert_same_rows(rows_of(found), [pair for pair in expected.items() if pair[0] in wanted])
+    wanted = keys[:4] * 2
+    found = VersionedTable(spark, table.root, columns).rows_for(local_table(spark, wanted, key_schema))
+    assert_same_rows(rows_of(found), [row for key, row in expected.items() if key in wanted])
 
 
 def test_a_merge_that_fails_halfway_leaves_the_last_state(table, rows):

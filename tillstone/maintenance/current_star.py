@@ -28,7 +28,8 @@ class CurrentStar:
         self.spark = spark
         self.root = root
         self.tables = {
-            feed: VersionedTable(spark, f"{root}/{feed.mart}", keys=[feed.id]) for feed in FEEDS
+            feed: VersionedTable(spark, f"{root}/{feed.mart}", [feed.id], bucketed=feed is ORDERS)
+            for feed in FEEDS
         }
         self.late_keys = VersionedTable(spark, f"{root}/late_keys", keys=[ORDERS.id, "column_name"])
 

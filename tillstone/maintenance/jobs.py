@@ -97,7 +97,7 @@ def rollback_batch(
     orders = read_raw(spark, data_dir, ORDERS)
     warehouse = Warehouse(spark, f"{root}/warehouse").open()
     warehouse.write_raw(ORDERS, orders)
-    current = VersionedTable(spark, f"{root}/current_orders", keys=[ORDERS.id])
+    current = VersionedTable(spark, f"{root}/current_orders", keys=[ORDERS.id], bucketed=True)
     current.replace(current_rows(warehouse.read_raw(ORDERS), ORDERS))
 
     chosen = max(warehouse.loaded_batches(ORDERS), default=None) if batch_id is None else batch_id
@@ -119,4 +119,4 @@ def _all_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def _merged_table(spark: SparkSession, output_dir: str | None, feed: Feed) -> VersionedTable:
     root = f"{output_folder(spark, output_dir)}/merged/{feed.mart}"
-    return VersionedTable(spark, root, keys=[feed.id])
+    return VersionedTable(spark, root, keys=[feed.id], bucketed=True)

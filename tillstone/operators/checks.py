@@ -4,7 +4,7 @@ A table may have a ``copies`` column, as :func:`tillstone.operators.star.counted
 Each of its rows then counts that many times.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from tillstone.runtime import union_all
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 RELATIONSHIPS = "relationships"
+_KINDS = (UNIQUE, NOT_NULL, RELATIONSHIPS)
 
 CHECK_COLUMNS = ["model", "column_name", "check_name"]
 
@@ -35,7 +36,7 @@ class Check:
     parent: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
-        if self.name not in (UNIQUE, NOT_NULL, RELATIONSHIPS):
+        if self.name not in _KINDS:
             raise ValueError(f"Unknown check: {self.name}")
         if (self.name == RELATIONSHIPS) != (self.parent is not None):
             raise ValueError("A relationship check needs a parent, and no other check takes one")
@@ -68,9 +69,10 @@ def mart_checks(name: str | None = None, model: str | None = None) -> list[Check
     ]
 
 
-def repeated_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value that more than one row holds, with their number as ``n_records``."""
-    return _value_counts(rows, column, by).where(F.col("n_records") > 1)
+    counts = rows.groupBy(column).agg(F.sum(_weight(rows)).alias("n_records"))
+    return counts.where(F.isnotnull(column) & (F.col("n_records") > 1))
 
 
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,12 +81,10 @@ def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("column_name", F.explode(names)).where(F.isnotnull("column_name"))
 
 
-def orphan_rows(
-    rows: DataFrame, column: str, parent: DataFrame, parent_column: str, by: Sequence[str] = ()
-) -> DataFrame:
+def orphan_rows(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose non-null ``column`` no row of ``parent`` has in ``parent_column``."""
-    known = parent.select(*by, F.col(parent_column).alias(column)).distinct()
-    return lookup(rows.where(F.isnotnull(column)), known, [*by, column], "left_anti")
+    known = parent.select(F.col(parent_column).alias(column)).distinct()
+    return lookup(rows.where(F.isnotnull(column)), known, column, "left_anti")
 
 
 def run_checks(
@@ -97,17 +97,40 @@ def run_checks(
     Failures are repeated values for a uniqueness check, and rows for the others. With ``groups``,
     a table of values that the models' columns of the same names take, every group is checked on
     its own, even one in which a model has no rows.
+
+    All checks share one scan of each model and one shuffle, and there is no join: counting the
+    rows that hold each value of a column answers all three kinds of check on it.
     """
-    by = groups.columns if groups is not None else []
-    tallies = list(_tallies(models, checks, by))
-    if groups is not None:
-        tallies.append(groups.select(*by, F.array(*map(_tally, checks)).alias("tallies")))
-    return (
-        union_all(tallies)
-        .select(*by, F.inline("tallies"))
-        .groupBy(*by, *CHECK_COLUMNS)
-        .agg(F.sum("model_rows").alias("model_rows"), F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
+    if groups is None:
+        groups = models[checks[0].model].sparkSession.range(1, numPartitions=1).select()
+    by = groups.columns
+    subjects = _subjects(checks)
+    rows, is_filled = F.col("rows"), F.isnotnull("value")
+    findings = (
+        _cells(models, subjects, groups)
+        .groupBy(*by, "subject", "value")
+        .agg(F.sum("rows").alias("rows"), F.bool_or("in_parent").alias("in_parent"))
+        .groupBy(*by, "subject")
+        .agg(
+            F.sum(rows).alias("model_rows"),
+            F.count_if(is_filled & (rows > 1)).alias(UNIQUE),
+            F.sum(F.when(is_filled, 0).otherwise(rows)).alias(NOT_NULL),
+            F.sum(F.when(is_filled & ~F.col("in_parent"), rows).otherwise(0)).alias(RELATIONSHIPS),
+        )
+    )
+
+    def of_subject(values: list) -> Column:
+        return F.get(F.lit(values), "subject")
+
+    failures = F.coalesce(*(F.when(F.col("check_name") == name, F.col(name)) for name in _KINDS))
+    return findings.withColumn("check_name", F.explode(of_subject([s.names for s in subjects]))).select(
+        *by,
+        of_subject([subject.model for subject in subjects]).alias("model"),
+        of_subject([subject.column for subject in subjects]).alias("column_name"),
+        "check_name",
+        "model_rows",
+        failures.alias("failures"),
+        (failures == 0).alias("passed"),
     )
 
 
@@ -128,43 +151,55 @@ def _weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
-def _value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    filled = rows.where(F.isnotnull(column))
-    return filled.groupBy(*by, column).agg(F.sum(_weight(rows)).alias("n_records"))
-
-
-def _tally(check: Check, failures: Column | int = 0, model_rows: Column | int = 0) -> Column:
-    return F.struct(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        F.coalesce(F.lit(model_rows), F.lit(0)).cast("bigint").alias("model_rows"),
-        F.coalesce(F.lit(failures), F.lit(0)).cast("bigint").alias("failures"),
-    )
+@dataclass
+class _Subject:
+    """A column, with the names of the checks on it and the parent that one of them needs."""
 
+    model: str
+    column: str
+    parent: tuple[str, str] | None
+    names: list[str]
 
-def _tallies(
-    models: Mapping[str, DataFrame], checks: Sequence[Check], by: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Partial results: one scan per model for its size and all its nulls, then one per check."""
-
-    def summary(rows: DataFrame, *tallies: Column) -> DataFrame:
-        return rows.groupBy(*by).agg(F.array(*tallies).alias("tallies"))
-
-    def size_and_nulls(check: Check) -> Column:
-        weight = _weight(models[check.model])
-        nulls = F.sum(F.when(F.isnull(check.column), weight)) if check.name == NOT_NULL else 0
-        return _tally(check, nulls, F.sum(weight))
-
-    for model in dict.fromkeys(check.model for check in checks):
-        yield summary(models[model], *(size_and_nulls(c) for c in checks if c.model == model))
 
+def _subjects(checks: Sequence[Check]) -> list[_Subject]:
+    parents = {(check.model, check.column): check.parent for check in checks if check.parent}
+    names: dict[tuple, list[str]] = {}
     for check in checks:
-        rows = models[check.model]
-        if check.name == UNIQUE:
-            yield summary(repeated_values(rows, check.column, by), _tally(check, F.count("*")))
-        elif check.name == RELATIONSHIPS:
-            parent, parent_column = check.parent
-            values = _value_counts(rows, check.column, by)
-            orphans = orphan_rows(values, check.column, models[parent], parent_column, by)
-            yield summary(orphans, _tally(check, F.sum("n_records")))
+        parent = check.parent or parents.get((check.model, check.column))
+        names.setdefault((check.model, check.column, parent), []).append(check.name)
+    return [_Subject(*subject, check_names) for subject, check_names in names.items()]
+
+
+def _cells(models: Mapping[str, DataFrame], subjects: list[_Subject], groups: DataFrame) -> DataFrame:
+    """Every ``value`` of each numbered ``subject`` with its ``rows``, and those of its parent."""
+    by = groups.columns
+    cells: dict[str, list[Column]] = {}
+
+    def add(model: str, number: int, value: Column, in_parent: bool) -> None:
+        rows = F.lit(0) if in_parent else _weight(models[model])
+        cell = F.struct(
+            F.lit(number).alias("subject"),
+            value.cast("string").alias("value"),
+            rows.cast("bigint").alias("rows"),
+            F.lit(in_parent).alias("in_parent"),
+        )
+        cells.setdefault(model, []).append(cell)
+
+    for number, subject in enumerate(subjects):
+        value = F.col(subject.column)
+        if subject.names == [NOT_NULL]:
+            # Only nulls matter, so all other values are made one and fold before the shuffle.
+            value = F.when(value.isNotNull(), "")
+        add(subject.model, number, value, in_parent=False)
+        if subject.parent:
+            parent, parent_column = subject.parent
+            add(parent, number, F.col(parent_column), in_parent=True)
+
+    # A cell of no rows for every subject gives empty models their results too.
+    blanks = groups.select(
+        *by,
+        F.explode(F.sequence(F.lit(0), F.lit(len(subjects) - 1))).alias("subject"),
+        F.lit(0).cast("bigint").alias("rows"),
+    )
+    found = (models[model].select(*by, F.inline(F.array(*own))) for model, own in cells.items())
+    return union_all([*found, blanks], fill_missing=True)

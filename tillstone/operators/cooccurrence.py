@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
 from tillstone.operators.versions import top_per_group
+from tillstone.runtime import shuffle_partitions
 from tillstone.scratch import materialize
 
 SMALL_BASKET = 256
@@ -150,5 +151,4 @@ def _read_baskets(readers: DataFrame, large: DataFrame, chunk_size: int) -> Data
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition, since Spark cannot foresee how much these rows will grow."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ANY_NUMBER = 2**30
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
@@ -14,10 +16,11 @@ def lookup(
     Spark broadcasts ``table`` only while it is under the session's size threshold. Beyond that,
     adaptive execution splits a hot key over many tasks, but only if both sides come straight
     from a shuffle. A table that was just grouped by the join key would be joined in place and
-    prevent this, so it is rebalanced first.
+    prevent this. Coalescing it to more partitions than it has moves no row, but makes Spark
+    forget how it is partitioned.
     """
     condition = on if isinstance(on, (str, Column)) else list(on)
-    return rows.join(table.hint("rebalance"), condition, how)
+    return rows.join(table.coalesce(_ANY_NUMBER), condition, how)
 
 
 def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, at: str, since: str) -> DataFrame:

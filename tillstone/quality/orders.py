@@ -9,6 +9,7 @@ from tillstone.feeds import DIMENSION_FEEDS, ORDERS, Feed
 from tillstone.functions.money import line_total, money, money_or_zero
 from tillstone.operators import star
 from tillstone.operators.checks import mart_checks, require_passing
+from tillstone.operators.joins import lookup
 from tillstone.operators.versions import current_rows, flag_current
 from tillstone.runtime import union_all
 from tillstone.scratch import materialize
@@ -35,36 +36,33 @@ def unknown_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
     ``likely_id`` is a known id that differs only in case or outer spaces.
     """
-
-    def loosely(name: str) -> Column:
-        return F.upper(F.trim(name)).alias("loose_id")
+    ids = [feed.id for feed in DIMENSION_FEEDS]
+    loose_id = F.upper(F.trim("missing_id")).alias("loose_id")
 
     def named(feed: Feed) -> list[Column]:
         return [F.lit(feed.name).alias("dimension"), F.col(feed.id).alias("missing_id")]
 
-    orders = current_rows(raw[ORDERS], ORDERS, "batch_id", "customer_id", "product_id", "total_amount")
+    current = current_rows(raw[ORDERS], ORDERS, "batch_id", *ids, "total_amount")
+    mentions = current.select(
+        "batch_id",
+        "total_amount",
+        F.inline(F.array(*(F.struct(*named(feed)) for feed in DIMENSION_FEEDS))),
+    )
+    known = union_all(raw[feed].select(*named(feed)) for feed in DIMENSION_FEEDS).distinct()
     weights = (
-        orders.withColumn("amount", money_or_zero(F.col("total_amount")))
-        .select("*", F.inline(F.array(*(F.struct(*named(feed)) for feed in DIMENSION_FEEDS))))
+        lookup(mentions, known, ["dimension", "missing_id"], "left_anti")
         .where(F.isnotnull("missing_id"))
         .groupBy("dimension", "missing_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.sum("amount").cast("double").alias("amount"),
+            F.sum(money_or_zero(F.col("total_amount"))).cast("double").alias("amount"),
             F.min("batch_id").alias("first_batch"),
             F.max("batch_id").alias("last_batch"),
         )
     )
-    known = union_all(raw[feed].select(*named(feed)) for feed in DIMENSION_FEEDS).dropna().distinct()
-    likely = known.groupBy("dimension", loosely("missing_id")).agg(
-        F.min("missing_id").alias("likely_id")
-    )
-    return (
-        weights.join(known, ["dimension", "missing_id"], "left_anti")
-        .select("*", loosely("missing_id"))
-        .join(likely, ["dimension", "loose_id"], "left")
-        .select(*weights.columns, "likely_id")
-    )
+    likely = known.groupBy("dimension", loose_id).agg(F.min("missing_id").alias("likely_id"))
+    matched = weights.select("*", loose_id).join(likely, ["dimension", "loose_id"], "left")
+    return matched.select(*weights.columns, "likely_id")
 
 
 def judge_orders(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataFrame:

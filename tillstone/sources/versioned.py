@@ -4,27 +4,26 @@ Parquet has no transactions, so nothing is changed in place. Each write goes to
 counts only once a marker names it. A job that stops halfway leaves the last finished state as it
 was. A merge writes only the rows that change, and reading lays them over the last snapshot::
 
-    ROOT/0000000000-snapshot-5f2c.../   all rows
-    ROOT/0000000001-changes-9be1.../    rows that were added, replaced or deleted since
-    ROOT/_finished/                     an empty marker for each folder that counts
+    ROOT/0000000000-snapshot-64-5f2c.../   all rows, here in 64 buckets
+    ROOT/0000000001-changes-0-9be1.../     rows that were added, replaced or deleted since
+    ROOT/_finished/                        an empty marker for each folder that counts
 
 A table takes one writer at a time. Old folders are never deleted here; see
 :meth:`VersionedTable.superseded`.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
 from tillstone.operators.versions import greatest_per_group
-from tillstone.runtime import union_all
+from tillstone.runtime import shuffle_partitions, union_all
+from tillstone.sources.external import read_bucketed, write_bucketed
 from tillstone.sources.filesystem import Files
 
 DELETED = "_deleted"
@@ -33,32 +32,55 @@ _VERSION = "_version"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+Audit = Callable[[DataFrame], None]
+
 
 class _Version(NamedTuple):
     number: int
     kind: str
-    folder: str
+    buckets: int
+    token: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Version":
+        number, kind, buckets, token = name.split("-")
+        return cls(int(number), kind, int(buckets), token)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.buckets}-{self.token}"
 
 
 class VersionedTable:
     """A stored table with all-or-nothing rebuilds and merges.
 
     Args:
-        keys: The columns that identify a row. Null is a key value like any other. A table without
-            keys is a log, to which a merge only appends.
+        keys: The columns that identify a row. A single key is an id and is never null; in a key
+            of several columns, null is a value like any other. A table without keys is a log, to
+            which a merge only appends.
+        bucketed: Store snapshots in buckets of the single key. Merging and reading then shuffle
+            only the batch and the changes, never the snapshot.
         compact_after: The number of merges after which a new snapshot is written, so that
             reading does not slow down without end.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str] = (), compact_after: int = 24
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        bucketed: bool = False,
+        compact_after: int = 24,
     ) -> None:
+        if bucketed and len(keys) != 1:
+            raise ValueError("A bucketed table has exactly one key")
         self.spark = spark
         self.keys = list(keys)
+        self.bucketed = bucketed
         self.compact_after = compact_after
         self._files = Files(spark)
         self.root = self._files.qualified(root)
-        self._schemas: dict[str, StructType] = {}
+        self._opened: dict[_Version, DataFrame] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been written, or anything with a version below ``before``."""
@@ -66,34 +88,33 @@ class VersionedTable:
 
     def location(self) -> str:
         """The plain Parquet folder of the newest snapshot, for readers outside the library."""
-        return self._require_live()[0].folder
+        return self._folder(self._require_live()[0])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before`` was written."""
-        snapshot, *merges = self._layers(before)
-        if not (merges and self.keys):
-            return union_all([snapshot, *merges]).drop(_VERSION, DELETED)
-        changes = union_all(merges)
-        untouched = self._match(snapshot.drop(_VERSION, DELETED), changes, "left_anti")
-        return untouched.unionByName(self._newest(changes, len(merges)))
+        snapshot, changes = self._parts(before)
+        if changes is None:
+            return snapshot
+        if not self.keys:
+            return snapshot.unionByName(changes.drop(_VERSION, DELETED))
+        return self._match(snapshot, changes, "left_anti").unionByName(self._newest(changes))
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows whose keys occur in ``wanted``.
-
-        While ``wanted`` is small enough to broadcast, the table is scanned but not shuffled.
-        """
-        layers = self._layers(before)
-        return self._newest(self._match(union_all(layers), wanted, "left_semi"), len(layers))
-
-    def replace(
-        self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+        """Like :meth:`read`, but only the rows whose keys occur in ``wanted``."""
+        snapshot, changes = self._parts(before)
+        keys = wanted.select(*self.keys).distinct()
+        stored = self._match(snapshot, keys, "left_semi")
+        if changes is None:
+            return stored
+        changed = self._match(changes, keys, "left_semi")
+        return self._newest(stored.unionByName(changed, allowMissingColumns=True))
+
+    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Rebuild the table as ``rows``, and return it read back.
 
         ``audit`` sees the stored rows first. If it raises, the table stays as it was.
         """
-        self._write(rows, self._next_number(), _SNAPSHOT, audit)
-        return self.read()
+        return self._write_snapshot(rows, self._next_number(), audit)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key, and delete those whose ``_deleted`` column is true.
@@ -106,9 +127,11 @@ class VersionedTable:
         if number < following - 1:
             raise TillstoneError(f"{self.root} is past version {number}; was a checkpoint lost?")
         if not self.exists(before=number):
-            self._write(_surviving(changes), number, _SNAPSHOT)
+            self._write_snapshot(_surviving(changes), number)
             return
-        self._write(changes, number, _CHANGES)
+        merged = _Version(number, _CHANGES, 0, uuid4().hex)
+        changes.write.parquet(self._folder(merged))
+        self._finish(merged)
         if len(self._live()) > self.compact_after:
             self.compact()
 
@@ -116,62 +139,73 @@ class VersionedTable:
         """Fold the merges since the last snapshot into a new one. The rows stay the same."""
         newest = self._require_live()[-1]
         if newest.kind == _CHANGES:
-            self._write(self.read(), newest.number, _SNAPSHOT)
+            self._write_snapshot(self.read(), newest.number)
 
     def superseded(self) -> list[str]:
         """Folders that neither the present state nor the one before needs, safe to expire."""
         newest = self._next_number() - 1
-        needed = {version.folder for version in (*self._live(), *self._live(before=newest))}
-        versions = self._parse(self._files.names(self.root))
-        return [v.folder for v in versions if v.number < newest and v.folder not in needed]
-
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        live = self._require_live(before)
-        schema = StructType([*self._schema(live[0].folder)]).add(DELETED, "boolean")
-        return [
-            self.spark.read.schema(schema).parquet(folder).withColumn(_VERSION, F.lit(number))
-            for number, _, folder in live
-        ]
+        needed = {*self._live(), *self._live(before=newest)}
+        older = (version for version in self._list(self.root) if version.number < newest)
+        return [self._folder(version) for version in older if version not in needed]
+
+    def _write_snapshot(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
+        buckets = shuffle_partitions(self.spark) if self.bucketed else 0
+        version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
+        if buckets:
+            write_bucketed(rows, self._folder(version), self.keys[0], buckets)
+        else:
+            rows.write.parquet(self._folder(version))
+        stored = self._open_snapshot(version, rows.schema)
+        if audit:
+            audit(stored)
+        self._finish(version)
+        return stored
+
+    def _open_snapshot(self, version: _Version, schema: StructType | None = None) -> DataFrame:
+        if version not in self._opened:
+            folder = self._folder(version)
+            schema = schema or self.spark.read.parquet(folder).schema
+            if version.buckets and self.keys:
+                rows = read_bucketed(self.spark, schema, folder, self.keys[0], version.buckets)
+            else:
+                rows = self.spark.read.schema(schema).parquet(folder)
+            self._opened = {version: rows}
+        return self._opened[version]
+
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot, and the rows of any later merges with their version numbers."""
+        first, *merges = self._require_live(before)
+        snapshot = self._open_snapshot(first)
+        if not merges:
+            return snapshot, None
+        reader = self.spark.read.schema(StructType([*snapshot.schema]).add(DELETED, "boolean"))
+        return snapshot, union_all(
+            reader.parquet(self._folder(merge)).withColumn(_VERSION, F.lit(merge.number))
+            for merge in merges
+        )
+
+    def _key(self) -> Column:
+        return F.col(self.keys[0]) if len(self.keys) == 1 else F.struct(*self.keys)
 
     def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))
-        return rows.join(keys.distinct(), same, how)
+        return rows.join(other.select(self._key().alias("_key")), self._key() == F.col("_key"), how)
 
-    def _newest(self, rows: DataFrame, layer_count: int) -> DataFrame:
-        if layer_count > 1:
-            rows = greatest_per_group(rows, self.keys, [_VERSION])
-        return _surviving(rows).drop(_VERSION)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return _surviving(greatest_per_group(rows, self.keys, [_VERSION])).drop(_VERSION)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        kind: str,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        name = f"{number:010d}-{kind}-{uuid4().hex}"
-        folder = f"{self.root}/{name}"
-        rows.write.parquet(folder)
-        if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(folder))
-        self._files.create(f"{self.root}/_finished/{name}")
-        if kind == _SNAPSHOT:
-            self._schemas = {folder: rows.schema}
+    def _folder(self, version: _Version) -> str:
+        return f"{self.root}/{version.name}"
 
-    def _schema(self, folder: str) -> StructType:
-        if folder not in self._schemas:
-            self._schemas[folder] = self.spark.read.parquet(folder).schema
-        return self._schemas[folder]
+    def _finish(self, version: _Version) -> None:
+        self._files.create(f"{self.root}/_finished/{version.name}")
 
-    def _parse(self, names: list[str]) -> list[_Version]:
-        parts = (name.split("-") + [name] for name in names if name[0].isdigit())
-        return [_Version(int(number), kind, f"{self.root}/{name}") for number, kind, _, name in parts]
+    def _list(self, folder: str) -> list[_Version]:
+        return [_Version.parse(name) for name in self._files.names(folder) if name[0].isdigit()]
 
     def _live(self, before: int | None = None) -> list[_Version]:
         """The newest snapshot and the merges after it."""
         live: list[_Version] = []
-        for version in self._parse(self._files.names(f"{self.root}/_finished")):
+        for version in self._list(f"{self.root}/_finished"):
             if before is not None and version.number >= before:
                 break
             if version.kind == _SNAPSHOT:

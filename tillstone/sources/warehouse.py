@@ -11,6 +11,7 @@ from tillstone.errors import TillstoneError
 from tillstone.feeds import FEEDS, Feed
 from tillstone.operators.star import staging_rules
 from tillstone.runtime import local_table
+from tillstone.sources.external import create_external_table, quoted
 from tillstone.sources.filesystem import Files
 from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.versioned import VersionedTable
@@ -48,7 +49,7 @@ class Warehouse:
 
     def create_namespaces(self) -> "Warehouse":
         for layer in LAYERS:
-            location = _quoted(f"{self.root}/{layer}")
+            location = quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
         return self
 
@@ -97,7 +98,7 @@ class Warehouse:
         """Define a feed's staging view over its raw table, or over one batch of it."""
         select_list, condition = staging_rules(feed, feed.clean_schema.names)
         if batch_id is not None:
-            condition += f" AND batch_id = {_quoted(batch_id)}"
+            condition += f" AND batch_id = {quoted(batch_id)}"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.staging_name(feed)} AS "
             f"SELECT {', '.join(select_list)} FROM {self.raw_name(feed)} WHERE {condition}"
@@ -124,26 +125,15 @@ class Warehouse:
     def _register_raw(self, feed: Feed) -> None:
         folder = self._raw.folder(feed)
         self._files.make_folder(folder)
-        self._create(self.raw_name(feed), feed.clean_schema, folder, "PARTITIONED BY (batch_id)")
+        layout = "PARTITIONED BY (batch_id)"
+        create_external_table(self.spark, self.raw_name(feed), feed.clean_schema, folder, layout)
         if self.loaded_batches(feed):
             self.spark.catalog.recoverPartitions(self.raw_name(feed))
 
     def _point(self, table: str, schema: StructType, location: str) -> None:
         if self.spark.catalog.tableExists(table):
             if self.spark.table(table).schema == schema:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(location)}")
                 return
             self.spark.sql(f"DROP TABLE {table}")
-        self._create(table, schema, location)
-
-    def _create(self, table: str, schema: StructType, location: str, layout: str = "") -> None:
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"{layout} LOCATION {_quoted(location)}"
-        )
-
-
-def _quoted(text: str) -> str:
-    """``text`` as a SQL string, for statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        create_external_table(self.spark, table, schema, location)

@@ -20,12 +20,13 @@ class LiveTable(ABC):
     """
 
     keys: Sequence[str]
+    bucketed: bool = False
     state: dict[str, str] | None = None
 
     def __init__(self, source: DataFrame, root: str) -> None:
         self.spark = source.sparkSession
         self.root = root
-        self.table = VersionedTable(self.spark, f"{root}/table", self.keys)
+        self.table = VersionedTable(self.spark, f"{root}/table", self.keys, self.bucketed)
         self._stream = self.transform(source)
 
     @abstractmethod

@@ -20,6 +20,7 @@ class CurrentOrders(LiveTable):
     """Each order's newest row, its first batch and the number of times it was delivered."""
 
     keys = (ORDERS.id,)
+    bucketed = True
     state = STATE_PER_ORDER
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class DailySales(LiveTable):
     def __init__(self, source: DataFrame, products: DataFrame, root: str) -> None:
         super().__init__(source, root)
         self.products = products
-        self.booked = VersionedTable(self.spark, f"{root}/booked_orders", keys=[ORDERS.id])
+        self.booked = VersionedTable(self.spark, f"{root}/booked", [ORDERS.id], bucketed=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return clean(source, ORDERS)
