@@ -33,14 +33,17 @@ SCHEMAS = {
 
 _TEXTS = [None, "", " ", "Alpha", " Alpha ", "alpha", "\tBeta", "Émile ", 'a,"b"', "c\\", "𝒵", "Ｚ"]
 _AMOUNTS = [None, 0.0, -0.0, 0.005, -0.005, 1.005, 2.675, 10.0, 20.0, -35.5, 99.994, 1e9, NAN, INF]
-_DAYS = [date(2024, 12, 31) - timedelta(back) for back in (-3, 0, 1, 6, 7, 27, 28, 60, 95, 200, 366)]
+_DAYS = [date(2024, 12, 31) - timedelta(n) for n in (-3, 0, 1, 6, 7, 27, 28, 60, 95, 200, 366)]
+_EMAILS = [f"é{n or ''}@mail.example" for n in range(70)]
+_STATUSES = ["pending", "Shipped", " DELIVERED ", "Cancelled", "cancelled\t", "Held"]
+_PRICES = ["5", "5.0", "₹5", "-₹5", "₹1,23,456.50", " 7 ", "\t7", "1e3", ".5", "$5", "₹"]
 _POOLS = {
     "customer_id": [None, "", "  ", " C1", "c2", *["C1"] * 12, *(f"C{n}" for n in range(2, 26))],
     "product_id": [None, "", "  ", "P1 ", "p2", *["P1"] * 6, *(f"P{n}" for n in range(2, 20))],
     "order_id": [None, "", "  ", *["O1"] * 60, *(f"O{n}" for n in range(2, 300))],
-    "email": [None, "", " ", "none", " É@Mail.Example ", *(f"é{n or ''}@mail.example" for n in range(70))],
+    "email": [None, "", " ", "none", " É@Mail.Example ", *_EMAILS],
     "phone_number": [None, "", "n/a", "0000", "000-01", *(f"+000 {n:02d}" for n in range(90))],
-    "status": [None, "", " ", "pending", "Shipped", " DELIVERED ", "Cancelled", "cancelled\t", "Held"],
+    "status": [None, "", " ", *_STATUSES],
     "payment_method": [None, "", "UPI", "upi", "COD"],
     "category": [None, "", "Toys", "Toys ", "Books"],
 }
@@ -58,7 +61,7 @@ _BRONZE_POOLS = {
         *("2/29/2025", "25/12/2024", "2025-1-2", "1/2/25", " 2025-01-02", "2025-01-02\n"),
         *("+12025-01-02", "0000-00-00", "2025-01-02 10:30:00", "1500-03-01"),
     ],
-    Kind.PRICE: [None, "", "5", "5.0", "₹5", "-₹5", "₹1,23,456.50", " 7 ", "\t7", "1e3", ".5", "$5", "₹"],
+    Kind.PRICE: [None, "", *_PRICES],
 }
 _CSV_POOLS = {
     **_BRONZE_POOLS,
@@ -132,10 +135,13 @@ def _values(rng: random.Random, feed: Feed, pools: dict) -> dict:
     return {name: rng.choice(_POOLS.get(name, pools[kind])) for name, kind in feed.kinds.items()}
 
 
-def _rows(rng: random.Random, feed: Feed, count: int, pools: dict, batches: list[str]) -> list[dict]:
+def _rows(
+    rng: random.Random, feed: Feed, count: int, pools: dict, batches: list[str]
+) -> list[dict]:
     def fresh() -> dict:
         batch_id = rng.choice(batches)
-        processed_at = datetime.fromisoformat(batch_id[:10]) + timedelta(hours=rng.choice([2, 3, 30]))
+        delay = timedelta(hours=rng.choice([2, 3, 30]))
+        processed_at = datetime.fromisoformat(batch_id[:10]) + delay
         return {**_values(rng, feed, pools), "batch_id": batch_id, "processed_at": processed_at}
 
     rows = [fresh() for _ in range(count)]
@@ -153,7 +159,8 @@ def _csv_line(rng: random.Random, feed: Feed) -> str:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     fields = [field(value) for value in _values(rng, feed, _CSV_POOLS).values()]
-    damaged = ["", "  ", ",".join(fields[:3]), ",".join([*fields, ""]), "a;b;c", ",".join(feed.header)]
+    short, overlong = ",".join(fields[:3]), ",".join([*fields, ""])
+    damaged = ["", "  ", short, overlong, "a;b;c", ",".join(feed.header)]
     return rng.choice(damaged) if rng.random() < 0.15 else ",".join(fields)
 
 
@@ -175,7 +182,7 @@ def _dropped_lines(rng: random.Random) -> list[dict]:
             headers = {
                 "plain.csv": [header],
                 "_a b+c%20*é/.csv.gz": [header.upper().replace("ORDERID", '"ORDERID"')],
-                "swapped.csv": [",".join([*reversed(feed.header), "", "ERPRegion2Code", "Ship To"])],
+                "swapped.csv": [",".join([*feed.header[::-1], "", "ERPRegion2Code", "Ship To"])],
                 "marked.csv": ["\N{BYTE ORDER MARK}" + header],
                 "two_headers.csv": ["", header],
                 "headless.csv": [],

@@ -11,7 +11,9 @@ from tillstone.sql import statement_for
 
 
 def start_comparisons(
-    request: pytest.FixtureRequest, spark: SparkSession, jobs: Mapping[str, Callable[..., DataFrame]]
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    jobs: Mapping[str, Callable[..., DataFrame]],
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the work of every selected test that uses the requesting fixture.
 

@@ -70,7 +70,7 @@ def test_order_value_quantiles(spark, data_dir):
 
 
 def test_heavy_values_are_found_across_many_partitions(spark):
-    value = "CASE WHEN id < 1000 THEN 'front' WHEN id % 3 = 0 THEN NULL ELSE string(id) END AS value"
+    value = "CASE WHEN id < 1000 THEN 'front' WHEN id % 3 > 0 THEN string(id) END AS value"
     rows = spark.range(0, 100_000, numPartitions=300).selectExpr(value)
     [(_, heavy, estimate, total)] = rows_of(heavy_values(rows, ["value"]))
     assert (heavy, total) == ("front", 100_000) and abs(estimate - 1000) <= 250

@@ -80,7 +80,9 @@ def stored_places(spark, root):
         (feed.name, *row)
         for feed in FEEDS
         for row in rows_of(
-            VersionedTable(spark, f"{root}/{feed.name}").read().select("batch_id", "file_name", "line_no")
+            VersionedTable(spark, f"{root}/{feed.name}")
+            .read()
+            .select("batch_id", "file_name", "line_no")
         )
     ]
 
@@ -113,7 +115,8 @@ def test_landing_copies_bytes_and_takes_the_batch_from_the_clock(watched, inbox,
         os.utime(inbox / name, (dropped_at, dropped_at))
 
     landing = land(watched, bronze)
-    assert (landing.copied, landing.incomplete, landing.succeeded) == (2, ["2025-03-09_02-30"], False)
+    assert (landing.copied, landing.incomplete) == (2, ["2025-03-09_02-30"])
+    assert not landing.succeeded
     assert {path: data for path, (_, data) in fingerprint(tmp_path / "bronze").items()} == {
         f"{tmp_path}/bronze/orders/batch_id=2025-03-09_02-30/orders.csv": content,
         f"{tmp_path}/bronze/customers/batch_id=2025-03-09_02-30/a b+c%20.csv": content,

@@ -80,7 +80,7 @@ def test_refining_counts_rows_as_it_writes_them(lake, tmp_path):
     refined = refine_batch(lake.bronze, lake.silver, RUN_TIME)
     assert (refined.rows_read[ORDERS], refined.rows_written[ORDERS]) == (3, 2)
     summary = describe_refined(lake.silver, refined).select("entity", "rows_written", "amount_sum")
-    assert rows_of(summary) == [("customers", 1, None), ("orders", 2, 20.0), ("products", 1, 1200.0)]
+    assert rows_of(summary) == [("customers", 1, None), ("orders", 2, 20), ("products", 1, 1200)]
 
 
 def test_a_replay_replaces_only_its_batch_even_by_no_rows(lake, tmp_path):
@@ -140,7 +140,9 @@ def test_files_of_different_layouts_load_by_column_name(spark, lake, tmp_path):
             load_files(str(folder), lake.warehouse, ORDERS)
 
 
-@pytest.mark.parametrize("stage", [lakehouse.SILVER, lakehouse.RAW_DIMENSIONS, lakehouse.RAW_ORDERS])
+@pytest.mark.parametrize(
+    "stage", [lakehouse.SILVER, lakehouse.RAW_DIMENSIONS, lakehouse.RAW_ORDERS]
+)
 def test_a_stopped_backlog_resumes_without_redoing_or_doubling(lake, tmp_path, stage):
     drop_batch(tmp_path / "bronze", B1, "O1")
     drop_batch(tmp_path / "bronze", B2, "O2", "O3")
@@ -165,7 +167,7 @@ def test_a_stopped_backlog_resumes_without_redoing_or_doubling(lake, tmp_path, s
     ]
 
 
-def test_a_stage_that_wrote_its_rows_but_failed_afterwards_is_not_doubled(lake, tmp_path, monkeypatch):
+def test_a_stage_that_fails_after_writing_is_not_doubled(lake, tmp_path, monkeypatch):
     drop_batch(tmp_path / "bronze", B1, "O1")
     load_batch, failures = lakehouse.load_batch, [OSError("connection lost")] * 2
 
@@ -183,7 +185,7 @@ def test_a_stage_that_wrote_its_rows_but_failed_afterwards_is_not_doubled(lake,
 @pytest.mark.parametrize(
     ("error", "waits"), [(OSError("disk"), [2, 4, 8]), (IncompleteBatchError("feed"), [])]
 )
-def test_only_errors_that_may_pass_are_retried_three_times(spark, tmp_path, monkeypatch, error, waits):
+def test_only_passing_errors_are_retried_three_times(spark, tmp_path, monkeypatch, error, waits):
     def fail():
         raise error
 

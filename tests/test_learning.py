@@ -44,7 +44,8 @@ def test_cancellation_risk_beats_the_payment_method_alone(spark, data_dir):
     assert scored.cancel_probability.between(0, 1).all()
 
     settled = expected.join(scored, "order_id").dropna(subset="was_cancelled").fillna({"rate": 0})
-    assert set(zip(settled.status, settled.was_cancelled)) == {("cancelled", True), ("delivered", False)}
+    labels = set(zip(settled.status, settled.was_cancelled))
+    assert labels == {("cancelled", True), ("delivered", False)}
     gain = area_under_roc(settled.cancel_probability, settled.was_cancelled)
     gain -= area_under_roc(settled.rate, settled.was_cancelled)
     bias = settled.cancel_probability.mean() - settled.was_cancelled.mean()
@@ -54,7 +55,8 @@ def test_cancellation_risk_beats_the_payment_method_alone(spark, data_dir):
 def test_a_saved_cancellation_model_scores_the_same_without_statuses(spark, small_dir, tmp_path):
     scored = jobs.cancellation_risk(spark, small_dir, str(tmp_path)).drop("was_cancelled")
     orders, products = read_raw(spark, small_dir, ORDERS), read_raw(spark, small_dir, PRODUCTS)
-    newer = cancellation.order_features(orders, products).where(F.col("order_date") >= TRAINING_CUTOFF)
+    features = cancellation.order_features(orders, products)
+    newer = features.where(F.col("order_date") >= TRAINING_CUTOFF)
     model = cancellation.CancellationModel.load(spark, str(tmp_path / "cancellation_model"))
     again = model.score(newer.drop("was_cancelled")).select(*scored.columns)
     assert_same_rows(rows_of(again), rows_of(scored))

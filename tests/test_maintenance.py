@@ -26,14 +26,15 @@ def test_merging_all_batches_again_changes_no_row(spark, awkward_dir, tmp_path,
 
 def test_a_customer_merge_writes_only_new_and_changed_rows(spark, tmp_path):
     def customers(batch_id, **cities):
-        rows = ({"customer_id": id_, "city": city, "batch_id": batch_id} for id_, city in cities.items())
+        rows = ({"customer_id": id_, "city": cities[id_], "batch_id": batch_id} for id_ in cities)
         return raw_frame(spark, CUSTOMERS, *rows)
 
     table = VersionedTable(spark, str(tmp_path), keys=["customer_id"])
     table.replace(dimensions.initial_customers(customers(B2, same="A", moved="A", absent="A")))
     dimensions.merge_customers(table, customers(B1, same="stale"))
     dimensions.merge_customers(table, customers(B3, same="A", moved=None, new="B"))
-    assert rows_of(table.read().select("customer_id", "city", "created_batch", "updated_batch")) == [
+    merged = table.read().select("customer_id", "city", "created_batch", "updated_batch")
+    assert rows_of(merged) == [
         ("absent", "A", B2, B2),
         ("moved", None, B2, B3),
         ("new", "B", B3, B3),

@@ -80,7 +80,7 @@ def test_counted_marts_check_the_same_as_spelled_out_ones(spark, awkward_dir):
 
 def test_every_declared_check_runs_although_others_fail(spark):
     models = {
-        "child": local_table(spark, zip(["a", "a", "a", "b", "b", "c", "", None, None]), "ref string"),
+        "child": local_table(spark, zip([*"aaabbc", "", None, None]), "ref string"),
         "parent": local_table(spark, zip(["a", "a", None]), "id string"),
     }
     declared = [
@@ -136,7 +136,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
         groups.update(dict.fromkeys(joined, joined))
 
     found = defaultdict(set)
-    for vertex, component in rows_of(connected_components(local_table(spark, edges, "a int, b int"))):
+    labelled = connected_components(local_table(spark, edges, "a int, b int"))
+    for vertex, component in rows_of(labelled):
         found[component].add(vertex)
     assert set(map(frozenset, found.values())) == {g for g in groups.values() if len(g) > 1}
 
@@ -154,7 +155,7 @@ def test_top_partners_are_exact_wherever_baskets_count_as_large(spark, small_bas
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for item in holders:
-        partners = sorted((-count, b) for (a, b), count in shared.items() if a == item and count >= 3)
+        partners = sorted((-n, b) for (a, b), n in shared.items() if a == item and n >= 3)
         expected += [
             (item, rank, b, -count, holders[item], holders[b], len(baskets))
             for rank, (count, b) in enumerate(partners[:5], 1)

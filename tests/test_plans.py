@@ -31,7 +31,8 @@ def plan_of(frame: DataFrame) -> str:
 
 @pytest.mark.parametrize("feed", FEEDS)
 def test_cleaning_and_staging_need_no_shuffle_and_filter_at_the_scan(spark, small_dir, feed):
-    plan = plan_of(star.staged(to_silver(read_bronze(spark, small_dir, feed), feed, RUN_TIME), feed))
+    silver = to_silver(read_bronze(spark, small_dir, feed), feed, RUN_TIME)
+    plan = plan_of(star.staged(silver, feed))
     assert "Exchange" not in plan
     assert re.search(rf"PushedFilters: \[.*IsNotNull\({feed.id}\)", plan)
 
@@ -79,7 +80,7 @@ def test_a_bucketed_snapshot_is_joined_where_it_lies(spark, tmp_path):
             assert "Exchange" not in above_snapshot.rpartition("SortMergeJoin")[2]
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "reports" in job.__module__])
+@pytest.mark.parametrize("name", [name for name in JOBS if "reports" in JOBS[name].__module__])
 def test_reports_use_no_python_and_force_no_broadcast(spark, empty_dir, name):
     with session_settings(spark, WITHOUT_BROADCASTS):
         plan = plan_of(JOBS[name](spark, empty_dir))

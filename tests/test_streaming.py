@@ -30,7 +30,7 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_arrival_order_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     data, output = tmp_path / "data", str(tmp_path / "output")
     data.mkdir()
     for table in Path(awkward_dir).glob("raw_*"):
@@ -61,7 +61,8 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
 
 def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
     inbox = tmp_path / "watched"
-    watched, silver = WatchedFolder(spark, str(inbox)), ParquetLayer(spark, str(tmp_path / "silver"))
+    watched = WatchedFolder(spark, str(inbox))
+    silver = ParquetLayer(spark, str(tmp_path / "silver"))
 
     def drain():
         queries = ingest_to_silver(watched, silver, str(tmp_path / "checkpoints"), RUN_TIME)
@@ -72,7 +73,8 @@ def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
     assert drain() == 2
     drop_batch(inbox, B1, "O1")
     assert [drain(), drain()] == [3, 0]
-    assert rows_of(silver.read(ORDERS).select("batch_id", "order_id", "status", "processed_at")) == [
+    orders = silver.read(ORDERS).select("batch_id", "order_id", "status", "processed_at")
+    assert rows_of(orders) == [
         (B1, "O1", "shipped", RUN_TIME),
         *[(B2, "O2", None, RUN_TIME)] * 2,
     ]
@@ -117,4 +119,5 @@ def test_arrivals_build_each_complete_batch_and_publish_the_newest(spark, tmp_pa
         (B2, "built", 2, 1, 2, 4, True),
         (B3, "waiting", None, None, None, None, False),
     ]
-    assert rows_of(lake.warehouse.read_raw(ORDERS).select("order_id")) == [("O1",), ("O1",), ("O2",)]
+    loaded = lake.warehouse.read_raw(ORDERS).select("order_id")
+    assert rows_of(loaded) == [("O1",), ("O1",), ("O2",)]

@@ -67,7 +67,9 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(sent):
 
 def test_cleaning_undoes_the_mess(spark, small_dir):
     messy = jobs.inject_mess(spark, small_dir)
-    query = "SELECT * EXCLUDE (processed_at) FROM staged_orders WHERE '' NOT IN (order_id, customer_id)"
+    query = """
+        SELECT * EXCLUDE (processed_at) FROM staged_orders
+        WHERE '' NOT IN (order_id, customer_id)"""
     assert_same_rows(rows_of(clean(messy, ORDERS)), ask(small_dir, query))
 
 

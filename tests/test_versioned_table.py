@@ -47,7 +47,8 @@ def test_merges_and_compactions_follow_a_dictionary(spark, tmp_path, columns, ke
         assert_same_rows(rows_of(table.read()), expected.values())
 
     wanted = keys[:4] * 2
-    found = VersionedTable(spark, table.root, columns).rows_for(local_table(spark, wanted, key_schema))
+    reopened = VersionedTable(spark, table.root, columns)
+    found = reopened.rows_for(local_table(spark, wanted, key_schema))
     assert_same_rows(rows_of(found), [row for key, row in expected.items() if key in wanted])
 
 

@@ -142,7 +142,8 @@ def _ingest(options: Namespace) -> None:
     watched = _watched(options)
     silver = ParquetLayer(watched.spark, f"{options.root}/streamed_silver")
     checkpoints = f"{options.root}/checkpoints/streamed_silver"
-    wait_for(*ingest_to_silver(watched, silver, checkpoints, options.run_time, options.poll_seconds))
+    queries = ingest_to_silver(watched, silver, checkpoints, options.run_time, options.poll_seconds)
+    wait_for(*queries)
 
 
 def _jobs(_options: Namespace) -> None:

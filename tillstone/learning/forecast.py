@@ -33,12 +33,13 @@ def forecast(demand: DataFrame, start: date, days: int = 28) -> DataFrame:
     def total_where(condition: Column, measure: str) -> Column:
         return F.sum(F.when(condition, F.col(measure)).otherwise(0))
 
-    weekly_units = F.array(*(total_where(weeks_ago == week, "units") for week in range(LEVEL_WEEKS)))
+    weekly_units = F.array(*(total_where(weeks_ago == n, "units") for n in range(LEVEL_WEEKS)))
     is_recent = weeks_ago < PATTERN_WEEKS
     weekday_orders = F.array(
-        *(total_where(is_recent & (F.weekday("order_date") == day), "order_count") for day in range(7))
+        *(total_where(is_recent & (F.weekday("order_date") == n), "order_count") for n in range(7))
     )
-    pattern = F.struct(weekday_orders.alias("by_day"), total_where(is_recent, "order_count").alias("all"))
+    recent_orders = total_where(is_recent, "order_count")
+    pattern = F.struct(weekday_orders.alias("by_day"), recent_orders.alias("all"))
 
     history = demand.where(F.col("order_date") < start)
     learned = history.groupBy("category").agg(
@@ -53,7 +54,8 @@ def forecast(demand: DataFrame, start: date, days: int = 28) -> DataFrame:
     return (
         learned.withColumn("shop", history.select(pattern).scalar())
         .withColumn("forecast_date", F.explode(horizon))
-        .select("category", "forecast_date", (F.greatest("level", F.lit(0)) * share).alias("forecast_units"))
+        .withColumn("forecast_units", F.greatest("level", F.lit(0)) * share)
+        .select("category", "forecast_date", "forecast_units")
     )
 
 

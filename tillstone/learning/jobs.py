@@ -20,7 +20,10 @@ from tillstone.sources.versioned import store
 
 
 def cancellation_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from orders before the cutoff which get cancelled, and score those from it on."""
     orders, products = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, PRODUCTS)
@@ -32,7 +35,10 @@ def cancellation_risk(
 
 
 def churn_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Predict from orders before the cutoff which buyers buy nothing in the 90 days after it."""
     days = materialize(churn.buying_days(read_raw(spark, data_dir, ORDERS)))
@@ -53,7 +59,10 @@ def customer_segments(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Store ten products for each buyer that they are likely to buy next, as of the cutoff."""
     sold = sales(read_raw(spark, data_dir, ORDERS), "customer_id", "product_id", "order_date")
@@ -73,7 +82,8 @@ def category_from_name(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn categories from product names, and suggest one for every product."""
-    current = current_rows(read_raw(spark, data_dir, PRODUCTS), PRODUCTS, "product_name", "category")
+    raw = read_raw(spark, data_dir, PRODUCTS)
+    current = current_rows(raw, PRODUCTS, "product_name", "category")
     products = materialize(categories.with_split(current))
     model = categories.train(products.where(F.col("data_split") == categories.TRAIN))
     if model:

@@ -83,7 +83,8 @@ def _shelf_visits(shelved: DataFrame, slots: DataFrame, count: int) -> DataFrame
         return F.sum(value).over(Window.partitionBy("customer_id"))
 
     all_owned = of_customer(F.when(is_whole_shop, F.col("owned")))
-    to_category = F.when(is_whole_shop, 0.0).otherwise(F.col("owned") / (all_owned + _PRIOR_PURCHASES))
+    own_share = F.col("owned") / (all_owned + _PRIOR_PURCHASES)
+    to_category = F.when(is_whole_shop, 0.0).otherwise(own_share)
     chances = habits.withColumn("to_category", to_category).withColumn(
         "to_whole_shop", 1 - of_customer(F.col("to_category"))
     )

@@ -50,7 +50,7 @@ class CurrentStar:
         """Store each order with its customer's and product's details, for dashboards."""
         details = {
             CUSTOMERS: {"email": "email", "city": "customer_city"},
-            PRODUCTS: {"product_name": "product_name", "category": "category", "supplier": "supplier"},
+            PRODUCTS: {name: name for name in ("product_name", "category", "supplier")},
         }
         flat = self.tables[ORDERS].read()
         for feed, names in details.items():
@@ -114,5 +114,7 @@ class CurrentStar:
         self.tables[ORDERS].merge(filled.select(*stored.columns))
 
     def _publish(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        checks = mart_checks(UNIQUE, feed.mart)
-        return self.tables[feed].replace(rows, lambda new: require_passing({feed.mart: new}, checks))
+        def audit(stored: DataFrame) -> None:
+            require_passing({feed.mart: stored}, mart_checks(UNIQUE, feed.mart))
+
+        return self.tables[feed].replace(rows, audit)

@@ -1,8 +1,10 @@
-"""Merging batches into the customer and product dimensions, and the customers' history.
+"""Merging batches into the customer and product dimensions, and keeping their history.
 
 Each merge writes only the rows that it changes, and is safe to repeat.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,6 @@ from tillstone.operators.star import staged, with_key
 from tillstone.operators.versions import batch_versions, current_rows, current_with_history
 from tillstone.sources.versioned import VersionedTable
 
-CONTACT_DETAILS = ("email", "phone_number", "city")
-
 
 def initial_customers(raw: DataFrame) -> DataFrame:
     """The customer dimension to start from: each id's newest row, and its first and last batch."""
@@ -76,24 +76,24 @@ def sync_products(dimension: VersionedTable, catalogue: DataFrame, batch_id: str
     dimension.merge(changes.select("row.*"))
 
 
-def contact_history(customers: DataFrame) -> DataFrame:
-    """A type-2 dimension: one row for each stretch of batches with the same contact details.
+def history(rows: DataFrame, feed: Feed, tracked: Sequence[str]) -> DataFrame:
+    """A type-2 dimension: one row for each stretch of batches with the same ``tracked`` values.
 
-    Rows are first reduced to one per customer and batch, which bounds each customer's window.
+    Rows are first reduced to one per id and batch, which bounds each id's window.
     """
-    in_order = Window.partitionBy(CUSTOMERS.id).orderBy("valid_from_batch")
-    details = F.struct(*CONTACT_DETAILS)
+    in_order = Window.partitionBy(feed.id).orderBy("valid_from_batch")
+    values = F.struct(*tracked)
     valid_to = F.lead("valid_from_batch").over(in_order)
     return (
-        staged(batch_versions(customers, CUSTOMERS, *CONTACT_DETAILS), CUSTOMERS)
+        staged(batch_versions(rows, feed, *tracked), feed)
         .withColumnRenamed("batch_id", "valid_from_batch")
-        .withColumn("is_change", ~details.eqNullSafe(F.lag(details).over(in_order)))
+        .withColumn("is_change", ~values.eqNullSafe(F.lag(values).over(in_order)))
         .where("is_change")
         .select(
-            CUSTOMERS.id,
+            feed.id,
             F.row_number().over(in_order).alias("version_no"),
-            surrogate_key(CUSTOMERS.id, "valid_from_batch").alias("version_key"),
-            *CONTACT_DETAILS,
+            surrogate_key(feed.id, "valid_from_batch").alias("version_key"),
+            *tracked,
             "valid_from_batch",
             valid_to.alias("valid_to_batch"),
             valid_to.isNull().alias("is_current"),

@@ -106,12 +106,23 @@ def rollback_batch(
     return facts.withdraw_batch(warehouse, current, chosen)
 
 
-def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store which email, phone number and city each customer had from which batch to which."""
-    history = dimensions.contact_history(_all_batches(spark, data_dir, CUSTOMERS))
+    customers = _all_batches(spark, data_dir, CUSTOMERS)
+    history = dimensions.history(customers, CUSTOMERS, ["email", "phone_number", "city"])
     return store(history, f"{output_folder(spark, output_dir)}/customer_history")
 
 
+def product_price_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store which list price each product had from which batch to which."""
+    history = dimensions.history(_all_batches(spark, data_dir, PRODUCTS), PRODUCTS, ["price"])
+    return store(history, f"{output_folder(spark, output_dir)}/product_price_history")
+
+
 def _all_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landed = clean(read_bronze(spark, data_dir, feed), feed)
     return read_raw(spark, data_dir, feed).drop("processed_at").unionByName(landed)

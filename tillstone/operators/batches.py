@@ -21,7 +21,9 @@ def stack_feeds(tables: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
 
 def rows_per_batch(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per batch of any of the tables, with the number of rows that each has of it."""
-    counts = [F.count_if(F.col("entity") == feed.name).alias(ROW_COUNT_NAMES[feed]) for feed in tables]
+    counts = [
+        F.count_if(F.col("entity") == feed.name).alias(ROW_COUNT_NAMES[feed]) for feed in tables
+    ]
     return stack_feeds(tables, "batch_id").groupBy("batch_id").agg(*counts)
 
 

@@ -65,7 +65,9 @@ MART_CHECKS = (
 def mart_checks(name: str | None = None, model: str | None = None) -> list[Check]:
     """The marts' checks of one kind, on one model, or both."""
     return [
-        check for check in MART_CHECKS if name in (None, check.name) and model in (None, check.model)
+        check
+        for check in MART_CHECKS
+        if name in (None, check.name) and model in (None, check.model)
     ]
 
 
@@ -123,7 +125,8 @@ def run_checks(
         return F.get(F.lit(values), "subject")
 
     failures = F.coalesce(*(F.when(F.col("check_name") == name, F.col(name)) for name in _KINDS))
-    return findings.withColumn("check_name", F.explode(of_subject([s.names for s in subjects]))).select(
+    check_names = of_subject([subject.names for subject in subjects])
+    return findings.withColumn("check_name", F.explode(check_names)).select(
         *by,
         of_subject([subject.model for subject in subjects]).alias("model"),
         of_subject([subject.column for subject in subjects]).alias("column_name"),
@@ -170,7 +173,9 @@ def _subjects(checks: Sequence[Check]) -> list[_Subject]:
     return [_Subject(*subject, check_names) for subject, check_names in names.items()]
 
 
-def _cells(models: Mapping[str, DataFrame], subjects: list[_Subject], groups: DataFrame) -> DataFrame:
+def _cells(
+    models: Mapping[str, DataFrame], subjects: list[_Subject], groups: DataFrame
+) -> DataFrame:
     """Every ``value`` of each numbered ``subject`` with its ``rows``, and those of its parent."""
     by = groups.columns
     cells: dict[str, list[Column]] = {}

@@ -25,10 +25,11 @@ def running_totals(
     from the subtotals of the ranges before it.
     """
     # Range bounds come from a sample, so the assignment is stored before it is used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cut = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(cut)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = {
-        f"{name}_before": F.col(f"{name}_before") + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        f"{name}_before": F.col(f"{name}_before") + F.sum(amount).over(so_far) - amount
         for name, amount in amounts.items()
     }
     return ranged.join(_range_offsets(ranged, amounts), "_range").withColumns(before).drop("_range")
@@ -40,7 +41,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     ``last`` must not be below ``first``. A long range is cut into chunks that go to different
     tasks, so it is never held as one array.
     """
-    starts = F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(_RANGE_CHUNK).cast("bigint"))
+    starts = F.sequence(first.cast("bigint"), last, F.lit(_RANGE_CHUNK))
     chunks = rows.withColumn(name, F.explode(starts)).hint("rebalance")
     chunk = F.sequence(F.col(name), F.least(F.col(name) + (_RANGE_CHUNK - 1), last))
     return chunks.withColumn(name, F.explode(chunk))

@@ -108,7 +108,8 @@ def load_raw_tables(
         backfill(lake.bronze, lake.silver, run_time, [feed])
         return sum(load_missing(lake.silver, warehouse, [feed])[feed] for _ in range(2))
 
-    added = _per_feed(spark, concurrently(spark, fill, FEEDS), "table_name string, rows_added bigint")
+    loaded = concurrently(spark, fill, FEEDS)
+    added = _per_feed(spark, loaded, "table_name string, rows_added bigint")
     return count_raw(warehouse).join(added, "table_name")
 
 

@@ -116,7 +116,9 @@ class Lakehouse:
         report = self.check_reports.read().where(F.col("batch_id") == batch_id)
         return RunReport(batch_id, failed_checks=failed_checks(report))
 
-    def run_backlog(self, run_time: datetime, stop_before: StopRule | None = None) -> list[RunReport]:
+    def run_backlog(
+        self, run_time: datetime, stop_before: StopRule | None = None
+    ) -> list[RunReport]:
         """Take every complete batch through silver into raw, oldest first.
 
         The run ends at the first batch that fails. ``stop_before`` is asked with the batch id and
@@ -221,7 +223,9 @@ class Lakehouse:
             CHECKS: lambda: keep(check_marts(self.warehouse)),
         }
 
-    def _run_stages(self, batch_id: str, stages: Stages, stop_before: StopRule | None = None) -> None:
+    def _run_stages(
+        self, batch_id: str, stages: Stages, stop_before: StopRule | None = None
+    ) -> None:
         revision = self.bronze.revision(batch_id)
         for stage, action in stages.items():
             if not self.journal.is_done(batch_id, stage, revision):

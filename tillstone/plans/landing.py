@@ -62,7 +62,8 @@ def land(watched: WatchedFolder, bronze: BronzeFolder, files: DataFrame | None =
     folder = F.concat(F.lit(BATCH_PREFIX), "batch_id")
     copy = partial(transfer.copy_files, watched.uri, bronze.files.uri(bronze.root))
     summary = (
-        files.select("batch_id", "path", F.concat_ws("/", "entity", folder, "file_name").alias("target"))
+        files.withColumn("target", F.concat_ws("/", "entity", folder, "file_name"))
+        .select("batch_id", "path", "target")
         # Files that compete for one name go to the same task, where the second meets the first.
         .repartition(spark.sparkContext.defaultParallelism, "target")
         .sortWithinPartitions("path")

@@ -138,11 +138,12 @@ def drift(cleaned: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFra
         return F.count_if(F.isnotnull("value") & (F.col(side) > 0) & (F.col(other) == 0))
 
     # Over a common denominator, the differences in share are whole numbers and add up exactly.
+    denominator = exact("batch_rows") * exact("previous_rows")
     gaps = F.abs(exact("now") * exact("previous_rows") - exact("before") * exact("batch_rows"))
     return (
         sides.groupBy(*comparison)
         .agg(
-            (ratio(F.sum(gaps), exact("batch_rows") * exact("previous_rows")) / 2).alias("distance"),
+            (ratio(F.sum(gaps), denominator) / 2).alias("distance"),
             null_share("now", "batch_rows").alias("null_share"),
             null_share("before", "previous_rows").alias("previous_null_share"),
             only_in("now", "before").alias("new_values"),

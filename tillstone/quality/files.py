@@ -15,6 +15,7 @@ from tillstone.feeds import FEEDS, Feed, Kind
 from tillstone.functions.csv_line import field_text, split_fields
 from tillstone.functions.text import snake_case_text
 from tillstone.operators.cleaning import bronze_value
+from tillstone.operators.joins import lookup
 from tillstone.runtime import concurrently
 from tillstone.sources.versioned import store
 
@@ -24,7 +25,8 @@ FILE = ["entity", "batch_id", "file_name"]
 def judge_files(lines: DataFrame) -> DataFrame:
     """One row per feed file. It is ``accepted`` if its header is right and no record is corrupt."""
     is_header = F.col("line_no") == 1
-    header_ok = F.min_by(F.when(is_header, _per_feed(_header_fits)), F.when(is_header, F.col("line_id")))
+    fits = F.when(is_header, _per_feed(_header_fits))
+    header_ok = F.min_by(fits, F.when(is_header, F.col("line_id")))
     verdicts = (
         _inspect(lines)
         .groupBy(*FILE)
@@ -51,7 +53,7 @@ def read_strictly(lines: DataFrame, feed: Feed) -> DataFrame:
     own = lines.where(F.col("entity") == feed.name)
     refused = judge_files(own).where(~F.col("accepted")).orderBy(*FILE).first()
     if refused:
-        fault = f"line {refused.first_corrupt_line} is corrupt" if refused.header_ok else "wrong header"
+        fault = f"corrupt line {refused.first_corrupt_line}" if refused.header_ok else "bad header"
         raise RefusedFileError(f"Refused {refused.file_name} of batch {refused.batch_id}: {fault}")
     return _sound_records(own, feed)
 
@@ -98,6 +100,35 @@ def compare_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def records_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's records with fields bound by the names in their file's header, not by position.
+
+    This rescues files whose columns were swapped, added or dropped. Names match whatever their
+    case and punctuation, and a column that the header lacks is null. A file whose header does not
+    even name the feed's id cannot be trusted, and is read by position.
+    """
+    own = lines.where(F.col("entity") == feed.name)
+    names = F.transform(
+        split_fields(F.lower(F.min_by("line_text", "line_id"))),
+        lambda name: F.regexp_replace(name, "[^a-z0-9]", ""),
+    )
+    places = F.array(*(F.array_position("names", header.lower()) for header in feed.header))
+    layouts = (
+        own.where(F.col("line_no") == 1)
+        .groupBy(*FILE)
+        .agg(names.alias("names"))
+        .where(F.array_contains("names", feed.header[0].lower()))
+        .select(*FILE, places.alias("places"))
+    )
+
+    def value(index: int, name: str) -> Column:
+        place = F.coalesce(F.col("places")[index].cast("int") - 1, F.lit(index))
+        return bronze_value(field_text(F.col("fields"), place), feed.kinds[name]).alias(name)
+
+    records = _split(lookup(own.where(_is_record()), layouts, FILE))
+    return records.select(*FILE, "line_no", *(value(*column) for column in enumerate(feed.columns)))
+
+
 def _feed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("entity").isin([feed.name for feed in FEEDS]))
 
@@ -151,7 +182,7 @@ def _inspect(lines: DataFrame) -> DataFrame:
 def _sound_records(lines: DataFrame, feed: Feed) -> DataFrame:
     records = _split(lines.where((F.col("entity") == feed.name) & _is_record()))
     is_sound = (F.size("fields") == len(feed.columns)) & _first_bad_number(feed).isNull()
-    typed = [bronze_value(_field(feed, name), kind).alias(name) for name, kind in feed.kinds.items()]
+    typed = [bronze_value(_field(feed, name), feed.kinds[name]).alias(name) for name in feed.kinds]
     return records.where(is_sound).select(*typed, "batch_id", "file_name", "line_no")
 
 

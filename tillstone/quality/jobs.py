@@ -4,13 +4,16 @@ A job that stores tables puts them under ``output_dir``, or in a new folder unde
 ``spark.checkpoint.dir`` if none is given.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.defaults import RUN_TIME
 from tillstone.feeds import DIMENSION_FEEDS, FEEDS, ORDERS
 from tillstone.operators.cleaning import clean
 from tillstone.operators.star import counted_marts, with_key
-from tillstone.quality import batches, files, marts, orders, profiles
+from tillstone.quality import batches, files, marts, orders, profiles, timeliness, values
 from tillstone.runtime import union_all
 from tillstone.scratch import output_folder
 from tillstone.sources.tables import (
@@ -36,6 +39,12 @@ def quarantine_corrupt_lines(
     return files.ingest_sound_records(read_dropped_lines(spark, data_dir), root).drop("batch_id")
 
 
+def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all dropped records by their headers' names, so that moved columns still land right."""
+    lines = read_dropped_lines(spark, data_dir)
+    return union_all((files.records_by_header(lines, feed) for feed in FEEDS), fill_missing=True)
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, column by column, where each dropped file's header departs from its feed's schema."""
     return files.compare_headers(read_dropped_lines(spark, data_dir))
@@ -112,6 +121,26 @@ def quarantine_bad_orders(
     return orders.publish_sound_orders(read_all_raw(spark, data_dir), root)
 
 
+def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the current rows with impossible values, such as a login before the signup."""
+    return union_all(values.broken_rules(read_raw(spark, data_dir, feed), feed) for feed in FEEDS)
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map stray spellings of cities, categories, suppliers and payment methods to the usual one."""
+    return values.stray_spellings(read_all_raw(spark, data_dir))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Show when each raw table was last loaded, and whether its next batch is overdue."""
+    return timeliness.freshness(read_all_raw(spark, data_dir), run_time)
+
+
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each batch how long after their order dates its new orders arrived."""
+    return timeliness.arrival_delays(read_raw(spark, data_dir, ORDERS))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every landed batch: nulls, longest text and distinct values."""
     return union_all(

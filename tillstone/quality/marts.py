@@ -15,7 +15,6 @@ from tillstone.operators.cleaning import clean
 from tillstone.operators.ordering import explode_range
 from tillstone.operators.star import COPIES, counted_marts
 from tillstone.runtime import local_table, union_all
-from tillstone.scratch import materialize
 
 
 def uniqueness_failures(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,9 +67,6 @@ def check_each_batch(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     with_orders = F.col("batch_id").isin(batch_ids)
     cleaned = {feed: clean(rows.where(with_orders), feed) for feed, rows in bronze.items()}
     marts = counted_marts(cleaned, by=["batch_id"])
-    checked = {check.column for check in checks.mart_checks(model=ORDERS.mart)}
-    marts[ORDERS.mart] = materialize(marts[ORDERS.mart].select("batch_id", *sorted(checked), COPIES))
-
     batches = local_table(bronze[ORDERS].sparkSession, zip(batch_ids), "batch_id string")
     history = Window.partitionBy(*checks.CHECK_COLUMNS).orderBy("batch_id")
     report = checks.run_checks(marts, groups=batches)

@@ -18,7 +18,8 @@ from tillstone.sources.tables import read_all_bronze, read_all_raw, read_bronze,
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct date text in bronze with the day it reads as, and its rows."""
-    return _distinct_texts(spark, data_dir, Kind.DATE).withColumn("parsed", parse_date(F.col("text")))
+    texts = _distinct_texts(spark, data_dir, Kind.DATE)
+    return texts.withColumn("parsed", parse_date(F.col("text")))
 
 
 def price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_lacking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per feed and landed batch, the rows that are kept and those dropped for want of an id."""
+    """Count, per feed and landed batch, the rows kept and those dropped for want of an id."""
     return union_all(
         clean_values(read_bronze(spark, data_dir, feed), feed)
         .groupBy(F.lit(feed.name).alias("entity"), "batch_id")

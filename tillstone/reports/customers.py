@@ -6,7 +6,7 @@ large share of all orders is a handful of rows in every join.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.feeds import CUSTOMERS
@@ -94,7 +94,7 @@ def rfm(orders: DataFrame, report_day: date) -> DataFrame:
 
 
 def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each signup month, the share of its customers who buy in that month and each later one."""
+    """For each signup month, the share of its customers who buy then and in each later month."""
     members = (
         current_rows(customers, CUSTOMERS, "signup_date")
         .where(F.isnotnull("signup_date"))
@@ -103,9 +103,7 @@ def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     offset = F.months_between("order_month", "cohort_month").cast("int")
     return (
-        sales(orders, "customer_id", "order_date")
-        .groupBy("customer_id", month_of("order_date").alias("order_month"))
-        .agg(F.sum("revenue").alias("revenue"))
+        _monthly_revenue(orders)
         .join(members, "customer_id")
         .where(F.col("order_month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "order_month")
@@ -122,6 +120,26 @@ def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def buyer_flow(orders: DataFrame) -> DataFrame:
+    """Each month's buyers and revenue, split by when those buyers had last bought.
+
+    A buyer is ``new`` in their first month, ``retained`` if they also bought in the month before,
+    and ``won_back`` after a longer gap.
+    """
+    last_month = F.lag("order_month").over(Window.partitionBy("customer_id").orderBy("order_month"))
+    kind = (
+        F.when(last_month.isNull(), "new")
+        .when(F.add_months(last_month, 1) == F.col("order_month"), "retained")
+        .otherwise("won_back")
+    )
+    return (
+        _monthly_revenue(orders)
+        .withColumn("buyer_kind", kind)
+        .groupBy("order_month", "buyer_kind")
+        .agg(F.count("*").alias("buyers"), F.sum("revenue").cast("double").alias("revenue"))
+    )
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group accounts that any chain of shared emails and phone numbers joins, old ones included.
 
@@ -133,7 +151,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     contacts = accounts.select(F.col("customer_id").alias("a"), F.explode(usable).alias("contact"))
 
     # Tying each account to one holder of its contact takes one edge each, however many share it.
-    holders = contacts.dropna().groupBy("contact").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    ends = [F.min("a").alias("b"), F.max("a").alias("last")]
+    holders = contacts.dropna().groupBy("contact").agg(*ends)
     shared = holders.where(F.col("b") != F.col("last"))
     components = materialize(connected_components(lookup(contacts, shared, "contact", "inner")))
     clusters = components.groupBy("component").agg(
@@ -150,3 +169,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
             F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
         )
     )
+
+
+def _monthly_revenue(orders: DataFrame) -> DataFrame:
+    dated = sales(orders, "customer_id", "order_date").where(F.isnotnull("order_date"))
+    month = month_of("order_date").alias("order_month")
+    return dated.groupBy("customer_id", month).agg(F.sum("revenue").alias("revenue"))

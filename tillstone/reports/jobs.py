@@ -81,6 +81,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention(*_raw(spark, data_dir, ORDERS, CUSTOMERS))
 
 
+def monthly_buyer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's buyers and revenue into new, retained and won-back customers."""
+    return customers.buyer_flow(read_raw(spark, data_dir, ORDERS))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared emails and phone numbers tie to one person or household."""
     return customers.identity_clusters(read_raw(spark, data_dir, CUSTOMERS))

@@ -34,7 +34,8 @@ def best_sellers(orders: DataFrame, products: DataFrame, count: int = 10) -> Dat
         .join(_catalogue(products, "product_name", "category"), "product_id")
     )
     group = ["order_month", "category"]
-    best = top_per_group(monthly, group, [F.desc("revenue"), F.asc("product_id")], count, "sales_rank")
+    order = [F.desc("revenue"), F.asc("product_id")]
+    best = top_per_group(monthly, group, order, count, "sales_rank")
     return best.select(
         *group,
         "sales_rank",

@@ -7,7 +7,6 @@ from tillstone.feeds import CUSTOMERS, ORDERS
 from tillstone.functions.clock import month_of
 from tillstone.functions.money import finite, ratio
 from tillstone.functions.sketches import distinct_sketch
-from tillstone.operators.joins import lookup
 from tillstone.operators.sales import is_sale, sales, totals, with_category
 from tillstone.operators.versions import current_rows
 
@@ -20,7 +19,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def by_day(orders: DataFrame) -> DataFrame:
-    """Orders, buyers, units and revenue of each day, with trailing-week and year-to-date revenue."""
+    """Each day's orders, buyers, units and revenue, with trailing-week and year-to-date revenue."""
     day = F.col("order_date")
     days = (
         sales(orders, "customer_id", "order_date")
@@ -104,7 +103,8 @@ def cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFr
         _roll_up(by_city, ["customer_city"])
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(*sums, F.sum("buyers").alias("buyers"))
-        .select("rolled_up", *CUBE_DIMENSIONS, "order_count", "buyers", F.col("revenue").cast("double"))
+        .withColumn("revenue", F.col("revenue").cast("double"))
+        .select("rolled_up", *CUBE_DIMENSIONS, "order_count", "buyers", "revenue")
     )
 
 
@@ -114,7 +114,10 @@ def daily_buyer_sketches(orders: DataFrame, products: DataFrame) -> DataFrame:
     return (
         with_category(sold, products)
         .groupBy("order_date", "category")
-        .agg(F.count("*").alias("order_count"), distinct_sketch(F.col("customer_id")).alias("buyers"))
+        .agg(
+            F.count("*").alias("order_count"),
+            distinct_sketch(F.col("customer_id")).alias("buyers"),
+        )
     )
 
 
@@ -160,7 +163,7 @@ def _roll_up(cells: DataFrame, dimensions: list[str]) -> DataFrame:
     bits = {name: 8 >> CUBE_DIMENSIONS.index(name) for name in dimensions}
     subsets = [mask for mask in range(16) if mask & sum(bits.values()) == mask]
     left_out = F.col("left_out")
-    blanked = {name: F.when(left_out.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    blanked = {name: F.when(left_out.bitwiseAND(bits[name]) == 0, F.col(name)) for name in bits}
     return (
         cells.withColumn("left_out", F.explode(F.lit(subsets)))
         .withColumns({**blanked, "rolled_up": F.col("rolled_up") + left_out})

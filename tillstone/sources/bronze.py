@@ -100,7 +100,7 @@ def landed_feeds(bronze: Bronze) -> dict[str, list[Feed]]:
 
 def complete_batches(bronze: Bronze) -> list[str]:
     """The batches that have all three feeds, in ascending order."""
-    return [batch_id for batch_id, feeds in landed_feeds(bronze).items() if len(feeds) == len(FEEDS)]
+    return [batch for batch, feeds in landed_feeds(bronze).items() if len(feeds) == len(FEEDS)]
 
 
 def latest_batch_id(bronze: Bronze) -> str:

@@ -55,7 +55,8 @@ class BatchLayer:
 
     def batch_ids(self, feed: Feed) -> list[str]:
         """A feed's batches in ascending order, from folder names alone."""
-        names = (name for name in self.files.names(self.folder(feed)) if name.startswith(BATCH_PREFIX))
+        entries = self.files.names(self.folder(feed))
+        names = (name for name in entries if name.startswith(BATCH_PREFIX))
         return sorted(unquote(name.removeprefix(BATCH_PREFIX)) for name in names)
 
     def batch_folders(self, feed: Feed, batch_ids: Collection[str] | None = None) -> list[str]:

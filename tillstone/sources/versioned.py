@@ -148,7 +148,9 @@ class VersionedTable:
         older = (version for version in self._list(self.root) if version.number < newest)
         return [self._folder(version) for version in older if version not in needed]
 
-    def _write_snapshot(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
+    def _write_snapshot(
+        self, rows: DataFrame, number: int, audit: Audit | None = None
+    ) -> DataFrame:
         buckets = shuffle_partitions(self.spark) if self.bucketed else 0
         version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
         if buckets:

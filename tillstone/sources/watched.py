@@ -80,7 +80,8 @@ class WatchedFolder:
     def stream(self, feed: Feed) -> DataFrame:
         """A feed's records in its bronze schema, as its files arrive."""
         pattern = self.root + "/{" + ",".join(_entries(feed)) + "}"
-        return read_feed(self._stream_reader(), pattern, feed).withColumn("batch_id", self._batch_id())
+        records = read_feed(self._stream_reader(), pattern, feed)
+        return records.withColumn("batch_id", self._batch_id())
 
     def read_lines(self) -> DataFrame:
         """The feeds' files line by line, in the shape of the ``dropped_lines`` table.

@@ -98,7 +98,8 @@ class InventedShop:
     def products(self, ids: DataFrame) -> DataFrame:
         """A product for each ``product_id``."""
         draws = Draws(self.seed, PRODUCTS.id)
-        words = [_word(draws, "brand", 3), draws.choice("quality", _QUALITIES), draws.choice("good", _GOODS)]
+        brand = _word(draws, "brand", 3)
+        words = [brand, draws.choice("quality", _QUALITIES), draws.choice("good", _GOODS)]
         rows = ids.select(
             PRODUCTS.id,
             F.initcap(F.concat_ws(" ", *words)),
