@@ -116,8 +116,10 @@ def test_each_batch_is_loaded_once_until_the_tables_are_reset(lake, tmp_path):
     warehouse = restarted(lake).warehouse
     assert load_missing(lake.silver, warehouse) == dict.fromkeys(FEEDS, 0)
     assert rows_of(count_raw(warehouse).drop("table_name")) == [(2, 2)] * 3
+    stored = fingerprint(tmp_path / "warehouse")
     warehouse.reset_raw()
     assert warehouse.read_raw(ORDERS).isEmpty()
+    assert fingerprint(tmp_path / "warehouse") == stored
     assert load_missing(lake.silver, warehouse) == dict.fromkeys(FEEDS, 2)
 
 

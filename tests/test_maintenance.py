@@ -74,7 +74,7 @@ def test_a_withdrawn_batch_leaves_no_trace_and_the_others_untouched(spark, tmp_p
     warehouse.write_raw(ORDERS, raw_frame(spark, ORDERS, *kept, *bad))
     current = VersionedTable(spark, str(tmp_path / "current"), keys=["order_id"])
     current.replace(current_rows(warehouse.read_raw(ORDERS), ORDERS))
-    others = [tmp_path / "warehouse/raw/orders" / f"batch_id={batch_id}" for batch_id in (B1, B3)]
+    others = [tmp_path / "warehouse/raw/1/orders" / f"batch_id={batch}" for batch in (B1, B3)]
     before = list(map(fingerprint, others))
 
     assert rows_of(facts.withdraw_batch(warehouse, current, B2)) == [

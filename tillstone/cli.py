@@ -85,6 +85,8 @@ def _refine(options: Namespace) -> None:
 def _load(options: Namespace) -> None:
     """Load the silver batches that the raw tables lack."""
     lake = _lakehouse(options)
+    if options.reset:
+        lake.warehouse.reset_raw()
     load_missing(lake.silver, lake.warehouse)
     _show(count_raw(lake.warehouse))
 
@@ -179,6 +181,9 @@ _ARGUMENTS: dict[str, dict] = {
     "--save": {"help": "write the result as Parquet to this new folder, instead of showing it"},
     "--batch": {"help": "the batch id"},
     "--name": {"default": "shop", "help": "the prefix of the warehouse's namespaces"},
+    "--bronze": {"help": "the bronze root, instead of ROOT/bronze"},
+    "--silver": {"help": "the silver root, instead of ROOT/silver"},
+    "--reset": {"action": "store_true", "help": "start the raw tables afresh first"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp, instead of now"},
     "--strict": {"action": "store_true", "help": "fail on a wrong header or a corrupt record"},
     "--once": {
@@ -194,19 +199,21 @@ _ARGUMENTS: dict[str, dict] = {
     "--seed": {"type": int, "default": 42},
 }
 
+_LAKEHOUSE = "root --name --bronze --silver"
+
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], str]] = {
     "generate": (_generate, "watched --batch --customers --products --orders --seed"),
     "inspect": (_inspect, "watched"),
-    "land": (_land, "watched root --name"),
-    "refine": (_refine, "root --batch --strict --name --run-time"),
-    "load": (_load, "root --name"),
-    "build": (_build, "root --batch --name --run-time"),
-    "check": (_check, "root --name"),
-    "run": (_run, "watched root --strict --name --run-time"),
-    "backlog": (_backlog, "root --strict --name --run-time"),
-    "replay": (_replay, "root batch --strict --name --run-time"),
-    "status": (_status, "root --name"),
-    "watch": (_watch, "watched root --once --strict --name --run-time"),
+    "land": (_land, f"watched {_LAKEHOUSE}"),
+    "refine": (_refine, f"{_LAKEHOUSE} --batch --strict --run-time"),
+    "load": (_load, f"{_LAKEHOUSE} --reset"),
+    "build": (_build, f"{_LAKEHOUSE} --batch --run-time"),
+    "check": (_check, _LAKEHOUSE),
+    "run": (_run, f"watched {_LAKEHOUSE} --strict --run-time"),
+    "backlog": (_backlog, f"{_LAKEHOUSE} --strict --run-time"),
+    "replay": (_replay, f"{_LAKEHOUSE} batch --strict --run-time"),
+    "status": (_status, _LAKEHOUSE),
+    "watch": (_watch, f"watched {_LAKEHOUSE} --once --strict --run-time"),
     "ingest": (_ingest, "watched root --once --run-time"),
     "jobs": (_jobs, ""),
     "job": (_job, "job data_dir settings --save"),
@@ -237,8 +244,9 @@ def _watched(options: Namespace) -> WatchedFolder:
 
 def _lakehouse(options: Namespace) -> Lakehouse:
     spark = build_session()
-    bronze = BronzeFolder(spark, f"{options.root}/bronze", strict=options.strict)
-    return Lakehouse(spark, options.root, options.name, bronze)
+    bronze = BronzeFolder(spark, options.bronze or f"{options.root}/bronze", options.strict)
+    silver = ParquetLayer(spark, options.silver or f"{options.root}/silver")
+    return Lakehouse(spark, options.root, options.name, bronze, silver)
 
 
 def _run_time(options: Namespace) -> datetime:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import PRODUCTS
 from tillstone.functions.text import normalize_text
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.ordering import explode_range, running_totals
 from tillstone.operators.versions import current_rows, top_per_group
 from tillstone.scratch import materialize
@@ -35,7 +35,7 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int = 10) -> Dat
     shelf = F.coalesce(normalize_text("category"), F.lit("")).alias("shelf")
     shelves = current_rows(products, PRODUCTS, "category").select("product_id", shelf)
     owned = materialize(
-        lookup(purchases, shelves, "product_id", "inner")
+        forget_partitioning(lookup(purchases, shelves, "product_id", "inner"))
         .select("customer_id", "product_id", "shelf")
         .distinct()
     )

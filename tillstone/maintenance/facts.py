@@ -9,7 +9,7 @@ from tillstone.errors import UnknownBatchError
 from tillstone.feeds import ORDERS, Feed
 from tillstone.functions.text import normalize_text
 from tillstone.operators import star
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.versions import current_rows
 from tillstone.scratch import materialize
 from tillstone.sources.versioned import DELETED, VersionedTable
@@ -53,7 +53,8 @@ def withdraw_batch(warehouse: Warehouse, current: VersionedTable, batch_id: str)
         raise UnknownBatchError(f"No batch {batch_id} of orders has been loaded")
     withdrawn = current.read().where(F.col("batch_id") == batch_id)
     remaining = warehouse.read_raw(ORDERS).where(F.col("batch_id") != batch_id)
-    restored = current_rows(lookup(remaining, withdrawn, ORDERS.id, "left_semi"), ORDERS)
+    earlier = lookup(remaining, withdrawn, ORDERS.id, "left_semi")
+    restored = current_rows(forget_partitioning(earlier), ORDERS)
     lost = withdrawn.select(
         ORDERS.id,
         normalize_text("status").alias("withdrawn_status"),

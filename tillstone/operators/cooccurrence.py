@@ -38,7 +38,7 @@ def top_partners(
     """
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(contents, sizes, "basket", "inner")
+    sized = lookup(contents, sizes, "basket")
     is_large = F.col("size") > small_basket
 
     items = materialize(

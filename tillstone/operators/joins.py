@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 _ANY_NUMBER = 2**30
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Hide from Spark how ``rows`` are partitioned, so that the next step plans its own shuffle.
+
+    Coalescing to more partitions than there are does this without moving a row.
+    """
+    return rows.coalesce(_ANY_NUMBER)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a smaller ``table``.
 
     Spark broadcasts ``table`` only while it is under the session's size threshold. Beyond that,
-    adaptive execution splits a hot key over many tasks, but only if both sides come straight
-    from a shuffle. A table that was just grouped by the join key would be joined in place and
-    prevent this. Coalescing it to more partitions than it has moves no row, but makes Spark
-    forget how it is partitioned.
+    adaptive execution splits a hot key over many tasks, provided that the join shares its
+    partitioning with no other step. That is seen to here for a ``table`` that was just grouped by
+    the key. A caller who groups the result by the key needs :func:`forget_partitioning` first.
     """
     condition = on if isinstance(on, (str, Column)) else list(on)
-    return rows.join(table.coalesce(_ANY_NUMBER), condition, how)
+    return rows.join(forget_partitioning(table), condition, how)
 
 
 def as_of_lookup(rows: DataFrame, history: DataFrame, key: str, at: str, since: str) -> DataFrame:

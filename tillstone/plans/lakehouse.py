@@ -77,15 +77,21 @@ class Lakehouse:
     Args:
         name: The prefix of the warehouse's namespaces.
         bronze: Landed batches kept somewhere other than in ``ROOT/bronze``.
+        silver: Cleaned batches kept somewhere other than in ``ROOT/silver``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str | None = None, bronze: Bronze | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str | None = None,
+        bronze: Bronze | None = None,
+        silver: ParquetLayer | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.bronze = bronze or BronzeFolder(spark, f"{root}/bronze")
-        self.silver = ParquetLayer(spark, f"{root}/silver")
+        self.silver = silver or ParquetLayer(spark, f"{root}/silver")
         self.warehouse = Warehouse(spark, f"{root}/warehouse", name).open()
         self.journal = Journal(spark, f"{root}/journal")
         self.check_reports = VersionedTable(

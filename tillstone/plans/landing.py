@@ -4,20 +4,17 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import FEEDS, Feed
-from tillstone.runtime import local_table, union_all
+from tillstone.runtime import local_table, partitions_for, union_all
 from tillstone.sources import transfer
 from tillstone.sources.bronze import Bronze, BronzeFolder, complete_batches, landed_feeds
 from tillstone.sources.layers import BATCH_PREFIX
 from tillstone.sources.watched import WatchedFolder
 
-cloudpickle.register_pickle_by_value(transfer)
-
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -57,7 +54,6 @@ def land(watched: WatchedFolder, bronze: BronzeFolder, files: DataFrame | None =
 
     Executors do the copying. Landing the same files again changes nothing.
     """
-    spark = bronze.spark
     files = watched.list_files() if files is None else files
     folder = F.concat(F.lit(BATCH_PREFIX), "batch_id")
     copy = partial(transfer.copy_files, watched.uri, bronze.files.uri(bronze.root))
@@ -65,7 +61,7 @@ def land(watched: WatchedFolder, bronze: BronzeFolder, files: DataFrame | None =
         files.withColumn("target", F.concat_ws("/", "entity", folder, "file_name"))
         .select("batch_id", "path", "target")
         # Files that compete for one name go to the same task, where the second meets the first.
-        .repartition(spark.sparkContext.defaultParallelism, "target")
+        .repartition(partitions_for(files), "target")
         .sortWithinPartitions("path")
         .mapInArrow(copy, "batch_id string, path string, target string, outcome string")
         .groupBy("batch_id", "outcome")

@@ -9,7 +9,7 @@ from tillstone.feeds import DIMENSION_FEEDS, ORDERS, Feed
 from tillstone.functions.money import line_total, money, money_or_zero
 from tillstone.operators import star
 from tillstone.operators.checks import mart_checks, require_passing
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.versions import current_rows, flag_current
 from tillstone.runtime import union_all
 from tillstone.scratch import materialize
@@ -49,8 +49,9 @@ def unknown_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
         F.inline(F.array(*(F.struct(*named(feed)) for feed in DIMENSION_FEEDS))),
     )
     known = union_all(raw[feed].select(*named(feed)) for feed in DIMENSION_FEEDS).distinct()
+    unmatched = lookup(mentions, known, ["dimension", "missing_id"], "left_anti")
     weights = (
-        lookup(mentions, known, ["dimension", "missing_id"], "left_anti")
+        forget_partitioning(unmatched)
         .where(F.isnotnull("missing_id"))
         .groupBy("dimension", "missing_id")
         .agg(

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARTITION_BYTES = 64 * 1024**2
+
 # These only affect speed. Results are the same in a session that someone else has set up.
 _RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,6 +44,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions that suits the size of the files behind ``rows``.
+
+    It is enough to use all cores, but no more than the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, size // _PARTITION_BYTES)
+    return min(wanted, shuffle_partitions(spark))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -4,6 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files that are a week older than the newest one it has seen, and
+# takes any backlog as one epoch, all of which a stop would undo.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(1024**4)}
+
 
 class Files:
     """Metadata operations through the session's Hadoop file systems."""

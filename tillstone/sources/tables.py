@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillstone.feeds import FEEDS, Feed
 from tillstone.functions.clock import batch_id_of
+from tillstone.sources.filesystem import FILE_STREAM_OPTIONS
 
 DROPPED_LINES_SCHEMA = (
     "line_id bigint, entity string, file_name string, dropped_at timestamp_ntz, "
@@ -56,7 +57,8 @@ def stream_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     # A file stream takes a plain path only if it is a folder. A pattern may match one file too.
-    return spark.readStream.schema(schema).parquet(table_path(data_dir, "{" + name + "}"))
+    pattern = table_path(data_dir, "{" + name + "}")
+    return spark.readStream.options(**FILE_STREAM_OPTIONS).schema(schema).parquet(pattern)
 
 
 def _with_batch_id(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,22 @@
 """Copying files byte for byte inside Spark tasks, a block at a time.
 
-The module is sent along with each task, so it imports nothing else from the library.
+The module is sent along with each task and imports nothing else from the library, which therefore
+need not be installed on the executors.
 """
 
 import posixpath
-import shutil
+import re
+import sys
 from collections.abc import Iterable, Iterator
+from operator import eq
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPIED = "copied"
 UNCHANGED = "unchanged"
@@ -23,7 +29,8 @@ class Folder:
     """A folder on any storage that Arrow can reach. Paths are relative to it."""
 
     def __init__(self, uri: str) -> None:
-        self.system, self.root = FileSystem.from_uri(quote(uri, safe="%/:@"))
+        arrow_uri = re.sub(r"\As3a:", "s3:", quote(uri, safe="%/:@"))
+        self.system, self.root = FileSystem.from_uri(arrow_uri)
 
     def exists(self, path: str) -> bool:
         return self.system.get_file_info(f"{self.root}/{path}").type != FileType.NotFound
@@ -31,14 +38,15 @@ class Folder:
     def open(self, path: str) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.root}/{path}")
 
-    def create(self, path: str, content: pa.NativeFile) -> None:
+    def create(self, path: str, blocks: Iterable[bytes | pa.Buffer]) -> None:
         """Write under a hidden name and then rename, so that no reader sees half a file."""
         target = f"{self.root}/{path}"
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid4().hex}"
         self.system.create_dir(parent)
         with self.system.open_output_stream(draft, compression=None) as stream:
-            shutil.copyfileobj(content, stream, _BLOCK_BYTES)
+            for block in blocks:
+                stream.write(block)
         self.system.move(draft, target)
 
 
@@ -58,14 +66,16 @@ def copy_files(
 def _copy(source: Folder, source_path: str, target: Folder, target_path: str) -> str:
     with source.open(source_path) as content:
         if not target.exists(target_path):
-            target.create(target_path, content)
+            target.create(target_path, _blocks(content))
             return COPIED
         with target.open(target_path) as landed:
             return UNCHANGED if _same_bytes(content, landed) else REFUSED
 
 
+def _blocks(file: pa.NativeFile) -> Iterator[bytes]:
+    while block := file.read(_BLOCK_BYTES):
+        yield block
+
+
 def _same_bytes(one: pa.NativeFile, other: pa.NativeFile) -> bool:
-    blocks = range(0, one.size(), _BLOCK_BYTES)
-    return one.size() == other.size() and all(
-        one.read(_BLOCK_BYTES) == other.read(_BLOCK_BYTES) for _ in blocks
-    )
+    return one.size() == other.size() and all(map(eq, _blocks(one), _blocks(other)))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
 from tillstone.operators.versions import greatest_per_group
-from tillstone.runtime import shuffle_partitions, union_all
+from tillstone.runtime import partitions_for, union_all
 from tillstone.sources.external import read_bucketed, write_bucketed
 from tillstone.sources.filesystem import Files
 
@@ -151,7 +151,7 @@ class VersionedTable:
     def _write_snapshot(
         self, rows: DataFrame, number: int, audit: Audit | None = None
     ) -> DataFrame:
-        buckets = shuffle_partitions(self.spark) if self.bucketed else 0
+        buckets = partitions_for(rows) if self.bucketed else 0
         version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
         if buckets:
             write_bucketed(rows, self._folder(version), self.keys[0], buckets)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from tillstone.errors import TillstoneError
 from tillstone.feeds import FEEDS, Feed
 from tillstone.operators.star import staging_rules
-from tillstone.runtime import local_table
 from tillstone.sources.external import create_external_table, quoted
 from tillstone.sources.filesystem import Files
 from tillstone.sources.layers import ParquetLayer
@@ -36,7 +35,7 @@ class Warehouse:
         self.name = name or f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"Not a usable namespace prefix: {self.name!r}")
-        self._raw = ParquetLayer(spark, f"{self.root}/raw")
+        self._raw = self._raw_layer(self._raw_generation())
 
     def raw_name(self, feed: Feed) -> str:
         return f"{self.name}_raw.raw_{feed.name}"
@@ -68,13 +67,15 @@ class Warehouse:
         self._point(self.raw_name(feed), feed.clean_schema, self._files.qualified(path))
 
     def reset_raw(self) -> None:
-        """Empty the three raw tables, so that every batch can be loaded again."""
-        for feed in filter(self.loaded_batches, FEEDS):
-            nothing = local_table(self.spark, [], feed.clean_schema)
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("batch_id").parquet(self._raw.folder(feed))
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.raw_name(feed)}")
-            self._register_raw(feed)
+        """Start the three raw tables afresh, so that every batch can be loaded again.
+
+        They move on to a new folder, ``ROOT/raw/N``. The old files stay where they are.
+        """
+        if any(map(self.loaded_batches, FEEDS)):
+            self._raw = self._raw_layer(self._raw_generation() + 1)
+            for feed in FEEDS:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.raw_name(feed)}")
+                self._register_raw(feed)
 
     def loaded_batches(self, feed: Feed) -> list[str]:
         """The batches that a raw table has taken, including any that were emptied since."""
@@ -122,6 +123,13 @@ class Warehouse:
     def _mart(self, feed: Feed) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/marts/{feed.mart}")
 
+    def _raw_generation(self) -> int:
+        names = self._files.names(f"{self.root}/raw")
+        return max(map(int, filter(str.isdigit, names)), default=1)
+
+    def _raw_layer(self, generation: int) -> ParquetLayer:
+        return ParquetLayer(self.spark, f"{self.root}/raw/{generation}")
+
     def _register_raw(self, feed: Feed) -> None:
         folder = self._raw.folder(feed)
         self._files.make_folder(folder)

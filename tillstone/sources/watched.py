@@ -21,16 +21,13 @@ from tillstone.operators.joins import lookup
 from tillstone.runtime import local_table, union_all
 from tillstone.scratch import materialize
 from tillstone.sources.csv_files import read_feed, write_feed
-from tillstone.sources.filesystem import Files
+from tillstone.sources.filesystem import FILE_STREAM_OPTIONS, Files
 from tillstone.sources.layers import BATCH_PREFIX, BINARY_FILE_SCHEMA
 
 _FEED_NAMES = "|".join(feed.name for feed in FEEDS)
 _FEED_OF_PATH = rf"\A({_FEED_NAMES})(/|\.csv\z)"
 _BATCH_OF_PATH = f"/{BATCH_PREFIX}([^/]+)/"
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-_NEVER_TOO_OLD = "36500d"
-
 
 class WatchedFolder:
     """Views of the watched folder: its files, their records and their lines."""
@@ -111,7 +108,7 @@ class WatchedFolder:
         )
 
     def _stream_reader(self) -> DataStreamReader:
-        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
+        return self.spark.readStream.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
 
     def _describe(self, scan: DataFrame, *more: Column) -> DataFrame:
         return scan.select(
