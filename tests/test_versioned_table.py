@@ -52,6 +52,18 @@ def test_merges_and_compactions_follow_a_dictionary(spark, tmp_path, columns, ke
     assert_same_rows(rows_of(found), [row for key, row in expected.items() if key in wanted])
 
 
+def test_small_merges_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.replace(spark.range(5000).selectExpr("id", "md5(string(id)) AS value"))
+    snapshot = table.location()
+    for change in [(0, None, True), (1, "first", False), (1, "second", False), (2, None, True)]:
+        table.merge(local_table(spark, [change], "id bigint, value string, _deleted boolean"))
+    assert table.location() == snapshot
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert rows_of(table.read().where("id < 3")) == [(1, "second")]
+    assert table.read().count() == 4998
+
+
 def test_a_merge_that_fails_halfway_leaves_the_last_state(table, rows):
     table.replace(rows(("a", 1)))
     broken = F.when(F.col("key") == "b", F.raise_error("lost")).otherwise(F.col("value"))

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from tillstone.catalog import JOBS
 from tillstone.errors import IncompleteBatchError, TillstoneError
 from tillstone.functions.clock import batch_id_at, utc_now
+from tillstone.operators.batches import completeness
 from tillstone.operators.checks import failed_checks
 from tillstone.plans.lakehouse import Lakehouse
-from tillstone.plans.landing import completeness, land
+from tillstone.plans.landing import land
 from tillstone.plans.loading import count_raw, load_missing
 from tillstone.plans.modelling import build_star, check_marts
 from tillstone.plans.refining import describe_refined, refine_batch
@@ -129,7 +130,7 @@ def _replay(options: Namespace) -> None:
 def _status(options: Namespace) -> None:
     """Show each landed batch's missing feeds, and whether it is built and published."""
     lake = _lakehouse(options)
-    missing = completeness(lake.bronze).select("batch_id", "missing_feeds")
+    missing = completeness(lake.bronze.list_files()).select("batch_id", "missing_feeds")
     _show(missing.join(lake.build_status(), "batch_id").orderBy("batch_id", ascending=False))
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
+from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillstone.functions.text import empty_to_null
 from tillstone.runtime import local_table, union_all
 
 ROW_COUNT_NAMES = {CUSTOMERS: "customer_rows", PRODUCTS: "product_rows", ORDERS: "order_rows"}
@@ -19,6 +20,11 @@ def stack_feeds(tables: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
     )
 
 
+def in_newest_batch_of(rows: DataFrame) -> Column:
+    """Whether a row's batch is the greatest that ``rows`` have."""
+    return F.col("batch_id").eqNullSafe(rows.select(F.max("batch_id")).scalar())
+
+
 def rows_per_batch(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per batch of any of the tables, with the number of rows that each has of it."""
     counts = [
@@ -27,6 +33,23 @@ def rows_per_batch(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     return stack_feeds(tables, "batch_id").groupBy("batch_id").agg(*counts)
 
 
+def completeness(arrivals: DataFrame, *more: Column) -> DataFrame:
+    """For each batch among rows of ``entity`` and ``batch_id``, the feeds that it has and lacks.
+
+    ``more`` are further aggregates over the batch's rows.
+    """
+    came = {feed.name: F.bool_or(F.col("entity") == feed.name) for feed in FEEDS}
+    landed = sum(flag.cast("int") for flag in came.values())
+    missing = F.concat_ws(",", *(F.when(~flag, name) for name, flag in came.items()))
+    return arrivals.groupBy("batch_id").agg(
+        landed.alias("feeds_landed"),
+        F.lit(len(FEEDS)).alias("feeds_expected"),
+        (landed == len(FEEDS)).alias("is_complete"),
+        empty_to_null(missing).alias("missing_feeds"),
+        *more,
+    )
+
+
 def batch_sizes(rows: DataFrame) -> dict[str, int]:
     """The row count of each batch, in ascending order. There is at most one batch a minute."""
     return dict(sorted(rows.groupBy("batch_id").count().collect()))

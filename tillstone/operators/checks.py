@@ -1,4 +1,4 @@
-"""Declared data checks: uniqueness, missing values and references between tables.
+"""Declared data checks: uniqueness, missing values and relationships between tables.
 
 A table may have a ``copies`` column, as :func:`tillstone.operators.star.counted_marts` gives it.
 Each of its rows then counts that many times.

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import REPLAY_TIME, RUN_TIME
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillstone.operators.batches import completeness, in_newest_batch_of, stack_feeds
 from tillstone.plans.journal import RunStopped
 from tillstone.plans.lakehouse import RAW_ORDERS, Lakehouse
-from tillstone.plans.landing import completeness
 from tillstone.plans.loading import count_raw, load_missing
 from tillstone.plans.modelling import build_dimension, build_star, check_marts, describe_models
 from tillstone.plans.refining import backfill, describe_stage
@@ -23,7 +23,7 @@ from tillstone.runtime import concurrently, local_table, union_all
 from tillstone.scratch import output_folder
 from tillstone.sources.bronze import BronzeFolder, BronzeTables, complete_batches
 from tillstone.sources.layers import ParquetLayer
-from tillstone.sources.tables import read_bronze, read_raw, table_path
+from tillstone.sources.tables import read_all_bronze, read_bronze, read_raw, table_path
 from tillstone.sources.warehouse import Warehouse
 
 
@@ -36,23 +36,21 @@ def bronze_land(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each landed batch whether it is complete, and which feeds it still lacks."""
-    return completeness(BronzeTables(spark, data_dir))
+    return completeness(stack_feeds(read_all_bronze(spark, data_dir), "batch_id"))
 
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the batch that the next run takes, the newest with orders, and whether it can run."""
-    bronze = BronzeTables(spark, data_dir)
-    return completeness(bronze).where(F.col("batch_id").isin(bronze.batch_ids(ORDERS)[-1:]))
+    is_latest = in_newest_batch_of(read_bronze(spark, data_dir, ORDERS))
+    return landing_summary(spark, data_dir).where(is_latest)
 
 
 def batch_scan(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Read all three feeds at one batch, by default the latest, side by side under ``entity``."""
-    bronze = BronzeTables(spark, data_dir)
-    chosen = bronze.batch_ids(ORDERS)[-1:] if batch_id is None else [batch_id]
-    return union_all(
-        (bronze.read(feed, chosen).select(F.lit(feed.name).alias("entity"), "*") for feed in FEEDS),
-        fill_missing=True,
-    )
+    bronze = read_all_bronze(spark, data_dir)
+    chosen = F.col("batch_id") == batch_id if batch_id else in_newest_batch_of(bronze[ORDERS])
+    labelled = (rows.select(F.lit(feed.name).alias("entity"), "*") for feed, rows in bronze.items())
+    return union_all(labelled, fill_missing=True).where(chosen)
 
 
 def silver_customers(

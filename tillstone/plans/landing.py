@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import FEEDS, Feed
+from tillstone.operators.batches import completeness
 from tillstone.runtime import local_table, partitions_for, union_all
 from tillstone.sources import transfer
-from tillstone.sources.bronze import Bronze, BronzeFolder, complete_batches, landed_feeds
+from tillstone.sources.bronze import BronzeFolder, complete_batches
 from tillstone.sources.layers import BATCH_PREFIX
 from tillstone.sources.watched import WatchedFolder
 
@@ -83,34 +84,16 @@ def land(watched: WatchedFolder, bronze: BronzeFolder, files: DataFrame | None =
     )
 
 
-def completeness(bronze: Bronze) -> DataFrame:
-    """For each landed batch, how many feeds it has, and which it lacks."""
-    rows = []
-    for batch_id, feeds in landed_feeds(bronze).items():
-        missing = ",".join(feed.name for feed in FEEDS if feed not in feeds)
-        rows.append((batch_id, len(feeds), len(FEEDS), not missing, missing or None))
-    return local_table(
-        bronze.spark,
-        rows,
-        "batch_id string, feeds_landed int, feeds_expected int, is_complete boolean, "
-        "missing_feeds string",
-    )
-
-
 def bronze_contents(bronze: BronzeFolder) -> DataFrame:
     """For each landed batch, its completeness and its files, lines and bytes of text."""
-    nothing = local_table(bronze.spark, [], "batch_id string, lines bigint, bytes bigint")
+    schema = "entity string, batch_id string, lines bigint, bytes bigint"
     per_file = [_measure_files(bronze, feed) for feed in FEEDS if bronze.batch_ids(feed)]
-    sizes = (
-        union_all([nothing, *per_file])
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("lines").alias("line_count"),
-            F.sum("bytes").alias("byte_count"),
-        )
-    )
-    return completeness(bronze).drop("missing_feeds").join(sizes, "batch_id", "left").fillna(0)
+    return completeness(
+        union_all([local_table(bronze.spark, [], schema), *per_file]),
+        F.count("*").alias("file_count"),
+        F.sum("lines").alias("line_count"),
+        F.sum("bytes").alias("byte_count"),
+    ).drop("missing_feeds")
 
 
 def _measure_files(bronze: BronzeFolder, feed: Feed) -> DataFrame:
@@ -121,4 +104,5 @@ def _measure_files(bronze: BronzeFolder, feed: Feed) -> DataFrame:
     # The text reader hides a byte order mark. It shows as bytes that line ends do not explain.
     unexplained = F.col("file_size") - F.col("bytes") - F.col("lines")
     mark = F.when(unexplained == _BYTE_ORDER_MARK_BYTES, _BYTE_ORDER_MARK_BYTES).otherwise(0)
-    return files.select("batch_id", "lines", (F.col("bytes") + mark).alias("bytes"))
+    entity = F.lit(feed.name).alias("entity")
+    return files.select(entity, "batch_id", "lines", (F.col("bytes") + mark).alias("bytes"))

@@ -47,7 +47,7 @@ def refine_feeds(
 
     def refine(feed: Feed) -> int:
         rows = bronze.read(feed, [batch_id]).observe(arrived[feed], F.count("*").alias("rows"))
-        return silver.write(feed, to_silver(rows, feed, run_time), replacing=[batch_id])
+        return silver.write(feed, to_silver(rows, feed, run_time), replacing=[batch_id]).rows
 
     written = concurrently(bronze.spark, refine, feeds)
     return Refined(batch_id, {feed: arrived[feed].get["rows"] for feed in feeds}, written)
@@ -59,7 +59,7 @@ def backfill(
     """Clean every landed batch into silver, one job per feed, and return the rows written."""
 
     def refine(feed: Feed) -> int:
-        return silver.write(feed, to_silver(bronze.read(feed), feed, run_time))
+        return silver.write(feed, to_silver(bronze.read(feed), feed, run_time)).rows
 
     return concurrently(bronze.spark, refine, feeds)
 

@@ -12,6 +12,7 @@ from tillstone.functions.text import empty_to_null
 from tillstone.operators.batches import (
     ROW_COUNT_NAMES,
     batch_sizes,
+    in_newest_batch_of,
     pair_with_previous,
     rows_per_batch,
 )
@@ -25,12 +26,11 @@ DRIFT_COLUMNS = ("status", "payment_method", "shipping_city", "product_id")
 def catalog(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each batch's rows per feed, whether it is complete, and whether the next run takes it."""
     feeds_landed = sum((F.col(name) > 0).cast("int") for name in ROW_COUNT_NAMES.values())
-    latest = bronze[ORDERS].select(F.max("batch_id")).scalar()
     return rows_per_batch(bronze).withColumns(
         {
             "feeds_landed": feeds_landed,
             "is_complete": feeds_landed == len(FEEDS),
-            "is_latest": F.col("batch_id").eqNullSafe(latest),
+            "is_latest": in_newest_batch_of(bronze[ORDERS]),
         }
     )
 

@@ -7,10 +7,10 @@ A job that stores tables puts them under ``output_dir``, or in a new folder unde
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.defaults import RUN_TIME
 from tillstone.feeds import DIMENSION_FEEDS, FEEDS, ORDERS
+from tillstone.operators.batches import in_newest_batch_of
 from tillstone.operators.cleaning import clean
 from tillstone.operators.star import counted_marts, with_key
 from tillstone.quality import batches, files, marts, orders, profiles, timeliness, values
@@ -98,7 +98,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     models = counted_marts(read_all_raw(spark, data_dir))
     for feed in DIMENSION_FEEDS:
         extracts = read_bronze(spark, data_dir, feed)
-        newest = extracts.where(F.col("batch_id") == extracts.select(F.max("batch_id")).scalar())
+        newest = extracts.where(in_newest_batch_of(extracts))
         models[feed.mart] = with_key(clean(newest, feed), feed)
     return marts.relationship_failures(models)
 

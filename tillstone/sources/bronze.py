@@ -24,6 +24,9 @@ class Bronze(Protocol):
     def batch_ids(self, feed: Feed) -> list[str]:
         """A feed's batches in ascending order."""
 
+    def has(self, feed: Feed, batch_id: str) -> bool:
+        """Whether a feed has a batch."""
+
     def read(self, feed: Feed, batch_ids: Collection[str] | None = None) -> DataFrame:
         """A feed's rows in its bronze schema, of the given batches or of all."""
 
@@ -76,6 +79,9 @@ class BronzeTables:
     def batch_ids(self, feed: Feed) -> list[str]:
         return sorted(batch_id for entity, batch_id in self._sizes if entity == feed.name)
 
+    def has(self, feed: Feed, batch_id: str) -> bool:
+        return (feed.name, batch_id) in self._sizes
+
     def read(self, feed: Feed, batch_ids: Collection[str] | None = None) -> DataFrame:
         rows = self._tables[feed]
         return rows if batch_ids is None else rows.where(F.col("batch_id").isin(*batch_ids))
@@ -113,7 +119,7 @@ def latest_batch_id(bronze: Bronze) -> str:
 
 def feeds_of(bronze: Bronze, batch_id: str) -> list[Feed]:
     """The feeds that a batch has. A batch with none is an error."""
-    feeds = landed_feeds(bronze).get(batch_id)
+    feeds = [feed for feed in FEEDS if bronze.has(feed, batch_id)]
     if not feeds:
         raise UnknownBatchError(f"No batch {batch_id} has landed")
     return feeds

@@ -32,6 +32,11 @@ class Files:
         system, pattern = self._resolve(f"{folder}/[^_.]*")
         return len(system.globStatus(pattern) or ())
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under ``folder``."""
+        system, target = self._resolve(folder)
+        return system.getContentSummary(target).getLength()
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, as Spark's file listings show it."""
         return self._resolve(path)[1].toString()

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,13 @@ _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 _LISTING_SCHEMA = "entity string, batch_id string, path string, size bigint, modified_at timestamp"
 
 
+class Written(NamedTuple):
+    """The number of rows that a write has stored, and the batches that it has replaced."""
+
+    rows: int
+    batch_ids: list[str]
+
+
 def read_by_name(
     spark: SparkSession, paths: list[str], schema: StructType, **options: str
 ) -> DataFrame:
@@ -59,10 +67,14 @@ class BatchLayer:
         names = (name for name in entries if name.startswith(BATCH_PREFIX))
         return sorted(unquote(name.removeprefix(BATCH_PREFIX)) for name in names)
 
+    def has(self, feed: Feed, batch_id: str) -> bool:
+        return self.files.exists(self.folder(feed, batch_id))
+
     def batch_folders(self, feed: Feed, batch_ids: Collection[str] | None = None) -> list[str]:
         """The folders of those of ``batch_ids`` that exist, or of all batches."""
-        present = (b for b in self.batch_ids(feed) if batch_ids is None or b in batch_ids)
-        return [self.folder(feed, batch_id) for batch_id in present]
+        if batch_ids is None:
+            return [self.folder(feed, batch_id) for batch_id in self.batch_ids(feed)]
+        return [self.folder(feed, batch) for batch in sorted(batch_ids) if self.has(feed, batch)]
 
     def list_files(self) -> DataFrame:
         """Every data file with its entity, batch, path, size and modification time."""
@@ -96,8 +108,8 @@ class ParquetLayer(BatchLayer):
         paths = self.batch_folders(feed, batch_ids)
         return read_by_name(self.spark, paths, feed.clean_schema, basePath=folder)
 
-    def write(self, feed: Feed, rows: DataFrame, replacing: Collection[str] = ()) -> int:
-        """Replace the batches that ``rows`` hold, and return the number of rows written.
+    def write(self, feed: Feed, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
+        """Replace the batches that ``rows`` hold, counting the rows on the way.
 
         A batch is swapped in only when the whole job has succeeded, and other batches are not
         touched. Batches named in ``replacing`` are replaced even if they now have no rows.
@@ -108,9 +120,10 @@ class ParquetLayer(BatchLayer):
         )
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id").parquet(self.folder(feed))
-        for batch_id in set(replacing).difference(written.get["batch_ids"]):
+        filled = set(written.get["batch_ids"])
+        for batch_id in set(replacing) - filled:
             self.clear(feed, batch_id)
-        return written.get["rows"]
+        return Written(written.get["rows"], sorted(filled.union(replacing)))
 
     def clear(self, feed: Feed, batch_id: str) -> None:
         """Replace a batch by no rows. Its folder stays, to show that it has been dealt with."""

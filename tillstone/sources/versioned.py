@@ -29,8 +29,14 @@ from tillstone.sources.filesystem import Files
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_SNAPSHOT = "snapshot"
+
+# The kinds of folder. For one version number, a kind that sorts later includes those before it.
 _CHANGES = "changes"
+_FOLDED = "folded"
+_SNAPSHOT = "snapshot"
+
+# The snapshot is written anew only when the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 Audit = Callable[[DataFrame], None]
 
@@ -60,8 +66,8 @@ class VersionedTable:
             which a merge only appends.
         bucketed: Store snapshots in buckets of the single key. Merging and reading then shuffle
             only the batch and the changes, never the snapshot.
-        compact_after: The number of merges after which a new snapshot is written, so that
-            reading does not slow down without end.
+        compact_after: The number of merges after which :meth:`compact` runs, so that reading
+            does not slow down without end.
     """
 
     def __init__(
@@ -129,17 +135,27 @@ class VersionedTable:
         if not self.exists(before=number):
             self._write_snapshot(_surviving(changes), number)
             return
-        merged = _Version(number, _CHANGES, 0, uuid4().hex)
-        changes.write.parquet(self._folder(merged))
-        self._finish(merged)
+        self._write_changes(changes, number, _CHANGES)
         if len(self._live()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the merges since the last snapshot into a new one. The rows stay the same."""
-        newest = self._require_live()[-1]
-        if newest.kind == _CHANGES:
-            self._write_snapshot(self.read(), newest.number)
+        """Gather the merges since the last snapshot in one folder. The rows stay the same.
+
+        While they are small beside the snapshot, it is left alone. Frequent small merges into a
+        large table therefore do not rewrite it over and over.
+        """
+        live = self._require_live()
+        if len(live) == 1:
+            return
+        snapshot_bytes, *merged_bytes = (self._files.size(self._folder(part)) for part in live)
+        if sum(merged_bytes) >= _REWRITE_SHARE * snapshot_bytes:
+            self._write_snapshot(self.read(), live[-1].number)
+            return
+        _, changes = self._parts()
+        if self.keys:
+            changes = greatest_per_group(changes, self.keys, [_VERSION])
+        self._write_changes(changes.drop(_VERSION), live[-1].number, _FOLDED)
 
     def superseded(self) -> list[str]:
         """Folders that neither the present state nor the one before needs, safe to expire."""
@@ -148,6 +164,11 @@ class VersionedTable:
         older = (version for version in self._list(self.root) if version.number < newest)
         return [self._folder(version) for version in older if version not in needed]
 
+    def _write_changes(self, rows: DataFrame, number: int, kind: str) -> None:
+        version = _Version(number, kind, 0, uuid4().hex)
+        rows.write.parquet(self._folder(version))
+        self._finish(version)
+
     def _write_snapshot(
         self, rows: DataFrame, number: int, audit: Audit | None = None
     ) -> DataFrame:
@@ -174,7 +195,7 @@ class VersionedTable:
             self._opened = {version: rows}
         return self._opened[version]
 
-    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+    def _parts(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The snapshot, and the rows of any later merges with their version numbers."""
         first, *merges = self._require_live(before)
         snapshot = self._open_snapshot(first)
@@ -212,7 +233,9 @@ class VersionedTable:
                 break
             if version.kind == _SNAPSHOT:
                 live = [version]
-            elif live and version.number > live[-1].number:
+            elif version.kind == _FOLDED:
+                live = [live[0], version]
+            elif version.number > live[-1].number:
                 live.append(version)
         return live
 

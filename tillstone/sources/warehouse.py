@@ -85,10 +85,15 @@ class Warehouse:
         return self.spark.table(self.raw_name(feed)).select(*feed.clean_schema.names)
 
     def write_raw(self, feed: Feed, rows: DataFrame, replacing: Collection[str] = ()) -> int:
-        """Put whole batches in a raw table, as :meth:`ParquetLayer.write` does."""
+        """Replace whole batches of a raw table, and return the number of rows written.
+
+        Batches named in ``replacing`` are replaced even if ``rows`` has none of them.
+        """
         written = self._raw.write(feed, rows, replacing)
-        self.spark.catalog.recoverPartitions(self.raw_name(feed))
-        return written
+        if written.batch_ids:
+            partitions = " ".join(f"PARTITION (batch_id = {quoted(b)})" for b in written.batch_ids)
+            self.spark.sql(f"ALTER TABLE {self.raw_name(feed)} ADD IF NOT EXISTS {partitions}")
+        return written.rows
 
     def clear_raw(self, feed: Feed, batch_id: str) -> None:
         """Take a batch's rows out of a raw table. It still counts as loaded, and so stays out."""
