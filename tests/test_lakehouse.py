@@ -75,6 +75,20 @@ def test_an_incomplete_batch_fails_before_anything_is_written(lake, watched, tmp
     assert not (tmp_path / "silver").exists()
 
 
+@pytest.mark.parametrize(
+    ("sound", "broken"), [(",4,", ",four,"), (",4,", ","), ("Price", "Cost"), (",Supplier", "")]
+)
+def test_a_strict_run_names_the_refused_file_and_does_not_retry(lake, tmp_path, sound, broken):
+    drop_batch(tmp_path / "bronze", B1, "O1")
+    path = drop_file(tmp_path / "bronze", PRODUCTS, B1, "P2,Top,Toys,5,4,Zed", name="faulty.csv")
+    path.write_text(path.read_text().replace(sound, broken))
+    lake.bronze.strict = True
+    error = lake.run_batch(RUN_TIME, B1).failure.error
+    assert error.startswith("RefusedFileError") and "faulty.csv" in error
+    assert lake.journal.events().count() == 1
+    assert lake.silver.read(PRODUCTS).isEmpty()
+
+
 def test_refining_counts_rows_as_it_writes_them(lake, tmp_path):
     drop_batch(tmp_path / "bronze", B1, "O1", "", "O1")
     refined = refine_batch(lake.bronze, lake.silver, RUN_TIME)

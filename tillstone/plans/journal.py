@@ -130,7 +130,11 @@ class Journal:
             "error": error and _describe(error),
             "recorded_at": utc_now().isoformat(),
         }
-        logger.log(logging.ERROR if error else logging.INFO, "%s", event)
+        summary = "batch %(batch_id)s, stage %(stage)s, attempt %(attempt)d: %(status)s"
+        if error:
+            logger.error(f"{summary} (%(error)s)", event)
+        else:
+            logger.info(summary, event)
         self._files.create(f"{self.root}/{uuid4().hex}.json", json.dumps(event))
         if status == DONE:
             self._done_at[batch_id, stage] = revision

@@ -13,6 +13,7 @@ from tillstone.operators.batches import stack_feeds
 from tillstone.operators.cleaning import to_silver
 from tillstone.runtime import concurrently, union_all
 from tillstone.sources.bronze import Bronze, choose_batch
+from tillstone.sources.csv_files import plain_refusals
 from tillstone.sources.layers import BATCH_PREFIX, ParquetLayer
 
 # The date and the amount by which a feed's summary describes it.
@@ -49,7 +50,8 @@ def refine_feeds(
         rows = bronze.read(feed, [batch_id]).observe(arrived[feed], F.count("*").alias("rows"))
         return silver.write(feed, to_silver(rows, feed, run_time), replacing=[batch_id]).rows
 
-    written = concurrently(bronze.spark, refine, feeds)
+    with plain_refusals():
+        written = concurrently(bronze.spark, refine, feeds)
     return Refined(batch_id, {feed: arrived[feed].get["rows"] for feed in feeds}, written)
 
 

@@ -1,12 +1,17 @@
 """Reading and writing a feed as headed CSV, always with its declared schema."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from tillstone.errors import RefusedFileError
 from tillstone.feeds import Feed, Kind
 from tillstone.operators.cleaning import bronze_value, snake_case_columns
 
@@ -17,6 +22,10 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 # Spark only notices a wrong number of fields if it splits all of them, so pruning is off.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false", "columnPruning": "false"}
 
+# What the errors of a strict read say: a bad number, a wrong number of fields, a wrong header.
+_REFUSAL = re.compile("Bad number in|MALFORMED_CSV_RECORD|CSV header")
+_REFUSED_FILE = re.compile(r"while reading file (\S+)\.")
+
 
 def read_feed(
     reader: DataFrameReader | DataStreamReader,
@@ -49,6 +58,20 @@ def read_feed(
     return fields.withColumns(numbers)
 
 
+@contextmanager
+def plain_refusals() -> Iterator[None]:
+    """Turn a job's failure in a strict read into :class:`RefusedFileError`, which is final."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        lines = str(error).splitlines()
+        reason = next((line for line in lines if _REFUSAL.search(line)), None)
+        if reason is None:
+            raise
+        file = _REFUSED_FILE.search(str(error))
+        raise RefusedFileError(f"{file[1]}: {reason}" if file else reason) from error
+
+
 def write_feed(
     rows: DataFrame, path: str, feed: Feed, partition_columns: Sequence[str] = ()
 ) -> None:
