@@ -142,8 +142,12 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert set(map(frozenset, found.values())) == {g for g in groups.values() if len(g) > 1}
 
 
-@pytest.mark.parametrize("small_basket", [1, 6, 15, 1000])
-def test_top_partners_are_exact_wherever_baskets_count_as_large(spark, small_basket):
+@pytest.mark.parametrize(
+    "tuning",
+    [{}, {"unopened": 0}, {"unopened": 3, "chunk_size": 4}, {"chunk_size": 7, "part_size": 40}],
+    ids=str,
+)
+def test_top_partners_are_exact_however_the_work_is_cut_up(spark, tuning):
     rng = random.Random(5)
     items = [f"i{n:02d}" for n in range(60)]
     weights = [1 / (n + 1) for n in range(60)]
@@ -163,4 +167,5 @@ def test_top_partners_are_exact_wherever_baskets_count_as_large(spark, small_bas
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = local_table(spark, rows + rows[:50], "basket int, item string")
-    assert_same_rows(rows_of(top_partners(contents, 5, 3, small_basket)), expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        assert_same_rows(rows_of(top_partners(contents, 5, 3, **tuning)), expected)

@@ -81,7 +81,7 @@ def test_a_bucketed_snapshot_is_joined_where_it_lies(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if "reports" in JOBS[name].__module__])
-def test_reports_use_no_python_and_force_no_broadcast(spark, empty_dir, name):
+def test_reports_use_no_python_udf_and_force_no_broadcast(spark, empty_dir, name):
     with session_settings(spark, WITHOUT_BROADCASTS):
         plan = plan_of(JOBS[name](spark, empty_dir))
     assert not re.search("Python|Broadcast|Cartesian", plan)

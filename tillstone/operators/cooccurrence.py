@@ -1,16 +1,22 @@
 """For each item, the items that share the most baskets with it, exactly.
 
-Pairing up a basket costs the square of its size, and a guest account's basket may hold the whole
-catalogue. So only small baskets are paired up, which costs a bounded amount per row:
-
-1. Counts from small baskets give each item a *floor*: a count that all its best partners reach.
-2. Each item sets its largest baskets aside, but fewer of them than its floor. A partner that
-   reaches the floor must then be in some other basket of the item, so none can be missed.
-3. Any large baskets that an item could not set aside are read for that item alone, in chunks.
-4. Partners that can still reach the floor are looked up in the baskets that were set aside.
+Joining baskets with themselves would make a row for every pair in every basket, and a guest
+account's basket may hold the whole catalogue. No such rows are made here:
+
+* The largest baskets are never opened. Each is one bit in the *code* of the items that it holds,
+  so two items share as many of them as their codes share bits.
+* Every other basket goes to its items as an array of codes, a chunk at a time. An item tallies its
+  arrays and passes on only its best partners.
+* An item with too many arrays for one task tallies them in parts, which Spark then adds up.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
@@ -18,137 +24,148 @@ from tillstone.operators.versions import top_per_group
 from tillstone.runtime import shuffle_partitions
 from tillstone.scratch import materialize
 
-SMALL_BASKET = 256
+Batches = Iterator[pa.RecordBatch]
 
 
 def top_partners(
-    contents: DataFrame, count: int, min_shared: int, small_basket: int = SMALL_BASKET
+    contents: DataFrame,
+    count: int,
+    min_shared: int,
+    unopened: int = 12,
+    chunk_size: int = 1024,
+    part_size: int = 2**22,
 ) -> DataFrame:
     """Rank each item's partners by shared baskets, ties by partner, and keep the first ``count``.
 
     Args:
         contents: Rows of non-null ``basket`` and ``item``. Repeats count once.
-        count: How many partners to keep for each item.
         min_shared: How many baskets two items must share to be partners.
-        small_basket: The size up to which a basket is paired up. It affects only speed.
+        unopened: How many of the largest baskets become bits. This affects only speed.
+        chunk_size: About how many codes travel in one array. This affects only speed.
+        part_size: About how many codes are tallied at once. This affects only speed.
 
     Returns:
         ``item``, ``rank``, ``partner`` and ``shared``, with the numbers of baskets that hold the
         item (``item_baskets``), the partner (``partner_baskets``) and anything (``all_baskets``).
     """
+    all_bits = 2**unopened - 1
     contents = materialize(contents.select("basket", "item").distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(contents, sizes, "basket")
-    is_large = F.col("size") > small_basket
-
-    items = materialize(
-        sized.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.count_if(is_large).alias("large_baskets"))
-        .where(F.col("baskets") >= min_shared)
-        .withColumn("a", F.monotonically_increasing_id())
-    )
-    numbered = materialize(
-        lookup(sized, items, "item", "inner").select("basket", "size", "a", "large_baskets")
+    baskets = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    sized = lookup(contents, _with_bits(baskets, unopened), "basket")
+    items = materialize(_coded_items(sized, min_shared, unopened, part_size))
+
+    tally = _tally(_first_with_same_bits(items, count + 1), all_bits, count, min_shared)
+    in_unopened = F.bit_count(F.col("code").bitwiseAND(F.col("other")).bitwiseAND(all_bits))
+    shared = (
+        _send_to_items(sized.where(F.col("bit") == 0), items, chunk_size)
+        .mapInArrow(tally, "code bigint, other bigint, in_opened bigint")
+        .groupBy("code", "other")
+        .agg((F.sum("in_opened") + in_unopened).alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    large = numbered.where(is_large).select("basket", "size", "a")
-
-    small_counts = materialize(_count_small_baskets(numbered.where(~is_large), min_shared))
-    floors = materialize(_floors(items, small_counts, count, min_shared))
-    shared = _add_large_baskets(small_counts, large, floors, small_basket)
-
-    own = items.select("a", "item", F.col("baskets").alias("item_baskets"))
-    named = lookup(shared, own.toDF("b", "partner", "partner_baskets"), "b", "inner")
-    best = top_per_group(named, ["a"], [F.desc("shared"), F.asc("partner")], count, "rank")
-    all_baskets = sizes.select(F.count("*")).scalar().alias("all_baskets")
-    return best.join(own, "a").select(
+    best = top_per_group(shared, ["code"], [F.desc("shared"), F.asc("other")], count, "rank")
+    own = items.select("code", "item", F.col("baskets").alias("item_baskets"))
+    partners = own.toDF("other", "partner", "partner_baskets")
+    all_baskets = baskets.select(F.count("*")).scalar().alias("all_baskets")
+    return lookup(best.join(own, "code"), partners, "other").select(
         "item", "rank", "partner", "shared", "item_baskets", "partner_baskets", all_baskets
     )
 
 
-def _count_small_baskets(small: DataFrame, min_shared: int) -> DataFrame:
-    """Small baskets ``shared`` by items ``a`` and ``b``, in both directions.
+def _with_bits(baskets: DataFrame, unopened: int) -> DataFrame:
+    """Give each of the largest baskets a ``bit`` of its own, and the others 0."""
+    largest = baskets.orderBy(F.desc("size"), "basket").take(unopened)
+    bits = [F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest)]
+    return baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)))
 
-    A pair is left out if even all the large baskets of its items could not make them partners.
-    """
-    members = F.sort_array(F.collect_list(F.struct("a", "large_baskets")))
-    baskets = _spread(small, "basket").groupBy("basket").agg(members.alias("members"))
-    later = F.slice("members", F.col("position") + 2, F.size("members"))
-    counted = (
-        baskets.select("members", F.posexplode("members").alias("position", "one"))
-        .select("one", F.explode(later).alias("other"))
-        .groupBy(F.col("one.a").alias("a"), F.col("other.a").alias("b"))
+
+def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: int) -> DataFrame:
+    """The items that can have partners. Their codes sort as they do, and end in their bits."""
+    codes_to_tally = F.sum(F.when(F.col("bit") == 0, F.col("size")).otherwise(0))
+    return (
+        sized.groupBy("item")
         .agg(
-            F.count("*").alias("shared"),
-            F.max(F.least("one.large_baskets", "other.large_baskets")).alias("unseen"),
+            F.count("*").alias("baskets"),
+            F.sum("bit").alias("bits"),
+            F.ceil(codes_to_tally / part_size).alias("parts"),
         )
-        .where(F.col("shared") + F.col("unseen") >= min_shared)
+        .where(F.col("baskets") >= min_shared)
+        .orderBy("item")
+        .withColumn("code", F.monotonically_increasing_id() * 2**unopened + F.col("bits"))
     )
-    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return counted.select(F.inline(directions), "shared")
 
 
-def _floors(items: DataFrame, small_counts: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's ``floor``, and how many of its large baskets it sets ``aside``.
+def _first_with_same_bits(items: DataFrame, count: int) -> np.ndarray:
+    """The least ``count`` codes for each combination of bits, in ascending order.
 
-    Staying at half of a high floor keeps the lookups in those baskets from outnumbering the
-    pairs that have been counted already.
+    A partner that is in no opened basket of an item counts by its bits alone, so only these can
+    win. Their number is bounded by that of the combinations, however many items there are.
     """
-    partners = small_counts.where(F.col("shared") >= min_shared)
-    ranked = top_per_group(partners, ["a"], [F.desc("shared")], count, "rank")
-    last_kept = ranked.where(F.col("rank") == count).select("a", "shared")
-    floor = F.coalesce("shared", F.lit(min_shared))
-    aside = F.least("large_baskets", F.greatest(F.floor(floor / 2), F.lit(min_shared - 1)))
-    return items.join(last_kept, "a", "left").select(
-        "a", "large_baskets", floor.alias("floor"), aside.alias("aside")
-    )
-
-
-def _add_large_baskets(
-    small_counts: DataFrame, large: DataFrame, floors: DataFrame, chunk_size: int
-) -> DataFrame:
-    """The full ``shared`` count of every pair that reaches the floor of its item ``a``."""
-    by_size = Window.partitionBy("a").orderBy(F.desc("size"), "basket")
-    placed = large.join(floors, "a").withColumn(
-        "is_aside", F.row_number().over(by_size) <= F.col("aside")
+    first = top_per_group(items, ["bits"], [F.asc("code")], count, "rank")
+    return np.sort(first.select("code").toArrow()["code"].to_numpy())
+
+
+def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> DataFrame:
+    """One row for each item and each chunk of its baskets, with the rows of a part together."""
+    # Spark cannot foresee how much these rows grow, and would merge their partitions.
+    partitions = shuffle_partitions(items.sparkSession)
+    chunks = (
+        lookup(opened, items, "item", "inner")
+        .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
+        .withColumn("chunk", F.pmod(F.xxhash64("code"), "chunks"))
+        .repartition(partitions, "basket", "chunk")
+        .groupBy("basket", "chunk", "chunks")
+        .agg(F.collect_list(F.struct("code", "parts")).alias("members"))
     )
-    read = _read_baskets(placed.where(~F.col("is_aside")), large, chunk_size)
-    hopeful = lookup(small_counts, floors, "a", "inner").where(
-        F.col("shared") + F.col("large_baskets") >= F.col("floor")
+    arrays = chunks.select("basket", "chunk", F.col("members.code").alias("others"))
+    deliveries = (
+        chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .repartition(partitions, "basket", "chunk")
+        .join(arrays, ["basket", "chunk"])
+        .select(F.xxhash64("basket", "chunk").alias("part"), "others", F.inline("members"))
+        .withColumn("part", F.pmod("part", "parts"))
     )
-    candidates = materialize(
-        hopeful.select(*read.columns)
-        .unionByName(read)
-        .groupBy("a", "b", "floor", "aside")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + F.col("aside") >= F.col("floor"))
-        .drop("aside")
-    )
-    probes = lookup(candidates, placed.where("is_aside").select("a", "basket"), "a", "inner")
-    held = large.select("basket", F.col("a").alias("b"))
-    found = probes.join(held, ["basket", "b"], "left_semi").withColumn("shared", F.lit(1))
-    return (
-        candidates.unionByName(found.drop("basket"))
-        .groupBy("a", "b", "floor")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= F.col("floor"))
-    )
-
-
-def _read_baskets(readers: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:
-    """One row for each reader, an item in a large basket, and each other item ``b`` in there."""
-    chunk_count = F.ceil(F.col("size") / chunk_size)
-    chunks = large.groupBy("basket", F.pmod(F.xxhash64("a"), chunk_count).alias("chunk")).agg(
-        F.collect_list("a").alias("members")
+    only_unopened = items.where(F.col("parts") == 0).select(
+        "code", "parts", F.lit(0).alias("part"), F.array().alias("others")
     )
-    requests = readers.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
     return (
-        _spread(requests, "basket", "chunk")
-        .join(chunks, ["basket", "chunk"])
-        .select("a", F.explode("members").alias("b"), "floor", "aside", F.lit(1).alias("shared"))
-        .where(F.col("a") != F.col("b"))
+        deliveries.unionByName(only_unopened)
+        .repartition(partitions, "code", "part")
+        .sortWithinPartitions("code", "part")
     )
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition, since Spark cannot foresee how much these rows will grow."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def _tally(
+    first_codes: np.ndarray, all_bits: int, count: int, min_shared: int
+) -> Callable[[Batches], Batches]:
+    """The task that counts, for each item and part, how many of its arrays hold each other item."""
+
+    def arrays_by_part(batches: Batches) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in ("code", "part", "parts")])
+            starts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            offsets, codes = batch["others"].offsets.to_numpy(), batch["others"].values.to_numpy()
+            for start, end in pairwise([0, *starts, len(keys)]):
+                yield tuple(keys[start].tolist()), codes[offsets[start] : offsets[end]]
+
+    def best(bits: int, others: np.ndarray, in_opened: np.ndarray | int, keep: int) -> np.ndarray:
+        shared = in_opened + np.bitwise_count(others & bits).astype(np.int64)
+        places = np.flatnonzero(shared >= min_shared)
+        return places[np.argsort(-shared[places], kind="stable")[:keep]]
+
+    def tally(batches: Batches) -> Batches:
+        best_by_bits: dict[int, np.ndarray] = {}
+        for (code, _, parts), arrays in groupby(arrays_by_part(batches), key=itemgetter(0)):
+            bits = code & all_bits
+            if bits not in best_by_bits:
+                best_by_bits[bits] = first_codes[best(bits, first_codes, 0, count + 1)]
+            seen = np.concatenate([best_by_bits[bits], *map(itemgetter(1), arrays)])
+            others, in_opened = np.unique(seen, return_counts=True)
+            in_opened[np.searchsorted(others, best_by_bits[bits])] -= 1
+            kept = np.flatnonzero(others != code)
+            if parts <= 1:
+                kept = kept[best(bits, others[kept], in_opened[kept], count)]
+            columns = [np.full(len(kept), code), others[kept], in_opened[kept]]
+            yield pa.record_batch(columns, ["code", "other", "in_opened"])
+
+    return tally
