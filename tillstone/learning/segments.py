@@ -17,6 +17,7 @@ AXES = tuple(f"scaled_{name}" for name in MEASURES)
 
 _CELLS_PER_DEVIATION = 20
 _SEEDS = (1, 2, 3)
+_SOLVER = {"solver": "row", "maxIter": 50, "tol": 0.01}
 
 
 def with_points(buyers: DataFrame) -> DataFrame:
@@ -38,16 +39,18 @@ def find_centres(points: DataFrame, count: int = 5) -> list[list[float]]:
         points.groupBy(*cell)
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("weight"))
         .sortWithinPartitions(*(f"cell_{axis}" for axis in AXES))
-    ).select(array_to_vector("mean").alias("features"), "weight")
-    if cells.isEmpty():
-        return [[0.0] * len(AXES)]
+    )
+    centres = [row.mean for row in cells.take(count + 1)] or [[0.0] * len(AXES)]
+    if len(centres) > count:
+        training = cells.select(array_to_vector("mean").alias("features"), "weight")
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells)
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=count, seed=seed, weightCol="weight", **_SOLVER).fit(training)
 
-    models = concurrently(points.sparkSession, fit, _SEEDS).values()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+        models = concurrently(points.sparkSession, fit, _SEEDS).values()
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    return sorted(centres, key=lambda centre: centre[::-1])
 
 
 def with_segment(points: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -16,6 +16,11 @@ from tillstone.sources.bronze import Bronze, choose_batch
 from tillstone.sources.csv_files import plain_refusals
 from tillstone.sources.layers import BATCH_PREFIX, ParquetLayer
 
+SUMMARY_SCHEMA = (
+    "entity string, batch_id string, rows_read bigint, rows_written bigint, null_parsed bigint, "
+    "first_date date, last_date date, amount_sum double"
+)
+
 # The date and the amount by which a feed's summary describes it.
 _SUMMARY_DATES = {CUSTOMERS: "signup_date", ORDERS: "order_date"}
 _SUMMARY_AMOUNTS = {PRODUCTS: "price", ORDERS: "total_amount"}
