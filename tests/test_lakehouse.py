@@ -89,6 +89,13 @@ def test_a_strict_run_names_the_refused_file_and_does_not_retry(lake, tmp_path,
     assert lake.silver.read(PRODUCTS).isEmpty()
 
 
+def test_a_namespace_cannot_be_taken_over_by_another_root(spark, tmp_path):
+    Lakehouse(spark, str(tmp_path / "first é 100%"), name="taken")
+    Lakehouse(spark, str(tmp_path / "first é 100%"), name="taken")
+    with pytest.raises(TillstoneError, match="taken_raw is already in use"):
+        Lakehouse(spark, str(tmp_path / "second"), name="taken")
+
+
 def test_refining_counts_rows_as_it_writes_them(lake, tmp_path):
     drop_batch(tmp_path / "bronze", B1, "O1", "", "O1")
     refined = refine_batch(lake.bronze, lake.silver, RUN_TIME)

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order of arrival, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -13,12 +14,13 @@ from tillstone.defaults import RUN_TIME
 from tillstone.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillstone.plans.lakehouse import Lakehouse
 from tillstone.sources.layers import ParquetLayer
+from tillstone.sources.tables import stream_bronze
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.watched import WatchedFolder
 from tillstone.sql import statement_for
 from tillstone.streaming import jobs
 from tillstone.streaming.files import ingest_to_silver, run_on_arrival
-from tillstone.streaming.running import wait_for
+from tillstone.streaming.running import STATE_PER_ORDER, for_each_epoch, wait_for
 
 SOURCES = {
     jobs.stream_batch_readiness: "dropped_lines",
@@ -59,8 +61,22 @@ def test_arrival_order_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
         assert rows_of(signals.select("batch_id")) == in_order(ask(str(data), complete))
 
 
+def test_epochs_are_handled_in_the_callers_session_with_state_on_disk(spark, small_dir, tmp_path):
+    sessions = []
+
+    def handle(rows, _epoch):
+        sessions.append(rows.sparkSession)
+        rows.count()
+
+    counts = stream_bronze(spark, small_dir, ORDERS).groupBy("order_id").count()
+    wait_for(for_each_epoch(counts, handle, str(tmp_path), None, STATE_PER_ORDER))
+    assert sessions == [spark]
+    assert any(tmp_path.rglob("*.changelog"))
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_PER_ORDER)
+
+
 def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
-    inbox = tmp_path / "watched"
+    inbox = tmp_path / "in box é"
     watched = WatchedFolder(spark, str(inbox))
     silver = ParquetLayer(spark, str(tmp_path / "silver"))
 
@@ -72,6 +88,8 @@ def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
     drop_file(inbox, ORDERS, B2, "O2,C1", "O2,C1")
     assert drain() == 2
     drop_batch(inbox, B1, "O1")
+    for long_delayed in inbox.glob(f"*/batch_id={B1}/*"):
+        os.utime(long_delayed, (10**9, 10**9))
     assert [drain(), drain()] == [3, 0]
     orders = silver.read(ORDERS).select("batch_id", "order_id", "status", "processed_at")
     assert rows_of(orders) == [
@@ -82,7 +100,7 @@ def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
 
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
-    inbox = tmp_path / "watched"
+    inbox = tmp_path / "in box é"
     inbox.mkdir()
     silver = ParquetLayer(spark, str(tmp_path / "silver"))
     watched, checkpoints = WatchedFolder(spark, str(inbox)), str(tmp_path / "checkpoints")
@@ -99,10 +117,10 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
 
 
 def test_arrivals_build_each_complete_batch_and_publish_the_newest(spark, tmp_path):
-    inbox = tmp_path / "watched"
+    inbox = tmp_path / "in box é"
 
     def drain():
-        lake = Lakehouse(spark, str(tmp_path / "lake"))
+        lake = Lakehouse(spark, str(tmp_path / "the lake é"))
         wait_for(run_on_arrival(WatchedFolder(spark, str(inbox)), lake, RUN_TIME))
         return lake
 

@@ -76,7 +76,8 @@ class Lakehouse:
 
     Args:
         name: The prefix of the warehouse's namespaces.
-        bronze: Landed batches kept somewhere other than in ``ROOT/bronze``.
+        bronze: Landed batches kept somewhere other than in ``ROOT/bronze``. Files can only be
+            landed in a :class:`BronzeFolder`.
         silver: Cleaned batches kept somewhere other than in ``ROOT/silver``.
     """
 

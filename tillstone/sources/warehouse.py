@@ -47,9 +47,13 @@ class Warehouse:
         return f"{self.name}_marts.{feed.mart}"
 
     def create_namespaces(self) -> "Warehouse":
+        """Create the missing namespaces. One that belongs to another root is an error."""
         for layer in LAYERS:
-            location = quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
+            namespace, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {quoted(folder)}")
+            location = self.spark.catalog.getDatabase(namespace).locationUri
+            if location not in (folder, self._files.uri(folder)):
+                raise TillstoneError(f"{namespace} is already in use for {location}")
         return self
 
     def open(self) -> "Warehouse":
