@@ -4,8 +4,10 @@ import csv
 import hashlib
 import io
 import random
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillstone.functions.clock import batch_id_at, batch_id_of, in_utc, time_lit
 from tillstone.functions.csv_line import split_fields
 from tillstone.functions.keys import surrogate_key
 from tillstone.functions.money import line_total, money
-from tillstone.functions.parsing import parse_date, parse_int, parse_price
+from tillstone.functions.parsing import parse_date, parse_int, parse_number, parse_price
 from tillstone.functions.text import normalize_text, snake_case, snake_case_text
 from tillstone.runtime import local_table, session_settings
 
@@ -56,6 +58,16 @@ def test_ints_are_a_sign_and_digits_within_32_bits(apply):
     assert apply(parse_int, expected) == expected
 
 
+def test_every_short_mix_of_number_characters_reads_as_python_reads_it(apply):
+    def read(convert, text):
+        with suppress(ValueError):
+            return convert(text)
+
+    texts = ["".join(chars) for length in range(6) for chars in product("1.e +-", repeat=length)]
+    assert apply(parse_number, texts) == {text: read(float, text) for text in texts}
+    assert apply(parse_int, texts) == {text: read(int, text.replace(" ", "x")) for text in texts}
+
+
 def test_normalizing_trims_spaces_only(apply):
     expected = {" ÉMILE ": "émile", "\tA ": "\ta", "\xa0A": "\xa0a", "  ": "", None: None}
     assert apply(normalize_text, expected) == expected

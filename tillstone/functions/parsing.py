@@ -1,7 +1,7 @@
 """Reading dates, prices and numbers from feed text. What cannot be read becomes null.
 
 Spark's casts accept more than the feeds allow, such as ``2024-1-5`` or ``5d``, so every cast is
-guarded by a pattern. The guard also keeps bad text off the cast's slow error path.
+guarded by a pattern. The guard also keeps most bad text off the cast's slow error path.
 """
 
 from pyspark.sql import Column
@@ -13,8 +13,10 @@ MONTH_FIRST_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 # The currency sign and the digit separator that may decorate a price.
 PRICE_DECORATION = "₹,"
 
-_INT = r"\A[+-]?\d+\z"
-_NUMBER = r"\A *([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity) *\z"
+# Among these characters the casts accept exactly the right forms, and a set is quick to test.
+_INT = r"\A[0-9+-]+\z"
+_NUMBER = r"\A[0-9.eE +-]+\z"
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def parse_date(text: Column) -> Column:
@@ -35,7 +37,7 @@ def parse_number(text: Column) -> Column:
 
     ``NaN`` and ``Infinity`` are read too, so that every double survives being written as CSV.
     """
-    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when(text.rlike(_NUMBER) | text.isin(*_NOT_FINITE), text).try_cast("double")
 
 
 def parse_price(text: Column, decoration: str = PRICE_DECORATION) -> Column:

@@ -1,4 +1,4 @@
-"""Writing clean rows the untidy way in which the shop sends them. Cleaning undoes all of it."""
+"""Writing clean rows the untidy way in which the shop sends them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,16 @@ def messy_case(text: Column, style: Column) -> Column:
     return F.when(style == 1, F.upper(text)).when(style == 2, F.initcap(text)).otherwise(text)
 
 
+def sometimes_null(value: Column, is_missing: Column) -> Column:
+    """The value, or null where ``is_missing`` holds. Unlike the rest, this cannot be undone."""
+    return F.when(~is_missing, value)
+
+
 def as_sent(rows: DataFrame, feed: Feed, seed: int) -> DataFrame:
-    """Turn typed rows into bronze ones, with mixed date formats, currency signs and case."""
+    """Turn typed rows into bronze ones, with mixed date formats, currency signs and case.
+
+    Cleaning the result gives the rows back.
+    """
     draws = Draws(seed, feed.id)
     messy = {}
     for name in feed.columns_of(Kind.DATE):

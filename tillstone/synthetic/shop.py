@@ -17,7 +17,7 @@ from tillstone.feeds import (
     Feed,
 )
 from tillstone.synthetic.draws import Draws
-from tillstone.synthetic.mess import as_sent
+from tillstone.synthetic.mess import as_sent, sometimes_null
 
 # The values and ranges that the shop's feeds use.
 CITIES = ("Bangalore", "Mumbai", "Delhi", "Chennai", "Hyderabad", "Pune", "Kolkata", "Ahmedabad")
@@ -91,7 +91,7 @@ class InventedShop:
             F.format_string("000%08d", draws.integer("phone", 1, 10**8 - 1)),
             draws.choice("city", CITIES),
             draws.day("signup", self.last_day - timedelta(3 * 365), self.last_day),
-            F.when(draws.one_in("has logged in", 2), login),
+            sometimes_null(login, draws.one_in("lacks login", 2)),
         )
         return as_sent(rows.toDF(*CUSTOMERS.columns), CUSTOMERS, self.seed)
 
@@ -124,8 +124,8 @@ class InventedShop:
             _cents(draws) / 100,
             quantity * _cents(draws) / 100,
             draws.choice("status", statuses),
-            F.when(~draws.one_in("lacks payment", 6), draws.choice("payment", PAYMENT_METHODS)),
-            F.when(~draws.one_in("lacks city", 3), F.initcap(_word(draws, "city", 2, "pur"))),
+            sometimes_null(draws.choice("payment", PAYMENT_METHODS), draws.one_in("unpaid", 6)),
+            sometimes_null(F.initcap(_word(draws, "city", 2, "pur")), draws.one_in("no city", 3)),
         )
         return as_sent(rows.toDF(*ORDERS.columns), ORDERS, self.seed)
 
