@@ -33,6 +33,7 @@ def test_stage_by_stage_from_an_invented_drop(run, tmp_path):
 
 def test_the_exit_status_tells_failed_checks_from_a_failed_run(run, tmp_path):
     watched, lake = tmp_path / "watched", (tmp_path / "lake", "--name", "whole_shop")
+    assert "no watched folder" in run("run", watched, *lake)[1]
     drop_batch(watched, B1, "O1", "O1")
     status, printed = run("run", watched, *lake)
     assert status == CHECKS_FAILED and "fact_orders.order_key unique: 1" in printed

@@ -128,7 +128,7 @@ def _replay(options: Namespace) -> None:
 
 
 def _status(options: Namespace) -> None:
-    """Show each landed batch's missing feeds, and whether it is built and published."""
+    """Show each landed batch's missing feeds, and whether a run has built and published it."""
     lake = _lakehouse(options)
     missing = completeness(lake.bronze.list_files()).select("batch_id", "missing_feeds")
     _show(missing.join(lake.build_status(), "batch_id").orderBy("batch_id", ascending=False))

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.runtime import local_table
+from tillstone.runtime import local_table, shuffle_partitions
 from tillstone.scratch import materialize
 
 _RANGE_CHUNK = 4096
@@ -42,7 +42,8 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     tasks, so it is never held as one array.
     """
     starts = F.sequence(first.cast("bigint"), last, F.lit(_RANGE_CHUNK))
-    chunks = rows.withColumn(name, F.explode(starts)).hint("rebalance")
+    partitions = shuffle_partitions(rows.sparkSession)
+    chunks = rows.withColumn(name, F.explode(starts)).repartition(partitions)
     chunk = F.sequence(F.col(name), F.least(F.col(name) + (_RANGE_CHUNK - 1), last))
     return chunks.withColumn(name, F.explode(chunk))
 

@@ -130,11 +130,11 @@ class Journal:
             "error": error and _describe(error),
             "recorded_at": utc_now().isoformat(),
         }
-        summary = "batch %(batch_id)s, stage %(stage)s, attempt %(attempt)d: %(status)s"
+        step = f"{stage} of batch {batch_id}" if batch_id else stage
         if error:
-            logger.error(f"{summary} (%(error)s)", event)
+            logger.error("%s, attempt %d: %s (%s)", step, event["attempt"], status, event["error"])
         else:
-            logger.info(summary, event)
+            logger.info("%s: %s", step, status)
         self._files.create(f"{self.root}/{uuid4().hex}.json", json.dumps(event))
         if status == DONE:
             self._done_at[batch_id, stage] = revision

@@ -142,7 +142,10 @@ class Lakehouse:
         return reports
 
     def replay(self, batch_id: str, run_time: datetime) -> Refined:
-        """Clean one batch again, and replace it in silver and raw for each feed that has it."""
+        """Clean one batch again, and replace it in silver and raw for each feed that has it.
+
+        The marts stay as they are until they are next built.
+        """
         feeds = feeds_of(self.bronze, batch_id)
         refined = refine_feeds(self.bronze, self.silver, run_time, batch_id, feeds)
         load_batch(self.silver, self.warehouse, batch_id, feeds)
@@ -182,7 +185,7 @@ class Lakehouse:
         return batches.join(sizes, "batch_id", "left").fillna(0)
 
     def build_status(self) -> DataFrame:
-        """Whether each landed batch is built or waiting, with its marts' sizes and checks."""
+        """Whether a run has built each landed batch, with its marts' sizes and failed checks."""
         built = set(self.journal.batches_past(CHECKS))
         published = max(self.journal.batches_past(MARTS), default=None)
         batches = local_table(
@@ -223,7 +226,8 @@ class Lakehouse:
         def keep(report: DataFrame) -> None:
             self.check_reports.merge(report.withColumn("batch_id", F.lit(batch_id)))
 
-        if any(other > batch_id for other in complete_batches(self.bronze)):
+        rivals = [*complete_batches(self.bronze), *self.journal.batches_past(MARTS)]
+        if any(rival > batch_id for rival in rivals):
             return {CHECKS: lambda: keep(check_batch(self.warehouse, batch_id))}
         return {
             MARTS: partial(build_star, self.warehouse, run_time, batch_id),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillstone.errors import RefusedFileError
+from tillstone.errors import RefusedFileError, TillstoneError
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.clock import batch_id_of, in_utc
 from tillstone.operators.joins import lookup
@@ -48,6 +48,8 @@ class WatchedFolder:
 
     def list_files(self) -> DataFrame:
         """The feeds' files: entity, batch, name and path below the root. None is opened."""
+        if not self.files.exists(self.root):
+            raise TillstoneError(f"There is no watched folder at {self.root}")
         reader = self.spark.read.option("recursiveFileLookup", True)
         return self._describe(reader.format("binaryFile").load(self.root))
 

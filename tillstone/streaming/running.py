@@ -13,12 +13,11 @@ from tillstone.runtime import local_table, session_settings
 
 POLL_SECONDS = 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State with a row per order outgrows the heap, so it is kept on disk and only changes are saved.
 STATE_PER_ORDER = {
-    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
