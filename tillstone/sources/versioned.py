@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
 from tillstone.operators.versions import greatest_per_group
-from tillstone.runtime import partitions_for, union_all
+from tillstone.runtime import partitions_for
 from tillstone.sources.external import read_bucketed, write_bucketed
 from tillstone.sources.filesystem import Files
 
@@ -135,7 +135,8 @@ class VersionedTable:
         if not self.exists(before=number):
             self._write_snapshot(_surviving(changes), number)
             return
-        self._write_changes(changes, number, _CHANGES)
+        numbered = changes.withColumn(_VERSION, F.lit(number).cast("bigint"))
+        self._write_changes(numbered, number, _CHANGES)
         if len(self._live()) > self.compact_after:
             self.compact()
 
@@ -155,7 +156,7 @@ class VersionedTable:
         _, changes = self._parts()
         if self.keys:
             changes = greatest_per_group(changes, self.keys, [_VERSION])
-        self._write_changes(changes.drop(_VERSION), live[-1].number, _FOLDED)
+        self._write_changes(changes, live[-1].number, _FOLDED)
 
     def superseded(self) -> list[str]:
         """Folders that neither the present state nor the one before needs, safe to expire."""
@@ -201,11 +202,8 @@ class VersionedTable:
         snapshot = self._open_snapshot(first)
         if not merges:
             return snapshot, None
-        reader = self.spark.read.schema(StructType([*snapshot.schema]).add(DELETED, "boolean"))
-        return snapshot, union_all(
-            reader.parquet(self._folder(merge)).withColumn(_VERSION, F.lit(merge.number))
-            for merge in merges
-        )
+        schema = StructType([*snapshot.schema]).add(DELETED, "boolean").add(_VERSION, "long")
+        return snapshot, self.spark.read.schema(schema).parquet(*map(self._folder, merges))
 
     def _key(self) -> Column:
         return F.col(self.keys[0]) if len(self.keys) == 1 else F.struct(*self.keys)
