@@ -1,5 +1,6 @@
 """Working space that every executor can reach, under ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.errors import TillstoneError
 from tillstone.sources.filesystem import Files
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,7 +33,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes its tables: ``output_dir`` if given, else a new shared folder."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
+    if output_dir:
+        return output_dir.rstrip("/")
+    folder = new_folder(spark, "output")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,18 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.feeds import (
-    CANCELLED,
-    CUSTOMERS,
-    DELIVERED,
-    ORDERS,
-    PENDING,
-    PRODUCTS,
-    SHIPPED,
-    Feed,
-)
+from tillstone.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillstone.synthetic.draws import Draws
-from tillstone.synthetic.mess import as_sent, sometimes_null
+from tillstone.synthetic.mess import as_sent, messy_date, sometimes_null
 
 # The values and ranges that the shop's feeds use.
 CITIES = ("Bangalore", "Mumbai", "Delhi", "Chennai", "Hyderabad", "Pune", "Kolkata", "Ahmedabad")
@@ -32,7 +23,17 @@ CATEGORIES = (
     "Grocery",
 )
 PAYMENT_METHODS = ("UPI", "Credit Card", "Debit Card", "Net Banking", "COD")
-STATUS_WEIGHTS = {DELIVERED: 3, SHIPPED: 2, CANCELLED: 2, PENDING: 2}
+STATUS_SPELLINGS = (
+    "delivered",
+    "DELIVERED",
+    "Delivered",
+    "shipped",
+    "SHIPPED",
+    "cancelled",
+    "Cancelled",
+    "pending",
+    "PENDING",
+)
 ID_FORMATS = {CUSTOMERS: "CUST_%04d", PRODUCTS: "PROD_%04d", ORDERS: "ORD_%06d"}
 PRICE_RANGE = (99, 9999)
 STOCK_RANGE = (0, 500)
@@ -114,20 +115,20 @@ class InventedShop:
         """An order for each row of ``order_id``, ``customer_id`` and ``product_id``."""
         draws = Draws(self.seed, ORDERS.id)
         quantity = draws.integer("quantity", *QUANTITY_RANGE)
-        statuses = [status for status, weight in STATUS_WEIGHTS.items() for _ in range(weight)]
+        day = draws.day("date", self.first_day, self.last_day)
         rows = ids.select(
             ORDERS.id,
             CUSTOMERS.id,
             PRODUCTS.id,
-            draws.day("date", self.first_day, self.last_day),
+            messy_date(day, draws.one_in("date format", 2)),
             quantity.cast("int"),
             _cents(draws) / 100,
             quantity * _cents(draws) / 100,
-            draws.choice("status", statuses),
-            sometimes_null(draws.choice("payment", PAYMENT_METHODS), draws.one_in("unpaid", 6)),
+            draws.choice("status", STATUS_SPELLINGS),
+            sometimes_null(draws.choice("method", PAYMENT_METHODS), draws.one_in("no method", 6)),
             sometimes_null(F.initcap(_word(draws, "city", 2, "pur")), draws.one_in("no city", 3)),
         )
-        return as_sent(rows.toDF(*ORDERS.columns), ORDERS, self.seed)
+        return rows.toDF(*ORDERS.columns)
 
 
 def _formatted_id(feed: Feed, number: Column) -> Column:
