@@ -79,8 +79,9 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
-    names = F.array(*(F.when(F.col(name).isNull(), F.lit(name)) for name in columns))
-    return rows.withColumn("column_name", F.explode(names)).where(F.isnotnull("column_name"))
+    names = [F.when(F.isnull(name), name) for name in columns]
+    faulty = rows.where(F.coalesce(*names).isNotNull())
+    return faulty.withColumn("column_name", F.explode(F.array(*names))).dropna(subset="column_name")
 
 
 def orphan_rows(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -32,6 +32,12 @@ def bronze_value(text: Column, kind: Kind) -> Column:
     return text
 
 
+def with_numbers(fields: DataFrame, feed: Feed) -> DataFrame:
+    """Read the numeric ones among a feed's CSV fields, which gives the bronze types."""
+    numeric = feed.columns_of(Kind.INT, Kind.NUMBER)
+    return fields.withColumns({n: bronze_value(F.col(n), feed.kinds[n]) for n in numeric})
+
+
 def clean_value(feed: Feed, name: str) -> Column:
     """One bronze column as silver holds it."""
     value, kind = F.col(name), feed.kinds[name]

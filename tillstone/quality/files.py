@@ -14,7 +14,7 @@ from tillstone.errors import RefusedFileError
 from tillstone.feeds import FEEDS, Feed, Kind
 from tillstone.functions.csv_line import field_text, split_fields
 from tillstone.functions.text import snake_case_text
-from tillstone.operators.cleaning import bronze_value
+from tillstone.operators.cleaning import bronze_value, with_numbers
 from tillstone.operators.joins import lookup
 from tillstone.runtime import concurrently
 from tillstone.sources.versioned import store
@@ -112,21 +112,22 @@ def records_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
         split_fields(F.lower(F.min_by("line_text", "line_id"))),
         lambda name: F.regexp_replace(name, "[^a-z0-9]", ""),
     )
-    places = F.array(*(F.array_position("names", header.lower()) for header in feed.header))
+    places = F.array(*(F.array_position("names", header.lower()) - 1 for header in feed.header))
     layouts = (
         own.where(F.col("line_no") == 1)
         .groupBy(*FILE)
         .agg(names.alias("names"))
         .where(F.array_contains("names", feed.header[0].lower()))
-        .select(*FILE, places.alias("places"))
+        .select(*FILE, places.cast("array<int>").alias("places"))
     )
 
-    def value(index: int, name: str) -> Column:
-        place = F.coalesce(F.col("places")[index].cast("int") - 1, F.lit(index))
-        return bronze_value(field_text(F.col("fields"), place), feed.kinds[name]).alias(name)
+    def text(index: int, name: str) -> Column:
+        place = F.coalesce(F.get("places", index), F.lit(index))
+        return field_text(F.col("fields"), place).alias(name)
 
     records = _split(lookup(own.where(_is_record()), layouts, FILE))
-    return records.select(*FILE, "line_no", *(value(*column) for column in enumerate(feed.columns)))
+    texts = [text(index, name) for index, name in enumerate(feed.columns)]
+    return with_numbers(records.select(*FILE, "line_no", *texts), feed)
 
 
 def _feed_lines(lines: DataFrame) -> DataFrame:
@@ -158,14 +159,19 @@ def _first_bad_number(feed: Feed) -> Column:
     return F.coalesce(*map(if_bad, numeric), F.lit(None).cast("string"))
 
 
+def _computed_once(value: Column) -> Column:
+    """``value``, behind an explode so that later filters do not each get a copy of its code."""
+    return F.explode(F.array(value))
+
+
 def _split(lines: DataFrame) -> DataFrame:
-    # Filters cannot be pushed through explode, where each would split the line all over again.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return lines.withColumn("fields", _computed_once(split_fields(F.col("line_text"))))
 
 
 def _inspect(lines: DataFrame) -> DataFrame:
     """The feeds' lines with their fields and, for corrupt records, the ``reason``."""
     surplus = F.size("fields") - _per_feed(lambda feed: F.lit(len(feed.columns)))
+    bad_column = F.when(surplus == 0, _per_feed(_first_bad_number))
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
@@ -174,7 +180,7 @@ def _inspect(lines: DataFrame) -> DataFrame:
     return (
         _split(_feed_lines(lines))
         .withColumn("field_count", F.size("fields"))
-        .withColumn("bad_column", F.when(surplus == 0, _per_feed(_first_bad_number)))
+        .withColumn("bad_column", _computed_once(bad_column))
         .withColumn("reason", F.when(_is_record(), reason))
     )
 
@@ -182,8 +188,9 @@ def _inspect(lines: DataFrame) -> DataFrame:
 def _sound_records(lines: DataFrame, feed: Feed) -> DataFrame:
     records = _split(lines.where((F.col("entity") == feed.name) & _is_record()))
     is_sound = (F.size("fields") == len(feed.columns)) & _first_bad_number(feed).isNull()
-    typed = [bronze_value(_field(feed, name), feed.kinds[name]).alias(name) for name in feed.kinds]
-    return records.where(is_sound).select(*typed, "batch_id", "file_name", "line_no")
+    texts = [_field(feed, name).alias(name) for name in feed.columns]
+    sound = records.where(is_sound).select(*texts, "batch_id", "file_name", "line_no")
+    return with_numbers(sound, feed)
 
 
 def _store_all(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:

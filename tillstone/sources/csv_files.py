@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import Feed, Kind
-from tillstone.operators.cleaning import bronze_value, snake_case_columns
+from tillstone.operators.cleaning import bronze_value, snake_case_columns, with_numbers
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": "true", "escape": '"'}
@@ -47,15 +47,12 @@ def read_feed(
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     options = _DIALECT | _STRICT if strict else _DIALECT
     fields = snake_case_columns(reader.options(**options).schema(schema).csv(path))
-
-    numeric = feed.columns_of(Kind.INT, Kind.NUMBER)
-    numbers = {name: bronze_value(F.col(name), feed.kinds[name]) for name in numeric}
     if strict:
-        for name, number in numbers.items():
+        for name in feed.columns_of(Kind.INT, Kind.NUMBER):
             refusal = F.concat(F.lit(f"Bad number in {name} of "), F.col("_metadata.file_path"))
-            is_sound = F.isnull(name) | F.isnotnull(number)
+            is_sound = F.isnull(name) | bronze_value(F.col(name), feed.kinds[name]).isNotNull()
             fields = fields.where(is_sound | F.raise_error(refusal).cast("boolean"))
-    return fields.withColumns(numbers)
+    return with_numbers(fields, feed)
 
 
 @contextmanager
