@@ -163,6 +163,17 @@ def test_files_of_different_layouts_load_by_column_name(spark, lake, tmp_path):
             load_files(str(folder), lake.warehouse, ORDERS)
 
 
+def test_silver_that_another_job_stamped_with_instants_loads_as_utc(spark, lake):
+    foreign = spark.sql(
+        f"SELECT 'O1' AS order_id, 2S AS quantity, '{B1}' AS batch_id, "
+        "TIMESTAMP '2025-03-01 12:00:00Z' AS processed_at"
+    )
+    foreign.write.partitionBy("batch_id").parquet(lake.silver.folder(ORDERS))
+    load_missing(lake.silver, lake.warehouse)
+    loaded = lake.warehouse.read_raw(ORDERS).select(*foreign.columns)
+    assert rows_of(loaded) == [("O1", 2, B1, RUN_TIME)]
+
+
 @pytest.mark.parametrize(
     "stage", [lakehouse.SILVER, lakehouse.RAW_DIMENSIONS, lakehouse.RAW_ORDERS]
 )

@@ -17,7 +17,13 @@ from tillstone.sources.warehouse import Warehouse
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.upsert_dim_customers, jobs.sync_dim_products, jobs.upsert_fact_orders]
+    "job",
+    [
+        jobs.upsert_dim_customers,
+        jobs.sync_dim_products,
+        jobs.upsert_fact_orders,
+        jobs.repair_late_keys,
+    ],
 )
 def test_merging_all_batches_again_changes_no_row(spark, awkward_dir, tmp_path, job):
     once = rows_of(job(spark, awkward_dir, str(tmp_path)))
@@ -89,6 +95,13 @@ def test_a_withdrawn_batch_leaves_no_trace_and_the_others_untouched(spark, tmp_p
         facts.withdraw_batch(warehouse, current, "2000-01-01_00-00")
 
 
+def test_rolling_back_again_finds_nothing_left_to_do(spark, awkward_dir, tmp_path):
+    assert not jobs.rollback_batch(spark, awkward_dir, str(tmp_path)).isEmpty()
+    current = fingerprint(tmp_path / "current_orders")
+    assert jobs.rollback_batch(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert fingerprint(tmp_path / "current_orders") == current
+
+
 def test_late_keys_are_filled_as_their_rows_arrive(spark, tmp_path):
     def dimension_rows(customers=(), products=(), batch_id=B1):
         return {
@@ -116,6 +129,9 @@ def test_late_keys_are_filled_as_their_rows_arrive(spark, tmp_path):
     assert rows_of(fact.dropna(subset=keys).select("order_id")) == [("O1",)]
     assert rows_of(star.tables[CUSTOMERS].read().select("customer_id")) == [("C1",), ("C2",)]
 
+    star.build({**dimension_rows(["C1", "C2"]), ORDERS: orders}, RUN_TIME)
+    assert arrivals(star.late_keys.read()) == [("P2", None)]
+
 
 def test_published_and_quarantined_orders_add_up_to_the_input(spark, awkward_dir, tmp_path):
     held = quarantine_bad_orders(spark, awkward_dir, str(tmp_path)).count()

@@ -45,6 +45,8 @@ class CurrentStar:
         dimensions = concurrently(self.spark, build_dimension, DIMENSION_FEEDS)
         orders = star.with_key(star.lookup_keys(newest(ORDERS), dimensions), ORDERS)
         self._publish(ORDERS, orders.select(*star.FACT_COLUMNS, CUSTOMERS.id, PRODUCTS.id))
+        if self.late_keys.exists():
+            self._list_late_keys()
 
     def export(self) -> DataFrame:
         """Store each order with its customer's and product's details, for dashboards."""
@@ -59,22 +61,6 @@ class CurrentStar:
         added = [name for names in details.values() for name in names.values()]
         return store(flat.select(*star.FACT_COLUMNS, *added), f"{self.root}/flat_orders")
 
-    def list_late_keys(self) -> None:
-        """Start the list of fact keys that are null although their order names an id."""
-
-        def gap(feed: Feed) -> Column:
-            unmatched = F.when(F.isnull(feed.key), F.col(feed.id))
-            return F.struct(F.lit(feed.key).alias("column_name"), unmatched.alias("natural_id"))
-
-        unknown = F.lit(None).cast("string")
-        self.late_keys.replace(
-            self.tables[ORDERS]
-            .read()
-            .select(ORDERS.id, F.inline(F.array(*map(gap, DIMENSION_FEEDS))))
-            .where(F.isnotnull("natural_id"))
-            .withColumns({"repaired_key": unknown, "arrived_batch": unknown})
-        )
-
     def repair(self, arrivals: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
         """Add new ids among the cleaned ``arrivals`` to the dimensions, and fill their fact keys.
 
@@ -94,7 +80,7 @@ class CurrentStar:
             )
 
         if not self.late_keys.exists():
-            self.list_late_keys()
+            self._list_late_keys()
         listed = self.late_keys.read()
         waiting = listed.where(F.isnull("repaired_key")).drop("repaired_key", "arrived_batch")
         known = union_all(concurrently(self.spark, admit, arrivals).values())
@@ -103,6 +89,22 @@ class CurrentStar:
         self.late_keys.merge(resolved.select(*listed.columns))
         return self.late_keys.read()
 
+    def _list_late_keys(self) -> None:
+        """Start the list of fact keys that are null although their order names an id."""
+
+        def gap(feed: Feed) -> Column:
+            unmatched = F.when(F.isnull(feed.key), F.col(feed.id))
+            return F.struct(F.lit(feed.key).alias("column_name"), unmatched.alias("natural_id"))
+
+        unknown = F.lit(None).cast("string")
+        self.late_keys.replace(
+            self.tables[ORDERS]
+            .read()
+            .select(ORDERS.id, F.inline(F.array(*map(gap, DIMENSION_FEEDS))))
+            .where(F.isnotnull("natural_id"))
+            .withColumns({"repaired_key": unknown, "arrived_batch": unknown})
+        )
+
     def _fill_keys(self, resolved: DataFrame) -> None:
         keys = [feed.key for feed in DIMENSION_FEEDS]
         found = F.map_from_entries(F.collect_list(F.struct("column_name", "repaired_key")))

@@ -1,7 +1,7 @@
 """Jobs that start a mart from a data folder's raw tables and bring it up to date from bronze.
 
 They store their tables under ``output_dir``, or in a new folder under ``spark.checkpoint.dir`` if
-none is given.
+none is given. A table that is already there is not started again, so later calls only update it.
 """
 
 from datetime import datetime
@@ -37,8 +37,8 @@ def repair_late_keys(
 ) -> DataFrame:
     """Fill the fact's null keys from customers and products that came late, and list them all."""
     star = CurrentStar(spark, f"{output_folder(spark, output_dir)}/current")
-    star.build(read_all_raw(spark, data_dir), run_time)
-    star.list_late_keys()
+    if not star.tables[ORDERS].exists():
+        star.build(read_all_raw(spark, data_dir), run_time)
     arrivals = {feed: clean(read_bronze(spark, data_dir, feed), feed) for feed in DIMENSION_FEEDS}
     return star.repair(arrivals, run_time)
 
@@ -47,7 +47,7 @@ def upsert_dim_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed customer batches, oldest first, into the stored customer dimension."""
-    bronze = BronzeTables(spark, data_dir)
+    bronze = BronzeTables(spark, data_dir, [CUSTOMERS])
     table = _merged_table(spark, output_dir, CUSTOMERS)
     if not table.exists():
         table.replace(dimensions.initial_customers(read_raw(spark, data_dir, CUSTOMERS)))
@@ -60,7 +60,7 @@ def sync_dim_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply each catalogue extract to the product dimension, marking vanished products inactive."""
-    bronze = BronzeTables(spark, data_dir)
+    bronze = BronzeTables(spark, data_dir, [PRODUCTS])
     table = _merged_table(spark, output_dir, PRODUCTS)
     if not table.exists():
         table.replace(dimensions.initial_products(read_raw(spark, data_dir, PRODUCTS)))
@@ -79,7 +79,7 @@ def upsert_fact_orders(
         return materialize(key_map(_all_batches(spark, data_dir, feed), feed))
 
     key_maps = concurrently(spark, known_keys, DIMENSION_FEEDS)
-    bronze = BronzeTables(spark, data_dir)
+    bronze = BronzeTables(spark, data_dir, [ORDERS])
     table = _merged_table(spark, output_dir, ORDERS)
     if not table.exists():
         table.replace(facts.current_fact(read_raw(spark, data_dir, ORDERS), key_maps))
@@ -96,9 +96,10 @@ def rollback_batch(
     root = output_folder(spark, output_dir)
     orders = read_raw(spark, data_dir, ORDERS)
     warehouse = Warehouse(spark, f"{root}/warehouse").open()
-    warehouse.write_raw(ORDERS, orders)
     current = VersionedTable(spark, f"{root}/current_orders", keys=[ORDERS.id], bucketed=True)
-    current.replace(current_rows(warehouse.read_raw(ORDERS), ORDERS))
+    if not current.exists():
+        warehouse.write_raw(ORDERS, orders)
+        current.replace(current_rows(warehouse.read_raw(ORDERS), ORDERS))
 
     chosen = max(warehouse.loaded_batches(ORDERS), default=None) if batch_id is None else batch_id
     if chosen is None:

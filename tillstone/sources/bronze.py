@@ -13,7 +13,7 @@ from tillstone.operators.batches import stack_feeds
 from tillstone.runtime import local_table
 from tillstone.sources.csv_files import read_feed, write_feed
 from tillstone.sources.layers import BatchLayer
-from tillstone.sources.tables import read_all_bronze
+from tillstone.sources.tables import read_bronze
 
 
 class Bronze(Protocol):
@@ -70,11 +70,11 @@ class BronzeFolder(BatchLayer):
 
 
 class BronzeTables:
-    """Bronze as the three ``bronze_FEED`` tables of a data folder."""
+    """Bronze as the ``bronze_FEED`` tables of a data folder, or as those of some ``feeds``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, feeds: Collection[Feed] = FEEDS) -> None:
         self.spark = spark
-        self._tables = read_all_bronze(spark, data_dir)
+        self._tables = {feed: read_bronze(spark, data_dir, feed) for feed in feeds}
 
     def batch_ids(self, feed: Feed) -> list[str]:
         return sorted(batch_id for entity, batch_id in self._sizes if entity == feed.name)
