@@ -43,9 +43,9 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return F.coalesce(product(21), product(11), product(1))
 
 
-def unrounded_sum(amount: Column) -> Column:
-    """Aggregate: the sum of the finite amounts, each kept to ten places, as a double."""
-    return F.sum(finite(amount).try_cast("decimal(38,10)")).cast("double")
+def fine_money(amount: Column) -> Column:
+    """Like :func:`money` but to ten places, for sums whose terms are not rounded to cents."""
+    return finite(amount).try_cast("decimal(38,10)")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
-from tillstone.functions.money import unrounded_sum
+from tillstone.functions.money import fine_money
 from tillstone.operators.batches import stack_feeds
 from tillstone.operators.cleaning import to_silver
 from tillstone.runtime import concurrently, union_all
@@ -92,7 +92,7 @@ def describe_refined(silver: ParquetLayer, refined: Refined) -> DataFrame:
             F.count_if(parsed.isNull()).alias("null_parsed"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
-            unrounded_sum(amount).alias("amount_sum"),
+            F.sum(fine_money(amount)).cast("double").alias("amount_sum"),
         )
 
     return union_all(describe(feed, count) for feed, count in refined.rows_read.items())

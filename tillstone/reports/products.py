@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import PRODUCTS
 from tillstone.functions.clock import month_of
-from tillstone.functions.money import ratio, unrounded_sum
+from tillstone.functions.money import fine_money, ratio
 from tillstone.operators.cooccurrence import top_partners
 from tillstone.operators.ordering import running_totals
 from tillstone.operators.sales import current_orders, sales, totals
@@ -59,6 +59,7 @@ def by_supplier(orders: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     price, stock = F.col("price"), F.col("stock_quantity")
+    stock_value = F.when((price > 0) & (stock > 0), fine_money(price) * stock)
     return (
         _catalogue(products, "price", "stock_quantity", "supplier")
         .join(demand, "product_id", "left")
@@ -66,7 +67,7 @@ def by_supplier(orders: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("product_count"),
             F.count_if(stock <= 0).alias("out_of_stock"),
-            unrounded_sum(F.when((price > 0) & (stock > 0), price * stock)).alias("stock_value"),
+            F.sum(stock_value).cast("double").alias("stock_value"),
             F.sum("orders").alias("order_count"),
             F.sum("revenue").cast("double").alias("revenue"),
             ratio(F.sum("cancelled"), F.sum("orders")).alias("cancel_rate"),

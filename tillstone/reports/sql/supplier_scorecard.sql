@@ -8,8 +8,11 @@ SELECT
     supplier,
     count(*) AS product_count,
     count(*) FILTER (stock_quantity <= 0) AS out_of_stock,
-    sum(if(isfinite(price) AND price > 0 AND stock_quantity > 0, price * stock_quantity, 0))
-        AS stock_value,
+    coalesce(
+        sum(try_cast(price::VARCHAR AS DECIMAL(38, 10)) * stock_quantity)
+            FILTER (price > 0 AND stock_quantity > 0),
+        0
+    )::VARCHAR::DOUBLE AS stock_value,
     coalesce(sum(orders), 0)::BIGINT AS order_count,
     coalesce(sum(amount), 0)::DOUBLE AS revenue,
     sum(cancelled) / sum(orders) AS cancel_rate
