@@ -13,7 +13,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,11 +32,14 @@ class Folder:
         arrow_uri = re.sub(r"\As3a:", "s3:", quote(uri, safe="%/:@"))
         self.system, self.root = FileSystem.from_uri(arrow_uri)
 
-    def exists(self, path: str) -> bool:
-        return self.system.get_file_info(f"{self.root}/{path}").type != FileType.NotFound
+    def size(self, path: str) -> int | None:
+        """A file's bytes, or None if there is no such file."""
+        return self.system.get_file_info(f"{self.root}/{path}").size
 
-    def open(self, path: str) -> pa.NativeFile:
-        return self.system.open_input_file(f"{self.root}/{path}")
+    def blocks(self, path: str) -> Iterator[bytes]:
+        with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                yield block
 
     def create(self, path: str, blocks: Iterable[bytes | pa.Buffer]) -> None:
         """Write under a hidden name and then rename, so that no reader sees half a file."""
@@ -64,18 +67,9 @@ def copy_files(
 
 
 def _copy(source: Folder, source_path: str, target: Folder, target_path: str) -> str:
-    with source.open(source_path) as content:
-        if not target.exists(target_path):
-            target.create(target_path, _blocks(content))
-            return COPIED
-        with target.open(target_path) as landed:
-            return UNCHANGED if _same_bytes(content, landed) else REFUSED
-
-
-def _blocks(file: pa.NativeFile) -> Iterator[bytes]:
-    while block := file.read(_BLOCK_BYTES):
-        yield block
-
-
-def _same_bytes(one: pa.NativeFile, other: pa.NativeFile) -> bool:
-    return one.size() == other.size() and all(map(eq, _blocks(one), _blocks(other)))
+    landed_size = target.size(target_path)
+    if landed_size is None:
+        target.create(target_path, source.blocks(source_path))
+        return COPIED
+    same_blocks = map(eq, source.blocks(source_path), target.blocks(target_path))
+    return UNCHANGED if source.size(source_path) == landed_size and all(same_blocks) else REFUSED
