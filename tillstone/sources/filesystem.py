@@ -49,18 +49,18 @@ class Files:
         system, target = self._resolve(path)
         system.mkdirs(target)
 
-    def create(self, path: str, text: str = "") -> None:
-        """Make a new small file, which appears with all of ``text`` or not at all."""
+    def create(self, path: str, content: str | bytes = "") -> None:
+        """Make a new small file, which appears with all of ``content`` or not at all."""
         system, target = self._resolve(path)
         if system.exists(target):
             raise FileExistsError(path)
-        draft = self._path(target.getParent(), f".{uuid4().hex}") if text else target
+        draft = self._path(target.getParent(), f".{uuid4().hex}") if content else target
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if text and not system.rename(draft, target):
+        if content and not system.rename(draft, target):
             raise OSError(f"Could not create {path}")
 
     def remove_on_exit(self, own_folder: str) -> None:
