@@ -40,7 +40,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write an intermediate result to the shared folder and return it read back.
 
     This cuts lineage in a way that survives lost executors, and gives later joins the result's
@@ -48,6 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     Files(spark).remove_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
