@@ -6,8 +6,20 @@ The folder holds ``documents``, ``benchmark``, ``embeddings`` and ``conversation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.llm import decontamination, language_id, line_dedup, packing, simhash
+from tillstone.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    personal_data,
+    secret_scan,
+    simhash,
+    token_counts,
+)
 from tillstone.llm.documents import doc_id
+from tillstone.llm.spans import summarise_spans
 from tillstone.sources.tables import table_path
 
 
@@ -28,6 +40,19 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     )
 
 
+def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's tokens as it stands, and after masking personal data and secrets."""
+    rules = (*personal_data.RULES, *secret_scan.RULES)
+    masked = token_counts.mask_matches(read_table(spark, data_dir, "documents"), rules)
+    return masked.select(
+        "doc_id",
+        F.col("tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_masked"),
+        "n_edits",
+        "chars_reencoded",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict that of every one."""
     docs = read_table(spark, data_dir, "documents")
@@ -36,6 +61,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations whose turns are plain ``text``, and read their digests back."""
+    messages = turns.select("conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts"))
+    return chat.digest_conversations(chat.format_conversations(messages))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that cosines of 0.95 or more link, and mark one of each group to keep."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines that three or more documents share, and give a digest of what each one keeps."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -46,6 +82,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's credentials of known forms, and the tokens that test as random."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *summarise_spans(F.col("spans"), secret_scan.BASE_KINDS))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data of known forms, and what learned contexts reveal."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *summarise_spans(F.col("spans"), personal_data.BASE_KINDS))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of up to two bits."""
     groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"))
