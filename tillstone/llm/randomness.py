@@ -1,8 +1,9 @@
 """A battery of three tests of whether a string was drawn at random from its encoding's alphabet.
 
-Each test yields a score that is about standard normal for a random string: chi-squared for an even
-use of the alphabet, the number of runs of one class of symbols, and the serial correlation of
-neighbouring symbols.
+The tests are chi-squared for an even use of the alphabet, the number of runs of one class of
+symbols, and the serial correlation of neighbouring symbols. A string has too few symbols to fill a
+large alphabet, so chi-squared is split into its part within the classes and its part between them,
+which would otherwise drown in the noise of the first.
 
 Passing these tests proves little about a short string, so the hypothesis to reject is the opposite
 one: that the string is *structured*, as words and names are, whose scores grow with the square root
@@ -12,13 +13,13 @@ of their length. A small p-value thus needs a string that both looks random and
 import string
 from collections import Counter
 from itertools import pairwise
-from math import erfc, sqrt
+from math import cbrt, erfc, sqrt
 from typing import NamedTuple
 
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 
-# The squared scores of a random string add up to more than this once in 10,000 times.
-_CLEARLY_NOT_RANDOM = 21.1
+# The squared scores of a random string add up to more than this about once in 10,000 times.
+_CLEARLY_NOT_RANDOM = 25.7
 # What each symbol of a structured string is taken to add to that sum, at least.
 _STRUCTURE_PER_SYMBOL = 1.2
 
@@ -53,9 +54,15 @@ ENCODINGS = (
 
 
 class Scores(NamedTuple):
+    """For a random string, the first three are about standard normal.
+
+    The last is the root of a chi-squared value with one or two degrees of freedom.
+    """
+
     uniformity: float
     runs: float
     serial_correlation: float
+    class_balance: float
 
 
 def infer_encoding(token: str) -> Encoding | None:
@@ -66,7 +73,8 @@ def infer_encoding(token: str) -> Encoding | None:
 
 def run_battery(token: str, encoding: Encoding) -> Scores:
     """The standard scores of a token of three or more symbols."""
-    return Scores(*(test(token, encoding) for test in (_uniformity, _runs, _serial_correlation)))
+    within, between = _uniformity(token, encoding)
+    return Scores(within, _runs(token, encoding), _serial_correlation(token, encoding), between)
 
 
 def p_value(scores: Scores, length: int) -> float:
@@ -77,12 +85,16 @@ def p_value(scores: Scores, length: int) -> float:
     return erfc((sqrt(length * _STRUCTURE_PER_SYMBOL) - sqrt(departure)) / sqrt(2)) / 2
 
 
-def _uniformity(token: str, encoding: Encoding) -> float:
+def _uniformity(token: str, encoding: Encoding) -> tuple[float, float]:
     size, length = len(encoding.value_of), len(token)
-    chi_squared = sum(count**2 for count in Counter(token).values()) * size / length - length
+    by_symbol = sum(count**2 for count in Counter(token).values()) * size / length - length
+    classes = Counter(map(encoding.class_of.get, token))
+    by_class = sum(count**2 / encoding.shares[n] for n, count in classes.items()) / length - length
     # The cube root of a chi-squared value is close to normal (Wilson and Hilferty, 1931).
-    variance = 2 / (9 * (size - 1))
-    return ((max(chi_squared, 0) / (size - 1)) ** (1 / 3) - 1 + variance) / sqrt(variance)
+    freedom = size - len(encoding.shares)
+    variance = 2 / (9 * freedom)
+    within = (cbrt((by_symbol - by_class) / freedom) - 1 + variance) / sqrt(variance)
+    return within, sqrt(abs(by_class))
 
 
 def _runs(token: str, encoding: Encoding) -> float:
