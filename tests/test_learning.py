@@ -7,7 +7,6 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import ask, assert_same_rows, rows_of
@@ -172,6 +171,6 @@ def test_categories_are_learned_from_names_and_the_model_can_be_reused(spark, la
     assert table.predicted_category.isin(train.category).all()
     assert (test.category == test.predicted_category).mean() >= baseline + 0.3
 
-    model = PipelineModel.load(str(tmp_path / "category_model"))
+    model = VersionedTable(spark, str(tmp_path / "category_model")).read()
     nameless = categories.predict(model, raw_frame(spark, PRODUCTS, {}).drop("category"))
     assert nameless.first().predicted_category in set(train.category)

@@ -1,7 +1,8 @@
 """The risk that an order gets cancelled.
 
-A logistic regression judges the order itself. Each customer then gets a shift of the log odds for
-having cancelled more or less than the regression expected, shrunk towards none.
+A logistic regression judges the order's size. Every payment method, then every category and then
+every customer gets a shift of the log odds for having more or fewer cancellations than expected so
+far, shrunk towards none.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 from tillstone.feeds import CANCELLED, DELIVERED, ORDERS
 from tillstone.functions.money import finite
 from tillstone.functions.text import normalize_text
-from tillstone.learning.logistic import LogisticModel, coarse_log, probability
+from tillstone.learning.logistic import LogisticModel, coarse_log, level_effects, probability
 from tillstone.operators.joins import lookup
 from tillstone.operators.sales import with_category
 from tillstone.operators.versions import current_rows
+from tillstone.scratch import materialize
 
 NUMERIC_FEATURES = ("log_amount", "log_quantity", "has_amount")
-TEXT_FEATURES = ("payment_method", "category")
 
-# How much customers are assumed to differ before their orders are seen, as a variance of log odds.
-_CUSTOMER_VARIANCE = 0.5
+# How much each feature's values are assumed to differ before orders are seen, as variances of log odds.
+TEXT_FEATURES = {"payment_method": 1.0, "category": 0.1, "customer_id": 0.5}
 
 
 def order_features(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -44,41 +45,41 @@ def order_features(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """The regression, and a table of each known customer's ``shift``."""
+    """The regression, and for each text feature a table of its values' effects."""
 
     regression: LogisticModel
-    customer_shifts: DataFrame
+    effects: dict[str, DataFrame]
 
     @classmethod
     def train(cls, features: DataFrame) -> "CancellationModel":
         """Learn from those rows of :func:`order_features` that were cancelled or delivered."""
         settled = features.where(F.isnotnull("was_cancelled"))
-        regression = LogisticModel.fit(settled, "was_cancelled", NUMERIC_FEATURES, TEXT_FEATURES)
-        expected = probability(regression.log_odds())
-        surprise = F.sum(F.col("was_cancelled").cast("double") - expected)
-        evidence = F.sum(expected * (1 - expected))
-        # Rounding hides the last digits, which depend on the order in which rows are summed.
-        shift = F.round(surprise / (evidence + 1 / _CUSTOMER_VARIANCE), 4).alias("shift")
-        return cls(regression, settled.groupBy("customer_id").agg(shift))
+        model = cls(LogisticModel.fit(settled, "was_cancelled", NUMERIC_FEATURES), {})
+        for name, variance in TEXT_FEATURES.items():
+            so_far = model._with_log_odds(settled)
+            effects = level_effects(so_far, name, "was_cancelled", F.col("log_odds"), variance)
+            model.effects[name] = materialize(effects)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CancellationModel":
-        return cls(LogisticModel.load(spark, path), _read_shifts(spark, path))
+        effects = {name: spark.read.parquet(f"{path}/{name}_effects") for name in TEXT_FEATURES}
+        return cls(LogisticModel.load(spark, path), effects)
 
-    def save(self, path: str) -> "CancellationModel":
-        """Save the model to a new folder, and return it reading its table from there."""
-        spark = self.customer_shifts.sparkSession
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model to a new folder."""
         self.regression.save(spark, path)
-        self.customer_shifts.write.parquet(f"{path}/customer_shifts")
-        return type(self)(self.regression, _read_shifts(spark, path))
+        for name, effects in self.effects.items():
+            effects.write.parquet(f"{path}/{name}_effects")
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``cancel_probability``. The orders' own statuses play no part in it."""
-        risk = probability(self.regression.log_odds() + F.coalesce("shift", F.lit(0.0)))
-        return lookup(features, self.customer_shifts, "customer_id").select(
-            *features.columns, risk.alias("cancel_probability")
-        )
-
-
-def _read_shifts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("customer_id string, shift double").parquet(f"{path}/customer_shifts")
+        risk = probability(F.col("log_odds")).alias("cancel_probability")
+        return self._with_log_odds(features).select(*features.columns, risk)
+
+    def _with_log_odds(self, features: DataFrame) -> DataFrame:
+        rows = features.withColumn("log_odds", self.regression.log_odds())
+        for name, effects in self.effects.items():
+            shifted = F.col("log_odds") + F.zeroifnull("effect")
+            rows = lookup(rows, effects, name).withColumn("log_odds", shifted).drop("effect")
+        return rows

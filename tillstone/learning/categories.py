@@ -1,20 +1,21 @@
-"""Suggesting a product's category from the words of its name, by naive Bayes."""
+"""Suggesting a product's category from the words of its name, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+The model is a table with a row for each word and each category that it occurs in, and scoring is a
+join. So every word counts, however large the vocabulary.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.keys import surrogate_key
+from tillstone.operators.joins import lookup
+from tillstone.operators.versions import top_per_group
+from tillstone.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# The model has a weight for each category and word. The vocabulary is sized to keep within this.
-_MAX_WEIGHTS = 2**22
-
 
 def with_split(products: DataFrame) -> DataFrame:
     """Add ``data_split``. Three sixteenths of the labelled products are held out, by their key."""
@@ -23,29 +24,48 @@ def with_split(products: DataFrame) -> DataFrame:
     return products.withColumn("data_split", split)
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Learn from ``product_name`` and a non-null ``category``. Without rows there is no model."""
-    if labelled.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    vocabulary = max(1, _MAX_WEIGHTS // len(indexer.labels))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
-        NaiveBayes(smoothing=1.0),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(_with_words(labelled)))
+def train(labelled: DataFrame) -> DataFrame:
+    """Learn from ``product_name`` and a non-null ``category``.
+
+    A row has the ``products`` of its ``category`` that hold its ``word``, the category's
+    ``all_products``, and ``smoothed_words``: its words plus one for each word that exists. Every
+    product also has the empty word, so that a category of nameless products is known too.
+    """
+    words = labelled.select("category", F.explode(F.array_append(_words(), "")).alias("word"))
+    counts = materialize(words.groupBy("category", "word").agg(F.count("*").alias("products")))
+    is_word = F.col("word") != ""
+    vocabulary = counts.where(is_word).select(F.count_distinct("word")).scalar()
+    totals = counts.groupBy("category").agg(
+        F.max("products").alias("all_products"),
+        F.sum(F.when(is_word, F.col("products"))).alias("smoothed_words"),
+    )
+    smoothed = totals.withColumn("smoothed_words", F.col("smoothed_words") + vocabulary)
+    return lookup(counts, smoothed, "category")
+
+
+def predict(model: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``predicted_category``: the likeliest of those that share a word with the name.
 
+    A product with no known word gets the commonest category, which is null if nothing was learned.
+    Ties go to the least text.
+    """
+    named = products.withColumn("_name", F.coalesce("product_name", F.lit("")))
+    words = named.select("_name", _words().alias("words")).distinct()
+    evidence = lookup(words.select("_name", F.explode("words").alias("word")), model, "word", "inner")
+    known_words = evidence.groupBy("_name").agg(F.count_distinct("word").alias("known_words"))
+    sums = evidence.groupBy("_name", "category", "all_products", "smoothed_words").agg(
+        F.sum(F.log1p("products")).alias("evidence")
+    )
+    score = F.log("all_products") + F.col("evidence") - F.col("known_words") * F.log("smoothed_words")
+    # Rounding hides the last digits, which depend on the order in which words are summed.
+    order = [F.round(score, 9).desc(), F.asc("category")]
+    best = top_per_group(sums.join(known_words, "_name"), ["_name"], order, 1, "rank")
 
-def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
-    """Add ``predicted_category``, from the name alone. A nameless product gets the commonest."""
-    if model is None:
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(_with_words(products)).select(*products.columns, "predicted_category")
+    commonest = model.orderBy(F.desc("all_products"), "category").limit(1).select("category").scalar()
+    judged = lookup(named, best.select("_name", F.col("category").alias("_best")), "_name")
+    return judged.select(*products.columns, F.coalesce("_best", commonest).alias("predicted_category"))
 
 
-def _with_words(products: DataFrame) -> DataFrame:
+def _words() -> Column:
     name = F.lower(F.coalesce("product_name", F.lit("")))
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    # Every product also has the empty word, so that the vocabulary is never empty.
-    return products.withColumn("words", F.array_append(words, ""))
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

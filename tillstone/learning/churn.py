@@ -13,8 +13,8 @@ from tillstone.learning.logistic import LogisticModel, coarse_log, probability
 from tillstone.operators.sales import sales
 
 HORIZON_DAYS = 90
-LOOKBACK_DAYS = (60, 180)
-FEATURES = ("log_recency", *(f"log_active_{days}" for days in LOOKBACK_DAYS))
+LOOKBACK_DAYS = 180
+FEATURES = ("log_recency", "log_active_lately", "log_active")
 
 
 def buying_days(orders: DataFrame) -> DataFrame:
@@ -23,38 +23,42 @@ def buying_days(orders: DataFrame) -> DataFrame:
     return sales(orders, *columns).select(*columns).dropna().distinct()
 
 
-def buyers_at(days: DataFrame, cutoff: date) -> DataFrame:
+def buyers_at(days: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Everyone who bought before ``cutoff``, with :data:`FEATURES` from those days alone.
 
-    ``churned`` is the one column that looks at the cutoff and after.
+    The features count buying days in the last ``lookback_days`` and in their last third, and tell
+    no longer silences apart. ``churned`` is the one column that looks at the cutoff and after.
     """
     age = F.datediff(F.lit(cutoff), "order_date")
     recency = F.min(F.when(age > 0, age))
     activity = [
-        coarse_log(F.count_if(age.between(1, span))).alias(f"log_active_{span}")
-        for span in LOOKBACK_DAYS
+        coarse_log(F.count_if(age.between(1, span))).alias(name)
+        for name, span in {"log_active_lately": lookback_days // 3, "log_active": lookback_days}.items()
     ]
     return (
         days.groupBy("customer_id")
         .agg(
             recency.alias("recency_days"),
             (F.count_if(age.between(1 - HORIZON_DAYS, 0)) == 0).alias("churned"),
-            coarse_log(F.least(recency, F.lit(max(LOOKBACK_DAYS)))).alias("log_recency"),
+            coarse_log(F.least(recency, F.lit(lookback_days))).alias("log_recency"),
             *activity,
         )
         .where(F.isnotnull("recency_days"))
     )
 
 
-def train(days: DataFrame, cutoff: date) -> LogisticModel:
+def train(days: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS) -> LogisticModel:
     """Learn from the :func:`buying_days` before ``cutoff``."""
-    earlier = buyers_at(days.where(F.col("order_date") < cutoff), cutoff - timedelta(HORIZON_DAYS))
+    past = days.where(F.col("order_date") < cutoff)
+    earlier = buyers_at(past, cutoff - timedelta(HORIZON_DAYS), lookback_days)
     return LogisticModel.fit(earlier, "churned", FEATURES)
 
 
-def score(model: LogisticModel, days: DataFrame, cutoff: date) -> DataFrame:
+def score(
+    model: LogisticModel, days: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Each buyer's ``churn_probability`` at ``cutoff``, beside what then happened."""
-    return buyers_at(days, cutoff).select(
+    return buyers_at(days, cutoff, lookback_days).select(
         "customer_id",
         "recency_days",
         "churned",

@@ -26,15 +26,24 @@ def daily_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
     return sold.dropna(subset=day).groupBy(*day).agg(*totals()).drop("revenue")
 
 
-def forecast(demand: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """``forecast_units`` for ``days`` days from ``start``, from the demand before it alone."""
+def forecast(
+    demand: DataFrame,
+    start: date,
+    days: int = 28,
+    level_weeks: int = LEVEL_WEEKS,
+    pattern_weeks: int = PATTERN_WEEKS,
+) -> DataFrame:
+    """``forecast_units`` for ``days`` days from ``start``, from the demand before it alone.
+
+    The level looks back ``level_weeks``, and the weekday pattern ``pattern_weeks``.
+    """
     weeks_ago = F.floor((F.datediff(F.lit(start), "order_date") - 1) / 7)
 
     def total_where(condition: Column, measure: str) -> Column:
         return F.sum(F.when(condition, F.col(measure)).otherwise(0))
 
-    weekly_units = F.array(*(total_where(weeks_ago == n, "units") for n in range(LEVEL_WEEKS)))
-    is_recent = weeks_ago < PATTERN_WEEKS
+    weekly_units = F.array(*(total_where(weeks_ago == n, "units") for n in range(level_weeks)))
+    is_recent = weeks_ago < pattern_weeks
     weekday_orders = F.array(
         *(total_where(is_recent & (F.weekday("order_date") == n), "order_count") for n in range(7))
     )
@@ -43,7 +52,7 @@ def forecast(demand: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     history = demand.where(F.col("order_date") < start)
     learned = history.groupBy("category").agg(
-        F.sort_array(weekly_units)[LEVEL_WEEKS // 2].alias("level"), pattern.alias("own")
+        F.sort_array(weekly_units)[level_weeks // 2].alias("level"), pattern.alias("own")
     )
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     weekday = F.weekday("forecast_date")

@@ -29,8 +29,8 @@ def cancellation_risk(
     orders, products = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, PRODUCTS)
     features = materialize(cancellation.order_features(orders, products))
     model = cancellation.CancellationModel.train(features.where(F.col("order_date") < cutoff))
-    saved = model.save(f"{output_folder(spark, output_dir)}/cancellation_model")
-    scored = saved.score(features.where(F.col("order_date") >= cutoff))
+    model.save(spark, f"{output_folder(spark, output_dir)}/cancellation_model")
+    scored = model.score(features.where(F.col("order_date") >= cutoff))
     return scored.select("order_id", "was_cancelled", "cancel_probability")
 
 
@@ -39,12 +39,13 @@ def churn_risk(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    lookback_days: int = churn.LOOKBACK_DAYS,
 ) -> DataFrame:
     """Predict from orders before the cutoff which buyers buy nothing in the 90 days after it."""
     days = materialize(churn.buying_days(read_raw(spark, data_dir, ORDERS)))
-    model = churn.train(days, cutoff)
+    model = churn.train(days, cutoff, lookback_days)
     model.save(spark, f"{output_folder(spark, output_dir)}/churn_model")
-    return churn.score(model, days, cutoff)
+    return churn.score(model, days, cutoff, lookback_days)
 
 
 def customer_segments(
@@ -71,11 +72,18 @@ def product_recommendations(
     return store(best, f"{output_folder(spark, output_dir)}/recommendations")
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FORECAST_START,
+    level_weeks: int = forecast.LEVEL_WEEKS,
+    pattern_weeks: int = forecast.PATTERN_WEEKS,
+) -> DataFrame:
     """Forecast four weeks of each category's daily units, beside those that were then sold."""
     orders, products = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, PRODUCTS)
     demand = materialize(forecast.daily_demand(orders, products))
-    return forecast.against_actuals(forecast.forecast(demand, start), demand)
+    ahead = forecast.forecast(demand, start, level_weeks=level_weeks, pattern_weeks=pattern_weeks)
+    return forecast.against_actuals(ahead, demand)
 
 
 def category_from_name(
@@ -86,6 +94,5 @@ def category_from_name(
     current = current_rows(raw, PRODUCTS, "product_name", "category")
     products = materialize(categories.with_split(current))
     model = categories.train(products.where(F.col("data_split") == categories.TRAIN))
-    if model:
-        model.save(f"{output_folder(spark, output_dir)}/category_model")
-    return categories.predict(model, products).drop("product_name")
+    saved = store(model, f"{output_folder(spark, output_dir)}/category_model")
+    return categories.predict(saved, products).drop("product_name")

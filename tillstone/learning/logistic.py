@@ -2,7 +2,8 @@
 
 Features are kept coarse, and rows with equal features are counted before training. The optimiser
 then iterates over a small table of cells, and the rows themselves are read only once. The model
-is a few named weights, which score as a plain column expression.
+is a few named weights, which score as a plain column expression. A text feature, which may have any
+number of values, gets a table of :func:`level_effects` instead.
 """
 
 import json
@@ -14,13 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.operators.versions import top_per_group
 from tillstone.runtime import local_table
 from tillstone.scratch import materialize
 from tillstone.sources.filesystem import Files
 
-# A text feature's commonest values get a weight each. Rarer ones share the intercept.
-_LEVELS_PER_FEATURE = 64
+_NEWTON_STEPS = 12
 _STEPS_PER_LOG_UNIT = 4
 
 
@@ -35,42 +34,32 @@ def probability(log_odds: Column) -> Column:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept, a slope for each numeric feature, and a weight for each text value."""
+    """An intercept, and a slope for each numeric feature."""
 
     intercept: float
     slopes: dict[str, float]
-    levels: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, outcome: str, numeric: Sequence[str], text: Sequence[str] = ()
-    ) -> "LogisticModel":
+    def fit(cls, rows: DataFrame, outcome: str, features: Sequence[str]) -> "LogisticModel":
         """Learn the chance of the boolean ``outcome``. No column may be null.
 
         Half a row of each outcome is added, so that there is a model even for no rows, or for
         rows that all end the same way.
         """
         cells = materialize(
-            rows.groupBy(*numeric, *text, F.col(outcome).cast("double").alias("label"))
+            rows.groupBy(*features, F.col(outcome).cast("double").alias("label"))
             .agg(F.count("*").cast("double").alias("weight"))
-            .sortWithinPartitions(*numeric, *text, "label")
+            .sortWithinPartitions(*features, "label")
         )
-        levels = _common_levels(cells, text)
-        terms = [*map(F.col, numeric), *(F.col(name) == value for name, value in levels)]
         prior = local_table(
             rows.sparkSession,
-            [([0.0] * len(terms), label, 0.5) for label in (0.0, 1.0)],
+            [([0.0] * len(features), label, 0.5) for label in (0.0, 1.0)],
             "features array<double>, label double, weight double",
         )
-        encoded = cells.select(F.array(*(term.cast("double") for term in terms)), "label", "weight")
+        encoded = cells.select(F.array(*features).cast("array<double>"), "label", "weight")
         training = prior.union(encoded).withColumn("features", array_to_vector("features"))
         fitted = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(training)
-
-        weights = fitted.coefficients.toArray().tolist()
-        by_level: dict[str, dict[str, float]] = {}
-        for (name, value), weight in zip(levels, weights[len(numeric) :]):
-            by_level.setdefault(name, {})[value] = weight
-        return cls(fitted.intercept, dict(zip(numeric, weights)), by_level)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
@@ -81,21 +70,35 @@ class LogisticModel:
         Files(spark).create(f"{path}/weights.json", json.dumps(asdict(self)))
 
     def log_odds(self) -> Column:
-        total = sum((F.col(name) * slope for name, slope in self.slopes.items()), self.intercept)
-        for name, weights in self.levels.items():
-            table = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            total += F.coalesce(F.try_element_at(table, name), F.lit(0.0))
-        return F.lit(total)
-
-
-def _common_levels(cells: DataFrame, text: Sequence[str]) -> list[tuple[str, str]]:
-    if not text:
-        return []
-    counts = (
-        cells.unpivot("weight", list(text), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.sum("weight").alias("rows"))
+        terms = (F.col(name) * slope for name, slope in self.slopes.items())
+        return sum(terms, F.lit(self.intercept))
+
+
+def level_effects(
+    rows: DataFrame, feature: str, outcome: str, log_odds: Column, variance: float
+) -> DataFrame:
+    """The ``effect`` that each value of ``feature`` adds to ``log_odds``, shrunk towards none.
+
+    It is the likeliest effect under a normal prior of that ``variance``. Rows are counted by their
+    log odds to two places, so a value has a bounded number of cells however many rows it has.
+    """
+    cells = rows.groupBy(feature, F.round(log_odds, 2).alias("log_odds")).agg(
+        F.count("*").alias("rows"), F.count_if(outcome).alias("hits")
+    )
+    levels = cells.groupBy(feature).agg(
+        F.sum("hits").alias("hits"),
+        F.sort_array(F.collect_list(F.struct("log_odds", "rows"))).alias("cells"),
     )
-    order = [F.desc("rows"), F.asc("value")]
-    common = top_per_group(counts, ["feature"], order, _LEVELS_PER_FEATURE, "rank")
-    return sorted((row.feature, row.value) for row in common.collect())
+
+    def newton_step(effect: Column, _number: Column) -> Column:
+        def total(power: int) -> Column:
+            def add(so_far: Column, cell: Column) -> Column:
+                return so_far + cell["rows"] * probability(cell["log_odds"] + effect) ** power
+
+            return F.aggregate("cells", F.lit(0.0), add)
+
+        step = (F.col("hits") - total(1) - effect / variance) / (total(1) - total(2) + 1 / variance)
+        return effect + F.tanh(step)
+
+    effect = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), newton_step)
+    return levels.select(feature, effect.alias("effect"))

@@ -1,8 +1,8 @@
 """Products that a buyer is likely to buy next.
 
-The model sees a purchase as two choices. The customer turns to a *shelf*: one of their favourite
-categories, as often as they have in the past, or else the whole shop. From the shelf they take a
-product in proportion to its buyers. A product's score is its chance under these two choices.
+The model sees a purchase as two choices. The customer turns to a *shelf*: a category, as often as
+they have in the past, or else the whole shop. From the shelf they take a product in proportion to
+its buyers. A product's score is its chance under these two choices.
 
 On any one shelf the score falls with popularity. A customer's best products are thus among the
 first few on their shelves that they do not own yet, and no other product needs to be scored.
@@ -18,8 +18,6 @@ from tillstone.operators.ordering import explode_range, running_totals
 from tillstone.operators.versions import current_rows, top_per_group
 from tillstone.scratch import materialize
 
-FAVOURITE_CATEGORIES = 3
-
 # Everyone is credited with this many purchases from the whole shop, so one purchase is no habit.
 _PRIOR_PURCHASES = 3
 
@@ -66,13 +64,7 @@ def _fill_shelves(shelved: DataFrame) -> DataFrame:
 def _shelf_visits(shelved: DataFrame, slots: DataFrame, count: int) -> DataFrame:
     """Per customer and shelf: how deep to look, and what one buyer adds to a product's score."""
     is_whole_shop = F.col("shelf") == _WHOLE_SHOP
-    habits = top_per_group(
-        shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")),
-        ["customer_id"],
-        [is_whole_shop.desc(), F.desc("owned"), F.asc("shelf")],
-        1 + FAVOURITE_CATEGORIES,
-        "preference",
-    )
+    habits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
     extents = slots.groupBy("shelf").agg(
         F.min("slot").alias("first_slot"),
         F.max("slot").alias("end_slot"),

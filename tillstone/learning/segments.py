@@ -1,7 +1,6 @@
 """Segments of buyers with similar recency, frequency and revenue, by k-means.
 
-Buyers are first gathered into the cells of a fine grid. Their number is bounded, so k-means can
-iterate and restart on the weighted cells while the buyers are read a fixed number of times.
+K-means runs on all distinct points, each weighted by its buyers.
 """
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,9 +14,8 @@ from tillstone.scratch import materialize
 MEASURES = ("recency_days", "frequency", "revenue")
 AXES = tuple(f"scaled_{name}" for name in MEASURES)
 
-_CELLS_PER_DEVIATION = 20
 _SEEDS = (1, 2, 3)
-_SOLVER = {"solver": "row", "maxIter": 50, "tol": 0.01}
+_SOLVER = {"solver": "row", "maxIter": 50, "tol": 1e-4}
 
 
 def with_points(buyers: DataFrame) -> DataFrame:
@@ -33,29 +31,46 @@ def with_points(buyers: DataFrame) -> DataFrame:
 
 
 def find_centres(points: DataFrame, count: int = 5) -> list[list[float]]:
-    """The best of a few k-means runs, in ascending order of revenue."""
-    cell = [F.floor(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"cell_{axis}") for axis in AXES]
-    cells = materialize(
-        points.groupBy(*cell)
-        .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("weight"))
-        .sortWithinPartitions(*(f"cell_{axis}" for axis in AXES))
-    )
-    centres = [row.mean for row in cells.take(count + 1)] or [[0.0] * len(AXES)]
-    if len(centres) > count:
-        training = cells.select(array_to_vector("mean").alias("features"), "weight")
-
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=count, seed=seed, weightCol="weight", **_SOLVER).fit(training)
-
-        models = concurrently(points.sparkSession, fit, _SEEDS).values()
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = [centre.tolist() for centre in best.clusterCenters()]
-    return sorted(centres, key=lambda centre: centre[::-1])
+    """The best of a few k-means runs, in ascending order of revenue.
+
+    Every centre is the nearest to some buyer, so there are fewer only if the points are fewer.
+    """
+    weighted = points.groupBy(*AXES).agg(F.count("*").alias("weight"))
+    distinct = materialize(weighted.sortWithinPartitions(*AXES))
+    if distinct.isEmpty():
+        return [[0.0] * len(AXES)]
+    training = distinct.select(array_to_vector(F.array(*AXES)).alias("features"), "weight")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, weightCol="weight", **_SOLVER).fit(training)
+
+    models = concurrently(points.sparkSession, fit, _SEEDS).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    # K-means can end with a centre that serves no one. The worst served point then replaces it.
+    while True:
+        placed = distinct.select(_nearest(centres).alias("nearest"), F.array(*AXES).alias("point"))
+        serving, (gap, point) = placed.agg(
+            F.collect_set("nearest.segment"), F.max(F.struct("nearest.distance", "point"))
+        ).first()
+        centres = [centres[number] for number in serving]
+        if len(centres) == count or gap == 0:
+            return sorted(centres, key=lambda centre: centre[::-1])
+        centres.append(point)
 
 
 def with_segment(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add ``segment``, the number of the nearest centre."""
+    return points.withColumn("segment", _nearest(centres)["segment"])
+
+
+def describe(segmented: DataFrame) -> DataFrame:
+    """Each segment's size, its centre on the scaled axes, and its mean measures."""
+    means = [F.avg(F.col(name).cast("double")).alias(name) for name in (*AXES, *MEASURES)]
+    return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
+
 
+def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(AXES, centre))
 
@@ -63,10 +78,4 @@ def with_segment(points: DataFrame, centres: list[list[float]]) -> DataFrame:
         F.struct(distance(centre).alias("distance"), F.lit(number).alias("segment"))
         for number, centre in enumerate(centres)
     ]
-    return points.withColumn("segment", F.array_min(F.array(*options))["segment"])
-
-
-def describe(segmented: DataFrame) -> DataFrame:
-    """Each segment's size, its centre on the scaled axes, and its mean measures."""
-    means = [F.avg(F.col(name).cast("double")).alias(name) for name in (*AXES, *MEASURES)]
-    return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
+    return F.array_min(F.array(*options))
