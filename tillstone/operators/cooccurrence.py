@@ -1,37 +1,39 @@
 """For each item, the items that share the most baskets with it, exactly.
 
 Joining baskets with themselves would make a row for every pair in every basket, and a guest
-account's basket may hold the whole catalogue. No such rows are made here:
-
-* The largest baskets are never opened. Each is one bit in the *code* of the items that it holds,
-  so two items share as many of them as their codes share bits.
-* Every other basket goes to its items as an array of codes, a chunk at a time. An item tallies its
-  arrays and passes on only its best partners.
-* An item with too many arrays for one task tallies them in parts, which Spark then adds up.
+account's basket may hold the whole catalogue. Instead:
+
+* The largest baskets are never opened. Each is one of the *bits* of the items that it holds, so two
+  items share as many of them as they share bits. Items with the same bits are matched as one.
+* Every other basket goes to its items as an array, a chunk at a time. An item tallies its arrays
+  and passes on only its best partners.
+* An item with too many arrays for one task tallies them in parts. Each part then passes on a row
+  per distinct partner, and Spark adds these up.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators import tallies
 from tillstone.operators.joins import lookup
 from tillstone.operators.versions import top_per_group
-from tillstone.runtime import shuffle_partitions
+from tillstone.runtime import local_table, shuffle_partitions
 from tillstone.scratch import materialize
 
-Batches = Iterator[pa.RecordBatch]
+_WORD_BITS = 64
+_MAX_UNOPENED = 4096
+# Comparing a word of bits takes about this share of the work of tallying an item.
+_COST_OF_A_WORD = 0.1
 
 
 def top_partners(
     contents: DataFrame,
     count: int,
     min_shared: int,
-    unopened: int = 12,
+    unopened: int | None = None,
     chunk_size: int = 1024,
     part_size: int = 2**22,
 ) -> DataFrame:
@@ -40,27 +42,36 @@ def top_partners(
     Args:
         contents: Rows of non-null ``basket`` and ``item``. Repeats count once.
         min_shared: How many baskets two items must share to be partners.
-        unopened: How many of the largest baskets become bits. This affects only speed.
-        chunk_size: About how many codes travel in one array. This affects only speed.
-        part_size: About how many codes are tallied at once. This affects only speed.
+        unopened: How many of the largest baskets become bits, by default as many as make the work
+            least. This affects only speed.
+        chunk_size: About how many items travel in one array. This affects only speed.
+        part_size: About how many numbers are tallied at once. This affects only speed.
 
     Returns:
         ``item``, ``rank``, ``partner`` and ``shared``, with the numbers of baskets that hold the
         item (``item_baskets``), the partner (``partner_baskets``) and anything (``all_baskets``).
     """
-    all_bits = 2**unopened - 1
     contents = materialize(contents.select("basket", "item").distinct())
     baskets = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = lookup(contents, _with_bits(baskets, unopened), "basket")
-    items = materialize(_coded_items(sized, min_shared, unopened, part_size))
-
-    tally = _tally(_first_with_same_bits(items, count + 1), all_bits, count, min_shared)
-    in_unopened = F.bit_count(F.col("code").bitwiseAND(F.col("other")).bitwiseAND(all_bits))
+    largest = baskets.orderBy(F.desc("size"), "basket").take(_MAX_UNOPENED)
+    if unopened is None:
+        all_squares = baskets.select(F.sum(F.col("size") ** 2)).scalar()
+        totals = contents.agg(F.approx_count_distinct("item")).select("*", all_squares).first()
+        unopened = cheapest_unopened([row.size for row in largest], *totals, count)
+    numbered = [(row.basket, bit) for bit, row in enumerate(largest[:unopened])]
+    bits = local_table(contents.sparkSession, numbered, f"basket {baskets.dtypes[0][1]}, bit int")
+    sized = lookup(contents, baskets.join(bits, "basket", "left"), "basket")
+    items = materialize(_coded_items(sized, min_shared, len(numbered), part_size))
+
+    counted = _send_to_items(sized.where(F.isnull("bit")), items, chunk_size).mapInArrow(
+        partial(tallies.tally_arrays, count, min_shared),
+        "code bigint, other bigint, in_opened bigint, in_unopened bigint",
+    )
+    if len(numbered) >= min_shared:
+        counted = counted.unionByName(_best_by_bits(items, count, min_shared, chunk_size))
     shared = (
-        _send_to_items(sized.where(F.col("bit") == 0), items, chunk_size)
-        .mapInArrow(tally, "code bigint, other bigint, in_opened bigint")
-        .groupBy("code", "other")
-        .agg((F.sum("in_opened") + in_unopened).alias("shared"))
+        counted.groupBy("code", "other")
+        .agg((F.sum("in_opened") + F.max("in_unopened")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
     best = top_per_group(shared, ["code"], [F.desc("shared"), F.asc("other")], count, "rank")
@@ -72,37 +83,75 @@ def top_partners(
     )
 
 
-def _with_bits(baskets: DataFrame, unopened: int) -> DataFrame:
-    """Give each of the largest baskets a ``bit`` of its own, and the others 0."""
-    largest = baskets.orderBy(F.desc("size"), "basket").take(unopened)
-    bits = [F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest)]
-    return baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+def cheapest_unopened(sizes: list[int], items: int, all_squares: float | None, count: int) -> int:
+    """How many of the baskets with these falling ``sizes`` are best left unopened.
+
+    Opening a basket costs its size squared. Leaving it costs a bit on every item, and may split the
+    sets of items with the same bits, all of which have to be matched with each other.
+    """
+    squares, sets = all_squares or 0, 1
+    costs = [squares]
+    for unopened, size in enumerate(sizes, 1):
+        squares -= size**2
+        sets = min(items, 2 * sets, sets + min(size, abs(items - size)))
+        words = ceil(unopened / _WORD_BITS)
+        matching = sets * min(items, sets * (count + 1)) * words * _COST_OF_A_WORD
+        costs.append(squares * (1 + words) + matching)
+    return costs.index(min(costs))
 
 
 def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: int) -> DataFrame:
-    """The items that can have partners. Their codes sort as they do, and end in their bits."""
-    codes_to_tally = F.sum(F.when(F.col("bit") == 0, F.col("size")).otherwise(0))
+    """The items that can have partners, with their ``bits`` and a ``code`` that sorts as they do."""
+    in_word = F.expr(f"shiftleft(1L, bit % {_WORD_BITS})")
+    words = [
+        F.bit_or(F.when(F.floor(F.col("bit") / _WORD_BITS) == word, in_word).otherwise(0))
+        for word in range(ceil(unopened / _WORD_BITS))
+    ]
+    to_tally = F.sum(F.when(F.isnull("bit"), F.col("size")).otherwise(0)) * (1 + len(words))
     return (
         sized.groupBy("item")
         .agg(
             F.count("*").alias("baskets"),
-            F.sum("bit").alias("bits"),
-            F.ceil(codes_to_tally / part_size).alias("parts"),
+            F.count("bit").alias("unopened"),
+            F.array(*words).cast("array<bigint>").alias("bits"),
+            F.ceil(to_tally / part_size).alias("parts"),
         )
         .where(F.col("baskets") >= min_shared)
         .orderBy("item")
-        .withColumn("code", F.monotonically_increasing_id() * 2**unopened + F.col("bits"))
+        .withColumn("code", F.monotonically_increasing_id())
     )
 
 
-def _first_with_same_bits(items: DataFrame, count: int) -> np.ndarray:
-    """The least ``count`` codes for each combination of bits, in ascending order.
+def _best_by_bits(items: DataFrame, count: int, min_shared: int, chunk_size: int) -> DataFrame:
+    """Each item's best partners by the unopened baskets alone.
 
-    A partner that is in no opened basket of an item counts by its bits alone, so only these can
-    win. Their number is bounded by that of the combinations, however many items there are.
+    Only these can win without sharing an opened basket. One item asks for all with the same bits,
+    and of those only the first few are on offer, as ties go to the least.
     """
-    first = top_per_group(items, ["bits"], [F.asc("code")], count, "rank")
-    return np.sort(first.select("code").toArrow()["code"].to_numpy())
+    eligible = items.where(F.col("unopened") >= min_shared).select("code", "bits")
+    offers = materialize(top_per_group(eligible, ["bits"], [F.asc("code")], count + 1, "rank"))
+    askers = offers.where(F.col("rank") == 1)
+    chunks = max(1, ceil(offers.count() / chunk_size))
+
+    def in_chunks(rows: DataFrame, name: str) -> DataFrame:
+        chunk = F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk")
+        return rows.groupBy(chunk).agg(F.sort_array(F.collect_list(F.struct("code", "bits"))).alias(name))
+
+    answers = (
+        in_chunks(askers, "askers")
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1))))
+        .repartition(shuffle_partitions(items.sparkSession), "chunk")
+        .join(in_chunks(offers, "offers"), "chunk")
+        .mapInArrow(
+            partial(tallies.match_bits, count + 1, min_shared),
+            "asker bigint, other bigint, in_unopened bigint",
+        )
+    )
+    order = [F.desc("in_unopened"), F.asc("other")]
+    best = top_per_group(answers, ["asker"], order, count + 1, "rank")
+    by_bits = best.join(askers.select(F.col("code").alias("asker"), "bits"), "asker")
+    partners = lookup(eligible, by_bits, "bits", "inner").where(F.col("code") != F.col("other"))
+    return partners.select("code", "other", F.lit(0).alias("in_opened"), "in_unopened")
 
 
 def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> DataFrame:
@@ -115,57 +164,15 @@ def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> Data
         .withColumn("chunk", F.pmod(F.xxhash64("code"), "chunks"))
         .repartition(partitions, "basket", "chunk")
         .groupBy("basket", "chunk", "chunks")
-        .agg(F.collect_list(F.struct("code", "parts")).alias("members"))
+        .agg(F.collect_list(F.struct("code", "parts", "bits")).alias("members"))
     )
-    arrays = chunks.select("basket", "chunk", F.col("members.code").alias("others"))
-    deliveries = (
+    contents = F.col("members.code").alias("others"), F.flatten("members.bits").alias("other_bits")
+    return (
         chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .repartition(partitions, "basket", "chunk")
-        .join(arrays, ["basket", "chunk"])
-        .select(F.xxhash64("basket", "chunk").alias("part"), "others", F.inline("members"))
+        .join(chunks.select("basket", "chunk", *contents), ["basket", "chunk"])
+        .select(F.xxhash64("basket", "chunk").alias("part"), "others", "other_bits", F.inline("members"))
         .withColumn("part", F.pmod("part", "parts"))
-    )
-    only_unopened = items.where(F.col("parts") == 0).select(
-        "code", "parts", F.lit(0).alias("part"), F.array().alias("others")
-    )
-    return (
-        deliveries.unionByName(only_unopened)
         .repartition(partitions, "code", "part")
         .sortWithinPartitions("code", "part")
     )
-
-
-def _tally(
-    first_codes: np.ndarray, all_bits: int, count: int, min_shared: int
-) -> Callable[[Batches], Batches]:
-    """The task that counts, for each item and part, how many of its arrays hold each other item."""
-
-    def arrays_by_part(batches: Batches) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
-        for batch in filter(len, batches):
-            keys = np.column_stack([batch[name].to_numpy() for name in ("code", "part", "parts")])
-            starts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
-            offsets, codes = batch["others"].offsets.to_numpy(), batch["others"].values.to_numpy()
-            for start, end in pairwise([0, *starts, len(keys)]):
-                yield tuple(keys[start].tolist()), codes[offsets[start] : offsets[end]]
-
-    def best(bits: int, others: np.ndarray, in_opened: np.ndarray | int, keep: int) -> np.ndarray:
-        shared = in_opened + np.bitwise_count(others & bits).astype(np.int64)
-        places = np.flatnonzero(shared >= min_shared)
-        return places[np.argsort(-shared[places], kind="stable")[:keep]]
-
-    def tally(batches: Batches) -> Batches:
-        best_by_bits: dict[int, np.ndarray] = {}
-        for (code, _, parts), arrays in groupby(arrays_by_part(batches), key=itemgetter(0)):
-            bits = code & all_bits
-            if bits not in best_by_bits:
-                best_by_bits[bits] = first_codes[best(bits, first_codes, 0, count + 1)]
-            seen = np.concatenate([best_by_bits[bits], *map(itemgetter(1), arrays)])
-            others, in_opened = np.unique(seen, return_counts=True)
-            in_opened[np.searchsorted(others, best_by_bits[bits])] -= 1
-            kept = np.flatnonzero(others != code)
-            if parts <= 1:
-                kept = kept[best(bits, others[kept], in_opened[kept], count)]
-            columns = [np.full(len(kept), code), others[kept], in_opened[kept]]
-            yield pa.record_batch(columns, ["code", "other", "in_opened"])
-
-    return tally
