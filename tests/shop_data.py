@@ -160,7 +160,7 @@ def _csv_line(rng: random.Random, feed: Feed) -> str:
 
     fields = [field(value) for value in _values(rng, feed, _CSV_POOLS).values()]
     short, overlong = ",".join(fields[:3]), ",".join([*fields, ""])
-    damaged = ["", "  ", short, overlong, "a;b;c", ",".join(feed.header)]
+    damaged = ["", "  ", "\t", short, overlong, "a;b;c", ",".join(feed.header)]
     return rng.choice(damaged) if rng.random() < 0.15 else ",".join(fields)
 
 

@@ -2,18 +2,25 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import ask, assert_same_rows, fingerprint, rows_of
-from tests.shop_data import B1, B2, bronze_frame, drop_batch, drop_file, order
-from tillstone.errors import IncompleteBatchError, RefusedFileError, UnknownBatchError
+from tests.shop_data import B1, B2, bronze_frame, drop_batch, drop_file, order, raw_frame
+from tillstone.errors import (
+    IncompleteBatchError,
+    RefusedFileError,
+    TillstoneError,
+    UnknownBatchError,
+)
 from tillstone.feeds import FEEDS, ORDERS, PRODUCTS
-from tillstone.plans.landing import bronze_contents, land
+from tillstone.plans.landing import bronze_contents, land, verify_landing
 from tillstone.quality import files
 from tillstone.runtime import session_settings
 from tillstone.sources.bronze import BronzeFolder, choose_batch
+from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.tables import read_dropped_lines
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.watched import WatchedFolder
@@ -38,6 +45,27 @@ def bronze(spark, tmp_path):
     return BronzeFolder(spark, str(tmp_path / "bronze"))
 
 
+def landed_files(tmp_path):
+    files = fingerprint(tmp_path / "bronze")
+    return {path: state for path, state in files.items() if "/_manifest/" not in path}
+
+
+def test_only_each_files_first_line_is_a_header_however_it_is_split(spark, watched, inbox):
+    header = ",".join(PRODUCTS.header)
+    drop_file(inbox, PRODUCTS, B1, "\t", "wide" + "," * 21_000, header, *map(str, range(2000)))
+    drop_file(inbox, PRODUCTS, B1, name="b.csv").write_text("\nafter an empty header")
+    drop_file(inbox, PRODUCTS, B1, "packed beside another", name="c.csv")
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "4000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with session_settings(spark, small_splits):
+        ids = rows_of(watched.read(PRODUCTS).select("product_id"))
+    odd = ["\t", "wide", "ProductID", "after an empty header", "packed beside another"]
+    assert_same_rows(ids, zip([*odd, *map(str, range(2000))]))
+
+
 def test_malformed_records_are_kept_as_far_as_they_can_be_read(watched, inbox):
     records = ['A," x,""y"" ",\\,5,3,s', "B,,\"\",5,3.0,s", "C,n", "D,n,c,5,-4,s,extra", "", "  "]
     drop_file(inbox, PRODUCTS, B1, *records)
@@ -117,7 +145,7 @@ def test_landing_copies_bytes_and_takes_the_batch_from_the_clock(watched, inbox,
     landing = land(watched, bronze)
     assert (landing.copied, landing.incomplete) == (2, ["2025-03-09_02-30"])
     assert not landing.succeeded
-    assert {path: data for path, (_, data) in fingerprint(tmp_path / "bronze").items()} == {
+    assert {path: data for path, (_, data) in landed_files(tmp_path).items()} == {
         f"{tmp_path}/bronze/orders/batch_id=2025-03-09_02-30/orders.csv": content,
         f"{tmp_path}/bronze/customers/batch_id=2025-03-09_02-30/a b+c%20.csv": content,
     }
@@ -128,11 +156,70 @@ def test_a_landed_file_is_never_overwritten(watched, inbox, bronze, tmp_path):
     assert land(watched, bronze).succeeded
     landed = fingerprint(tmp_path / "bronze")
     assert land(watched, bronze).unchanged == 3
+    assert fingerprint(tmp_path / "bronze") == landed
 
+    landed = landed_files(tmp_path)
     drop_batch(inbox, B1, "O2")
     with pytest.raises(RefusedFileError, match=f"orders/batch_id={B1}/a.csv"):
         land(watched, bronze).raise_if_refused()
-    assert fingerprint(tmp_path / "bronze") == landed
+    again = land(watched, bronze)
+    assert (again.refused, again.newly_refused, again.succeeded) == (1, 0, False)
+    assert landed_files(tmp_path) == landed
+
+
+def test_a_second_landing_opens_no_landed_file(watched, inbox, bronze, tmp_path):
+    drop_batch(inbox, B1, "O1")
+    land(watched, bronze)
+    # Comparing contents again would now refuse all three.
+    for path in landed_files(tmp_path):
+        Path(path).write_text("changed behind the manifest's back")
+    drop_file(inbox, ORDERS, B1, name="late.csv")
+    again = land(watched, bronze)
+    assert (again.copied, again.unchanged, again.refused) == (1, 3, 0)
+
+
+def test_equal_names_in_different_folders_both_land_and_are_read(watched, inbox, bronze):
+    for side in ("east", "west/far"):
+        drop_file(inbox, ORDERS, B1, f"{side},C1", name=f"{side}/part.csv")
+        before = bronze.revision(B1)
+        assert land(watched, bronze).copied == 1 and bronze.revision(B1) > before
+    found = bronze.read(ORDERS).select("order_id", "batch_id")
+    assert rows_of(found) == [("east", B1), ("west/far", B1)]
+
+
+def test_an_upload_forms_one_batch_whenever_its_files_came(watched, inbox, bronze, tmp_path):
+    for minute, feed in enumerate(FEEDS):
+        (inbox / f"{feed.name}.csv").write_bytes(b"abc")
+        os.utime(inbox / f"{feed.name}.csv", (60 * minute, 60 * minute))
+    for bad_id in ("tmp", "2025-02-30_10-00", "2025-1-8_02-10", "2025-01-08_24-00", ""):
+        with pytest.raises(TillstoneError, match="not a batch id"):
+            land(watched, bronze, batch_id=bad_id)
+    assert not (tmp_path / "bronze").exists()
+
+    landing = land(watched, bronze, batch_id=B2)
+    assert landing.succeeded and choose_batch(bronze) == B2
+    assert rows_of(verify_landing(landing, bronze)) == [
+        (name, B2, f"{name}.csv", "copied", 3, "900150983cd24fb0d6963f7d28e17f72", True)
+        for name in ("customers", "orders", "products")
+    ]
+
+
+def test_a_folder_that_names_no_real_minute_is_no_batch(watched, inbox, bronze, tmp_path):
+    drop_batch(inbox, B1, "O1")
+    drop_file(inbox, ORDERS, "tmp")
+    drop_file(inbox, ORDERS, "2025-02-30_10-00")
+    landing = land(watched, bronze)
+    assert (landing.batch_ids, landing.copied, landing.refused) == ([B1], 3, 2)
+    drop_batch(tmp_path / "bronze", "tmp", "O2")
+    assert choose_batch(bronze) == B1
+
+
+@pytest.mark.parametrize(
+    ("content", "text_bytes"), [(b"a\r\nb\r\nc\r\n", 3), (b"\xef\xbb\xbfa\r\nb\r\nc", 6)]
+)
+def test_line_ends_are_no_text_but_a_byte_order_mark_is(bronze, tmp_path, content, text_bytes):
+    drop_file(tmp_path / "bronze", ORDERS, B1).write_bytes(content)
+    assert rows_of(bronze_contents(bronze).select("line_count", "byte_count")) == [(3, text_bytes)]
 
 
 def test_bronze_contents_count_every_line(watched, inbox, bronze):
@@ -144,12 +231,20 @@ def test_bronze_contents_count_every_line(watched, inbox, bronze):
 
 
 def test_rows_cannot_be_landed_on_an_existing_batch(spark, bronze):
-    odd_batch = "2025-01-08 02:10/%"
-    bronze.write(ORDERS, bronze_frame(spark, ORDERS, order("O1", odd_batch)))
+    bronze.write(ORDERS, bronze_frame(spark, ORDERS, order("O1", B1)))
     with pytest.raises(RefusedFileError, match="already landed"):
-        bronze.write(ORDERS, bronze_frame(spark, ORDERS, order("O2", odd_batch), order("O3", B2)))
-    assert bronze.batch_ids(ORDERS) == [odd_batch]
-    assert rows_of(bronze.read(ORDERS, [odd_batch]).select(F.col("order_id"))) == [("O1",)]
+        bronze.write(ORDERS, bronze_frame(spark, ORDERS, order("O2", B1), order("O3", B2)))
+    with pytest.raises(TillstoneError, match="not a batch id"):
+        bronze.write(ORDERS, bronze_frame(spark, ORDERS, order("O2", "tmp")))
+    assert bronze.batch_ids(ORDERS) == [B1]
+    assert rows_of(bronze.read(ORDERS, [B1]).select(F.col("order_id"))) == [("O1",)]
+
+
+def test_silver_keeps_a_batch_id_that_needs_escaping(spark, tmp_path):
+    odd_batch, silver = "2025-01-08 02:10/%+", ParquetLayer(spark, str(tmp_path))
+    silver.write(ORDERS, raw_frame(spark, ORDERS, order("O1", odd_batch)))
+    assert silver.batch_ids(ORDERS) == [odd_batch] == [silver.list_files().first().batch_id]
+    assert rows_of(silver.read(ORDERS, [odd_batch]).select("order_id")) == [("O1",)]
 
 
 def test_the_batch_to_process_is_the_latest_of_orders_and_must_be_complete(bronze, tmp_path):

@@ -5,17 +5,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import ask, assert_same_rows, fingerprint, rows_of
-from tests.shop_data import B1, B2, B3, drop_batch, drop_file
+from tests.shop_data import B1, B2, B3, drop_batch, drop_file, order, write_tables
 from tillstone.defaults import REPLAY_TIME, RUN_TIME
 from tillstone.errors import IncompleteBatchError, TillstoneError, UnknownBatchError
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillstone.plans import jobs, lakehouse
+from tillstone.plans.file_loads import load_files
 from tillstone.plans.journal import Journal, RunStopped, StageFailedError
 from tillstone.plans.lakehouse import Lakehouse
-from tillstone.plans.loading import count_raw, load_files, load_missing
+from tillstone.plans.loading import count_raw, load_missing
 from tillstone.plans.modelling import check_marts
 from tillstone.plans.refining import backfill, describe_refined, refine_batch
 from tillstone.runtime import session_settings
+from tillstone.sources.warehouse import Warehouse
 from tillstone.sources.watched import WatchedFolder
 
 
@@ -65,6 +67,22 @@ def test_a_further_file_makes_its_batch_run_again(lake, watched, tmp_path):
     assert orders_in(lake.warehouse.read_mart(ORDERS)) == [(B1, "O1"), (B1, "O2")]
 
 
+def test_a_refused_file_fails_one_run_and_not_the_next(lake, watched, tmp_path):
+    drop_batch(tmp_path / "watched", B1, "O1")
+    assert lake.run_drop(watched, RUN_TIME, batch_id=B3).batch_id == B3
+    drop_batch(tmp_path / "watched", B1, "sent again")
+    assert lake.run_drop(watched, RUN_TIME, batch_id=B3).failure.stage == lakehouse.LAND
+    assert orders_in(lake.fact_after(lake.run_drop(watched, RUN_TIME, batch_id=B3))) == [(B3, "O1")]
+
+
+def test_scanning_a_batch_that_is_unknown_or_lacks_a_feed_is_an_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path, bronze_orders=[order("O1")])
+    with pytest.raises(IncompleteBatchError, match="lacks customers and products"):
+        jobs.batch_scan(spark, data_dir)
+    with pytest.raises(UnknownBatchError):
+        jobs.batch_scan(spark, data_dir, B2)
+
+
 def test_an_incomplete_batch_fails_before_anything_is_written(lake, watched, tmp_path):
     drop_batch(tmp_path / "watched", B1, "O1")
     drop_file(tmp_path / "watched", ORDERS, B2)
@@ -154,7 +172,7 @@ def test_files_of_different_layouts_load_by_column_name(spark, lake, tmp_path):
     for name, columns in layouts.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
-    assert [load_files(str(folder), lake.warehouse, ORDERS) for _ in range(2)] == [2, 0]
+    assert [load_files(str(folder), lake.warehouse, ORDERS).rows for _ in range(2)] == [2, 0]
     loaded = lake.warehouse.read_raw(ORDERS)
     assert loaded.schema == ORDERS.clean_schema
     assert rows_of(loaded.select("order_id", "status")) == [("O1", "late"), ("O2", None)]
@@ -241,4 +259,5 @@ def test_the_stage_listing_describes_the_files_that_are_there(spark, awkward_dir
         sizes = [path.stat().st_size for path in (tmp_path / "silver" / folder).glob("part-*")]
         expected.append((entity, batch_id, folder, row_count, len(sizes), sum(sizes)))
     assert_same_rows(listing, expected)
-    assert spark.table("silver_stage").dropna().count() == sum(row[4] for row in expected)
+    stage = Warehouse(spark, str(tmp_path / "warehouse")).stages.open("silver_stage")
+    assert stage.list_files().dropna().count() == sum(row[4] for row in expected)

@@ -12,6 +12,7 @@ from tillstone.maintenance.current_star import CurrentStar
 from tillstone.operators.star import key_map
 from tillstone.operators.versions import current_rows
 from tillstone.quality.jobs import quarantine_bad_orders
+from tillstone.quality.orders import OrderGate
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
@@ -135,6 +136,6 @@ def test_late_keys_are_filled_as_their_rows_arrive(spark, tmp_path):
 
 def test_published_and_quarantined_orders_add_up_to_the_input(spark, awkward_dir, tmp_path):
     held = quarantine_bad_orders(spark, awkward_dir, str(tmp_path)).count()
-    published = VersionedTable(spark, str(tmp_path / "gated" / "fact_orders")).read().count()
+    published = OrderGate(spark, str(tmp_path / "gated_orders")).fact().count()
     assert held and published
     assert [(held + published,)] == ask(awkward_dir, "SELECT count(*) FROM raw_orders")

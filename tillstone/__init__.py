@@ -1,3 +1,3 @@
 """Tillstone: an online shop's lakehouse on Spark, from dropped CSV files to checked marts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

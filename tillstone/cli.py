@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 
 from tillstone.catalog import JOBS
 from tillstone.errors import IncompleteBatchError, TillstoneError
-from tillstone.functions.clock import batch_id_at, utc_now
+from tillstone.functions.clock import batch_id_at, require_batch_id, utc_now
+from tillstone.maintenance.erasure import erase_customers
+from tillstone.maintenance.housekeeping import TARGET_FILE_BYTES, compact_and_describe, expire_history
 from tillstone.operators.batches import completeness
 from tillstone.operators.checks import failed_checks
+from tillstone.plans.file_loads import load_stage
 from tillstone.plans.lakehouse import Lakehouse
 from tillstone.plans.landing import land
 from tillstone.plans.loading import count_raw, load_missing
@@ -53,7 +56,8 @@ def _generate(options: Namespace) -> None:
     watched = _watched(options)
     batch_id = options.batch or batch_id_at(utc_now())
     sizes = options.customers, options.products, options.orders
-    watched.drop(batch_id, InventedShop(options.seed).feeds(watched.spark, *sizes))
+    shop = InventedShop(options.seed, options.first_day, options.last_day)
+    watched.drop(batch_id, shop.feeds(watched.spark, *sizes))
     print(f"Dropped batch {batch_id}")
 
 
@@ -68,9 +72,10 @@ def _inspect(options: Namespace) -> int:
 
 
 def _land(options: Namespace) -> None:
-    """Copy a watched folder's files into bronze, unchanged."""
-    landing = land(_watched(options), _lakehouse(options).bronze)
-    print(f"Copied {landing.copied} file(s), and {landing.unchanged} had already landed")
+    """Copy a watched folder's files into bronze, unchanged. With --batch they form one batch."""
+    batch_id = _new_batch_id(options)
+    landing = land(_watched(options), _lakehouse(options).bronze, batch_id=batch_id)
+    print(f"Landed {landing.copied} file(s), skipped {landing.unchanged}, refused {landing.refused}")
     landing.raise_if_refused()
     if landing.incomplete:
         raise IncompleteBatchError(f"Feeds are still missing from {', '.join(landing.incomplete)}")
@@ -83,12 +88,24 @@ def _refine(options: Namespace) -> None:
     _show(describe_refined(lake.silver, refined))
 
 
+def _stage(options: Namespace) -> None:
+    """List the files of a stage. With --location, first give that folder the name."""
+    stages = _lakehouse(options).warehouse.stages
+    if options.location:
+        stages.create(options.stage, options.location)
+    _show(stages.open(options.stage).list_files())
+
+
 def _load(options: Namespace) -> None:
-    """Load the silver batches that the raw tables lack."""
+    """Load the silver batches that the raw tables lack, or with --stage the files that they lack."""
     lake = _lakehouse(options)
     if options.reset:
         lake.warehouse.reset_raw()
-    load_missing(lake.silver, lake.warehouse)
+    if options.stage:
+        for load in load_stage(lake.warehouse, options.stage).values():
+            load.raise_if_refused()
+    else:
+        load_missing(lake.silver, lake.warehouse)
     _show(count_raw(lake.warehouse))
 
 
@@ -105,8 +122,9 @@ def _check(options: Namespace) -> int:
 
 
 def _run(options: Namespace) -> int:
-    """Land a watched folder's files, and take the latest batch to checked marts."""
-    report = _lakehouse(options).run_drop(_watched(options), _run_time(options))
+    """Land a watched folder's files, as one --batch if wished, and take the latest to the marts."""
+    batch_id = _new_batch_id(options)
+    report = _lakehouse(options).run_drop(_watched(options), _run_time(options), batch_id)
     if report.failure:
         raise report.failure
     print(f"Published batch {report.batch_id}")
@@ -149,6 +167,24 @@ def _ingest(options: Namespace) -> None:
     wait_for(*queries)
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files of each batch in a silver folder."""
+    _show(compact_and_describe(ParquetLayer(build_session(), options.silver), options.target_bytes))
+
+
+def _expire(options: Namespace) -> None:
+    """Archive the raw rows that were superseded before a batch."""
+    moved = expire_history(_lakehouse(options).warehouse, require_batch_id(options.batch))
+    print("\n".join(f"Archived {rows} row(s) of {feed.name}" for feed, rows in moved.items()))
+
+
+def _erase(options: Namespace) -> None:
+    """Erase customers' names and contact details from silver, raw and the dimension, for good."""
+    lake = _lakehouse(options)
+    erased = erase_customers(lake.spark.read.parquet(options.ids), lake.silver, lake.warehouse)
+    print("\n".join(f"Erased {rows} row(s) in {layer}" for layer, rows in erased.items()))
+
+
 def _jobs(_options: Namespace) -> None:
     """List the table jobs and their settings."""
     for name, job in JOBS.items():
@@ -176,6 +212,9 @@ _ARGUMENTS: dict[str, dict] = {
     "watched": {"help": "the folder where the shop drops its files"},
     "root": {"help": "the folder that holds the lakehouse"},
     "batch": {"help": "the batch id"},
+    "silver": {"help": "the silver root"},
+    "stage": {"help": "the name of the stage"},
+    "ids": {"help": "a Parquet table with the column customer_id"},
     "job": {"choices": list(JOBS), "metavar": "job", "help": "see the jobs command"},
     "data_dir": {"help": "the folder of Parquet tables"},
     "settings": {"nargs": "*", "metavar": "NAME=VALUE", "help": "settings of the job"},
@@ -184,6 +223,9 @@ _ARGUMENTS: dict[str, dict] = {
     "--name": {"default": "shop", "help": "the prefix of the warehouse's namespaces"},
     "--bronze": {"help": "the bronze root, instead of ROOT/bronze"},
     "--silver": {"help": "the silver root, instead of ROOT/silver"},
+    "--stage": {"help": "the name of the stage to load from"},
+    "--location": {"help": "the silver root that the name stands for"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file"},
     "--reset": {"action": "store_true", "help": "start the raw tables afresh first"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp, instead of now"},
     "--strict": {"action": "store_true", "help": "fail on a wrong header or a corrupt record"},
@@ -198,24 +240,33 @@ _ARGUMENTS: dict[str, dict] = {
     "--products": {"type": int, "default": 100},
     "--orders": {"type": int, "default": 5000},
     "--seed": {"type": int, "default": 42},
+    "--first-day": {"type": date.fromisoformat, "default": InventedShop.first_day},
+    "--last-day": {"type": date.fromisoformat, "default": InventedShop.last_day},
 }
 
 _LAKEHOUSE = "root --name --bronze --silver"
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], str]] = {
-    "generate": (_generate, "watched --batch --customers --products --orders --seed"),
+    "generate": (
+        _generate,
+        "watched --batch --customers --products --orders --seed --first-day --last-day",
+    ),
     "inspect": (_inspect, "watched"),
-    "land": (_land, f"watched {_LAKEHOUSE}"),
+    "land": (_land, f"watched {_LAKEHOUSE} --batch"),
     "refine": (_refine, f"{_LAKEHOUSE} --batch --strict --run-time"),
-    "load": (_load, f"{_LAKEHOUSE} --reset"),
+    "stage": (_stage, f"{_LAKEHOUSE} stage --location"),
+    "load": (_load, f"{_LAKEHOUSE} --reset --stage"),
     "build": (_build, f"{_LAKEHOUSE} --batch --run-time"),
     "check": (_check, _LAKEHOUSE),
-    "run": (_run, f"watched {_LAKEHOUSE} --strict --run-time"),
+    "run": (_run, f"watched {_LAKEHOUSE} --batch --strict --run-time"),
     "backlog": (_backlog, f"{_LAKEHOUSE} --strict --run-time"),
     "replay": (_replay, f"{_LAKEHOUSE} batch --strict --run-time"),
     "status": (_status, _LAKEHOUSE),
     "watch": (_watch, f"watched {_LAKEHOUSE} --once --strict --run-time"),
     "ingest": (_ingest, "watched root --once --run-time"),
+    "compact": (_compact, "silver --target-bytes"),
+    "expire": (_expire, f"{_LAKEHOUSE} batch"),
+    "erase": (_erase, f"{_LAKEHOUSE} ids"),
     "jobs": (_jobs, ""),
     "job": (_job, "job data_dir settings --save"),
 }
@@ -250,6 +301,10 @@ def _lakehouse(options: Namespace) -> Lakehouse:
     return Lakehouse(spark, options.root, options.name, bronze, silver)
 
 
+def _new_batch_id(options: Namespace) -> str | None:
+    return None if options.batch is None else require_batch_id(options.batch)
+
+
 def _run_time(options: Namespace) -> datetime:
     return options.run_time or utc_now()
 

@@ -152,6 +152,10 @@ ORDERS = Feed(
 DIMENSION_FEEDS = (CUSTOMERS, PRODUCTS)
 FEEDS = (*DIMENSION_FEEDS, ORDERS)
 
+# The columns of all feeds together, ids first.
+_IDS = (ORDERS.id, CUSTOMERS.id, PRODUCTS.id)
+ALL_COLUMNS = (*_IDS, *(name for feed in FEEDS for name in feed.columns if name not in _IDS))
+
 # The statuses that an order passes through, as they read once trimmed and lowercased.
 PENDING = "pending"
 SHIPPED = "shipped"

@@ -1,10 +1,13 @@
 """Times, days and batch ids. Times are UTC without a zone, whatever the session's zone is."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstone.errors import TillstoneError
+
 # A batch is named after its minute, so that the order of the text is the order in time.
 BATCH_ID_FORMAT = "%Y-%m-%d_%H-%M"
 
@@ -39,6 +42,26 @@ def batch_id_of(moment: Column) -> Column:
     return F.translate(F.substring(moment.cast("string"), 1, 16), " :", "_-")
 
 
+def names_a_minute(text: str) -> bool:
+    """Whether ``text`` is a real minute, written exactly as batch ids are."""
+    with suppress(ValueError):
+        return batch_id_at(datetime.strptime(text, BATCH_ID_FORMAT)) == text
+    return False
+
+
+def require_batch_id(text: str) -> str:
+    """``text``, if it can be a batch id. Any other would upset the order of the batches."""
+    if not names_a_minute(text):
+        raise TillstoneError(f"{text!r} is not a batch id, which is a real yyyy-MM-dd_HH-mm")
+    return text
+
+
+def is_batch_id(text: Column) -> Column:
+    """:func:`names_a_minute` for a column."""
+    has_the_form = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d_([01]\d|2[0-3])-[0-5]\d\z")
+    return has_the_form & F.substring(text, 1, 10).try_cast("date").isNotNull()
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -3,6 +3,8 @@
 ``from_csv`` pads and cuts a line to fit a schema. Checking a line needs all the fields it has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,13 @@ def split_fields(line: Column) -> Column:
 def field_text(fields: Column, index: Column | int) -> Column:
     """The field at ``index``, from 0. Null if it is empty or absent."""
     return empty_to_null(F.get(fields, index))
+
+
+def is_header(fields: Column | str, names: Sequence[str]) -> Column:
+    """Whether the fields are exactly these names, in any case."""
+    return F.lower(F.array_join(fields, "\n")) == "\n".join(names).lower()
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, behind an explode so that later filters do not each get a copy of its code."""
+    return F.explode(F.array(value))

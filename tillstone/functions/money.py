@@ -1,13 +1,14 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 Sums are taken in decimals, so they do not depend on how rows are split over tasks. NaN and the
-infinities count as null.
+infinities count as null. A finite amount never does: one that no decimal holds fails the job.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(28,2)"
+MONEY = "decimal(38,2)"
+MONEY_LIMIT = 1e36
 
 # An int has up to 10 digits, which leaves 27 for the price in a product that Spark keeps exact.
 _PRICE_DIGITS = 27
@@ -20,7 +21,7 @@ def finite(amount: Column) -> Column:
 
 def money(amount: Column) -> Column:
     """The amount's shortest decimal form rounded to two places, halves away from zero."""
-    return finite(amount).try_cast(MONEY)
+    return _in_full(amount, finite(amount).try_cast(MONEY))
 
 
 def money_or_zero(amount: Column) -> Column:
@@ -40,14 +41,21 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
         price = F.when(fits, unit_price).try_cast(f"decimal({_PRICE_DIGITS},{scale})")
         return (price * quantity).try_cast(MONEY)
 
-    return F.coalesce(product(21), product(11), product(1))
+    huge = F.try_multiply(finite(unit_price).try_cast("decimal(38,0)"), quantity).try_cast(MONEY)
+    exact = F.coalesce(product(21), product(11), product(1), huge)
+    return _in_full(F.when(quantity.isNotNull(), unit_price), exact)
 
 
 def fine_money(amount: Column) -> Column:
     """Like :func:`money` but to ten places, for sums whose terms are not rounded to cents."""
-    return finite(amount).try_cast("decimal(38,10)")
+    return _in_full(amount, finite(amount).try_cast("decimal(38,10)"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double, or null if the denominator is zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def _in_full(amount: Column, decimal: Column) -> Column:
+    complaint = F.concat(F.lit("Too large for exact arithmetic: "), amount.cast("string"))
+    return F.coalesce(decimal, F.when(finite(amount).isNotNull(), F.raise_error(complaint)))

@@ -14,7 +14,15 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.versions import current_rows, current_with_history
 from tillstone.runtime import concurrently, union_all
 from tillstone.scratch import materialize
-from tillstone.sources.versioned import VersionedTable, store
+from tillstone.sources.versioned import VersionedTable
+
+_NATURAL_IDS = (CUSTOMERS.id, PRODUCTS.id)
+
+# The dimensions' columns that the export shows, with the names that they have there.
+_DETAILS = {
+    CUSTOMERS: {"email": "email", "city": "customer_city"},
+    PRODUCTS: {name: name for name in ("product_name", "category", "supplier")},
+}
 
 
 class CurrentStar:
@@ -31,35 +39,28 @@ class CurrentStar:
             feed: VersionedTable(spark, f"{root}/{feed.mart}", [feed.id], bucketed=feed is ORDERS)
             for feed in FEEDS
         }
+        self.flat = VersionedTable(spark, f"{root}/flat_orders")
         self.late_keys = VersionedTable(spark, f"{root}/late_keys", keys=[ORDERS.id, "column_name"])
 
     def build(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
         """Rebuild all three tables. Each is published only if it passes its uniqueness checks."""
+        dimensions = self._build_dimensions(raw, run_time)
+        self._publish_fact(star.with_key(star.lookup_keys(_newest(raw, ORDERS), dimensions), ORDERS))
 
-        def newest(feed: Feed) -> DataFrame:
-            return star.staged(current_rows(raw[feed], feed), feed)
+    def build_and_export(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
+        """Like :meth:`build` and then :meth:`export`, but orders meet each dimension only once.
 
-        def build_dimension(feed: Feed) -> DataFrame:
-            return self._publish(feed, star.dimension(newest(feed), feed, run_time))
-
-        dimensions = concurrently(self.spark, build_dimension, DIMENSION_FEEDS)
-        orders = star.with_key(star.lookup_keys(newest(ORDERS), dimensions), ORDERS)
-        self._publish(ORDERS, orders.select(*star.FACT_COLUMNS, CUSTOMERS.id, PRODUCTS.id))
-        if self.late_keys.exists():
-            self._list_late_keys()
+        The fact is cut from the stored export, which counts only once the fact has passed.
+        """
+        dimensions = self._build_dimensions(raw, run_time)
+        flat = _with_details(star.with_key(_newest(raw, ORDERS), ORDERS), dimensions)
+        return self.flat.replace(flat, audit=self._publish_fact).drop(*_NATURAL_IDS)
 
     def export(self) -> DataFrame:
         """Store each order with its customer's and product's details, for dashboards."""
-        details = {
-            CUSTOMERS: {"email": "email", "city": "customer_city"},
-            PRODUCTS: {name: name for name in ("product_name", "category", "supplier")},
-        }
-        flat = self.tables[ORDERS].read()
-        for feed, names in details.items():
-            dimension = self.tables[feed].read().select(feed.id, *names).withColumnsRenamed(names)
-            flat = lookup(flat, dimension, feed.id)
-        added = [name for names in details.values() for name in names.values()]
-        return store(flat.select(*star.FACT_COLUMNS, *added), f"{self.root}/flat_orders")
+        orders = self.tables[ORDERS].read().drop(*(feed.key for feed in DIMENSION_FEEDS))
+        flat = _with_details(orders, {feed: self.tables[feed].read() for feed in DIMENSION_FEEDS})
+        return self.flat.replace(flat).drop(*_NATURAL_IDS)
 
     def repair(self, arrivals: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
         """Add new ids among the cleaned ``arrivals`` to the dimensions, and fill their fact keys.
@@ -89,6 +90,19 @@ class CurrentStar:
         self.late_keys.merge(resolved.select(*listed.columns))
         return self.late_keys.read()
 
+    def _build_dimensions(
+        self, raw: Mapping[Feed, DataFrame], run_time: datetime
+    ) -> dict[Feed, DataFrame]:
+        def build(feed: Feed) -> DataFrame:
+            return self._publish(feed, star.dimension(_newest(raw, feed), feed, run_time))
+
+        return concurrently(self.spark, build, DIMENSION_FEEDS)
+
+    def _publish_fact(self, orders: DataFrame) -> None:
+        self._publish(ORDERS, orders.select(*star.FACT_COLUMNS, *_NATURAL_IDS))
+        if self.late_keys.exists():
+            self._list_late_keys()
+
     def _list_late_keys(self) -> None:
         """Start the list of fact keys that are null although their order names an id."""
 
@@ -120,3 +134,15 @@ class CurrentStar:
             require_passing({feed.mart: stored}, mart_checks(UNIQUE, feed.mart))
 
         return self.tables[feed].replace(rows, audit)
+
+
+def _newest(raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
+    return star.staged(current_rows(raw[feed], feed), feed)
+
+
+def _with_details(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
+    for feed, names in _DETAILS.items():
+        details = dimensions[feed].select(feed.id, feed.key, *names).withColumnsRenamed(names)
+        orders = lookup(orders, details, feed.id)
+    added = [name for names in _DETAILS.values() for name in names.values()]
+    return orders.select(*star.FACT_COLUMNS, *added, *_NATURAL_IDS)

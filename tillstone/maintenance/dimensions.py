@@ -1,11 +1,12 @@
 """Merging batches into the customer and product dimensions, and keeping their history.
 
-Each merge writes only the rows that it changes, and is safe to repeat.
+Each merge writes only the rows that it changes, and is safe to repeat. The table remembers the
+``batch_id`` that a merge is given, so that the caller need not repeat it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.feeds import CUSTOMERS, PRODUCTS, Feed
@@ -25,7 +26,9 @@ def initial_customers(raw: DataFrame) -> DataFrame:
     return with_key(newest, CUSTOMERS)
 
 
-def merge_customers(dimension: VersionedTable, batch: DataFrame) -> None:
+def merge_customers(
+    dimension: VersionedTable, batch: DataFrame, batch_id: str | None = None
+) -> None:
     """Insert a cleaned batch's new customers, and replace those it changes and is newer for."""
     stored = dimension.rows_for(batch).select(
         CUSTOMERS.id, "created_batch", "updated_batch", F.struct(*CUSTOMERS.attributes).alias("old")
@@ -43,7 +46,7 @@ def merge_customers(dimension: VersionedTable, batch: DataFrame) -> None:
             F.col("batch_id").alias("updated_batch"),
         )
     )
-    dimension.merge(with_key(changes, CUSTOMERS))
+    dimension.merge(with_key(changes, CUSTOMERS), batch_id=batch_id)
 
 
 def initial_products(raw: DataFrame) -> DataFrame:
@@ -58,22 +61,32 @@ def sync_products(dimension: VersionedTable, catalogue: DataFrame, batch_id: str
     """Make the dimension match one cleaned extract of the whole catalogue.
 
     A product that the extract lacks keeps its values, because old orders still point to it, and
-    becomes inactive as of ``batch_id``. It becomes active again if it returns.
+    becomes inactive as of ``batch_id``. It becomes active again if it returns. An extract that
+    comes after a newer one changes only what it would have changed for good had it come in time.
     """
     stored = dimension.read()
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(PRODUCTS.id, F.struct(*stored.columns).alias(name))
 
+    def delisted(row: Column, as_of: str) -> Column:
+        return row.withField("is_active", F.lit(False)).withField("delisted_batch", F.lit(as_of))
+
     old, listed = F.col("old"), F.col("listed")
-    delisted = old.withField("is_active", F.lit(False)).withField("delisted_batch", F.lit(batch_id))
+    following = next((later for later in dimension.merged_batches() if later > batch_id), None)
+    if following is None:
+        row = F.coalesce(listed, F.when(old["is_active"], delisted(old, batch_id)), old)
+    else:
+        not_seen_since = old.isNull() | (old["delisted_batch"] <= following)
+        left_sooner = F.when(old["delisted_batch"] == following, delisted(old, batch_id))
+        row = F.coalesce(F.when(not_seen_since, delisted(listed, following)), left_sooner, old)
     changes = (
         packed(stored, "old")
         .join(packed(initial_products(catalogue), "listed"), PRODUCTS.id, "full")
-        .where(F.when(listed.isNull(), old["is_active"]).otherwise(~listed.eqNullSafe(old)))
-        .select(F.coalesce(listed, delisted).alias("row"))
+        .where(~row.eqNullSafe(old))
+        .select(row.alias("row"))
     )
-    dimension.merge(changes.select("row.*"))
+    dimension.merge(changes.select("row.*"), batch_id=batch_id)
 
 
 def history(rows: DataFrame, feed: Feed, tracked: Sequence[str]) -> DataFrame:

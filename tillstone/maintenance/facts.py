@@ -27,11 +27,15 @@ def current_fact(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataF
 
 
 def merge_orders(
-    fact: VersionedTable, batch: DataFrame, key_maps: Mapping[Feed, DataFrame]
+    fact: VersionedTable,
+    batch: DataFrame,
+    key_maps: Mapping[Feed, DataFrame],
+    batch_id: str | None = None,
 ) -> None:
     """Insert silver orders that are new, and replace those stored from an older batch.
 
-    Batches may be merged in any order and more than once, with the same result.
+    Batches may be merged in any order and more than once, with the same result. The fact
+    remembers ``batch_id``, so that the caller need not repeat it.
     """
     stored = fact.rows_for(batch).select(ORDERS.id, F.col("batch_id").alias("stored_batch"))
     changes = (
@@ -39,7 +43,7 @@ def merge_orders(
         .join(stored, ORDERS.id, "left")
         .where(F.isnull("stored_batch") | (F.col("batch_id") > F.col("stored_batch")))
     )
-    fact.merge(changes.select(*star.FACT_COLUMNS))
+    fact.merge(changes.select(*star.FACT_COLUMNS), batch_id=batch_id)
 
 
 def withdraw_batch(warehouse: Warehouse, current: VersionedTable, batch_id: str) -> DataFrame:

@@ -1,35 +1,45 @@
 """Jobs that start a mart from a data folder's raw tables and bring it up to date from bronze.
 
 They store their tables under ``output_dir``, or in a new folder under ``spark.checkpoint.dir`` if
-none is given. A table that is already there is not started again, so later calls only update it.
+none is given. A table that is already there is not started again, and later calls merge only the
+batches that it has not had yet.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstone.defaults import RUN_TIME
-from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS, Feed
-from tillstone.maintenance import dimensions, facts
+from tillstone.defaults import HISTORY_CUTOFF, RUN_TIME
+from tillstone.feeds import ALL_COLUMNS, CUSTOMERS, DIMENSION_FEEDS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillstone.maintenance import dimensions, erasure, facts, housekeeping
 from tillstone.maintenance.current_star import CurrentStar
+from tillstone.operators.batches import side_by_side
 from tillstone.operators.cleaning import clean, to_silver
 from tillstone.operators.star import key_map
 from tillstone.operators.versions import current_rows
-from tillstone.runtime import concurrently, local_table
+from tillstone.plans.modelling import build_dimension
+from tillstone.plans.refining import backfill, refine_feeds
+from tillstone.runtime import concurrently, local_table, union_all
 from tillstone.scratch import materialize, output_folder
 from tillstone.sources.bronze import BronzeTables
+from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.tables import read_all_raw, read_bronze, read_raw
 from tillstone.sources.versioned import VersionedTable, store
 from tillstone.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def current_star_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Build marts from each id's newest raw row, and return their flat export for dashboards."""
     star = CurrentStar(spark, f"{output_folder(spark, output_dir)}/current")
-    star.build(read_all_raw(spark, data_dir), run_time)
-    return star.export()
+    return star.build_and_export(read_all_raw(spark, data_dir), run_time)
 
 
 def repair_late_keys(
@@ -51,8 +61,9 @@ def upsert_dim_customers(
     table = _merged_table(spark, output_dir, CUSTOMERS)
     if not table.exists():
         table.replace(dimensions.initial_customers(read_raw(spark, data_dir, CUSTOMERS)))
-    for batch_id in bronze.batch_ids(CUSTOMERS):
-        dimensions.merge_customers(table, clean(bronze.read(CUSTOMERS, [batch_id]), CUSTOMERS))
+    for batch_id in _new_batches(bronze, CUSTOMERS, table):
+        batch = clean(bronze.read(CUSTOMERS, [batch_id]), CUSTOMERS)
+        dimensions.merge_customers(table, batch, batch_id)
     return table.read()
 
 
@@ -64,7 +75,7 @@ def sync_dim_products(
     table = _merged_table(spark, output_dir, PRODUCTS)
     if not table.exists():
         table.replace(dimensions.initial_products(read_raw(spark, data_dir, PRODUCTS)))
-    for batch_id in bronze.batch_ids(PRODUCTS):
+    for batch_id in _new_batches(bronze, PRODUCTS, table):
         catalogue = clean(bronze.read(PRODUCTS, [batch_id]), PRODUCTS)
         dimensions.sync_products(table, catalogue, batch_id)
     return table.read()
@@ -78,14 +89,17 @@ def upsert_fact_orders(
     def known_keys(feed: Feed) -> DataFrame:
         return materialize(key_map(_all_batches(spark, data_dir, feed), feed))
 
-    key_maps = concurrently(spark, known_keys, DIMENSION_FEEDS)
+    @cache
+    def key_maps() -> dict[Feed, DataFrame]:
+        return concurrently(spark, known_keys, DIMENSION_FEEDS)
+
     bronze = BronzeTables(spark, data_dir, [ORDERS])
     table = _merged_table(spark, output_dir, ORDERS)
     if not table.exists():
-        table.replace(facts.current_fact(read_raw(spark, data_dir, ORDERS), key_maps))
-    for batch_id in bronze.batch_ids(ORDERS):
+        table.replace(facts.current_fact(read_raw(spark, data_dir, ORDERS), key_maps()))
+    for batch_id in _new_batches(bronze, ORDERS, table):
         batch = to_silver(bronze.read(ORDERS, [batch_id]), ORDERS, run_time)
-        facts.merge_orders(table, batch, key_maps)
+        facts.merge_orders(table, batch, key_maps(), batch_id)
     return table.read()
 
 
@@ -124,6 +138,50 @@ def product_price_history(
     return store(history, f"{output_folder(spark, output_dir)}/product_price_history")
 
 
+def expire_raw_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = HISTORY_CUTOFF
+) -> DataFrame:
+    """Store the raw tables, archive the versions superseded before the cutoff, and list those."""
+    warehouse = _filled_warehouse(spark, data_dir, output_folder(spark, output_dir), FEEDS)
+    housekeeping.expire_history(warehouse, cutoff)
+    archived = side_by_side({feed: warehouse.archive.read(feed) for feed in FEEDS})
+    return archived.select("entity", *ALL_COLUMNS, "batch_id", "processed_at")
+
+
+def erase_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store all layers of customers, erase the closed accounts, replay a batch, and list the rows."""
+    root, bronze = output_folder(spark, output_dir), BronzeTables(spark, data_dir, [CUSTOMERS])
+    silver = ParquetLayer(spark, f"{root}/silver")
+    warehouse = _filled_warehouse(spark, data_dir, root, [CUSTOMERS])
+    if not warehouse.mart(CUSTOMERS).exists():
+        backfill(bronze, silver, run_time, [CUSTOMERS])
+        build_dimension(warehouse, CUSTOMERS, run_time)
+
+    closed = erasure.closed_accounts(_all_batches(spark, data_dir, CUSTOMERS), bronze.read(CUSTOMERS))
+    logger.info("Rows erased: %s", erasure.erase_customers(closed, silver, warehouse))
+    for batch_id in bronze.batch_ids(CUSTOMERS)[:1]:
+        refine_feeds(bronze, silver, run_time, batch_id, [CUSTOMERS])
+
+    layers = {"silver": silver.read, "raw": warehouse.read_raw, "mart": warehouse.read_mart}
+    rows = (read(CUSTOMERS).withColumn("layer", F.lit(name)) for name, read in layers.items())
+    return union_all(rows, fill_missing=True).select("layer", *CUSTOMERS.columns, "batch_id")
+
+
+def _filled_warehouse(
+    spark: SparkSession, data_dir: str, root: str, feeds: Sequence[Feed]
+) -> Warehouse:
+    warehouse = Warehouse(spark, f"{root}/warehouse").open()
+    empty = [feed for feed in feeds if not warehouse.loaded_batches(feed)]
+    concurrently(spark, lambda feed: warehouse.write_raw(feed, read_raw(spark, data_dir, feed)), empty)
+    return warehouse
+
+
+def _new_batches(bronze: BronzeTables, feed: Feed, table: VersionedTable) -> list[str]:
+    return sorted(set(bronze.batch_ids(feed)).difference(table.merged_batches()))
+
+
 def _all_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landed = clean(read_bronze(spark, data_dir, feed), feed)
     return read_raw(spark, data_dir, feed).drop("processed_at").unionByName(landed)

@@ -20,6 +20,31 @@ def stack_feeds(tables: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
     )
 
 
+def side_by_side(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """All rows of several feeds, labelled by ``entity``. Columns that a feed lacks are null."""
+    labelled = (rows.select(F.lit(feed.name).alias("entity"), "*") for feed, rows in tables.items())
+    return union_all(labelled, fill_missing=True)
+
+
+def batch_contents(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """For each feed and batch, its rows, its distinct ids and the nulls in its feed columns."""
+
+    def describe(feed: Feed, rows: DataFrame) -> DataFrame:
+        nulls = sum(F.isnull(name).cast("int") for name in feed.columns)
+        return rows.select("batch_id", F.col(feed.id).alias("id"), nulls.alias("nulls"))
+
+    described = {feed: describe(feed, rows) for feed, rows in tables.items()}
+    return (
+        stack_feeds(described, "batch_id", "id", "nulls")
+        .groupBy("entity", "batch_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.sum("nulls").alias("null_values"),
+        )
+    )
+
+
 def in_newest_batch_of(rows: DataFrame) -> Column:
     """Whether a row's batch is the greatest that ``rows`` have."""
     return F.col("batch_id").eqNullSafe(rows.select(F.max("batch_id")).scalar())

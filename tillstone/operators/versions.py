@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import Feed
 from tillstone.operators.cleaning import has_keys
+from tillstone.runtime import shuffle_partitions
+
+_SAMPLES_OF_A_CROWDED_ID = 50
 
 
 def top_per_group(
@@ -61,21 +64,32 @@ def current_with_history(rows: DataFrame, feed: Feed) -> DataFrame:
 def flag_current(rows: DataFrame, feed: Feed, flag: str) -> DataFrame:
     """Keep every row, and set ``flag`` on those that :func:`current_rows` would return.
 
-    An id's rows first compete within their input partition, and only those winners meet. No task
-    therefore receives all the rows of an id, however many copies it has.
+    The rows are shuffled once. Those of an id that would crowd a task first compete within their
+    input partition, and only those winners meet.
     """
     order = [F.desc(name) for name in _precedence(rows, feed)]
 
     def wins_among(rivals: Column) -> Column:
+        # A filter on ``row_number`` would be pushed below the shuffle, which the flagged and the
+        # other rows could then not share.
         window = Window.partitionBy(feed.id, flag, rivals).orderBy(*order)
-        return F.col(flag) & (F.row_number().over(window) == 1)
-
-    return (
-        rows.withColumns({flag: has_keys(feed), "_split": F.spark_partition_id()})
-        .withColumn(flag, wins_among(F.col("_split")))
-        .withColumn(flag, wins_among(F.when(~F.col(flag), F.col("_split"))))
-        .drop("_split")
-    )
+        return F.col(flag) & F.lag(flag).over(window).isNull()
+
+    marked = rows.withColumns({flag: has_keys(feed), "_split": F.spark_partition_id()})
+    if crowded := _crowded_ids(rows, feed.id):
+        is_crowded = F.col(feed.id).isin(crowded).eqNullSafe(True)
+        thinned = marked.where(is_crowded).withColumn(flag, wins_among(F.col("_split")))
+        marked = marked.where(~is_crowded).unionByName(thinned)
+    return marked.withColumn(flag, wins_among(F.when(~F.col(flag), F.col("_split")))).drop("_split")
+
+
+def _crowded_ids(rows: DataFrame, column: str) -> list[str]:
+    """Ids that fill about half a partition or more, so at most two for each, judged by a sample."""
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, most * _SAMPLES_OF_A_CROWDED_ID / max(1, rows.count()))
+    sampled = rows.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
+    crowded = sampled.where(F.col("count") >= _SAMPLES_OF_A_CROWDED_ID).orderBy(F.desc("count"))
+    return [row[column] for row in crowded.take(most)]
 
 
 def _precedence(rows: DataFrame, feed: Feed) -> list[str]:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from tillstone.defaults import REPLAY_TIME, RUN_TIME
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
-from tillstone.operators.batches import completeness, in_newest_batch_of, stack_feeds
+from tillstone.operators.batches import completeness, in_newest_batch_of, side_by_side, stack_feeds
 from tillstone.plans.journal import RunStopped
 from tillstone.plans.lakehouse import RAW_ORDERS, Lakehouse
 from tillstone.plans.loading import count_raw, load_missing
 from tillstone.plans.modelling import build_dimension, build_star, check_marts, describe_models
 from tillstone.plans.refining import backfill, describe_stage
-from tillstone.runtime import concurrently, local_table, union_all
+from tillstone.runtime import concurrently, local_table
 from tillstone.scratch import output_folder
-from tillstone.sources.bronze import BronzeFolder, BronzeTables, complete_batches
+from tillstone.sources.bronze import BronzeFolder, BronzeTables, choose_batch, complete_batches
 from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.tables import read_all_bronze, read_bronze, read_raw, table_path
 from tillstone.sources.warehouse import Warehouse
@@ -46,11 +46,15 @@ def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_scan(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Read all three feeds at one batch, by default the latest, side by side under ``entity``."""
-    bronze = read_all_bronze(spark, data_dir)
-    chosen = F.col("batch_id") == batch_id if batch_id else in_newest_batch_of(bronze[ORDERS])
-    labelled = (rows.select(F.lit(feed.name).alias("entity"), "*") for feed, rows in bronze.items())
-    return union_all(labelled, fill_missing=True).where(chosen)
+    """Read all three feeds at one batch, by default the latest, side by side under ``entity``.
+
+    An unknown batch, or one that lacks a feed, is an error. Before any orders have landed there is
+    no latest batch, and there are no rows.
+    """
+    bronze = BronzeTables(spark, data_dir)
+    has_choice = batch_id is not None or bronze.batch_ids(ORDERS)
+    chosen = [choose_batch(bronze, batch_id)] if has_choice else []
+    return side_by_side({feed: bronze.read(feed, chosen) for feed in FEEDS})
 
 
 def silver_customers(
@@ -87,7 +91,10 @@ def stage_listing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Backfill silver, name it ``silver_stage``, and list what the warehouse can load from it."""
-    return describe_stage(_backfilled(spark, data_dir, output_dir, run_time), "silver_stage")
+    root = output_folder(spark, output_dir)
+    stages = Warehouse(spark, f"{root}/warehouse").stages
+    stages.create("silver_stage", _backfilled(spark, data_dir, root, run_time).root)
+    return describe_stage(stages.open("silver_stage"))
 
 
 def load_raw_tables(

@@ -99,13 +99,23 @@ class Lakehouse:
             spark, f"{root}/check_reports", keys=["batch_id", *CHECK_COLUMNS]
         )
 
-    def run_drop(self, watched: WatchedFolder, run_time: datetime) -> RunReport:
-        """Land the watched folder's files, and take the latest batch to checked marts."""
+    def run_drop(
+        self, watched: WatchedFolder, run_time: datetime, batch_id: str | None = None
+    ) -> RunReport:
+        """Land the watched folder's files, and take the latest batch to checked marts.
+
+        With ``batch_id``, all the files form that batch, and it is the one taken. A refused file
+        fails the run that first meets it, but not those after it.
+        """
+
+        def land_all() -> None:
+            land(watched, self.bronze, batch_id=batch_id).raise_if_refused(only_new=True)
+
         try:
-            self.journal.run(None, LAND, lambda: land(watched, self.bronze).raise_if_refused())
+            self.journal.run(batch_id, LAND, land_all)
         except StageFailedError as failure:
             return RunReport(failure.batch_id, failure)
-        return self.run_batch(run_time)
+        return self.run_batch(run_time, batch_id)
 
     def run_batch(self, run_time: datetime, batch_id: str | None = None) -> RunReport:
         """Take the named batch, or else the latest, from bronze to checked marts.

@@ -1,22 +1,29 @@
-"""Landing: copy the watched folder's files into bronze unchanged, by feed and batch."""
+"""Landing: copy the watched folder's files into bronze unchanged, by feed and batch.
+
+A manifest in bronze records what became of each file, by path, size and modification time. Only
+files that it does not list are opened, so the watched folder need not be emptied between runs.
+"""
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import FEEDS, Feed
+from tillstone.functions.clock import is_batch_id, require_batch_id
+from tillstone.functions.paths import BATCH_PREFIX
 from tillstone.operators.batches import completeness
-from tillstone.runtime import local_table, partitions_for, union_all
+from tillstone.runtime import partitions_for, union_all
+from tillstone.scratch import materialize
 from tillstone.sources import transfer
 from tillstone.sources.bronze import BronzeFolder, complete_batches
-from tillstone.sources.layers import BATCH_PREFIX
+from tillstone.sources.transfer import COPIED, MISNAMED, REFUSED, UNCHANGED
+from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.watched import WatchedFolder
 
-_BYTE_ORDER_MARK_BYTES = 3
+_DELIVERY = ["source", "target", "size", "modified_at"]
 
 
 @dataclass(frozen=True)
@@ -24,85 +31,135 @@ class Landing:
     """What one landing did.
 
     Attributes:
+        files: Each file's ``entity``, ``batch_id``, ``relative_path`` there, and ``outcome``.
         batch_ids: The batches that the files belong to.
         incomplete: Those of them that still lack a feed. The feeds that came stay landed.
         copied: Files that were new.
         unchanged: Files that bronze already held, byte for byte.
-        refused: Files that differ from a landed one of the same name, which was kept.
-        first_refused: The path of one such file.
+        refused: Files that differ from a landed one of the same path, which was kept, or whose
+            folder names a batch that is no real minute.
+        newly_refused: Those of them that no earlier landing has reported.
+        first_refused: The path of one such file, a new one if there is any.
     """
 
+    files: DataFrame
     batch_ids: list[str]
     incomplete: list[str]
     copied: int
     unchanged: int
     refused: int
+    newly_refused: int
     first_refused: str | None
 
     @property
     def succeeded(self) -> bool:
         return not (self.incomplete or self.refused)
 
-    def raise_if_refused(self) -> None:
-        if self.refused:
+    def raise_if_refused(self, only_new: bool = False) -> None:
+        if count := self.newly_refused if only_new else self.refused:
             raise RefusedFileError(
-                f"{self.refused} file(s) would overwrite landed ones, such as {self.first_refused}"
+                f"{count} file(s) would overwrite landed ones or name no real batch, "
+                f"such as {self.first_refused}"
             )
 
 
-def land(watched: WatchedFolder, bronze: BronzeFolder, files: DataFrame | None = None) -> Landing:
+def land(
+    watched: WatchedFolder,
+    bronze: BronzeFolder,
+    files: DataFrame | None = None,
+    batch_id: str | None = None,
+) -> Landing:
     """Land all the watched folder's feed files, or only ``files`` from its listing.
 
-    Executors do the copying. Landing the same files again changes nothing.
+    With ``batch_id`` they all form that one batch, whenever they came. A file keeps its path below
+    its feed's folder. Executors do the copying, and a refused file does not hold up the others.
+    Landing the same files again changes nothing.
     """
     files = watched.list_files() if files is None else files
-    folder = F.concat(F.lit(BATCH_PREFIX), "batch_id")
+    if batch_id is not None:
+        files = files.withColumn("batch_id", F.lit(require_batch_id(batch_id)))
+    manifest = VersionedTable(bronze.spark, f"{bronze.root}/_manifest")
+    planned = _with_known_outcomes(_with_targets(files, watched), manifest)
     copy = partial(transfer.copy_files, watched.uri, bronze.files.uri(bronze.root))
-    summary = (
-        files.withColumn("target", F.concat_ws("/", "entity", folder, "file_name"))
-        .select("batch_id", "path", "target")
-        # Files that compete for one name go to the same task, where the second meets the first.
-        .repartition(partitions_for(files), "target")
-        .sortWithinPartitions("path")
-        .mapInArrow(copy, "batch_id string, path string, target string, outcome string")
-        .groupBy("batch_id", "outcome")
-        .agg(F.count("*").alias("files"), F.min("path").alias("path"))
-        .collect()
-    )
-    outcomes: Counter[str] = Counter()
-    for row in summary:
-        outcomes[row.outcome] += row.files
-    batch_ids = {row.batch_id for row in summary}
-    refused = [row.path for row in summary if row.outcome == transfer.REFUSED]
-    return Landing(
-        batch_ids=sorted(batch_ids),
-        incomplete=sorted(batch_ids.difference(complete_batches(bronze))),
-        copied=outcomes[transfer.COPIED],
-        unchanged=outcomes[transfer.UNCHANGED],
-        refused=outcomes[transfer.REFUSED],
-        first_refused=min(refused, default=None),
-    )
+    # Files that compete for one name go to the same task, where the second meets the first.
+    dealt = planned.repartition(partitions_for(files), "target").sortWithinPartitions("path")
+    done = materialize(dealt.mapInArrow(copy, planned.schema))
+
+    outcome, is_new = F.col("outcome"), F.col("is_new")
+    is_refused = outcome.isin(REFUSED, MISNAMED)
+    batch_ids, new_files, *counts = done.agg(
+        F.collect_set(F.when(outcome != MISNAMED, F.col("batch_id"))),
+        F.count_if(is_new),
+        F.count_if(outcome == COPIED),
+        F.count_if(outcome == UNCHANGED),
+        F.count_if(is_refused),
+        F.count_if(is_refused & is_new),
+        F.min(F.when(is_refused, F.struct(~is_new, "path")))["path"],
+    ).first()
+    if new_files:
+        manifest.merge(done.where(is_new).select(*_DELIVERY, "outcome"))
+    batch_ids = sorted(batch_ids) if batch_id is None else [batch_id]
+    incomplete = sorted(set(batch_ids).difference(complete_batches(bronze)))
+    listed = done.select("entity", "batch_id", "relative_path", "outcome")
+    return Landing(listed, batch_ids, incomplete, *counts)
+
+
+def verify_landing(landing: Landing, bronze: BronzeFolder) -> DataFrame:
+    """A landing's files, with the ``byte_count`` and ``content_md5`` of what bronze holds."""
+    landed = landing.files.where(F.col("outcome") != MISNAMED)
+    located = landed.withColumn("target", _target()).repartition(partitions_for(landed))
+    digest = partial(transfer.digest_files, bronze.files.uri(bronze.root))
+    schema = located.schema.toDDL() + ", byte_count bigint, content_md5 string"
+    is_complete = ~F.col("batch_id").isin(landing.incomplete)
+    return located.mapInArrow(digest, schema).drop("target").withColumn("is_complete", is_complete)
 
 
 def bronze_contents(bronze: BronzeFolder) -> DataFrame:
     """For each landed batch, its completeness and its files, lines and bytes of text."""
-    schema = "entity string, batch_id string, lines bigint, bytes bigint"
-    per_file = [_measure_files(bronze, feed) for feed in FEEDS if bronze.batch_ids(feed)]
+    target = F.substr("path", F.lit(len(bronze.root) + 2)).alias("target")
+    listed = bronze.list_files().select("entity", "batch_id", target)
+    # The text reader hides a byte order mark, which belongs to a file's first line.
+    measure = partial(transfer.measure_byte_order_marks, bronze.files.uri(bronze.root))
+    marks = listed.mapInArrow(measure, listed.schema.toDDL() + ", bytes bigint")
+    lines = [_measure_lines(bronze, feed) for feed in FEEDS if bronze.batch_ids(feed)]
     return completeness(
-        union_all([local_table(bronze.spark, [], schema), *per_file]),
-        F.count("*").alias("file_count"),
-        F.sum("lines").alias("line_count"),
+        union_all([marks, *lines], fill_missing=True),
+        F.count("target").alias("file_count"),
+        F.count_if(F.isnull("target")).alias("line_count"),
         F.sum("bytes").alias("byte_count"),
     ).drop("missing_feeds")
 
 
-def _measure_files(bronze: BronzeFolder, feed: Feed) -> DataFrame:
-    lines = bronze.spark.read.schema("value string, batch_id string").text(bronze.folder(feed))
-    files = lines.groupBy("batch_id", "_metadata.file_name", "_metadata.file_size").agg(
-        F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("bytes")
+def _target() -> Column:
+    return F.concat_ws("/", "entity", F.concat(F.lit(BATCH_PREFIX), "batch_id"), "relative_path")
+
+
+def _with_targets(files: DataFrame, watched: WatchedFolder) -> DataFrame:
+    own_folder = F.concat(F.lit(f"/{BATCH_PREFIX}"), "batch_id", F.lit("/"))
+    # A folder that names another batch than the file's stays, as a plain one.
+    unnamed = F.replace(F.replace("path", own_folder, F.lit("/")), F.lit(f"/{BATCH_PREFIX}"), F.lit("/"))
+    return files.withColumn("relative_path", F.regexp_replace(unnamed, r"\A[^/]*/", "")).withColumns(
+        {"source": F.concat(F.lit(f"{watched.root}/"), "path"), "target": _target()}
+    )
+
+
+def _with_known_outcomes(files: DataFrame, manifest: VersionedTable) -> DataFrame:
+    """Add ``is_new``, and the ``outcome`` where it follows without opening the file."""
+    if manifest.exists():
+        files = files.join(manifest.read(), _DELIVERY, "left")
+    else:
+        files = files.withColumn("outcome", F.lit(None).cast("string"))
+    outcome = (
+        F.when(~is_batch_id(F.col("batch_id")), MISNAMED)
+        .when(F.col("outcome") == COPIED, UNCHANGED)
+        .otherwise(F.col("outcome"))
+    )
+    return files.withColumns({"is_new": F.isnull("outcome"), "outcome": outcome})
+
+
+def _measure_lines(bronze: BronzeFolder, feed: Feed) -> DataFrame:
+    return bronze.spark.read.text(bronze.batch_folders(feed), recursiveFileLookup=True).select(
+        F.lit(feed.name).alias("entity"),
+        bronze.batch_of_file(feed).alias("batch_id"),
+        F.octet_length("value").cast("bigint").alias("bytes"),
     )
-    # The text reader hides a byte order mark. It shows as bytes that line ends do not explain.
-    unexplained = F.col("file_size") - F.col("bytes") - F.col("lines")
-    mark = F.when(unexplained == _BYTE_ORDER_MARK_BYTES, _BYTE_ORDER_MARK_BYTES).otherwise(0)
-    entity = F.lit(feed.name).alias("entity")
-    return files.select(entity, "batch_id", "lines", (F.col("bytes") + mark).alias("bytes"))

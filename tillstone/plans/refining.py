@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.money import fine_money
+from tillstone.functions.paths import BATCH_PREFIX
 from tillstone.operators.batches import stack_feeds
 from tillstone.operators.cleaning import to_silver
 from tillstone.runtime import concurrently, union_all
 from tillstone.sources.bronze import Bronze, choose_batch
 from tillstone.sources.csv_files import plain_refusals
-from tillstone.sources.layers import BATCH_PREFIX, ParquetLayer
+from tillstone.sources.layers import ParquetLayer
 
 SUMMARY_SCHEMA = (
     "entity string, batch_id string, rows_read bigint, rows_written bigint, null_parsed bigint, "
@@ -98,10 +99,10 @@ def describe_refined(silver: ParquetLayer, refined: Refined) -> DataFrame:
     return union_all(describe(feed, count) for feed, count in refined.rows_read.items())
 
 
-def describe_stage(silver: ParquetLayer, name: str) -> DataFrame:
-    """Register silver as ``name``, and total its files, bytes and rows by feed and batch."""
+def describe_stage(silver: ParquetLayer) -> DataFrame:
+    """Total the files, bytes and rows that a stage holds now, by feed and batch."""
     stored = (
-        silver.register(name)
+        silver.list_files()
         .groupBy("entity", "batch_id")
         .agg(F.count("*").alias("file_count"), F.sum("size").alias("total_bytes"))
     )

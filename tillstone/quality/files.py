@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import FEEDS, Feed, Kind
-from tillstone.functions.csv_line import field_text, split_fields
+from tillstone.functions.csv_line import computed_once, field_text, is_header, split_fields
 from tillstone.functions.text import snake_case_text
 from tillstone.operators.cleaning import bronze_value, with_numbers
 from tillstone.operators.joins import lookup
@@ -24,9 +24,9 @@ FILE = ["entity", "batch_id", "file_name"]
 
 def judge_files(lines: DataFrame) -> DataFrame:
     """One row per feed file. It is ``accepted`` if its header is right and no record is corrupt."""
-    is_header = F.col("line_no") == 1
-    fits = F.when(is_header, _per_feed(_header_fits))
-    header_ok = F.min_by(fits, F.when(is_header, F.col("line_id")))
+    is_first = F.col("line_no") == 1
+    fits = F.when(is_first, _per_feed(lambda feed: is_header("fields", feed.header)))
+    header_ok = F.min_by(fits, F.when(is_first, F.col("line_id")))
     verdicts = (
         _inspect(lines)
         .groupBy(*FILE)
@@ -100,6 +100,13 @@ def compare_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def records_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
+    """All of a feed's records in its bronze types, corrupt ones as far as they can be read."""
+    records = _split(lines.where((F.col("entity") == feed.name) & _is_record()))
+    texts = [_field(feed, name).alias(name) for name in feed.columns]
+    return with_numbers(records.select(*texts, "batch_id", "file_name"), feed)
+
+
 def records_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's records with fields bound by the names in their file's header, not by position.
 
@@ -146,10 +153,6 @@ def _field(feed: Feed, name: str) -> Column:
     return field_text(F.col("fields"), feed.columns.index(name))
 
 
-def _header_fits(feed: Feed) -> Column:
-    return F.lower(F.array_join("fields", "\n")) == "\n".join(feed.header).lower()
-
-
 def _first_bad_number(feed: Feed) -> Column:
     def if_bad(name: str) -> Column:
         text = _field(feed, name)
@@ -159,13 +162,8 @@ def _first_bad_number(feed: Feed) -> Column:
     return F.coalesce(*map(if_bad, numeric), F.lit(None).cast("string"))
 
 
-def _computed_once(value: Column) -> Column:
-    """``value``, behind an explode so that later filters do not each get a copy of its code."""
-    return F.explode(F.array(value))
-
-
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", _computed_once(split_fields(F.col("line_text"))))
+    return lines.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
 
 
 def _inspect(lines: DataFrame) -> DataFrame:
@@ -180,7 +178,7 @@ def _inspect(lines: DataFrame) -> DataFrame:
     return (
         _split(_feed_lines(lines))
         .withColumn("field_count", F.size("fields"))
-        .withColumn("bad_column", _computed_once(bad_column))
+        .withColumn("bad_column", computed_once(bad_column))
         .withColumn("reason", F.when(_is_record(), reason))
     )
 

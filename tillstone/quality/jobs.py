@@ -117,8 +117,9 @@ def quarantine_bad_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a fact that passes all its checks, and return every other row with its reason."""
-    root = f"{output_folder(spark, output_dir)}/gated"
-    return orders.publish_sound_orders(read_all_raw(spark, data_dir), root)
+    gate = orders.OrderGate(spark, f"{output_folder(spark, output_dir)}/gated_orders")
+    gate.publish(read_all_raw(spark, data_dir))
+    return gate.quarantine()
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,43 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.feeds import DIMENSION_FEEDS, ORDERS, Feed
-from tillstone.functions.money import line_total, money, money_or_zero
+from tillstone.functions.keys import surrogate_key
+from tillstone.functions.money import MONEY_LIMIT, finite, line_total, money, money_or_zero
+from tillstone.functions.text import normalize_text
 from tillstone.operators import star
 from tillstone.operators.checks import mart_checks, require_passing
 from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.versions import current_rows, flag_current
 from tillstone.runtime import union_all
-from tillstone.scratch import materialize
-from tillstone.sources.versioned import VersionedTable, store
+from tillstone.sources.versioned import VersionedTable
+
+_PUBLISHED = "published"
+_QUARANTINED = "quarantined"
 
 
 def mismatched_amounts(orders: DataFrame) -> DataFrame:
-    """Current orders whose total is missing, or is not quantity times unit price to the cent."""
+    """Current orders whose total is missing, or is not quantity times unit price to the cent.
+
+    Amounts too large for exact arithmetic are just what this audit is to show, so they are
+    compared as doubles.
+    """
     current = current_rows(orders, ORDERS, "batch_id", "quantity", "unit_price", "total_amount")
-    expected = line_total(F.col("quantity"), F.col("unit_price"))
-    difference = money(F.col("total_amount")) - expected
+    quantity, price, total = F.col("quantity"), F.col("unit_price"), finite(F.col("total_amount"))
+    rough, exact = quantity * finite(price), line_total(quantity, price)
+    fits = F.greatest(F.abs(price), F.abs(rough), F.abs(total)) < MONEY_LIMIT / 2
+    expected = F.when(fits, exact.cast("double")).otherwise(rough)
+    gap = F.when(fits, (money(total) - exact).cast("double")).otherwise(total - rough)
+    difference = F.col("difference")
     finding = F.when(difference > 0, "over").when(difference < 0, "under").otherwise("missing")
-    return current.where(~difference.eqNullSafe(0) & expected.isNotNull()).withColumns(
-        {
-            "expected_amount": expected.cast("double"),
-            "difference": difference.cast("double"),
-            "finding": finding,
-        }
+    return (
+        current.where(rough.isNotNull())
+        .withColumns({"expected_amount": expected, "difference": gap})
+        .where(~difference.eqNullSafe(0))
+        .withColumn("finding", finding)
     )
 
 
@@ -67,7 +78,7 @@ def unknown_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def judge_orders(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every raw order row with its dimension keys, and the first ``reason`` to hold it back."""
+    """Every raw order row with the first ``reason`` to hold it back. Current ones get their keys."""
     reason = (
         F.when(F.isnull("order_id"), "missing_order_id")
         .when(F.isnull("customer_id"), "missing_customer_id")
@@ -76,25 +87,48 @@ def judge_orders(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataF
         .when(F.isnull("product_key"), "unknown_product")
         .when(F.isnull("total_amount"), "missing_amount")
     )
-    keyed = star.lookup_keys(flag_current(orders, ORDERS, "is_current"), key_maps)
-    return keyed.withColumn("reason", reason).drop("is_current")
+    flagged = flag_current(orders, ORDERS, "is_current")
+    current = star.lookup_keys(flagged.where("is_current"), key_maps)
+    judged = union_all([current, flagged.where(~F.col("is_current"))], fill_missing=True)
+    return judged.withColumn("reason", reason).drop("is_current")
 
 
-def publish_sound_orders(raw: Mapping[Feed, DataFrame], root: str) -> DataFrame:
-    """Split raw orders into ``ROOT/fact_orders`` and ``ROOT/quarantined_orders``.
+class OrderGate:
+    """A fact that passes all its checks, and a quarantine with every other raw order.
 
-    The fact is published only once its stored rows have passed the seven fact checks. Returns the
-    quarantine.
+    The two are the partitions of one table under ``root``, so each row is written once and both
+    are published together.
     """
-    key_maps = {feed: star.key_map(raw[feed], feed) for feed in DIMENSION_FEEDS}
-    judged = materialize(judge_orders(raw[ORDERS], key_maps))
-
-    def audit(fact: DataFrame) -> None:
-        parents = {feed.mart: keys for feed, keys in key_maps.items()}
-        require_passing({**parents, ORDERS.mart: fact}, mart_checks(model=ORDERS.mart))
-
-    sound = star.with_key(star.staged(judged.where(F.isnull("reason")), ORDERS), ORDERS)
-    fact_table = VersionedTable(judged.sparkSession, f"{root}/{ORDERS.mart}")
-    fact_table.replace(sound.select(*star.FACT_COLUMNS), audit)
-    held = judged.where(F.isnotnull("reason")).select(*raw[ORDERS].columns, "reason")
-    return store(held, f"{root}/quarantined_orders")
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._table = VersionedTable(spark, root, partition_by=["outcome"])
+
+    def publish(self, raw: Mapping[Feed, DataFrame]) -> None:
+        """Split the raw orders. Nothing counts until the stored fact passes its seven checks."""
+        key_maps = {feed: star.key_map(raw[feed], feed) for feed in DIMENSION_FEEDS}
+
+        def audit(stored: DataFrame) -> None:
+            parents = {feed.mart: keys for feed, keys in key_maps.items()}
+            require_passing({**parents, ORDERS.mart: _fact(stored)}, mart_checks(model=ORDERS.mart))
+
+        is_sound, status = F.isnull("reason"), F.col("status")
+        split = judge_orders(raw[ORDERS], key_maps).withColumns(
+            {
+                ORDERS.key: F.when(is_sound, surrogate_key(ORDERS.id)),
+                "status": F.when(is_sound, normalize_text(status)).otherwise(status),
+                "outcome": F.when(is_sound, _PUBLISHED).otherwise(_QUARANTINED),
+            }
+        )
+        self._table.replace(split, audit)
+
+    def fact(self) -> DataFrame:
+        return _fact(self._table.read())
+
+    def quarantine(self) -> DataFrame:
+        """The rows held back, unchanged, each with its ``reason``."""
+        held = self._table.read().where(F.col("outcome") == _QUARANTINED)
+        return held.select(*ORDERS.clean_schema.names, "reason")
+
+
+def _fact(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("outcome") == _PUBLISHED).select(*star.FACT_COLUMNS)

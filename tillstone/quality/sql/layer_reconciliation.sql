@@ -3,7 +3,7 @@ WITH orders AS (
         batch_id,
         coalesce(order_id, '') <> '' AS has_order,
         has_order AND coalesce(customer_id, '') <> '' AS is_kept,
-        coalesce(try_cast(total_amount::VARCHAR AS DECIMAL(28, 2)), 0) AS amount,
+        coalesce(try_cast(total_amount::VARCHAR AS DECIMAL(38, 2)), 0) AS amount,
         greatest(1, (SELECT count(*) FROM cleaned_customers c
                      WHERE c.batch_id = o.batch_id AND c.customer_id = o.customer_id))
         * greatest(1, (SELECT count(*) FROM cleaned_products p

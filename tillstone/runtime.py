@@ -16,6 +16,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _PARTITION_BYTES = 64 * 1024**2
+_MAX_BUCKETS = 100_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 # These only affect speed. Results are the same in a session that someone else has set up.
 _RECOMMENDED_SETTINGS = {
@@ -49,11 +51,19 @@ def partitions_for(rows: DataFrame) -> int:
 
     It is enough to use all cores, but no more than the session's shuffle partitions.
     """
+    return min(buckets_for(rows), shuffle_partitions(rows.sparkSession))
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """Like :func:`partitions_for`, but for a stored layout, which must follow the size alone."""
     spark = rows.sparkSession
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, size // _PARTITION_BYTES)
-    return min(wanted, shuffle_partitions(spark))
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    # Spark gives the greatest long for a size that it does not know, such as that of an epoch.
+    default_size = shuffle_partitions(spark) * _PARTITION_BYTES
+    size = sum(default_size if size >= _UNKNOWN_SIZE else size for size in sizes)
+    least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return min(max(least, size // _PARTITION_BYTES), _MAX_BUCKETS)
 
 
 @contextmanager

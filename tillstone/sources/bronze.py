@@ -4,17 +4,21 @@ from collections.abc import Collection
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.errors import IncompleteBatchError, RefusedFileError, UnknownBatchError
 from tillstone.feeds import FEEDS, ORDERS, Feed
-from tillstone.operators.batches import stack_feeds
+from tillstone.functions.clock import names_a_minute, require_batch_id
+from tillstone.functions.paths import BATCH_PREFIX
+from tillstone.operators.batches import batch_sizes, stack_feeds
 from tillstone.runtime import local_table
 from tillstone.sources.csv_files import read_feed, write_feed
 from tillstone.sources.layers import BatchLayer
 from tillstone.sources.tables import read_bronze
 
+_BATCH_ID_LENGTH = len("yyyy-MM-dd_HH-mm")
+
 
 class Bronze(Protocol):
     """Landed batches, wherever they are kept."""
@@ -50,22 +54,33 @@ class BronzeFolder(BatchLayer):
         self.strict = strict
         self.multiline = multiline
 
+    def batch_ids(self, feed: Feed) -> list[str]:
+        """A folder that names no real minute is no batch, lest it outrank all that do."""
+        return list(filter(names_a_minute, super().batch_ids(feed)))
+
+    def has(self, feed: Feed, batch_id: str) -> bool:
+        return names_a_minute(batch_id) and super().has(feed, batch_id)
+
+    def batch_of_file(self, feed: Feed) -> Column:
+        """The batch of a scanned file. Ids are all as long, and need no decoding."""
+        start = len(f"{self.files.uri(self.folder(feed))}/{BATCH_PREFIX}") + 1
+        return F.substring("_metadata.file_path", start, _BATCH_ID_LENGTH)
+
     def read(self, feed: Feed, batch_ids: Collection[str] | None = None) -> DataFrame:
         folders = self.batch_folders(feed, batch_ids)
         if not folders:
             return local_table(self.spark, [], feed.bronze_schema)
-        reader = self.spark.read.options(basePath=self.folder(feed), multiLine=self.multiline)
-        return read_feed(reader, folders, feed, self.strict, partition_columns=["batch_id"])
+        origin = {"batch_id": self.batch_of_file(feed)}
+        return read_feed(self.spark.read, folders, feed, origin, self.strict, self.multiline)
 
     def revision(self, batch_id: str) -> int:
-        return sum(self.files.count_data_files(self.folder(feed, batch_id)) for feed in FEEDS)
+        return sum(self.files.count_entries(self.folder(feed, batch_id)) for feed in FEEDS)
 
     def write(self, feed: Feed, rows: DataFrame) -> None:
         """Land rows of the bronze schema as headed CSV, unless one of their batches is there."""
-        landed = self.batch_ids(feed)
-        clash = landed and rows.where(F.col("batch_id").isin(landed)).select("batch_id").first()
-        if clash:
-            raise RefusedFileError(f"Batch {clash.batch_id} of {feed.name} has already landed")
+        for batch_id in batch_sizes(rows):
+            if self.has(feed, require_batch_id(batch_id)):
+                raise RefusedFileError(f"Batch {batch_id} of {feed.name} has already landed")
         write_feed(rows, self.folder(feed), feed, partition_columns=["batch_id"])
 
 
@@ -84,7 +99,7 @@ class BronzeTables:
 
     def read(self, feed: Feed, batch_ids: Collection[str] | None = None) -> DataFrame:
         rows = self._tables[feed]
-        return rows if batch_ids is None else rows.where(F.col("batch_id").isin(*batch_ids))
+        return rows if batch_ids is None else rows.where(F.col("batch_id").isin([*batch_ids]))
 
     def revision(self, batch_id: str) -> int:
         return sum(self._sizes.get((feed.name, batch_id), 0) for feed in FEEDS)

@@ -1,18 +1,25 @@
-"""Reading and writing a feed as headed CSV, always with its declared schema."""
+"""Reading and writing a feed as headed CSV, always with its declared schema.
+
+Files are read as lines, in splits, and taken apart by :mod:`tillstone.functions.csv_line`, as the
+audits do. Spark's own CSV reader would pass over a record of only tabs and fail on a very wide one.
+"""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstone.errors import RefusedFileError
 from tillstone.feeds import Feed, Kind
+from tillstone.functions.csv_line import computed_once, field_text, is_header, split_fields
 from tillstone.operators.cleaning import bronze_value, snake_case_columns, with_numbers
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -22,8 +29,8 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 # Spark only notices a wrong number of fields if it splits all of them, so pruning is off.
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false", "columnPruning": "false"}
 
-# What the errors of a strict read say: a bad number, a wrong number of fields, a wrong header.
-_REFUSAL = re.compile("Bad number in|MALFORMED_CSV_RECORD|CSV header")
+# What the errors of a strict read say: ours, and then those of Spark's reader.
+_REFUSAL = re.compile("Bad number in|Wrong (header|number of fields) in|MALFORMED_CSV|CSV header")
 _REFUSED_FILE = re.compile(r"while reading file (\S+)\.")
 
 
@@ -31,28 +38,32 @@ def read_feed(
     reader: DataFrameReader | DataStreamReader,
     path: str | list[str],
     feed: Feed,
+    origin: Mapping[str, Column],
     strict: bool = False,
-    partition_columns: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a feed's files, as a table or a stream, under snake_case names.
 
-    Fields bind by position, whatever the header says. Empty fields, missing fields and bad
-    numbers are null, extra fields are dropped, and the record stays.
+    Every line after a file's first is a record, unless it is empty or only spaces. Fields bind by
+    position, whatever the header says. Empty fields, missing fields and bad numbers are null, extra
+    fields are dropped, and the record stays.
 
-    With ``strict``, a wrong header or a corrupt record instead fails the job with an error that
-    names the file. A failed write commits nothing, so none of the file's rows gets through.
+    Args:
+        origin: Columns to add, worked out from the ``_metadata`` of each record's file.
+        strict: Fail the job on a wrong header or a corrupt record, with an error that names the
+            file. A failed write commits nothing, so none of the file's rows gets through.
+        multiline: Allow line breaks inside quoted fields. This takes Spark's reader, with one task
+            for each file.
     """
-    # Numbers are read as text first, so that they follow the feeds' rules and not the JVM's.
-    names = [*feed.header, *partition_columns]
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    options = _DIALECT | _STRICT if strict else _DIALECT
-    fields = snake_case_columns(reader.options(**options).schema(schema).csv(path))
+    carried = [value.alias(name) for name, value in origin.items()]
     if strict:
-        for name in feed.columns_of(Kind.INT, Kind.NUMBER):
-            refusal = F.concat(F.lit(f"Bad number in {name} of "), F.col("_metadata.file_path"))
-            is_sound = F.isnull(name) | bronze_value(F.col(name), feed.kinds[name]).isNotNull()
-            fields = fields.where(is_sound | F.raise_error(refusal).cast("boolean"))
-    return with_numbers(fields, feed)
+        carried.append(F.col("_metadata.file_path").alias("_file"))
+    read_fields = _fields_of_files if multiline else _fields_of_lines
+    fields = read_fields(reader.option("recursiveFileLookup", True), path, feed, carried, strict)
+    for name in feed.columns_of(Kind.INT, Kind.NUMBER) if strict else ():
+        is_sound = F.isnull(name) | bronze_value(F.col(name), feed.kinds[name]).isNotNull()
+        fields = _refuse_unless(fields, is_sound, f"Bad number in {name} of")
+    return with_numbers(fields.select(*feed.columns, *origin), feed)
 
 
 @contextmanager
@@ -76,3 +87,53 @@ def write_feed(
     headed = rows.select(*feed.columns, *partition_columns).toDF(*feed.header, *partition_columns)
     writer = headed.write.mode("append").options(**_DIALECT, **_KEEP_SPACES)
     writer.partitionBy(*partition_columns).csv(path)
+
+
+def _fields_of_lines(
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    feed: Feed,
+    carried: list[Column],
+    strict: bool,
+) -> DataFrame:
+    is_first = F.col("is_first")
+    lines = _mark_first_lines(reader.text(path), carried).where(is_first | (F.trim("value") != ""))
+    lines = lines.withColumn("fields", computed_once(split_fields(F.col("value"))))
+    if strict:
+        header_fits, width_fits = is_header("fields", feed.header), F.size("fields") == len(feed.header)
+        lines = _refuse_unless(lines, ~is_first | header_fits, "Wrong header in")
+        lines = _refuse_unless(lines, width_fits, "Wrong number of fields in")
+        # Otherwise Spark could drop the headers before it has checked them.
+        lines = lines.withColumn("is_first", computed_once(is_first))
+    texts = {name: field_text(F.col("fields"), place) for place, name in enumerate(feed.columns)}
+    return lines.where(~is_first).withColumns(texts)
+
+
+def _fields_of_files(
+    reader: DataFrameReader, path: str | list[str], feed: Feed, carried: list[Column], strict: bool
+) -> DataFrame:
+    # Numbers are read as text first, so that they follow the feeds' rules and not the JVM's.
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in feed.header])
+    reader = reader.options(multiLine=True, **(_DIALECT | _STRICT if strict else _DIALECT))
+    return snake_case_columns(reader.schema(schema).csv(path)).select("*", *carried)
+
+
+def _mark_first_lines(text: DataFrame, carried: list[Column]) -> DataFrame:
+    """Add ``is_first``. Spark numbers no lines, but a task does read each split's lines in order."""
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            files = batch["opened_file"].to_numpy()
+            is_first = (files != 0) & (files != np.append(previous, files[:-1]))
+            previous = files[-1]
+            yield batch.drop_columns("opened_file").append_column("is_first", pa.array(is_first))
+
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    opened_file = F.when(in_first_split, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    lines = text.select("value", *carried, opened_file.alias("opened_file"))
+    return lines.mapInArrow(mark, T.StructType(lines.schema.fields[:-1]).add("is_first", "boolean"))
+
+
+def _refuse_unless(rows: DataFrame, is_sound: Column, fault: str) -> DataFrame:
+    return rows.where(is_sound | F.raise_error(F.concat(F.lit(f"{fault} "), "_file")).cast("boolean"))

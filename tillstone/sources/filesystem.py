@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillstone.functions.paths import literal_pattern
+
 # By default a file stream skips files that are a week older than the newest one it has seen, and
 # takes any backlog as one epoch, all of which a stop would undo.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(1024**4)}
@@ -27,10 +29,18 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
-    def count_data_files(self, folder: str) -> int:
-        """How many files ``folder`` holds, not counting markers and hidden files."""
-        system, pattern = self._resolve(f"{folder}/[^_.]*")
-        return len(system.globStatus(pattern) or ())
+    def data_names(self, folder: str) -> list[str]:
+        """Like :meth:`names`, without markers and hidden files."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
+    def count_entries(self, folder: str) -> int:
+        """How many files and folders lie anywhere below ``folder``, not counting hidden ones."""
+        total, pattern = 0, literal_pattern(folder)
+        while True:
+            system, level = self._resolve(pattern := f"{pattern}/[^_.]*")
+            if not (found := len(system.globStatus(level) or ())):
+                return total
+            total += found
 
     def size(self, folder: str) -> int:
         """The bytes of all files under ``folder``."""
@@ -63,6 +73,25 @@ class Files:
         if content and not system.rename(draft, target):
             raise OSError(f"Could not create {path}")
 
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        system, target = self._resolve(path)
+        stream = system.open(target)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def move(self, path: str, new_path: str) -> None:
+        system, source = self._resolve(path)
+        if not system.rename(source, self._resolve(new_path)[1]):
+            raise OSError(f"Could not move {path} to {new_path}")
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a working folder that the caller has just made."""
+        system, target = self._resolve(own_folder)
+        system.delete(target, True)
+
     def remove_on_exit(self, own_folder: str) -> None:
         """Have a folder that this application has just made removed when it ends."""
         system, target = self._resolve(own_folder)

@@ -1,6 +1,7 @@
 """Layers that keep every feed's batches apart, under ``ROOT/FEED/batch_id=ID``."""
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
-from tillstone.feeds import FEEDS, Feed
+from tillstone.feeds import CUSTOMERS, FEEDS, Feed
+from tillstone.functions.paths import BATCH_PREFIX, batch_in_path
+from tillstone.operators.masking import erase_details
 from tillstone.runtime import local_table, union_all
 from tillstone.sources.filesystem import Files
-
-BATCH_PREFIX = "batch_id="
+from tillstone.sources.versioned import VersionedTable
 
 # Spark's binaryFile source lists files without opening them, as long as content is not selected.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,6 +24,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
+_WHOLE = "_whole"
 _LISTING_SCHEMA = "entity string, batch_id string, path string, size bigint, modified_at timestamp"
 
 
@@ -32,6 +35,11 @@ class Written(NamedTuple):
     batch_ids: list[str]
 
 
+def require_names_to_ignore_case(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
+        raise TillstoneError("Matching columns by name needs spark.sql.caseSensitive=false")
+
+
 def read_by_name(
     spark: SparkSession, paths: list[str], schema: StructType, **options: str
 ) -> DataFrame:
@@ -39,8 +47,7 @@ def read_by_name(
 
     Case is ignored, a missing column is null and an extra one is never read.
     """
-    if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
-        raise TillstoneError("Matching columns by name needs spark.sql.caseSensitive=false")
+    require_names_to_ignore_case(spark)
     if not paths:
         return local_table(spark, [], schema)
     return spark.read.options(**options).schema(schema).parquet(*paths).select(*schema.names)
@@ -76,33 +83,35 @@ class BatchLayer:
             return [self.folder(feed, batch_id) for batch_id in self.batch_ids(feed)]
         return [self.folder(feed, batch) for batch in sorted(batch_ids) if self.has(feed, batch)]
 
-    def list_files(self) -> DataFrame:
+    def list_files(self, feeds: Collection[Feed] = FEEDS) -> DataFrame:
         """Every data file with its entity, batch, path, size and modification time."""
+        batch_id = batch_in_path(F.col("_metadata.file_path"))
         listings = [
-            self.spark.read.format("binaryFile")
-            .schema(f"{BINARY_FILE_SCHEMA}, batch_id string")
-            .load(self.folder(feed))
-            .select(F.lit(feed.name), "batch_id", "path", "length", "modificationTime")
-            for feed in FEEDS
-            if self.batch_ids(feed)
+            self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select(
+                F.lit(feed.name), batch_id, "path", "length", "modificationTime"
+            )
+            for feed in feeds
+            if (folders := self.batch_folders(feed))
         ]
         nothing = local_table(self.spark, [], _LISTING_SCHEMA)
         return union_all([nothing, *(listing.toDF(*nothing.columns) for listing in listings)])
 
-    def register(self, name: str) -> DataFrame:
-        """Give the layer a name under which SQL can list the files that it holds now."""
-        self.list_files().createOrReplaceTempView(name)
-        return self.spark.table(name)
-
 
 class ParquetLayer(BatchLayer):
-    """Typed Parquet by batch: the silver layer, and the storage behind the raw tables."""
+    """Typed Parquet by batch: the silver layer, and the storage behind the raw tables.
+
+    Customers whose ids are in the table ``erased`` are masked in everything that is written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, erased: VersionedTable | None = None) -> None:
+        super().__init__(spark, root)
+        self.erased = erased or VersionedTable(spark, f"{self.root}/_erased")
 
     def read(self, feed: Feed, batch_ids: Collection[str] | None = None) -> DataFrame:
         """A feed's rows. Only the folders of ``batch_ids`` are listed, if it is given."""
         folder = self.folder(feed)
         if self.files.exists(f"{folder}/_spark_metadata"):
-            # A stream wrote this folder, and only its log at the top knows which files count.
+            # Spark's file sink wrote this folder, and only its log knows which files count.
             rows = read_by_name(self.spark, [folder], feed.clean_schema)
             return rows if batch_ids is None else rows.where(F.col("batch_id").isin(*batch_ids))
         paths = self.batch_folders(feed, batch_ids)
@@ -115,7 +124,7 @@ class ParquetLayer(BatchLayer):
         touched. Batches named in ``replacing`` are replaced even if they now have no rows.
         """
         written = Observation()
-        observed = rows.observe(
+        observed = self._masked(feed, rows).observe(
             written, F.count("*").alias("rows"), F.collect_set("batch_id").alias("batch_ids")
         )
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -125,7 +134,43 @@ class ParquetLayer(BatchLayer):
             self.clear(feed, batch_id)
         return Written(written.get["rows"], sorted(filled.union(replacing)))
 
+    def append(self, feed: Feed, rows: DataFrame, batch_ids: Collection[str]) -> Counter[str]:
+        """Add those of ``rows`` that belong to ``batch_ids``, and count them by batch."""
+        if not batch_ids:
+            return Counter()
+        written, ordered = Observation(), sorted(batch_ids)
+        counts = F.array(*(F.count_if(F.col("batch_id") == batch_id) for batch_id in ordered))
+        wanted = self._masked(feed, rows.where(F.col("batch_id").isin(ordered)))
+        writer = wanted.observe(written, counts.alias("rows")).write.mode("append")
+        writer.partitionBy("batch_id").parquet(self.folder(feed))
+        return +Counter(dict(zip(ordered, written.get["rows"])))
+
+    def append_once(self, feed: Feed, rows: DataFrame, staging: str) -> None:
+        """Add ``rows``, unless a call with the same ``staging`` folder has stored them before.
+
+        They are written there in full and then moved in, so it must be on the layer's file system.
+        """
+        attempts = [f"{staging}/{name}" for name in self.files.names(staging)]
+        whole = next((path for path in attempts if self.files.exists(f"{path}/{_WHOLE}")), None)
+        if whole is None:
+            whole = f"{staging}/{len(attempts)}"
+            self._masked(feed, rows).write.partitionBy("batch_id").parquet(whole)
+            self.files.create(f"{whole}/{_WHOLE}")
+        self.adopt(feed, whole)
+
+    def adopt(self, feed: Feed, folder: str) -> None:
+        """Move in the files that the library has written by batch to ``folder``, or the rest."""
+        for batch in self.files.data_names(folder):
+            self.files.make_folder(f"{self.folder(feed)}/{batch}")
+            for name in self.files.data_names(f"{folder}/{batch}"):
+                self.files.move(f"{folder}/{batch}/{name}", f"{self.folder(feed)}/{batch}/{name}")
+
     def clear(self, feed: Feed, batch_id: str) -> None:
         """Replace a batch by no rows. Its folder stays, to show that it has been dealt with."""
         nothing = local_table(self.spark, [], feed.clean_schema).drop("batch_id")
         nothing.write.mode("overwrite").parquet(self.folder(feed, batch_id))
+
+    def _masked(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        if feed is CUSTOMERS and self.erased.exists():
+            return erase_details(rows, self.erased.read())
+        return rows

@@ -4,10 +4,13 @@ The module is sent along with each task and imports nothing else from the librar
 need not be installed on the executors.
 """
 
+import hashlib
 import posixpath
 import re
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from operator import eq
 from urllib.parse import quote
 from uuid import uuid4
@@ -21,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COPIED = "copied"
 UNCHANGED = "unchanged"
 REFUSED = "refused"
+MISNAMED = "misnamed"
 
 _BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -36,34 +40,68 @@ class Folder:
         """A file's bytes, or None if there is no such file."""
         return self.system.get_file_info(f"{self.root}/{path}").size
 
-    def blocks(self, path: str) -> Iterator[bytes]:
+    def blocks(self, path: str, size: int = _BLOCK_BYTES) -> Iterator[bytes]:
         with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
-            while block := stream.read(_BLOCK_BYTES):
+            while block := stream.read(size):
                 yield block
 
     def create(self, path: str, blocks: Iterable[bytes | pa.Buffer]) -> None:
+        with self.creating(path) as stream:
+            for block in blocks:
+                stream.write(block)
+
+    @contextmanager
+    def creating(self, path: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name and then rename, so that no reader sees half a file."""
         target = f"{self.root}/{path}"
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid4().hex}"
         self.system.create_dir(parent)
         with self.system.open_output_stream(draft, compression=None) as stream:
-            for block in blocks:
-                stream.write(block)
+            yield stream
         self.system.move(draft, target)
 
 
 def copy_files(
     source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Copy each row's ``path`` to its ``target``, and add the ``outcome``.
+    """Copy the ``path`` of each row without an ``outcome`` to its ``target``, and fill that in.
 
     A target that exists is never written to, so a task can safely run twice.
     """
     source, target = Folder(source_uri), Folder(target_uri)
     for batch in batches:
-        outcomes = [_copy(source, row["path"], target, row["target"]) for row in batch.to_pylist()]
-        yield batch.append_column("outcome", pa.array(outcomes, batch.schema.field("path").type))
+        files = batch.select(["outcome", "path", "target"]).to_pylist()
+        outcomes = [f["outcome"] or _copy(source, f["path"], target, f["target"]) for f in files]
+        place = batch.schema.get_field_index("outcome")
+        yield batch.set_column(place, "outcome", pa.array(outcomes, batch["path"].type))
+
+
+def digest_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``byte_count`` and ``content_md5`` of each row's ``target``."""
+    folder = Folder(uri)
+
+    def digest(path: str) -> str:
+        running = hashlib.md5(usedforsecurity=False)
+        for block in folder.blocks(path):
+            running.update(block)
+        return running.hexdigest()
+
+    for batch in batches:
+        paths = batch["target"].to_pylist()
+        sized = batch.append_column("byte_count", pa.array(map(folder.size, paths), pa.int64()))
+        yield sized.append_column("content_md5", pa.array(map(digest, paths), batch["target"].type))
+
+
+def measure_byte_order_marks(
+    uri: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``bytes`` of the byte order mark that each row's ``target`` starts with, if any."""
+    folder, size = Folder(uri), len(BOM_UTF8)
+    for batch in batches:
+        starts = [next(folder.blocks(path, size), b"") for path in batch["target"].to_pylist()]
+        marks = [size if start == BOM_UTF8 else 0 for start in starts]
+        yield batch.append_column("bytes", pa.array(marks, pa.int64()))
 
 
 def _copy(source: Folder, source_path: str, target: Folder, target_path: str) -> str:

@@ -6,12 +6,15 @@ was. A merge writes only the rows that change, and reading lays them over the la
 
     ROOT/0000000000-snapshot-64-5f2c.../   all rows, here in 64 buckets
     ROOT/0000000001-changes-0-9be1.../     rows that were added, replaced or deleted since
-    ROOT/_finished/                        an empty marker for each folder that counts
+    ROOT/_finished/                        a marker for each folder that counts
+
+A marker holds the schema, which a folder without rows cannot tell, and the batches merged so far.
 
 A table takes one writer at a time. Old folders are never deleted here; see
 :meth:`VersionedTable.superseded`.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
 from tillstone.operators.versions import greatest_per_group
-from tillstone.runtime import partitions_for
+from tillstone.runtime import buckets_for
 from tillstone.sources.external import read_bucketed, write_bucketed
 from tillstone.sources.filesystem import Files
 
@@ -68,6 +71,7 @@ class VersionedTable:
             only the batch and the changes, never the snapshot.
         compact_after: The number of merges after which :meth:`compact` runs, so that reading
             does not slow down without end.
+        partition_by: Columns whose values get folders of their own in an unbucketed snapshot.
     """
 
     def __init__(
@@ -77,6 +81,7 @@ class VersionedTable:
         keys: Sequence[str] = (),
         bucketed: bool = False,
         compact_after: int = 24,
+        partition_by: Sequence[str] = (),
     ) -> None:
         if bucketed and len(keys) != 1:
             raise ValueError("A bucketed table has exactly one key")
@@ -84,6 +89,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.bucketed = bucketed
         self.compact_after = compact_after
+        self.partition_by = partition_by
         self._files = Files(spark)
         self.root = self._files.qualified(root)
         self._opened: dict[_Version, DataFrame] = {}
@@ -96,6 +102,15 @@ class VersionedTable:
         """The plain Parquet folder of the newest snapshot, for readers outside the library."""
         return self._folder(self._require_live()[0])
 
+    def folders(self) -> list[str]:
+        """Every folder that has been written, whether or not it counts."""
+        return [self._folder(version) for version in self._list(self.root)]
+
+    def merged_batches(self) -> list[str]:
+        """The ``batch_id`` of every merge since the table was last replaced, in ascending order."""
+        live = self._live()
+        return self._marker(live[-1]).get("batches", []) if live else []
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before`` was written."""
         snapshot, changes = self._parts(before)
@@ -120,23 +135,27 @@ class VersionedTable:
 
         ``audit`` sees the stored rows first. If it raises, the table stays as it was.
         """
-        return self._write_snapshot(rows, self._next_number(), audit)
+        return self._write_snapshot(rows, self._next_number(), [], audit)
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, version: int | None = None, batch_id: str | None = None
+    ) -> None:
         """Insert or replace rows by key, and delete those whose ``_deleted`` column is true.
 
         ``changes`` has at most one row per key. A stream passes its epoch as ``version``: when
-        an epoch is repeated after a stop, the two writes count as one.
+        an epoch is repeated after a stop, the two writes count as one. ``batch_id`` joins the
+        :meth:`merged_batches` at the very moment when the changes come to count.
         """
         following = self._next_number()
         number = following if version is None else version
         if number < following - 1:
             raise TillstoneError(f"{self.root} is past version {number}; was a checkpoint lost?")
+        batches = sorted({*self.merged_batches(), batch_id} - {None})
         if not self.exists(before=number):
-            self._write_snapshot(_surviving(changes), number)
+            self._write_snapshot(_surviving(changes), number, batches)
             return
         numbered = changes.withColumn(_VERSION, F.lit(number).cast("bigint"))
-        self._write_changes(numbered, number, _CHANGES)
+        self._write_changes(numbered, number, _CHANGES, batches)
         if len(self._live()) > self.compact_after:
             self.compact()
 
@@ -151,12 +170,12 @@ class VersionedTable:
             return
         snapshot_bytes, *merged_bytes = (self._files.size(self._folder(part)) for part in live)
         if sum(merged_bytes) >= _REWRITE_SHARE * snapshot_bytes:
-            self._write_snapshot(self.read(), live[-1].number)
+            self._write_snapshot(self.read(), live[-1].number, self.merged_batches())
             return
         _, changes = self._parts()
         if self.keys:
             changes = greatest_per_group(changes, self.keys, [_VERSION])
-        self._write_changes(changes, live[-1].number, _FOLDED)
+        self._write_changes(changes, live[-1].number, _FOLDED, self.merged_batches())
 
     def superseded(self) -> list[str]:
         """Folders that neither the present state nor the one before needs, safe to expire."""
@@ -165,30 +184,30 @@ class VersionedTable:
         older = (version for version in self._list(self.root) if version.number < newest)
         return [self._folder(version) for version in older if version not in needed]
 
-    def _write_changes(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write_changes(self, rows: DataFrame, number: int, kind: str, batches: list[str]) -> None:
         version = _Version(number, kind, 0, uuid4().hex)
         rows.write.parquet(self._folder(version))
-        self._finish(version)
+        self._finish(version, rows.schema, batches)
 
     def _write_snapshot(
-        self, rows: DataFrame, number: int, audit: Audit | None = None
+        self, rows: DataFrame, number: int, batches: list[str], audit: Audit | None = None
     ) -> DataFrame:
-        buckets = partitions_for(rows) if self.bucketed else 0
+        buckets = buckets_for(rows) if self.bucketed else 0
         version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
         if buckets:
             write_bucketed(rows, self._folder(version), self.keys[0], buckets)
         else:
-            rows.write.parquet(self._folder(version))
+            rows.write.partitionBy(*self.partition_by).parquet(self._folder(version))
         stored = self._open_snapshot(version, rows.schema)
         if audit:
             audit(stored)
-        self._finish(version)
+        self._finish(version, stored.schema, batches)
         return stored
 
     def _open_snapshot(self, version: _Version, schema: StructType | None = None) -> DataFrame:
         if version not in self._opened:
             folder = self._folder(version)
-            schema = schema or self.spark.read.parquet(folder).schema
+            schema = schema or self._schema(version)
             if version.buckets and self.keys:
                 rows = read_bucketed(self.spark, schema, folder, self.keys[0], version.buckets)
             else:
@@ -217,8 +236,18 @@ class VersionedTable:
     def _folder(self, version: _Version) -> str:
         return f"{self.root}/{version.name}"
 
-    def _finish(self, version: _Version) -> None:
-        self._files.create(f"{self.root}/_finished/{version.name}")
+    def _finish(self, version: _Version, schema: StructType, batches: list[str]) -> None:
+        marker = json.dumps({"schema": schema.jsonValue(), "batches": batches})
+        self._files.create(f"{self.root}/_finished/{version.name}", marker)
+
+    def _marker(self, version: _Version) -> dict:
+        return json.loads(self._files.read(f"{self.root}/_finished/{version.name}") or "{}")
+
+    def _schema(self, version: _Version) -> StructType:
+        """Tables from version 0.1 have empty markers, and their files are asked instead."""
+        if recorded := self._marker(version).get("schema"):
+            return StructType.fromJson(recorded)
+        return self.spark.read.parquet(self._folder(version)).schema
 
     def _list(self, folder: str) -> list[_Version]:
         return [_Version.parse(name) for name in self._files.names(folder) if name[0].isdigit()]

@@ -2,9 +2,12 @@
 
 import hashlib
 import re
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
@@ -13,10 +16,14 @@ from tillstone.operators.star import staging_rules
 from tillstone.sources.external import create_external_table, quoted
 from tillstone.sources.filesystem import Files
 from tillstone.sources.layers import ParquetLayer
+from tillstone.sources.rewriting import Rewriter
+from tillstone.sources.stages import Stages
 from tillstone.sources.versioned import VersionedTable
 
 LAYERS = ("raw", "staging", "marts")
 
+_WITHDRAWN = "_withdrawn"
+
 
 class Warehouse:
     """The namespaces ``NAME_raw``, ``NAME_staging`` and ``NAME_marts``, stored under ``root``.
@@ -26,6 +33,10 @@ class Warehouse:
 
     Args:
         name: The prefix of the namespaces. By default it is derived from ``root``.
+
+    Attributes:
+        stages: The named folders that files are loaded from.
+        erased: The customers whose details raw never stores again.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
@@ -35,8 +46,15 @@ class Warehouse:
         self.name = name or f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"Not a usable namespace prefix: {self.name!r}")
+        self.stages = Stages(spark, f"{self.root}/stages")
+        self.erased = VersionedTable(spark, f"{self.root}/erased_customers")
         self._raw = self._raw_layer(self._raw_generation())
 
+    @property
+    def archive(self) -> ParquetLayer:
+        """The rows that have expired from the raw tables."""
+        return self._archive_of(self._raw)
+
     def raw_name(self, feed: Feed) -> str:
         return f"{self.name}_raw.raw_{feed.name}"
 
@@ -60,8 +78,9 @@ class Warehouse:
         """Create what is missing of the namespaces and raw tables, and name the stored marts."""
         self.create_namespaces()
         for feed in FEEDS:
+            Rewriter(self._raw, feed, self.archive).recover()
             self._register_raw(feed)
-            mart = self._mart(feed)
+            mart = self.mart(feed)
             if mart.exists():
                 self._point(self.mart_name(feed), mart.read().schema, mart.location())
         return self
@@ -94,16 +113,51 @@ class Warehouse:
         Batches named in ``replacing`` are replaced even if ``rows`` has none of them.
         """
         written = self._raw.write(feed, rows, replacing)
-        if written.batch_ids:
-            partitions = " ".join(f"PARTITION (batch_id = {quoted(b)})" for b in written.batch_ids)
-            self.spark.sql(f"ALTER TABLE {self.raw_name(feed)} ADD IF NOT EXISTS {partitions}")
+        self._add_partitions(feed, written.batch_ids)
         return written.rows
 
+    def append_raw(self, feed: Feed, rows: DataFrame, batch_ids: Collection[str]) -> Counter[str]:
+        """Add the rows of ``batch_ids`` to a raw table, and return how many each batch got."""
+        added = self._raw.append(feed, rows, batch_ids)
+        self._add_partitions(feed, added)
+        return added
+
+    def ever_loaded(self, feed: Feed, batch_ids: Collection[str]) -> DataFrame:
+        """These batches' rows, whether they are still in the raw table or in the archive."""
+        kept = self.read_raw(feed).where(F.col("batch_id").isin(*batch_ids))
+        return kept.unionByName(self.archive.read(feed, batch_ids))
+
+    def file_ledger(self, feed: Feed) -> VersionedTable:
+        """The log of the files that a raw table has taken since it was last reset."""
+        return VersionedTable(self.spark, f"{self._raw.root}/loaded_files/{feed.name}")
+
+    @contextmanager
+    def rewriting(self, feed: Feed) -> Iterator[Rewriter]:
+        """Lend a rewriter for a raw table, and let the catalog see what it has done."""
+        rewriter = Rewriter(self._raw, feed, self.archive).recover()
+        self.spark.catalog.refreshTable(self.raw_name(feed))
+        try:
+            yield rewriter
+        finally:
+            self.spark.catalog.refreshTable(self.raw_name(feed))
+
+    def unlisted_copies(self, feed: Feed) -> Iterator[Rewriter]:
+        """Rewriters for the raw rows that no table shows: those archived, and those before resets."""
+        for layer in map(self._raw_layer, range(1, self._raw_generation() + 1)):
+            if layer.root != self._raw.root:
+                yield Rewriter(layer, feed, self._archive_of(layer)).recover()
+            yield Rewriter(self._archive_of(layer), feed).recover()
+
     def clear_raw(self, feed: Feed, batch_id: str) -> None:
         """Take a batch's rows out of a raw table. It still counts as loaded, and so stays out."""
         self._raw.clear(feed, batch_id)
+        self._files.create(f"{self._raw.folder(feed, batch_id)}/{_WITHDRAWN}")
         self.spark.catalog.refreshTable(self.raw_name(feed))
 
+    def is_withdrawn(self, feed: Feed, batch_id: str) -> bool:
+        """Whether :meth:`clear_raw` has emptied a batch, and it has not been replaced since."""
+        return self._files.exists(f"{self._raw.folder(feed, batch_id)}/{_WITHDRAWN}")
+
     def publish_staging(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         """Define a feed's staging view over its raw table, or over one batch of it."""
         select_list, condition = staging_rules(feed, feed.clean_schema.names)
@@ -120,7 +174,7 @@ class Warehouse:
 
     def publish_mart(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Rebuild a mart in full. Its name moves to the new rows once they are all stored."""
-        mart = self._mart(feed)
+        mart = self.mart(feed)
         self._point(self.mart_name(feed), mart.replace(rows).schema, mart.location())
         return self.read_mart(feed)
 
@@ -129,7 +183,8 @@ class Warehouse:
             raise TillstoneError(f"{self.mart_name(feed)} has not been built")
         return self.spark.table(self.mart_name(feed))
 
-    def _mart(self, feed: Feed) -> VersionedTable:
+    def mart(self, feed: Feed) -> VersionedTable:
+        """The stored versions behind a mart's name."""
         return VersionedTable(self.spark, f"{self.root}/marts/{feed.mart}")
 
     def _raw_generation(self) -> int:
@@ -137,7 +192,15 @@ class Warehouse:
         return max(map(int, filter(str.isdigit, names)), default=1)
 
     def _raw_layer(self, generation: int) -> ParquetLayer:
-        return ParquetLayer(self.spark, f"{self.root}/raw/{generation}")
+        return ParquetLayer(self.spark, f"{self.root}/raw/{generation}", self.erased)
+
+    def _archive_of(self, raw: ParquetLayer) -> ParquetLayer:
+        return ParquetLayer(self.spark, f"{raw.root}/archive", self.erased)
+
+    def _add_partitions(self, feed: Feed, batch_ids: Collection[str]) -> None:
+        if batch_ids:
+            partitions = " ".join(f"PARTITION (batch_id = {quoted(b)})" for b in batch_ids)
+            self.spark.sql(f"ALTER TABLE {self.raw_name(feed)} ADD IF NOT EXISTS {partitions}")
 
     def _register_raw(self, feed: Feed) -> None:
         folder = self._raw.folder(feed)

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstone.errors import RefusedFileError, TillstoneError
-from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
-from tillstone.functions.clock import batch_id_of, in_utc
+from tillstone.feeds import ALL_COLUMNS, FEEDS, Feed
+from tillstone.functions.clock import batch_id_of, in_utc, is_batch_id, require_batch_id
+from tillstone.functions.paths import BATCH_PREFIX, batch_in_path, decoded
+from tillstone.operators.batches import side_by_side
 from tillstone.operators.joins import lookup
-from tillstone.runtime import local_table, union_all
+from tillstone.runtime import local_table
 from tillstone.scratch import materialize
 from tillstone.sources.csv_files import read_feed, write_feed
 from tillstone.sources.filesystem import FILE_STREAM_OPTIONS, Files
-from tillstone.sources.layers import BATCH_PREFIX, BINARY_FILE_SCHEMA
+from tillstone.sources.layers import BINARY_FILE_SCHEMA
 
 _FEED_NAMES = "|".join(feed.name for feed in FEEDS)
 _FEED_OF_PATH = rf"\A({_FEED_NAMES})(/|\.csv\z)"
-_BATCH_OF_PATH = f"/{BATCH_PREFIX}([^/]+)/"
 
 
 class WatchedFolder:
@@ -40,6 +41,7 @@ class WatchedFolder:
 
     def drop(self, batch_id: str, feeds: Mapping[Feed, DataFrame]) -> None:
         """Write rows of the bronze schemas as a new batch, the way the shop would."""
+        require_batch_id(batch_id)
         folders = {feed: f"{self.root}/{feed.name}/{BATCH_PREFIX}{batch_id}" for feed in feeds}
         if any(map(self.files.exists, folders.values())):
             raise RefusedFileError(f"Batch {batch_id} has already been dropped")
@@ -47,40 +49,36 @@ class WatchedFolder:
             write_feed(rows, folders[feed], feed)
 
     def list_files(self) -> DataFrame:
-        """The feeds' files: entity, batch, name and path below the root. None is opened."""
+        """The feeds' files: entity, batch, path below the root, size and age. None is opened."""
         if not self.files.exists(self.root):
             raise TillstoneError(f"There is no watched folder at {self.root}")
         reader = self.spark.read.option("recursiveFileLookup", True)
-        return self._describe(reader.format("binaryFile").load(self.root))
+        return self._describe(reader.format("binaryFile").load(self.root), *_file_state())
 
     def stream_files(self) -> DataFrame:
         """:meth:`list_files` as a stream that gives each file once."""
         reader = self._stream_reader().format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return self._describe(reader.load(self.root))
+        return self._describe(reader.load(self.root), *_file_state())
 
     def read(self, feed: Feed, strict: bool = False) -> DataFrame:
         """A feed's records in its bronze schema, and the ``file_name`` of each."""
         present = [name for name in self.files.names(self.root) if name in _entries(feed)]
         if not present:
             return local_table(self.spark, [], feed.bronze_schema.add("file_name", "string"))
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        records = read_feed(reader, [f"{self.root}/{name}" for name in present], feed, strict)
-        return records.withColumns({"batch_id": self._batch_id(), "file_name": _file_name()})
+        paths = [f"{self.root}/{name}" for name in present]
+        origin = {"batch_id": self._batch_id(), "file_name": _file_name()}
+        return read_feed(self.spark.read, paths, feed, origin, strict)
 
     def read_all(self) -> DataFrame:
         """The records of all feeds in one table. Columns that a feed does not have are null."""
-        records = (self.read(feed).withColumn("entity", F.lit(feed.name)) for feed in FEEDS)
-        ids = [ORDERS.id, CUSTOMERS.id, PRODUCTS.id]
-        others = [name for feed in FEEDS for name in feed.columns if name not in ids]
-        return union_all(records, fill_missing=True).select(
-            "entity", "batch_id", "file_name", *ids, *others
-        )
+        records = side_by_side({feed: self.read(feed) for feed in FEEDS})
+        return records.select("entity", "batch_id", "file_name", *ALL_COLUMNS)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """A feed's records in its bronze schema, as its files arrive."""
+        """A feed's records in its bronze schema, as the files of real batches arrive."""
         pattern = self.root + "/{" + ",".join(_entries(feed)) + "}"
-        records = read_feed(self._stream_reader(), pattern, feed)
-        return records.withColumn("batch_id", self._batch_id())
+        records = read_feed(self._stream_reader(), pattern, feed, {"batch_id": self._batch_id()})
+        return records.where(is_batch_id(F.col("batch_id")))
 
     def read_lines(self) -> DataFrame:
         """The feeds' files line by line, in the shape of the ``dropped_lines`` table.
@@ -117,7 +115,7 @@ class WatchedFolder:
             F.regexp_extract(self._encoded_path(), _FEED_OF_PATH, 1).alias("entity"),
             self._batch_id().alias("batch_id"),
             _file_name().alias("file_name"),
-            _decoded(self._encoded_path()).alias("path"),
+            decoded(self._encoded_path()).alias("path"),
             *more,
         ).where(F.col("entity") != "")
 
@@ -125,23 +123,20 @@ class WatchedFolder:
         return F.substr(F.col("_metadata.file_path"), F.lit(len(self.uri) + 2))
 
     def _batch_id(self) -> Column:
-        named = F.nullif(F.regexp_extract(self._encoded_path(), _BATCH_OF_PATH, 1), F.lit(""))
-        return F.coalesce(_decoded(named), batch_id_of(_dropped_at()))
+        return F.coalesce(batch_in_path(self._encoded_path()), batch_id_of(_dropped_at()))
 
 
 def _entries(feed: Feed) -> tuple[str, str]:
     return feed.name, f"{feed.name}.csv"
 
 
+def _file_state() -> list[Column]:
+    return [F.col("length").alias("size"), F.col("modificationTime").alias("modified_at")]
+
+
 def _file_name() -> Column:
-    return _decoded(F.col("_metadata.file_name"))
+    return decoded(F.col("_metadata.file_name"))
 
 
 def _dropped_at() -> Column:
     return in_utc(F.col("_metadata.file_modification_time"))
-
-
-def _decoded(text: Column) -> Column:
-    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -1,7 +1,7 @@
 -- The version that counts of each order in each batch, with its amount in exact money.
 SELECT
     * REPLACE (lower(trim(status, ' ')) AS status),
-    coalesce(try_cast(total_amount::VARCHAR AS DECIMAL(28, 2)), 0) AS amount
+    coalesce(try_cast(total_amount::VARCHAR AS DECIMAL(38, 2)), 0) AS amount
 FROM (
     SELECT * FROM raw_orders
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL

@@ -1,23 +1,19 @@
 """Streams that files in the watched folder set off."""
 
-import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.feeds import FEEDS, Feed
-from tillstone.functions.clock import in_utc, time_literal, utc_now
-from tillstone.operators.cleaning import clean
+from tillstone.functions.clock import utc_now
+from tillstone.operators.cleaning import to_silver
 from tillstone.plans.lakehouse import LAND, Lakehouse
 from tillstone.plans.landing import land
 from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.watched import WatchedFolder
-from tillstone.streaming.running import for_each_epoch, start
-
-logger = logging.getLogger(__name__)
+from tillstone.streaming.running import for_each_epoch
 
 
 def ingest_to_silver(
@@ -29,15 +25,19 @@ def ingest_to_silver(
 ) -> list[StreamingQuery]:
     """Clean each file into silver exactly once as it arrives, with one stream per feed.
 
-    Rows are stamped with ``run_time``, or else with the time of their epoch. The streams keep a
-    log of their files in ``silver``, so no batch job may write to the same root.
+    Rows are stamped with ``run_time``, or else with the time of their epoch. The result is plain
+    silver, which can be loaded file by file and compacted. ``checkpoints`` must be on its file
+    system.
     """
-    stamp = time_literal(run_time) if run_time else in_utc(F.current_timestamp())
 
     def ingest(feed: Feed) -> StreamingQuery:
-        rows = clean(watched.stream(feed), feed).withColumn("processed_at", stamp)
-        writer = rows.writeStream.format("parquet").option("path", silver.folder(feed))
-        return start(writer.partitionBy("batch_id"), f"{checkpoints}/{feed.name}", poll_seconds)
+        checkpoint = f"{checkpoints}/{feed.name}"
+
+        def handle(records: DataFrame, epoch: int) -> None:
+            rows = to_silver(records, feed, run_time or utc_now())
+            silver.append_once(feed, rows, staging=f"{checkpoint}/written/{epoch}")
+
+        return for_each_epoch(watched.stream(feed), handle, checkpoint, poll_seconds)
 
     return [ingest(feed) for feed in FEEDS]
 
@@ -50,14 +50,13 @@ def run_on_arrival(
 ) -> StreamingQuery:
     """Land files as they arrive, and take each batch that they complete or extend to the marts.
 
-    A file that would overwrite a landed one is logged and passed over. A stage that fails for good
-    ends the stream, which takes the same files up again when it is restarted.
+    A refused file, or a stage that fails for good, ends the stream before anything is published.
+    A restart takes the same files up again, and passes over those that it has refused before.
     """
 
     def handle(files: DataFrame, _epoch: int) -> None:
         landing = lake.journal.run(None, LAND, partial(land, watched, lake.bronze, files))
-        if landing.refused:
-            logger.error("Refused %d file(s), such as %s", landing.refused, landing.first_refused)
+        landing.raise_if_refused(only_new=True)
         for batch_id in reversed(landing.batch_ids):
             if batch_id not in landing.incomplete:
                 lake.run_batch(run_time or utc_now(), batch_id).raise_if_broken()

@@ -34,35 +34,35 @@ class OrderVersions(LiveTable):
         key_maps: The known customers and products, with each id once.
     """
 
-    keys = ()
-    state = STATE_PER_ORDER
+    keys = ("version_digest",)
+    bucketed = True
 
     def __init__(self, source: DataFrame, key_maps: Mapping[Feed, DataFrame], root: str) -> None:
         super().__init__(source, root)
         self.key_maps = key_maps
 
     def transform(self, source: DataFrame) -> DataFrame:
-        # dropDuplicates would send all copies of a row to one task, whereas an aggregation folds
-        # them before the shuffle. The clock stands still within an epoch, so a version is new if
-        # its first and last sightings are the same.
         signless_zeros = {name: F.col(name) + 0.0 for name in ORDERS.columns_of(Kind.NUMBER)}
-        return (
-            clean(source, ORDERS)
-            .withColumns({**signless_zeros, "seen_at": F.current_timestamp()})
-            .groupBy(*ORDERS.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-        )
+        versions = clean(source, ORDERS).withColumns(signless_zeros).select(*ORDERS.columns)
+        return versions.withColumn(*self.keys, F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
 
     def update(self, rows: DataFrame, epoch: int) -> None:
-        super().update(self._keyed(rows), epoch)
+        """The log itself says which versions have been seen, so the stream needs no state."""
+        unseen = rows.distinct()
+        if self.table.exists(before=epoch):
+            logged = self.table.rows_for(rows, before=epoch).select(*self.keys)
+            unseen = unseen.join(logged, list(self.keys), "left_anti")
+        super().update(self._keyed(unseen), epoch)
 
     def schema(self) -> StructType:
         return self._keyed(self._stream).schema
 
+    def read(self) -> DataFrame:
+        return super().read().drop(*self.keys)
+
     def _keyed(self, versions: DataFrame) -> DataFrame:
         keys = [feed.key for feed in self.key_maps]
-        return with_key(lookup_keys(versions, self.key_maps).select(*keys, *ORDERS.columns), ORDERS)
+        return with_key(lookup_keys(versions, self.key_maps).select(*keys, *versions.columns), ORDERS)
 
 
 class DailySales(LiveTable):

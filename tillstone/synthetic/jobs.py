@@ -4,6 +4,8 @@ The stand-ins keep the real ids and who ordered what, and so the real volume and
 else is invented, so they can go where names, addresses and prices must not.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -14,9 +16,12 @@ from tillstone.synthetic.mess import as_sent
 from tillstone.synthetic.shop import InventedShop
 
 
-def generate_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, data_dir: str, seed: int = 42, last_day: date = InventedShop.last_day
+) -> DataFrame:
     """Make a customer feed with invented details for every customer id in the warehouse."""
-    return InventedShop(seed).customers(key_map(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS))
+    ids = key_map(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS)
+    return InventedShop(seed, last_day, last_day).customers(ids)
 
 
 def generate_products(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -24,10 +29,16 @@ def generate_products(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     return InventedShop(seed).products(key_map(read_raw(spark, data_dir, PRODUCTS), PRODUCTS))
 
 
-def generate_orders(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def generate_orders(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    first_day: date = InventedShop.first_day,
+    last_day: date = InventedShop.last_day,
+) -> DataFrame:
     """Make an order feed with invented dates and amounts for every current order's three ids."""
     ids = current_rows(read_raw(spark, data_dir, ORDERS), ORDERS, CUSTOMERS.id, PRODUCTS.id)
-    return InventedShop(seed).orders(ids)
+    return InventedShop(seed, first_day, last_day).orders(ids)
 
 
 def inject_mess(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

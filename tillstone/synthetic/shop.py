@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.errors import TillstoneError
 from tillstone.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillstone.synthetic.draws import Draws
 from tillstone.synthetic.mess import as_sent, messy_date, sometimes_null
@@ -58,6 +59,10 @@ class InventedShop:
     first_day: date = date(2024, 1, 1)
     last_day: date = date(2024, 12, 31)
 
+    def __post_init__(self) -> None:
+        if self.first_day > self.last_day:
+            raise TillstoneError(f"The first day, {self.first_day}, is after the last")
+
     def feeds(
         self, spark: SparkSession, customers: int = 500, products: int = 100, orders: int = 5000
     ) -> dict[Feed, DataFrame]:
