@@ -2,6 +2,8 @@
 
 import random
 import re
+import string
+from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -15,9 +17,9 @@ from tillstone.llm import jobs, randomness
 from tillstone.llm.secret_scan import BASE_KINDS, RULES, find_secrets, scan
 from tillstone.llm.spans import apply_rules
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = ["TOKEN", "api_key", "\u017fecret", *"=:\"' é\n", "AKIA", "0123456", "abcdef", "XYZ"]
-KEY = "q7Zk2LmP0xVd9RtB4nWc8HsJ1yFg6AeU"
+KEY = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=32))
 
 
 def plain_spans(text):
@@ -79,18 +81,19 @@ def test_keys_are_found_among_names_by_benjamini_hochberg(spark):
         for _ in range(300)
     ]
     docs = numbered(spark, [f"use {token} here" for token in keys + names])
-    flagged = {
-        row.doc_id for row in find_secrets(docs).collect() if "random" in (s.kind for s in row.spans)
-    }
+    found = find_secrets(docs).where("array_contains(spans.kind, 'random')")
+    flagged = {row.doc_id for row in found.collect()}
     assert sum(doc_id < len(keys) for doc_id in flagged) >= 0.9 * len(keys)
     assert sum(doc_id >= len(keys) for doc_id in flagged) <= 0.05 * len(flagged)
 
-    tested = [(row.doc_id, token) for row in scan(docs).collect() for token in row.tokens]
+    bands = defaultdict(list)
+    for row in scan(docs).collect():
+        for token in row.tokens:
+            bands[(token.end - token.start).bit_length()].append((token.p_value, row.doc_id))
 
     def discoveries(rate):
         chosen = set()
-        for band in {(token.end - token.start).bit_length() for _, token in tested}:
-            own = sorted((t.p_value, n) for n, t in tested if (t.end - t.start).bit_length() == band)
+        for own in map(sorted, bands.values()):
             ranks = [rank for rank, (p, _) in enumerate(own, 1) if p <= rate * rank / len(own)]
             chosen.update(doc_id for _, doc_id in own[: max(ranks, default=0)])
         return chosen
@@ -101,7 +104,8 @@ def test_keys_are_found_among_names_by_benjamini_hochberg(spark):
 
 def test_odd_rows(spark):
     url = f"https://example.com/some/long/and/quite/ordinary/path/to/{KEY}"
-    rows = [(1, None), (2, ""), (None, f"🙂 {KEY}"), *[(3, url)] * 2, (4, "z" * 1_000_000 + f" {KEY}")]
+    rows = [(1, None), (2, ""), (None, f"🙂 {KEY}"), *[(3, url)] * 2]
+    rows.append((4, "z" * 1_000_000 + f" {KEY}"))
     assert sorted(find_secrets(documents(spark, rows)).collect(), key=str) == [
         (1, []),
         (2, []),

@@ -12,8 +12,9 @@ of their length. A small p-value thus needs a string that both looks random and
 
 import string
 from collections import Counter
-from itertools import pairwise
-from math import cbrt, erfc, sqrt
+from itertools import accumulate, pairwise
+from math import cbrt, exp, sqrt
+from operator import mul
 from typing import NamedTuple
 
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
@@ -22,6 +23,7 @@ _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_up
 _CLEARLY_NOT_RANDOM = 25.7
 # What each symbol of a structured string is taken to add to that sum, at least.
 _STRUCTURE_PER_SYMBOL = 1.2
+_TERMS = 64
 
 
 class Encoding:
@@ -78,11 +80,20 @@ def run_battery(token: str, encoding: Encoding) -> Scores:
 
 
 def p_value(scores: Scores, length: int) -> float:
-    """A bound on the chance that a structured string of this length looks as random as this."""
+    """The chance that a structured string of this length looks as random as this, or more.
+
+    Its squared scores add up to a noncentral chi-squared value. With four degrees of freedom, that
+    distribution function is the chance that one Poisson count exceeds another by two or more.
+    """
     departure = sum(score**2 for score in scores)
     if departure > _CLEARLY_NOT_RANDOM:
         return 1.0
-    return erfc((sqrt(length * _STRUCTURE_PER_SYMBOL) - sqrt(departure)) / sqrt(2)) / 2
+    at_most = accumulate(_poisson(length * _STRUCTURE_PER_SYMBOL / 2))
+    return sum(map(mul, _poisson(departure / 2)[2:], at_most))
+
+
+def _poisson(mean: float) -> list[float]:
+    return list(accumulate((mean / count for count in range(1, _TERMS)), mul, initial=exp(-mean)))
 
 
 def _uniformity(token: str, encoding: Encoding) -> tuple[float, float]:

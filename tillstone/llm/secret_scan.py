@@ -36,7 +36,6 @@ RULES = (
 BASE_KINDS = tuple(rule.kind for rule in RULES)
 RANDOM = "random"
 
-_TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
 _SCANNED = (
     f"doc_id bigint, spans {SPANS}, "
     "tokens array<struct<start: bigint, end: bigint, encoding: string, p_value: double>>"
@@ -48,8 +47,8 @@ _LEAST_P_VALUE = 1e-30
 def scan(docs: DataFrame, min_length: int = 20) -> DataFrame:
     """Each row's ``spans`` of the known forms, and its ``tokens`` with encodings and p-values.
 
-    A token is a run of ``min_length`` or more base64 symbols. One that is not random as a whole,
-    such as a path or a prefixed key, is tested again in its alphanumeric parts.
+    A token is a run of ``min_length`` or more base64 symbols. One that is not random throughout,
+    such as a key with a prefix or at the end of a path, is tested in its long alphanumeric parts.
     """
     if min_length < 3:
         raise ValueError("The tests need tokens of at least three symbols")
@@ -87,7 +86,8 @@ def _band(token: Column) -> Column:
 
 def _level(token: Column) -> Column:
     """The p-value on a logarithmic scale, rounded towards 1 so that the procedure stays valid."""
-    return F.floor(-F.log10(F.greatest(token["p_value"], F.lit(_LEAST_P_VALUE))) * _LEVELS_PER_DECADE)
+    decades = -F.log10(F.greatest(token["p_value"], F.lit(_LEAST_P_VALUE)))
+    return F.floor(decades * _LEVELS_PER_DECADE)
 
 
 def _cutoff_levels(tokens: DataFrame, rate: float) -> dict[int, int]:
@@ -101,27 +101,34 @@ def _cutoff_levels(tokens: DataFrame, rate: float) -> dict[int, int]:
 
 
 def _scan(min_length: int, batches: Batches) -> Iterator[Columns]:
-    patterns = [re.compile(f"{symbol}{{{min_length},}}") for symbol in (_TOKEN_SYMBOL, "[A-Za-z0-9]")]
+    pattern = f"[A-Za-z0-9+/_-]{{{min_length},}}"
     for batch in text_slices(batches):
         tokens = [[] for _ in range(batch.num_rows)]
-        for row, text in texts_holding(batch["text"], patterns[0].pattern):
-            tokens[row] = list(_test_tokens(text, *patterns))
+        for row, text in texts_holding(batch["text"], pattern):
+            for token in re.finditer(pattern, text):
+                tokens[row] += _test_whole_or_in_parts(token[0], token.start(), min_length)
         spans = apply_rules(RULES, batch["text"])
         yield {"doc_id": batch["doc_id"], "spans": spans, "tokens": tokens}
 
 
-def _test_tokens(text: str, tokens: re.Pattern, parts: re.Pattern) -> Iterator[dict]:
-    for token in tokens.finditer(text):
-        yield (whole := _test(token))
-        if whole["p_value"] == 1 and not token[0].isalnum():
-            yield from map(_test, parts.finditer(text, *token.span()))
+def _test_whole_or_in_parts(token: str, start: int, min_length: int) -> list[dict]:
+    whole, parts = _test(token, start), list(re.finditer("[A-Za-z0-9]+", token))
+    long_parts = [part for part in parts if min_length <= len(part[0]) < len(token)]
+    if not long_parts:
+        return [whole]
+    # A long key can make the whole look random although the rest is plainly a path.
+    rest = "".join(part[0] for part in parts if len(part[0]) < min_length)
+    rest_is_structured = len(rest) >= min_length and _test(rest, start)["p_value"] == 1
+    if whole["p_value"] < 1 and not rest_is_structured:
+        return [whole]
+    return [_test(part[0], start + part.start()) for part in long_parts]
 
 
-def _test(token: re.Match) -> dict:
-    encoding = infer_encoding(token[0])
+def _test(token: str, start: int) -> dict:
+    encoding = infer_encoding(token)
     return {
-        "start": token.start(),
-        "end": token.end(),
+        "start": start,
+        "end": start + len(token),
         "encoding": encoding and encoding.name,
-        "p_value": p_value(run_battery(token[0], encoding), len(token[0])) if encoding else 1.0,
+        "p_value": p_value(run_battery(token, encoding), len(token)) if encoding else 1.0,
     }
