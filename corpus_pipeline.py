@@ -44,10 +44,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``, with all rows of their id, null or not.
 
-    Null and empty texts stay.
+    What line dedup has left of an item counts as well. Null and empty texts stay.
     """
-    matches = decontamination.find_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, matches)
+    items = decontamination.with_fragments(read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, decontamination.find_matches(docs, items))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,6 +57,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tokenizer
     }
 
 
+def test_a_leak_is_caught_after_line_dedup_has_cut_out_its_middle(spark, tmp_path):
+    item = "\n".join(["one two three four five", prose(99, words=30), "six seven eight nine"])
+    items = spark.createDataFrame([(1, item), (2, None)], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [f"{prose(n)} {item} {prose(-n - 9)}" for n in range(3)] + ["one two three four five"]
+    docs = documents(spark, [(n, text, "en", "web", 0) for n, text in enumerate(texts)], MORE)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_benchmark_leaks):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert [row.doc_id for row in docs.collect()] == [3]
+
+
 @pytest.mark.parametrize("size", [0, 3])
 def test_whole_run(spark, tmp_path, size):
     rows = [(n, prose(n), "en", "web", 0) for n in range(size)]

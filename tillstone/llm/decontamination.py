@@ -28,7 +28,8 @@ from tillstone.operators.ordering import running_totals
 from tillstone.runtime import union_all
 from tillstone.scratch import materialize
 
-MATCHES = "doc_id bigint, item_id bigint, distance bigint, item_words bigint, end_word bigint"
+_MATCH_COLUMNS = ("doc_id", "item_id", "distance", "item_words", "end_word")
+MATCHES = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
 
 _ANCHOR_WORDS = 3
 _ITEM_OVERHEAD_BYTES = 16
@@ -72,6 +73,22 @@ def find_matches(
     return union_all(passes)
 
 
+def with_fragments(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under the same ids what is left of them when lines are cut out.
+
+    Line dedup takes the inner lines of an item that has leaked into several documents, and leaves
+    its two ends side by side. So each line is searched too, and so are the first and last together,
+    if they have ``min_words`` words.
+    """
+    lines = F.split("text", "\n")
+    ends = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
+    fragments = benchmark.where(F.size(lines) > 1).select(
+        "item_id", F.explode(F.array_append(lines, ends)).alias("text")
+    )
+    is_telling = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words
+    return benchmark.select("item_id", "text").union(fragments.where(is_telling))
+
+
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a match, with all their columns.
 
@@ -199,4 +216,4 @@ def _search(
             for match in index.matches(words_of(text))
         ]
         if found:
-            yield dict(zip(("doc_id", "item_id", "distance", "item_words", "end_word"), zip(*found)))
+            yield dict(zip(_MATCH_COLUMNS, zip(*found)))
