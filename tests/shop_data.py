@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,6 +114,14 @@ def drop_batch(watched: Path, batch_id: str, *order_ids: str) -> None:
     drop_file(watched, ORDERS, batch_id, *records)
 
 
+def add_parquet(root: Path, feed: Feed, batch_id: str, *ids: str | None, name: str = "") -> Path:
+    """Add a Parquet file that holds only ids to a batch of a layer."""
+    path = root / feed.name / f"batch_id={batch_id}" / (name or f"{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({feed.id: pa.array(ids, pa.string())}), path)
+    return path
+
+
 def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     """All seven tables, full of nulls, ties, repeats, hot keys and values at the edges."""
     rng = random.Random(seed)

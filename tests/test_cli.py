@@ -51,3 +51,20 @@ def test_a_job_takes_its_settings_and_saves_its_result(run, spark, small_dir, tm
     assert run("job", "stock_cover", small_dir, "report_day=2024-06-30", "--save", result)[0] == 0
     latest = spark.read.parquet(str(result)).selectExpr("string(max(last_sale_date))").first()[0]
     assert latest == "2024-06-30"
+
+
+def test_one_upload_through_a_stage_and_the_upkeep_commands(run, spark, tmp_path):
+    watched, root, name = tmp_path / "watched", tmp_path / "lake", ("--name", "kept_shop")
+    days = "--first-day", "2030-05-01", "--last-day", "2030-05-01"
+    for batch_id in (B1, B2):
+        assert run("generate", watched, "--batch", batch_id, "--orders", 40, *days)[0] == 0
+    assert run("land", watched, root, *name, "--batch", "today")[0] == FAILED and not root.exists()
+    assert run("land", watched, root, *name, "--batch", B1)[0] == 0
+    assert "2030-05-01|2030-05-01" in run("refine", root, *name)[1]
+    assert run("compact", root / "silver")[0] == 0
+    assert run("load", root, *name, "--stage", "cleaned")[0] == FAILED
+    assert B1 in run("stage", root, "cleaned", *name, "--location", root / "silver")[1]
+    assert " 80|" in run("load", root, *name, "--stage", "cleaned")[1]
+    assert "Archived 40 row(s) of orders" in run("expire", root, B2, *name)[1]
+    spark.sql("SELECT 'CUST_0007' AS customer_id").write.parquet(str(tmp_path / "ids"))
+    assert "Erased 2 row(s) in silver" in run("erase", root, tmp_path / "ids", *name)[1]

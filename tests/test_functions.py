@@ -91,9 +91,16 @@ def test_money_rounds_the_shortest_form_away_from_zero(apply):
     assert apply(money, expected, "double") == expected
 
 
+def test_no_finite_amount_becomes_null(apply):
+    assert apply(money, [1e26, -1e35], "double") == {1e26: 10**26, -1e35: -(10**35)}
+    with pytest.raises(Exception, match="Too large for exact arithmetic"):
+        apply(money, [1e36], "double")
+
+
 def test_line_totals_equal_exact_decimal_arithmetic(spark):
     rng = random.Random(1)
     cases = [(3, 0.0016666666666666666), (3, 0.335), (-1, 0.005), (2**31 - 1, 1234567.895)]
+    cases += [(7, 1.5e26), (-(2**31), 1e26)]
     cases += [(rng.randint(-5, 500), rng.random() * 10 ** rng.randint(-3, 14)) for _ in range(500)]
     rows = local_table(spark, cases, "quantity int, price double")
     totals = rows.select(line_total(F.col("quantity"), F.col("price"))).toArrow()[0].to_pylist()

@@ -96,11 +96,14 @@ def test_an_incomplete_batch_fails_before_anything_is_written(lake, watched, tmp
 @pytest.mark.parametrize(
     ("sound", "broken"), [(",4,", ",four,"), (",4,", ","), ("Price", "Cost"), (",Supplier", "")]
 )
-def test_a_strict_run_names_the_refused_file_and_does_not_retry(lake, tmp_path, sound, broken):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_strict_run_names_the_refused_file_and_does_not_retry(
+    lake, tmp_path, sound, broken, multiline
+):
     drop_batch(tmp_path / "bronze", B1, "O1")
     path = drop_file(tmp_path / "bronze", PRODUCTS, B1, "P2,Top,Toys,5,4,Zed", name="faulty.csv")
     path.write_text(path.read_text().replace(sound, broken))
-    lake.bronze.strict = True
+    lake.bronze.strict, lake.bronze.multiline = True, multiline
     error = lake.run_batch(RUN_TIME, B1).failure.error
     assert error.startswith("RefusedFileError") and "faulty.csv" in error
     assert lake.journal.events().count() == 1

@@ -7,7 +7,8 @@ import pytest
 from tests.compare import rows_of
 from tests.shop_data import B1, INF, NAN, order, write_tables
 from tillstone.defaults import REPORT_DAY, TRAINING_CUTOFF
-from tillstone.learning import jobs
+from tillstone.learning import categories, jobs
+from tillstone.runtime import local_table
 
 EARLIER, LATER = date(2024, 5, 1), date(2024, 11, 1)
 IGNORED_ORDERS = [order(None, order_date=EARLIER), order("no buyer", customer_id=None)]
@@ -109,3 +110,46 @@ def test_categories_follow_the_telling_word(spark, tables, words):
     assert {split for _, _, split, _ in rows} == {"train", "test", "unlabelled"}
     for product_id, _, _, predicted in rows:
         assert predicted in words and product_id.startswith((predicted, "nameless"))
+
+
+def test_two_tight_groups_of_distinct_buyers_still_give_five_segments(spark, tables):
+    orders = []
+    for member in range(60):
+        amount = 100.0 ** (2 + member % 2) + member / 100
+        orders += purchases(f"buyer {member}", [EARLIER], total_amount=amount)
+    segments = {row[-1] for row in rows_of(jobs.customer_segments(spark, tables(orders)))}
+    assert segments == set(range(5))
+
+
+def test_the_rarest_of_many_payment_methods_has_an_effect(spark, tables):
+    def paid(method, number, **values):
+        return order(f"{method} {number}", customer_id=str(number), payment_method=method, **values)
+
+    settled = {"order_date": EARLIER, "status": "delivered"}
+    history = [paid(f"method {n % 70}", n, **settled) for n in range(700)]
+    history += [paid("rare", -n, order_date=EARLIER, status="cancelled") for n in range(1, 9)]
+    scored = [paid(method, "new", order_date=LATER) for method in ("rare", "unseen")]
+    result = jobs.cancellation_risk(spark, tables(history + scored))
+    risk = dict(rows_of(result.drop("was_cancelled")))
+    assert risk["unseen new"] < 0.05 and risk["rare new"] > 0.3
+
+
+def test_a_customers_least_favourite_category_counts_too(spark, tables):
+    owned = {"broad": [f"{shelf}{n}" for shelf in "abc" for n in range(2)] + ["d0"], "odd": ["d1"]}
+    owned |= {f"crowd {n}": [f"x{n}" for n in range(12)] for n in range(3)}
+    bought = [(buyer, product) for buyer in owned for product in owned[buyer]]
+    products = [{"product_id": product, "category": product[0]} for _, product in bought]
+    orders = [order(f"{b} {p}", customer_id=b, product_id=p, order_date=EARLIER) for b, p in bought]
+    offers = jobs.product_recommendations(spark, tables(orders, products))
+    assert ("broad", 1, "d1") in rows_of(offers.drop("score"))
+
+
+def test_a_word_that_was_seen_once_decides_the_category(spark):
+    known = [(f"thing{n} thing{n + 1}", "Common") for n in range(500)] + [("Zither", "Rare")]
+    labelled = local_table(spark, known, "product_name string, category string")
+    names = local_table(spark, zip(["old zither", "unheard of", None]), "product_name string")
+    assert dict(categories.predict(categories.train(labelled), names).collect()) == {
+        "old zither": "Rare",
+        "unheard of": "Common",
+        None: "Common",
+    }

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import ask, assert_same_rows, fingerprint, rows_of
-from tests.shop_data import B1, B2, B3, order, raw_frame
+from tests.shop_data import B1, B2, B3, order, raw_frame, write_tables
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import UnknownBatchError
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS
@@ -13,6 +13,7 @@ from tillstone.operators.star import key_map
 from tillstone.operators.versions import current_rows
 from tillstone.quality.jobs import quarantine_bad_orders
 from tillstone.quality.orders import OrderGate
+from tillstone.sources.tables import read_all_raw
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
@@ -139,3 +140,50 @@ def test_published_and_quarantined_orders_add_up_to_the_input(spark, awkward_dir
     published = OrderGate(spark, str(tmp_path / "gated_orders")).fact().count()
     assert held and published
     assert [(held + published,)] == ask(awkward_dir, "SELECT count(*) FROM raw_orders")
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (jobs.upsert_dim_customers, CUSTOMERS),
+        (jobs.sync_dim_products, PRODUCTS),
+        (jobs.upsert_fact_orders, ORDERS),
+    ],
+)
+def test_a_table_that_starts_empty_takes_each_batch_once(spark, tmp_path, job, feed):
+    output, landed = tmp_path / "output", []
+
+    def merged_ids():
+        data_dir = write_tables(tmp_path, **{f"bronze_{feed.name}": landed})
+        return [row[0] for row in rows_of(job(spark, data_dir, str(output)).select(feed.id))]
+
+    assert merged_ids() == []
+    landed.append({"customer_id": "C1", feed.id: "on time", "batch_id": B2})
+    assert merged_ids() == ["on time"]
+    stored = fingerprint(output)
+    assert merged_ids() == ["on time"] and fingerprint(output) == stored
+    landed.append({"customer_id": "C1", feed.id: "late", "batch_id": B1})
+    assert merged_ids() == ["late", "on time"]
+
+
+def test_a_late_catalogue_gives_what_it_would_have_given_in_time(spark, tmp_path):
+    def catalogue(price, *ids):
+        return raw_frame(spark, PRODUCTS, *({"product_id": id_, "price": price} for id_ in ids))
+
+    table = VersionedTable(spark, str(tmp_path), keys=["product_id"])
+    table.replace(dimensions.initial_products(catalogue(0.0, "stays", "left first", "left second")))
+    dimensions.sync_products(table, catalogue(2.0, "stays", "new"), B2)
+    dimensions.sync_products(table, catalogue(1.0, "stays", "left second", "brief"), B1)
+    assert rows_of(table.read().select("product_id", "price", "is_active", "delisted_batch")) == [
+        ("brief", 1.0, False, B2),
+        ("left first", 0.0, False, B1),
+        ("left second", 1.0, False, B2),
+        ("new", 2.0, True, None),
+        ("stays", 2.0, True, None),
+    ]
+
+
+def test_exporting_later_gives_the_same_as_exporting_with_the_build(spark, awkward_dir, tmp_path):
+    star = CurrentStar(spark, str(tmp_path))
+    at_once = rows_of(star.build_and_export(read_all_raw(spark, awkward_dir), RUN_TIME))
+    assert_same_rows(rows_of(star.export()), at_once)

@@ -14,10 +14,11 @@ from tillstone.errors import FailedChecksError
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS
 from tillstone.operators import checks, star
 from tillstone.operators.components import connected_components
-from tillstone.operators.cooccurrence import top_partners
+from tillstone.operators.cooccurrence import cheapest_unopened, top_partners
 from tillstone.operators.joins import as_of_lookup
 from tillstone.operators.ordering import explode_range, running_totals
 from tillstone.operators.versions import current_rows, flag_current
+from tillstone.quality.orders import mismatched_amounts
 from tillstone.runtime import local_table, session_settings
 from tillstone.sources.tables import read_all_raw, read_raw
 
@@ -144,7 +145,13 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
 @pytest.mark.parametrize(
     "tuning",
-    [{}, {"unopened": 0}, {"unopened": 3, "chunk_size": 4}, {"chunk_size": 7, "part_size": 40}],
+    [
+        {},
+        {"unopened": 0},
+        {"unopened": 3, "chunk_size": 4},
+        {"unopened": 12, "chunk_size": 7, "part_size": 40},
+        {"unopened": 70, "chunk_size": 7},
+    ],
     ids=str,
 )
 def test_top_partners_are_exact_however_the_work_is_cut_up(spark, tuning):
@@ -169,3 +176,29 @@ def test_top_partners_are_exact_however_the_work_is_cut_up(spark, tuning):
     contents = local_table(spark, rows + rows[:50], "basket int, item string")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
         assert_same_rows(rows_of(top_partners(contents, 5, 3, **tuning)), expected)
+
+
+def test_baskets_stay_unopened_only_where_that_is_cheaper():
+    sizes = [10_000] * 30 + [5] * 1000
+    assert cheapest_unopened(sizes, 10_000, sum(size**2 for size in sizes), 5) in range(30, 64)
+    assert cheapest_unopened([5] * 1000, 10_000, 25_000, 5) == 0
+
+
+def test_thirty_buyers_of_a_large_catalogue_are_never_opened(spark):
+    # Opening these baskets would take 27 billion steps.
+    wide = spark.range(30 * 30_000).selectExpr("id % 30 AS basket", "id DIV 30 AS item")
+    contents = wide.union(local_table(spark, [(30, 7), (30, 29_999)], wide.schema))
+    found = top_partners(contents, 3, 3).where("item IN (1, 7)").select("item", "partner", "shared")
+    expected = [(1, 0, 30), (1, 2, 30), (1, 3, 30), (7, 0, 30), (7, 1, 30), (7, 29_999, 31)]
+    assert rows_of(found) == expected
+
+
+def test_huge_amounts_are_reported_as_what_they_are(spark):
+    amounts = {"a": (1.0, 1e26), "b": (1e26, 1.0), "c": (1.0, 1e300), "right": (1e30, 2e30)}
+    rows = (order(n, quantity=2, unit_price=p, total_amount=t) for n, (p, t) in amounts.items())
+    found = mismatched_amounts(raw_frame(spark, ORDERS, *rows))
+    assert rows_of(found.select("order_id", "expected_amount", "difference", "finding")) == [
+        ("a", 2.0, 1e26, "over"),
+        ("b", 2e26, -2e26, "under"),
+        ("c", 2.0, 1e300, "over"),
+    ]

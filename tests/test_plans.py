@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import executed_plans
 from tests.shop_data import B1, B2, order, raw_frame
 from tillstone.catalog import JOBS
 from tillstone.defaults import RUN_TIME
@@ -15,7 +16,7 @@ from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillstone.operators import star
 from tillstone.operators.cleaning import to_silver
 from tillstone.operators.sales import sales
-from tillstone.runtime import session_settings
+from tillstone.runtime import buckets_for, session_settings
 from tillstone.scratch import materialize, shared_folder
 from tillstone.sources.tables import read_bronze, read_raw
 from tillstone.sources.versioned import VersionedTable
@@ -100,3 +101,22 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(TillstoneError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def shuffles_of_orders(spark, job, data_dir):
+    """How often a job shuffles whole order rows when no dimension can be broadcast."""
+    with session_settings(spark, {**WITHOUT_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: job(spark, data_dir))
+    return len(re.findall(r"\) Exchange\nInput \[\d+\]: .*shipping_city", plans))
+
+
+def test_the_current_star_shuffles_orders_for_versions_two_joins_and_buckets(spark, small_dir):
+    assert shuffles_of_orders(spark, JOBS["current_star_build"], small_dir) == 4
+
+
+def test_the_gate_shuffles_all_orders_once_and_current_ones_for_two_joins(spark, small_dir):
+    assert shuffles_of_orders(spark, JOBS["quarantine_bad_orders"], small_dir) == 3
+
+
+def test_buckets_follow_the_bytes_beyond_the_shuffle_partitions(spark):
+    assert buckets_for(spark.range(2**33)) == 1024

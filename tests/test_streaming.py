@@ -139,3 +139,33 @@ def test_arrivals_build_each_complete_batch_and_publish_the_newest(spark, tmp_pa
     ]
     loaded = lake.warehouse.read_raw(ORDERS).select("order_id")
     assert rows_of(loaded) == [("O1",), ("O1",), ("O2",)]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_current_orders, jobs.stream_daily_sales, jobs.stream_order_versions]
+)
+def test_a_stream_whose_first_epoch_has_no_keyed_row_can_restart(spark, empty_dir, tmp_path, job):
+    for table in Path(empty_dir).glob("raw_*"):
+        (tmp_path / table.name).write_bytes(table.read_bytes())
+    for order_id, rows in [(None, 0), ("O1", 1), ("O1", 1)]:
+        shop_data.add_part(tmp_path, "bronze_orders", [shop_data.order(order_id)])
+        assert job(spark, str(tmp_path), str(tmp_path / "output")).count() == rows
+
+
+def test_a_refused_file_stops_the_stream_once_before_anything_is_published(spark, tmp_path):
+    watched, lake = WatchedFolder(spark, str(tmp_path / "in")), Lakehouse(spark, str(tmp_path))
+    drop_batch(tmp_path / "in", B1, "sent again")
+    drop_file(tmp_path / "bronze", ORDERS, B1, "O1,C1")
+    with pytest.raises(StreamingQueryException, match="would overwrite"):
+        wait_for(run_on_arrival(watched, lake, RUN_TIME))
+    assert not lake.warehouse.mart(ORDERS).exists()
+    wait_for(run_on_arrival(watched, lake, RUN_TIME))
+    assert rows_of(lake.warehouse.read_mart(ORDERS).select("order_id")) == [("O1",)]
+
+
+def test_an_epoch_that_is_repeated_adds_its_rows_to_silver_once(spark, tmp_path):
+    silver = ParquetLayer(spark, str(tmp_path / "silver"))
+    rows = shop_data.raw_frame(spark, ORDERS, shop_data.order("O1"))
+    for epoch in (0, 0, 1):
+        silver.append_once(ORDERS, rows, str(tmp_path / f"epoch {epoch}"))
+    assert silver.read(ORDERS).count() == 2

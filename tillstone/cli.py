@@ -16,7 +16,11 @@ from tillstone.catalog import JOBS
 from tillstone.errors import IncompleteBatchError, TillstoneError
 from tillstone.functions.clock import batch_id_at, require_batch_id, utc_now
 from tillstone.maintenance.erasure import erase_customers
-from tillstone.maintenance.housekeeping import TARGET_FILE_BYTES, compact_and_describe, expire_history
+from tillstone.maintenance.housekeeping import (
+    TARGET_FILE_BYTES,
+    compact_and_describe,
+    expire_history,
+)
 from tillstone.operators.batches import completeness
 from tillstone.operators.checks import failed_checks
 from tillstone.plans.file_loads import load_stage
@@ -75,7 +79,7 @@ def _land(options: Namespace) -> None:
     """Copy a watched folder's files into bronze, unchanged. With --batch they form one batch."""
     batch_id = _new_batch_id(options)
     landing = land(_watched(options), _lakehouse(options).bronze, batch_id=batch_id)
-    print(f"Landed {landing.copied} file(s), skipped {landing.unchanged}, refused {landing.refused}")
+    print(f"{landing.copied} landed, {landing.unchanged} skipped, {landing.refused} refused")
     landing.raise_if_refused()
     if landing.incomplete:
         raise IncompleteBatchError(f"Feeds are still missing from {', '.join(landing.incomplete)}")
@@ -97,7 +101,7 @@ def _stage(options: Namespace) -> None:
 
 
 def _load(options: Namespace) -> None:
-    """Load the silver batches that the raw tables lack, or with --stage the files that they lack."""
+    """Load the silver batches that the raw tables lack, or with --stage the single files."""
     lake = _lakehouse(options)
     if options.reset:
         lake.warehouse.reset_raw()

@@ -21,7 +21,7 @@ from tillstone.scratch import materialize
 
 NUMERIC_FEATURES = ("log_amount", "log_quantity", "has_amount")
 
-# How much each feature's values are assumed to differ before orders are seen, as variances of log odds.
+# How much each feature's values are assumed to differ beforehand, as variances of log odds.
 TEXT_FEATURES = {"payment_method": 1.0, "category": 0.1, "customer_id": 0.5}
 
 

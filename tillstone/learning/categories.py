@@ -50,20 +50,23 @@ def predict(model: DataFrame, products: DataFrame) -> DataFrame:
     Ties go to the least text.
     """
     named = products.withColumn("_name", F.coalesce("product_name", F.lit("")))
-    words = named.select("_name", _words().alias("words")).distinct()
-    evidence = lookup(words.select("_name", F.explode("words").alias("word")), model, "word", "inner")
+    names = named.select("_name", _words().alias("words")).distinct()
+    words = names.select("_name", F.explode("words").alias("word"))
+    evidence = lookup(words, model, "word", "inner")
     known_words = evidence.groupBy("_name").agg(F.count_distinct("word").alias("known_words"))
     sums = evidence.groupBy("_name", "category", "all_products", "smoothed_words").agg(
         F.sum(F.log1p("products")).alias("evidence")
     )
-    score = F.log("all_products") + F.col("evidence") - F.col("known_words") * F.log("smoothed_words")
+    normaliser = F.col("known_words") * F.log("smoothed_words")
+    score = F.log("all_products") + F.col("evidence") - normaliser
     # Rounding hides the last digits, which depend on the order in which words are summed.
     order = [F.round(score, 9).desc(), F.asc("category")]
     best = top_per_group(sums.join(known_words, "_name"), ["_name"], order, 1, "rank")
 
-    commonest = model.orderBy(F.desc("all_products"), "category").limit(1).select("category").scalar()
+    commonest = model.orderBy(F.desc("all_products"), "category").limit(1).select("category")
     judged = lookup(named, best.select("_name", F.col("category").alias("_best")), "_name")
-    return judged.select(*products.columns, F.coalesce("_best", commonest).alias("predicted_category"))
+    predicted = F.coalesce("_best", commonest.scalar()).alias("predicted_category")
+    return judged.select(*products.columns, predicted)
 
 
 def _words() -> Column:

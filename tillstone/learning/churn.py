@@ -31,10 +31,8 @@ def buyers_at(days: DataFrame, cutoff: date, lookback_days: int = LOOKBACK_DAYS)
     """
     age = F.datediff(F.lit(cutoff), "order_date")
     recency = F.min(F.when(age > 0, age))
-    activity = [
-        coarse_log(F.count_if(age.between(1, span))).alias(name)
-        for name, span in {"log_active_lately": lookback_days // 3, "log_active": lookback_days}.items()
-    ]
+    spans = {"log_active_lately": lookback_days // 3, "log_active": lookback_days}
+    activity = [coarse_log(F.count_if(age.between(1, spans[name]))).alias(name) for name in spans]
     return (
         days.groupBy("customer_id")
         .agg(

@@ -45,7 +45,8 @@ class CurrentStar:
     def build(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
         """Rebuild all three tables. Each is published only if it passes its uniqueness checks."""
         dimensions = self._build_dimensions(raw, run_time)
-        self._publish_fact(star.with_key(star.lookup_keys(_newest(raw, ORDERS), dimensions), ORDERS))
+        orders = star.with_key(_newest(raw, ORDERS), ORDERS)
+        self._publish_fact(star.lookup_keys(orders, dimensions))
 
     def build_and_export(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
         """Like :meth:`build` and then :meth:`export`, but orders meet each dimension only once.

@@ -18,10 +18,10 @@ from tillstone.sources.warehouse import Warehouse
 def erase_customers(ids: DataFrame, silver: ParquetLayer, warehouse: Warehouse) -> dict[str, int]:
     """Erase the customers in the column ``customer_id``, and return the rows erased by layer.
 
-    The ids are first put on record, and from then on silver and raw mask them in whatever is written
-    there. Then every batch, and every stored version of the dimension, that still shows details of
-    any recorded id is rewritten. So erasing again changes nothing, or finishes a run that stopped.
-    No row goes, and bronze stays as it was received.
+    The ids are first put on record, and from then on silver and raw mask them in whatever is
+    written there. Then every batch, and every stored version of the dimension, that still shows
+    details of any recorded id is rewritten. So erasing again changes nothing, or finishes a run
+    that stopped. No row goes, and bronze stays as it was received.
     """
     listed = materialize(ids.select(CUSTOMERS.id).dropna().distinct())
     for layer in (silver, warehouse):
@@ -34,7 +34,8 @@ def erase_customers(ids: DataFrame, silver: ParquetLayer, warehouse: Warehouse)
     counts = {"silver": _erase_batches(Rewriter(silver, CUSTOMERS).recover(), erased)}
     with warehouse.rewriting(CUSTOMERS) as rewriter:
         counts["raw"] = _erase_batches(rewriter, erased)
-    counts["archive"] = sum(_erase_batches(old, erased) for old in warehouse.unlisted_copies(CUSTOMERS))
+    older = warehouse.unlisted_copies(CUSTOMERS)
+    counts["archive"] = sum(_erase_batches(rewriter, erased) for rewriter in older)
     return counts | {"mart": _erase_dimension(warehouse, erased)}
 
 

@@ -43,11 +43,13 @@ def compact(silver: ParquetLayer, target_bytes: int = TARGET_FILE_BYTES) -> dict
 def compact_and_describe(silver: ParquetLayer, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact silver, and report each batch's files before and after, and the rows read back."""
     batch = ["entity", "batch_id"]
-    before = materialize(silver.list_files().groupBy(*batch).agg(F.count("*").alias("files_before")))
+    files = silver.list_files().groupBy(*batch)
+    before = materialize(files.agg(F.count("*").alias("files_before")))
     compact(silver, target_bytes)
-    totals = F.count("*").alias("files_after"), F.sum("size").alias("bytes_after")
+    files = silver.list_files().groupBy(*batch)
+    after = files.agg(F.count("*").alias("files_after"), F.sum("size").alias("bytes_after"))
     contents = batch_contents({feed: silver.read(feed) for feed in FEEDS})
-    return before.join(silver.list_files().groupBy(*batch).agg(*totals), batch).join(contents, batch)
+    return before.join(after, batch).join(contents, batch)
 
 
 def expire_history(warehouse: Warehouse, cutoff: str) -> dict[Feed, int]:
@@ -72,12 +74,12 @@ def expire_history(warehouse: Warehouse, cutoff: str) -> dict[Feed, int]:
 
 
 def same_rows_as(expected: DataFrame) -> Callable[[DataFrame], None]:
-    """An audit that compares rows with ``expected``, by their number and the sum of their hashes."""
+    """An audit that compares rows with ``expected``, by number and by the sum of hashes."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         # The hash passes over nulls, so it is told where they are.
         digest = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns))
-        return rows.select(F.lit(sign).alias("rows"), (digest.cast("decimal(19)") * sign).alias("sum"))
+        return rows.select(F.lit(sign), digest.cast("decimal(19)") * sign).toDF("rows", "hashes")
 
     def audit(stored: DataFrame) -> None:
         if any(signed(stored, 1).union(signed(expected, -1)).groupBy().sum().first()):

@@ -151,7 +151,7 @@ def expire_raw_history(
 def erase_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store all layers of customers, erase the closed accounts, replay a batch, and list the rows."""
+    """Store all layers of customers, erase the closed accounts, replay a batch, and list them."""
     root, bronze = output_folder(spark, output_dir), BronzeTables(spark, data_dir, [CUSTOMERS])
     silver = ParquetLayer(spark, f"{root}/silver")
     warehouse = _filled_warehouse(spark, data_dir, root, [CUSTOMERS])
@@ -159,7 +159,8 @@ def erase_customers(
         backfill(bronze, silver, run_time, [CUSTOMERS])
         build_dimension(warehouse, CUSTOMERS, run_time)
 
-    closed = erasure.closed_accounts(_all_batches(spark, data_dir, CUSTOMERS), bronze.read(CUSTOMERS))
+    ever_known = _all_batches(spark, data_dir, CUSTOMERS)
+    closed = erasure.closed_accounts(ever_known, bronze.read(CUSTOMERS))
     logger.info("Rows erased: %s", erasure.erase_customers(closed, silver, warehouse))
     for batch_id in bronze.batch_ids(CUSTOMERS)[:1]:
         refine_feeds(bronze, silver, run_time, batch_id, [CUSTOMERS])
@@ -173,8 +174,12 @@ def _filled_warehouse(
     spark: SparkSession, data_dir: str, root: str, feeds: Sequence[Feed]
 ) -> Warehouse:
     warehouse = Warehouse(spark, f"{root}/warehouse").open()
-    empty = [feed for feed in feeds if not warehouse.loaded_batches(feed)]
-    concurrently(spark, lambda feed: warehouse.write_raw(feed, read_raw(spark, data_dir, feed)), empty)
+
+    def fill(feed: Feed) -> None:
+        if not warehouse.loaded_batches(feed):
+            warehouse.write_raw(feed, read_raw(spark, data_dir, feed))
+
+    concurrently(spark, fill, feeds)
     return warehouse
 
 

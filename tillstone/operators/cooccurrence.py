@@ -101,7 +101,7 @@ def cheapest_unopened(sizes: list[int], items: int, all_squares: float | None, c
 
 
 def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: int) -> DataFrame:
-    """The items that can have partners, with their ``bits`` and a ``code`` that sorts as they do."""
+    """The items that can have partners, with ``bits`` and a ``code`` that sorts as they do."""
     in_word = F.expr(f"shiftleft(1L, bit % {_WORD_BITS})")
     words = [
         F.bit_or(F.when(F.floor(F.col("bit") / _WORD_BITS) == word, in_word).otherwise(0))
@@ -135,7 +135,8 @@ def _best_by_bits(items: DataFrame, count: int, min_shared: int, chunk_size: int
 
     def in_chunks(rows: DataFrame, name: str) -> DataFrame:
         chunk = F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk")
-        return rows.groupBy(chunk).agg(F.sort_array(F.collect_list(F.struct("code", "bits"))).alias(name))
+        members = F.sort_array(F.collect_list(F.struct("code", "bits")))
+        return rows.groupBy(chunk).agg(members.alias(name))
 
     answers = (
         in_chunks(askers, "askers")
@@ -171,7 +172,8 @@ def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> Data
         chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .repartition(partitions, "basket", "chunk")
         .join(chunks.select("basket", "chunk", *contents), ["basket", "chunk"])
-        .select(F.xxhash64("basket", "chunk").alias("part"), "others", "other_bits", F.inline("members"))
+        .withColumn("part", F.xxhash64("basket", "chunk"))
+        .select("part", "others", "other_bits", F.inline("members"))
         .withColumn("part", F.pmod("part", "parts"))
         .repartition(partitions, "code", "part")
         .sortWithinPartitions("code", "part")

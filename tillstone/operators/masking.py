@@ -12,7 +12,8 @@ PERSONAL_COLUMNS = ("first_name", "last_name", "email", "phone_number")
 
 def erase_details(customers: DataFrame, listed: DataFrame) -> DataFrame:
     """Mask the customers whose id is ``listed``, once, even where a detail is null."""
-    marked = lookup(customers, listed.select(CUSTOMERS.id, F.lit(ERASED).alias("_mask")), CUSTOMERS.id)
+    masks = listed.select(CUSTOMERS.id, F.lit(ERASED).alias("_mask"))
+    marked = lookup(customers, masks, CUSTOMERS.id)
     masked = marked.withColumns({name: F.coalesce("_mask", name) for name in PERSONAL_COLUMNS})
     return masked.select(customers.columns)
 

@@ -36,7 +36,7 @@ def tally_arrays(count: int, min_shared: int, batches: Batches) -> Iterator[pa.R
 
 
 def match_bits(count: int, min_shared: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For each of a row's ``askers``, find the ``count`` ``offers`` that share most bits with it."""
+    """For each of a row's ``askers``, find the ``count`` ``offers`` that share the most bits."""
     for batch in batches:
         for askers, offers in zip(batch["askers"], batch["offers"]):
             others, other_bits = _codes_and_bits(offers.values)

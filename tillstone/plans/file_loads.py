@@ -54,8 +54,8 @@ def load_stage(warehouse: Warehouse, name: str) -> dict[Feed, FileLoad]:
 def load_files(folder: str, warehouse: Warehouse, feed: Feed) -> FileLoad:
     """Load each Parquet file under ``folder`` into a raw table once, whatever its layout.
 
-    Columns match by name, as in :func:`read_by_name`. A row's batch is its own ``batch_id``, or else
-    that of the folder ``batch_id=ID`` above it. A file with a row that has neither is refused
+    Columns match by name, as in :func:`read_by_name`. A row's batch is its own ``batch_id``, or
+    else that of the folder ``batch_id=ID`` above it. A file with a row that has neither is refused
     whole, and rows of a withdrawn batch stay out. The table is counted to verify what was added.
     """
     spark, ledger = warehouse.spark, warehouse.file_ledger(feed)
@@ -100,7 +100,8 @@ def describe_loads(warehouse: Warehouse, loads: Mapping[str, Mapping[Feed, FileL
         for feed in load
         for batch_id, rows in load[feed].added.items()
     ]
-    batch, schema = ["entity", "batch_id"], "entity string, batch_id string, load string, rows bigint"
+    batch = ["entity", "batch_id"]
+    schema = "entity string, batch_id string, load string, rows bigint"
     reported = local_table(warehouse.spark, entries, schema).groupBy(*batch).pivot("load", [*loads])
     contents = batch_contents({feed: warehouse.read_raw(feed) for feed in FEEDS})
     return reported.sum("rows").join(contents, batch, "right").fillna(0)
@@ -112,7 +113,8 @@ def _read(warehouse: Warehouse, feed: Feed, paths: Collection[str]) -> DataFrame
     rows = read_by_name(warehouse.spark, patterns, feed.clean_schema, recursiveFileLookup="true")
     if not paths:
         return rows.withColumn("file", F.lit(""))
-    batch_id = F.coalesce(F.nullif("batch_id", F.lit("")), batch_in_path(F.col("_metadata.file_path")))
+    in_path = batch_in_path(F.col("_metadata.file_path"))
+    batch_id = F.coalesce(F.nullif("batch_id", F.lit("")), in_path)
     return rows.withColumns({"batch_id": batch_id, "file": file_identity()})
 
 

@@ -9,7 +9,6 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.defaults import REPLAY_TIME, RUN_TIME
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed

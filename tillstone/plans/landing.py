@@ -135,10 +135,11 @@ def _target() -> Column:
 
 
 def _with_targets(files: DataFrame, watched: WatchedFolder) -> DataFrame:
-    own_folder = F.concat(F.lit(f"/{BATCH_PREFIX}"), "batch_id", F.lit("/"))
+    slash = F.lit("/")
+    path = F.replace("path", F.concat(F.lit(f"/{BATCH_PREFIX}"), "batch_id", slash), slash)
     # A folder that names another batch than the file's stays, as a plain one.
-    unnamed = F.replace(F.replace("path", own_folder, F.lit("/")), F.lit(f"/{BATCH_PREFIX}"), F.lit("/"))
-    return files.withColumn("relative_path", F.regexp_replace(unnamed, r"\A[^/]*/", "")).withColumns(
+    path = F.replace(path, F.lit(f"/{BATCH_PREFIX}"), slash)
+    return files.withColumn("relative_path", F.regexp_replace(path, r"\A[^/]*/", "")).withColumns(
         {"source": F.concat(F.lit(f"{watched.root}/"), "path"), "target": _target()}
     )
 

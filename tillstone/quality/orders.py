@@ -78,7 +78,7 @@ def unknown_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def judge_orders(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every raw order row with the first ``reason`` to hold it back. Current ones get their keys."""
+    """Every raw order row with the first ``reason`` to hold it back. Current ones get keys."""
     reason = (
         F.when(F.isnull("order_id"), "missing_order_id")
         .when(F.isnull("customer_id"), "missing_customer_id")

@@ -60,9 +60,6 @@ def read_feed(
         carried.append(F.col("_metadata.file_path").alias("_file"))
     read_fields = _fields_of_files if multiline else _fields_of_lines
     fields = read_fields(reader.option("recursiveFileLookup", True), path, feed, carried, strict)
-    for name in feed.columns_of(Kind.INT, Kind.NUMBER) if strict else ():
-        is_sound = F.isnull(name) | bronze_value(F.col(name), feed.kinds[name]).isNotNull()
-        fields = _refuse_unless(fields, is_sound, f"Bad number in {name} of")
     return with_numbers(fields.select(*feed.columns, *origin), feed)
 
 
@@ -99,14 +96,16 @@ def _fields_of_lines(
     is_first = F.col("is_first")
     lines = _mark_first_lines(reader.text(path), carried).where(is_first | (F.trim("value") != ""))
     lines = lines.withColumn("fields", computed_once(split_fields(F.col("value"))))
-    if strict:
-        header_fits, width_fits = is_header("fields", feed.header), F.size("fields") == len(feed.header)
-        lines = _refuse_unless(lines, ~is_first | header_fits, "Wrong header in")
-        lines = _refuse_unless(lines, width_fits, "Wrong number of fields in")
-        # Otherwise Spark could drop the headers before it has checked them.
-        lines = lines.withColumn("is_first", computed_once(is_first))
     texts = {name: field_text(F.col("fields"), place) for place, name in enumerate(feed.columns)}
-    return lines.where(~is_first).withColumns(texts)
+    is_record = ~is_first
+    if strict:
+        fault = (
+            F.when(is_first, F.when(~is_header("fields", feed.header), "Wrong header in"))
+            .when(F.size("fields") != len(feed.header), "Wrong number of fields in")
+            .otherwise(_bad_number(feed))
+        )
+        is_record = F.coalesce(_refusal(fault), is_record)
+    return lines.withColumns(texts).where(is_record)
 
 
 def _fields_of_files(
@@ -115,11 +114,12 @@ def _fields_of_files(
     # Numbers are read as text first, so that they follow the feeds' rules and not the JVM's.
     schema = T.StructType([T.StructField(name, T.StringType()) for name in feed.header])
     reader = reader.options(multiLine=True, **(_DIALECT | _STRICT if strict else _DIALECT))
-    return snake_case_columns(reader.schema(schema).csv(path)).select("*", *carried)
+    fields = snake_case_columns(reader.schema(schema).csv(path)).select("*", *carried)
+    return fields.where(_refusal(_bad_number(feed)).isNull()) if strict else fields
 
 
 def _mark_first_lines(text: DataFrame, carried: list[Column]) -> DataFrame:
-    """Add ``is_first``. Spark numbers no lines, but a task does read each split's lines in order."""
+    """Add ``is_first``. Spark numbers no lines, but a task reads each split in order."""
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = 0
@@ -130,10 +130,22 @@ def _mark_first_lines(text: DataFrame, carried: list[Column]) -> DataFrame:
             yield batch.drop_columns("opened_file").append_column("is_first", pa.array(is_first))
 
     in_first_split = F.col("_metadata.file_block_start") == 0
-    opened_file = F.when(in_first_split, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    file_number = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    opened_file = F.when(in_first_split, file_number).otherwise(0)
     lines = text.select("value", *carried, opened_file.alias("opened_file"))
     return lines.mapInArrow(mark, T.StructType(lines.schema.fields[:-1]).add("is_first", "boolean"))
 
 
-def _refuse_unless(rows: DataFrame, is_sound: Column, fault: str) -> DataFrame:
-    return rows.where(is_sound | F.raise_error(F.concat(F.lit(f"{fault} "), "_file")).cast("boolean"))
+def _bad_number(feed: Feed) -> Column:
+    def fault(name: str) -> Column:
+        is_bad = F.isnotnull(name) & bronze_value(F.col(name), feed.kinds[name]).isNull()
+        return F.when(is_bad, f"Bad number in {name} of")
+
+    numeric = feed.columns_of(Kind.INT, Kind.NUMBER)
+    return F.coalesce(*map(fault, numeric), F.lit(None).cast("string"))
+
+
+def _refusal(fault: Column) -> Column:
+    """Fails the job if there is a fault, and is null otherwise."""
+    error = F.raise_error(F.concat_ws(" ", fault, "_file"))
+    return F.when(fault.isNotNull(), error.cast("boolean"))

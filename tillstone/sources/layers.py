@@ -103,7 +103,9 @@ class ParquetLayer(BatchLayer):
     Customers whose ids are in the table ``erased`` are masked in everything that is written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, erased: VersionedTable | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, erased: VersionedTable | None = None
+    ) -> None:
         super().__init__(spark, root)
         self.erased = erased or VersionedTable(spark, f"{self.root}/_erased")
 

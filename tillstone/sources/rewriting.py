@@ -1,8 +1,8 @@
 """Replacing batches of a layer by rows that were made from those very batches.
 
 Unlike a batch that is cleaned again from bronze, such rows exist nowhere else. So they are first
-stored and checked in a draft. A plan in the draft then commits the rewrite, and whoever rewrites the
-feed next finishes one that was cut short. A feed takes one rewriter at a time.
+stored and checked in a draft. A plan in the draft then commits the rewrite, and whoever rewrites
+the feed next finishes one that was cut short. A feed takes one rewriter at a time.
 """
 
 import json
@@ -27,7 +27,9 @@ _DONE = "_done"
 class Rewriter:
     """Rewrites one feed of ``layer``. Rows that leave it go to ``archive``."""
 
-    def __init__(self, layer: ParquetLayer, feed: Feed, archive: ParquetLayer | None = None) -> None:
+    def __init__(
+        self, layer: ParquetLayer, feed: Feed, archive: ParquetLayer | None = None
+    ) -> None:
         self.layer = layer
         self.feed = feed
         self.archive = archive
@@ -39,7 +41,7 @@ class Rewriter:
     def recover(self) -> "Rewriter":
         """Finish what an earlier run has committed. Call this before reading the feed's rows."""
         for draft in self.drafts():
-            if self._files.exists(f"{draft}/{_PLAN}") and not self._files.exists(f"{draft}/{_DONE}"):
+            if _PLAN in (names := self._files.names(draft)) and _DONE not in names:
                 self._apply(draft)
         return self
 
@@ -86,7 +88,8 @@ class Rewriter:
         return self._files.data_names(self.layer.folder(self.feed, batch_id))
 
     def _read(self, draft: str) -> DataFrame:
-        return read_by_name(self.layer.spark, [draft], self.feed.clean_schema.add(LEAVES, "boolean"))
+        schema = self.feed.clean_schema.add(LEAVES, "boolean")
+        return read_by_name(self.layer.spark, [draft], schema)
 
     def _read_files(self, batch_id: str, names: Collection[str]) -> DataFrame:
         paths = [literal_pattern(f"{self.layer.folder(self.feed, batch_id)}/{n}") for n in names]

@@ -142,7 +142,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.raw_name(feed))
 
     def unlisted_copies(self, feed: Feed) -> Iterator[Rewriter]:
-        """Rewriters for the raw rows that no table shows: those archived, and those before resets."""
+        """Rewriters for the raw rows that no table shows: archived, or from before a reset."""
         for layer in map(self._raw_layer, range(1, self._raw_generation() + 1)):
             if layer.root != self._raw.root:
                 yield Rewriter(layer, feed, self._archive_of(layer)).recover()

@@ -62,7 +62,8 @@ class OrderVersions(LiveTable):
 
     def _keyed(self, versions: DataFrame) -> DataFrame:
         keys = [feed.key for feed in self.key_maps]
-        return with_key(lookup_keys(versions, self.key_maps).select(*keys, *versions.columns), ORDERS)
+        keyed = lookup_keys(versions, self.key_maps).select(*keys, *versions.columns)
+        return with_key(keyed, ORDERS)
 
 
 class DailySales(LiveTable):
