@@ -1,6 +1,6 @@
 """Small corpora for the tests, and plain versions of steps that several operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,7 +34,7 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
-def smallest_reachable(ids: Sequence[int], linked: Callable[[int, int], bool]) -> dict[int, int]:
+def smallest_reachable(ids: Collection[int], linked: Callable[[int, int], bool]) -> dict[int, int]:
     """Label components by searching outwards from each id in rising order."""
     labels: dict[int, int] = {}
     for start in sorted(ids):
@@ -46,17 +46,3 @@ def smallest_reachable(ids: Sequence[int], linked: Callable[[int, int], bool]) -
             labels |= dict.fromkeys(reached, start)
             frontier += reached
     return labels
-
-
-def executed_plans(spark: SparkSession, action: Callable[[], object]) -> str:
-    """The physical plans of all queries that ``action`` runs."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList()
-        return [listed.apply(n) for n in range(max(0, listed.size() - 60), listed.size())]
-
-    last = max((execution.executionId() for execution in executions()), default=-1)
-    action()
-    return "\n".join(e.physicalPlanDescription() for e in executions() if e.executionId() > last)

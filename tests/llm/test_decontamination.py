@@ -56,9 +56,10 @@ def test_matches_equal_brute_force_in_several_blocks(spark):
         for distance, end in [plain_occurrence(item, words)]
         if distance <= len(item) // 5
     ]
-    tables = numbered(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    docs = numbered(spark, map(" ".join, texts))
+    questions = benchmark(spark, enumerate(map(" ".join, items)))
     assert len(expected) > 50
-    assert rows_of(find_matches(*tables, block_bytes=400)) == in_order(expected)
+    assert rows_of(find_matches(docs, questions, block_bytes=400)) == in_order(expected)
 
 
 def test_odd_rows(spark):

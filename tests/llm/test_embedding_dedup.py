@@ -22,7 +22,8 @@ def by_brute_force(values, threshold):
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "noise", "threshold", "block_rows"), [(48, 0.25, 0.95, 600), (3, 0.02, 0.999, 50)]
+    ("dimensions", "noise", "threshold", "block_rows"),
+    [(48, 0.25, 0.95, 600), (3, 0.02, 0.999, 50)],
 )
 def test_links_equal_brute_force(spark, dimensions, noise, threshold, block_rows):
     draw = np.random.default_rng(3)

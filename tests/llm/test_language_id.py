@@ -3,7 +3,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, numbered, stored_rows
 from tillstone.llm import jobs, language_id

@@ -2,8 +2,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, in_order, rows_of
-from tests.llm.corpus import documents, executed_plans, numbered
+from tests.compare import assert_matches_sql, executed_plans, in_order, rows_of
+from tests.llm.corpus import documents, numbered
 from tillstone.llm import jobs
 from tillstone.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tillstone.sql import statement_for

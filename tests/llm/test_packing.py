@@ -48,7 +48,8 @@ def test_closed_form_equals_running_the_rounds():
 
 def test_every_id_is_placed_once_and_every_window_has_the_mixture(spark, small_dir, tokenizer):
     pieces = jobs.packed_pieces(spark, small_dir).collect()
-    ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in stored_rows(small_dir, "documents")}
+    stored = stored_rows(small_dir, "documents")
+    ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in stored}
     covered = Counter()
     for piece in sorted(pieces):
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))

@@ -19,7 +19,7 @@ def plain_fingerprint(text):
 
 
 def plain_groups(prints, distance):
-    return smallest_reachable(list(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
+    return smallest_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
 
 
 def signed(value):

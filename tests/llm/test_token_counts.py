@@ -25,7 +25,8 @@ def test_sums_follow_overwritten_leaves():
     tree = TokenTree.build(np.array([[4, 6, 5, 3, 2], [1, 2, 1, 1, 1]]))
     assert (tree.chars, tree.tokens, tree.leaf_at(10)) == (20, 6, (2, 10, 15))
     tree.overwrite(1, np.array([[0, 9], [0, 7]]))
-    assert (tree.chars, tree.tokens, tree.leaf_at(4), tree.leaf_at(99)) == (18, 10, (2, 4, 13), (4, 16, 18))
+    assert (tree.chars, tree.tokens) == (18, 10)
+    assert (tree.leaf_at(4), tree.leaf_at(99)) == ((2, 4, 13), (4, 16, 18))
 
 
 def test_counts_stay_exact_over_generations_of_random_edits(spark, tokenizer):

@@ -36,7 +36,8 @@ def test_cutting_into_words_changes_no_id(encoder, tokenizer, texts):
 
 def test_ids_of_the_corpus_and_of_very_long_words(encoder, tokenizer, small_dir):
     texts = [row["text"] for row in stored_rows(small_dir, "documents")]
-    assert_same_ids(encoder, tokenizer, [*texts, "x " + "ab" * 100_000, "x y" + " " * 100_000 + "z"])
+    texts += ["x " + "ab" * 100_000, "x y" + " " * 100_000 + "z"]
+    assert_same_ids(encoder, tokenizer, texts)
 
 
 def test_a_tokenizer_that_rewrites_texts_is_refused(spark):

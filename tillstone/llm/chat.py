@@ -56,8 +56,8 @@ def format_conversations(
     """Flatten ``messages`` (``conv_id``, ``turn``, ``role``, and ``parts`` of type ``PARTS``).
 
     A row of the result has the formatted ``text``, the ``loss_spans`` that cover what the
-    ``trained_roles`` wrote, and ``attachments`` in the order of their placeholders. Offsets are code
-    points. ``expanded_tokens`` counts the texts' tokens, one for each marker, and what the
+    ``trained_roles`` wrote, and ``attachments`` in the order of their placeholders. Offsets are
+    code points. ``expanded_tokens`` counts the texts' tokens, one for each marker, and what the
     attachments expand to. A conversation is its rows joined in the order of ``segment``; a new one
     starts every ``segment_turns`` turn numbers, and after a turn that passes ``segment_chars``.
 

@@ -154,8 +154,8 @@ def _close_blocks(blocked: DataFrame, axes: int, reach: float) -> DataFrame:
         F.array(*map(F.max, coordinates)).alias("high"),
     )
     # Widened by half the reach, two close boxes overlap, and so share a band of the first axis.
-    first, last = (F.floor(F.col(end)[0] / reach + by) for end, by in (("low", -0.5), ("high", 0.5)))
-    banded = boxes.select(F.explode(F.sequence(first, last)).alias("band"), F.struct("*").alias("box"))
+    first, last = F.floor(F.col("low")[0] / reach - 0.5), F.floor(F.col("high")[0] / reach + 0.5)
+    banded = boxes.select(F.explode(F.sequence(first, last)), F.struct("block", "low", "high"))
     met = banded.toDF("band", "one").join(banded.toDF("band", "other"), "band")
 
     def gap(axis: int) -> Column:

@@ -63,12 +63,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations whose turns are plain ``text``, and read their digests back."""
-    messages = turns.select("conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts"))
+    messages = turns.withColumn("parts", chat.text_parts(F.col("text")))
     return chat.digest_conversations(chat.format_conversations(messages))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that cosines of 0.95 or more link, and mark one of each group to keep."""
+    """Group the embeddings that cosines of 0.95 or more link, and mark the one to keep."""
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 

@@ -45,9 +45,9 @@ _EXAMPLES = "shard int, draw bigint, label int, features binary, values binary"
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A fitted classifier. ``rows`` maps each feature to its row of ``weights``, a column a language.
+    """A fitted classifier. ``rows`` maps each feature to its row of ``weights``.
 
-    All features that the L1 penalty has switched off share row 0, which holds zeros.
+    A row has a weight for each language. All features that L1 has switched off share row 0.
     """
 
     languages: tuple[str, ...]

@@ -14,7 +14,6 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,7 +120,7 @@ def assemble_windows(pieces: DataFrame, window: int = 1024, pad_id: int = 0) ->
 
 
 def _encode(docs: DataFrame, tokenizer: Broadcast, end_id: int, seed: int) -> DataFrame:
-    """Store each document's ids with its ``place`` in the order and ``bucket``, a range of places."""
+    """Store each document's ids with its ``place`` in the order and that place's ``bucket``."""
 
     def encode(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, _TEXT_SLICE_BYTES):

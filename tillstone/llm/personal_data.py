@@ -102,7 +102,7 @@ def find_personal_data(
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Each row's seed ``spans``, and its ``mentions`` of seeds and identifiers with their patterns."""
+    """Each row's seed ``spans``, and its ``mentions`` of instances with their patterns."""
     return map_batches(id_and_text(docs), _scan, _SCANNED)
 
 
@@ -117,9 +117,8 @@ def learn_patterns(
     """
     if not 0.5 < min_confidence <= 1 or iterations < 1:
         raise ValueError("Confidence must be over a half and at most 1, and iterations at least 1")
-    edges = materialize(
-        _sightings(scanned).groupBy("pattern", "instance").agg(F.max("seed_kind").alias("seed_kind"))
-    )
+    by_edge = _sightings(scanned).groupBy("pattern", "instance")
+    edges = materialize(by_edge.agg(F.max("seed_kind").alias("seed_kind")))
     seeds = edges.where(F.isnotnull("seed_kind")).select(
         "instance", F.lit(1.0).alias("confidence"), F.col("seed_kind").alias("kind")
     )
@@ -149,8 +148,10 @@ def _score_patterns(edges: DataFrame, claims: DataFrame, min_confidence: float)
         )
         for kind in BASE_KINDS
     ]
-    scored = rated.groupBy("pattern").agg(F.greatest(*supports).alias("best"), F.count("*").alias("n"))
-    confidence = F.col("best.support").cast("double") / (F.col("n") + _PRIOR_MISSES)
+    scored = rated.groupBy("pattern").agg(
+        F.greatest(*supports).alias("best"), F.count("*").alias("instances")
+    )
+    confidence = F.col("best.support").cast("double") / (F.col("instances") + _PRIOR_MISSES)
     patterns = scored.select("pattern", "best.kind", confidence.alias("confidence"))
     return patterns.where(F.col("confidence") >= min_confidence)
 

@@ -24,7 +24,7 @@ from tillstone.llm.documents import doc_id, unused_name
 from tillstone.llm.groups import Forest, with_component_id
 from tillstone.llm.tasks import Batches, Columns, map_batches, ranges, text_slices
 from tillstone.operators.joins import lookup
-from tillstone.runtime import local_table, union_all
+from tillstone.runtime import union_all
 from tillstone.scratch import materialize
 
 HASH_SEED = 42
@@ -47,7 +47,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            prints = [_fingerprint(text or b"", shingle_words) for text in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
+            prints = [_fingerprint(text or b"", shingle_words) for text in texts]
             yield {"doc_id": batch["doc_id"], "fingerprint": prints}
 
     encoded = docs.select(doc_id(), F.col("text").cast("binary").alias("text"))
@@ -117,11 +118,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _shards(classes: DataFrame, max_distance: int) -> DataFrame:
     """Deal fingerprints into small shards, each those with the bits ``shard`` under ``mask``."""
-    spark = classes.sparkSession
     crowded, masks, finished = classes.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        refined = crowded.join(local_table(spark, steps, "mask bigint, finer bigint"), "mask")
+        choices = F.lit([_finer_masks(mask, max_distance) for mask in masks])
+        finer = F.map_from_arrays(F.lit(masks), choices)[F.col("mask")].cast("array<bigint>")
+        refined = crowded.withColumn("finer", F.explode(finer))
         shard = F.col("fingerprint").bitwiseAND(F.col("finer")).alias("shard")
         dealt = refined.select(F.col("finer").alias("mask"), shard, "fingerprint", "class_id")
         if len(masks) > 1:
@@ -170,7 +171,7 @@ def _whole_shards(batches: Batches) -> Iterator[tuple]:
 def _pairs_sharing_bytes(
     mask: int, shards: np.ndarray, prints: np.ndarray, needed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows in one shard that have ``needed`` or more equal bytes in equal positions."""
+    """The pairs of rows in one shard that share ``needed`` or more positional bytes."""
     shard_numbers = np.unique(shards, return_inverse=True)[1]
     # Bytes under the mask are equal throughout a shard, so they count without being looked up.
     settled = [place for place in range(_BYTES) if mask >> 8 * place & 0xFF == 0xFF][: needed - 1]

@@ -32,7 +32,9 @@ class Ftrl:
         excess = sums - np.clip(sums, -self.l1, self.l1)
         return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state`` with one example, whose ``features`` are distinct."""
         touched = state[:, features]
         weights = self.weights(touched)

@@ -80,7 +80,7 @@ def mask_matches(
     trees: str | None = None,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """:func:`apply_edits` with an edit for each match of ``rules``: an email becomes ``[EMAIL]``."""
+    """:func:`apply_edits`, replacing each match of ``rules`` by its kind, such as ``[EMAIL]``."""
 
     def masks(batch: pa.RecordBatch) -> list[list[Edit]]:
         found = apply_rules(rules, batch["text"])

@@ -73,8 +73,9 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._added = [added.content for added in self._tokenizer.get_added_tokens_decoder().values()]
-        self._merger, self._token_bytes = _rank_merger(json.loads(definition)["model"], self._added)
+        settings = json.loads(definition)
+        self._added = [added["content"] for added in settings["added_tokens"]]
+        self._merger, self._token_bytes = _rank_merger(settings["model"], self._added)
 
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_WIDE_SPACE_LEADS] = False
@@ -160,7 +161,7 @@ def _rank_merger(model: dict, added: list[str]) -> tuple[tiktoken.Encoding | Non
     merged = (vocabulary["".join(pair).replace(" ", "")] for pair in model["merges"])
     if not all(earlier < later for earlier, later in pairwise(merged)):
         return None, token_bytes
-    merger = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    merger = tiktoken.Encoding("bpe", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return merger, token_bytes
 
 
