@@ -81,16 +81,17 @@ def test_each_file_is_cleaned_into_silver_once(spark, tmp_path):
     silver = ParquetLayer(spark, str(tmp_path / "silver"))
 
     def drain():
+        """Return the lines read, headers included."""
         queries = ingest_to_silver(watched, silver, str(tmp_path / "checkpoints"), RUN_TIME)
         wait_for(*queries)
         return sum(progress.numInputRows for query in queries for progress in query.recentProgress)
 
     drop_file(inbox, ORDERS, B2, "O2,C1", "O2,C1")
-    assert drain() == 2
+    assert drain() == 3
     drop_batch(inbox, B1, "O1")
     for long_delayed in inbox.glob(f"*/batch_id={B1}/*"):
         os.utime(long_delayed, (10**9, 10**9))
-    assert [drain(), drain()] == [3, 0]
+    assert [drain(), drain()] == [6, 0]
     orders = silver.read(ORDERS).select("batch_id", "order_id", "status", "processed_at")
     assert rows_of(orders) == [
         (B1, "O1", "shipped", RUN_TIME),

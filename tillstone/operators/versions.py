@@ -70,10 +70,10 @@ def flag_current(rows: DataFrame, feed: Feed, flag: str) -> DataFrame:
     order = [F.desc(name) for name in _precedence(rows, feed)]
 
     def wins_among(rivals: Column) -> Column:
-        # A filter on ``row_number`` would be pushed below the shuffle, which the flagged and the
-        # other rows could then not share.
+        # No part of a filter on this form can be pushed below the shuffle, so the flagged and the
+        # other rows share it.
         window = Window.partitionBy(feed.id, flag, rivals).orderBy(*order)
-        return F.col(flag) & F.lag(flag).over(window).isNull()
+        return F.coalesce(F.lag(F.lit(False)).over(window), F.col(flag))
 
     marked = rows.withColumns({flag: has_keys(feed), "_split": F.spark_partition_id()})
     if crowded := _crowded_ids(rows, feed.id):
