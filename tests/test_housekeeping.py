@@ -77,6 +77,13 @@ def test_a_compaction_that_stopped_among_the_old_files_loses_no_row(lake, tmp_pa
     assert rows_of(lake.silver.read(ORDERS).select("order_id")) == list(zip([*"abc", "late"]))
 
 
+def test_compaction_takes_in_the_files_of_a_batchs_subfolders(lake, tmp_path):
+    for name in ("a", "west/b", "west/far/c"):
+        add_parquet(tmp_path / "silver", ORDERS, B1, name[-1], name=f"{name}.parquet")
+    assert compact(lake.silver)[ORDERS] == [B1]
+    assert rows_of(lake.silver.read(ORDERS).select("order_id")) == list(zip("abc"))
+
+
 @pytest.mark.parametrize("stop", [None, "adopt", "write"])
 def test_expiry_archives_superseded_rows_once_and_for_good(spark, lake, tmp_path, stop):
     kept = [order("O1", B2, status="b"), order("O1", B3), order("O1", B3), order(None, B3)]

@@ -163,7 +163,8 @@ def test_a_table_that_starts_empty_takes_each_batch_once(spark, tmp_path, job, f
     stored = fingerprint(output)
     assert merged_ids() == ["on time"] and fingerprint(output) == stored
     landed.append({"customer_id": "C1", feed.id: "late", "batch_id": B1})
-    assert merged_ids() == ["late", "on time"]
+    landed.append({"customer_id": "C1", feed.id: "straggler", "batch_id": B2})
+    assert merged_ids() == ["late", "on time", "straggler"]
 
 
 def test_a_late_catalogue_gives_what_it_would_have_given_in_time(spark, tmp_path):

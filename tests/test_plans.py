@@ -1,7 +1,9 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,8 +18,8 @@ from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillstone.operators import star
 from tillstone.operators.cleaning import to_silver
 from tillstone.operators.sales import sales
-from tillstone.runtime import buckets_for, session_settings
-from tillstone.scratch import materialize, shared_folder
+from tillstone.runtime import buckets_for, concurrently, session_settings
+from tillstone.scratch import materialize, run_in_turn, shared_folder
 from tillstone.sources.tables import read_bronze, read_raw
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
@@ -93,6 +95,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_steps_in_turn_leave_only_their_last_result(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    def double(rows):
+        helper = concurrently(spark, materialize, [rows])[rows]
+        used.extend(map(folder_of, (rows, helper)))
+        return rows.union(helper)
+
+    start, used = materialize(spark.range(1)), []
+    assert run_in_turn(start, [double] * 2).count() == 4
+    assert [folder.exists() for folder in used] == [True, False, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

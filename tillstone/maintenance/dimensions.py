@@ -1,7 +1,7 @@
 """Merging batches into the customer and product dimensions, and keeping their history.
 
-Each merge writes only the rows that it changes, and is safe to repeat. The table remembers the
-``batch_id`` that a merge is given, so that the caller need not repeat it.
+Each merge writes only the rows that it changes, and is safe to repeat. It can also put its batch on
+``record`` in the table, so that the caller need not repeat it.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from tillstone.feeds import CUSTOMERS, PRODUCTS, Feed
 from tillstone.functions.keys import surrogate_key
 from tillstone.operators.star import staged, with_key
 from tillstone.operators.versions import batch_versions, current_rows, current_with_history
-from tillstone.sources.versioned import VersionedTable
+from tillstone.sources.versioned import Batches, VersionedTable
 
 
 def initial_customers(raw: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def initial_customers(raw: DataFrame) -> DataFrame:
 
 
 def merge_customers(
-    dimension: VersionedTable, batch: DataFrame, batch_id: str | None = None
+    dimension: VersionedTable, batch: DataFrame, record: Batches | None = None
 ) -> None:
     """Insert a cleaned batch's new customers, and replace those it changes and is newer for."""
     stored = dimension.rows_for(batch).select(
@@ -46,7 +46,7 @@ def merge_customers(
             F.col("batch_id").alias("updated_batch"),
         )
     )
-    dimension.merge(with_key(changes, CUSTOMERS), batch_id=batch_id)
+    dimension.merge(with_key(changes, CUSTOMERS), batches=record)
 
 
 def initial_products(raw: DataFrame) -> DataFrame:
@@ -57,7 +57,9 @@ def initial_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def sync_products(dimension: VersionedTable, catalogue: DataFrame, batch_id: str) -> None:
+def sync_products(
+    dimension: VersionedTable, catalogue: DataFrame, batch_id: str, revision: int = 0
+) -> None:
     """Make the dimension match one cleaned extract of the whole catalogue.
 
     A product that the extract lacks keeps its values, because old orders still point to it, and
@@ -73,7 +75,7 @@ def sync_products(dimension: VersionedTable, catalogue: DataFrame, batch_id: str
         return row.withField("is_active", F.lit(False)).withField("delisted_batch", F.lit(as_of))
 
     old, listed = F.col("old"), F.col("listed")
-    following = next((later for later in dimension.merged_batches() if later > batch_id), None)
+    following = min((b for b in dimension.merged_batches() if b > batch_id), default=None)
     if following is None:
         row = F.coalesce(listed, F.when(old["is_active"], delisted(old, batch_id)), old)
     else:
@@ -86,7 +88,7 @@ def sync_products(dimension: VersionedTable, catalogue: DataFrame, batch_id: str
         .where(~row.eqNullSafe(old))
         .select(row.alias("row"))
     )
-    dimension.merge(changes.select("row.*"), batch_id=batch_id)
+    dimension.merge(changes.select("row.*"), batches={batch_id: revision})
 
 
 def history(rows: DataFrame, feed: Feed, tracked: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tillstone.operators import star
 from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.versions import current_rows
 from tillstone.scratch import materialize
-from tillstone.sources.versioned import DELETED, VersionedTable
+from tillstone.sources.versioned import DELETED, Batches, VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
 WITHDRAWAL_SCHEMA = (
@@ -30,12 +30,12 @@ def merge_orders(
     fact: VersionedTable,
     batch: DataFrame,
     key_maps: Mapping[Feed, DataFrame],
-    batch_id: str | None = None,
+    record: Batches | None = None,
 ) -> None:
     """Insert silver orders that are new, and replace those stored from an older batch.
 
     Batches may be merged in any order and more than once, with the same result. The fact
-    remembers ``batch_id``, so that the caller need not repeat it.
+    keeps ``record`` among its merged batches, so that the caller need not repeat them.
     """
     stored = fact.rows_for(batch).select(ORDERS.id, F.col("batch_id").alias("stored_batch"))
     changes = (
@@ -43,7 +43,7 @@ def merge_orders(
         .join(stored, ORDERS.id, "left")
         .where(F.isnull("stored_batch") | (F.col("batch_id") > F.col("stored_batch")))
     )
-    fact.merge(changes.select(*star.FACT_COLUMNS), batch_id=batch_id)
+    fact.merge(changes.select(*star.FACT_COLUMNS), batches=record)
 
 
 def withdraw_batch(warehouse: Warehouse, current: VersionedTable, batch_id: str) -> DataFrame:

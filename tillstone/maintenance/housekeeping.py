@@ -11,7 +11,7 @@ from tillstone.feeds import FEEDS, Feed
 from tillstone.operators.batches import batch_contents, batch_sizes
 from tillstone.operators.versions import flag_current
 from tillstone.runtime import concurrently, local_table
-from tillstone.scratch import materialize
+from tillstone.scratch import materialize, short_lived
 from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.rewriting import LEAVES, Rewriter
 from tillstone.sources.warehouse import Warehouse
@@ -29,13 +29,13 @@ def compact(silver: ParquetLayer, target_bytes: int = TARGET_FILE_BYTES) -> dict
         raise TillstoneError("The target size must be positive")
 
     def compact_feed(feed: Feed) -> list[str]:
-        rewriter, rewritten = Rewriter(silver, feed).recover(), set()
+        rewriter, aimed_at = Rewriter(silver, feed).recover(), {}
         # Merged files take less room than their parts, so the new ones may still be too many.
-        while wanted := _crowded_batches(silver, feed, target_bytes):
+        while wanted := dict(_crowded_batches(silver, feed, target_bytes) - aimed_at.items()):
             rows = silver.read(feed, wanted)
             rewriter.rewrite(_deal_to_files(rows, wanted), wanted, same_rows_as(rows))
-            rewritten.update(wanted)
-        return sorted(rewritten)
+            aimed_at |= wanted
+        return sorted(aimed_at)
 
     return concurrently(silver.spark, compact_feed, FEEDS)
 
@@ -61,7 +61,7 @@ def expire_history(warehouse: Warehouse, cutoff: str) -> dict[Feed, int]:
     """
 
     def expire(feed: Feed) -> int:
-        with warehouse.rewriting(feed) as rewriter:
+        with short_lived(warehouse.spark), warehouse.rewriting(feed) as rewriter:
             old = warehouse.read_raw(feed).where(F.col("batch_id") < cutoff)
             flagged = flag_current(old, feed, "stays").withColumn(LEAVES, ~F.col("stays"))
             judged = materialize(flagged.drop("stays"))
@@ -88,11 +88,11 @@ def same_rows_as(expected: DataFrame) -> Callable[[DataFrame], None]:
     return audit
 
 
-def _crowded_batches(silver: ParquetLayer, feed: Feed, target_bytes: int) -> dict[str, int]:
+def _crowded_batches(silver: ParquetLayer, feed: Feed, target_bytes: int) -> set[tuple[str, int]]:
     """The batches with too many files, each with the number that it should have."""
     sizes = silver.list_files([feed]).groupBy("batch_id").agg(F.count("*"), F.sum("size"))
     return {
-        batch_id: ceil(size / target_bytes)
+        (batch_id, ceil(size / target_bytes))
         for batch_id, files, size in sizes.collect()
         if files > ceil(2 * size / target_bytes)
     }

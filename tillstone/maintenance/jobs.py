@@ -2,7 +2,7 @@
 
 They store their tables under ``output_dir``, or in a new folder under ``spark.checkpoint.dir`` if
 none is given. A table that is already there is not started again, and later calls merge only the
-batches that it has not had yet.
+batches that are new to it or have grown since.
 """
 
 import logging
@@ -61,9 +61,9 @@ def upsert_dim_customers(
     table = _merged_table(spark, output_dir, CUSTOMERS)
     if not table.exists():
         table.replace(dimensions.initial_customers(read_raw(spark, data_dir, CUSTOMERS)))
-    for batch_id in _new_batches(bronze, CUSTOMERS, table):
+    for batch_id, revision in _unmerged(bronze, CUSTOMERS, table):
         batch = clean(bronze.read(CUSTOMERS, [batch_id]), CUSTOMERS)
-        dimensions.merge_customers(table, batch, batch_id)
+        dimensions.merge_customers(table, batch, {batch_id: revision})
     return table.read()
 
 
@@ -75,9 +75,9 @@ def sync_dim_products(
     table = _merged_table(spark, output_dir, PRODUCTS)
     if not table.exists():
         table.replace(dimensions.initial_products(read_raw(spark, data_dir, PRODUCTS)))
-    for batch_id in _new_batches(bronze, PRODUCTS, table):
+    for batch_id, revision in _unmerged(bronze, PRODUCTS, table):
         catalogue = clean(bronze.read(PRODUCTS, [batch_id]), PRODUCTS)
-        dimensions.sync_products(table, catalogue, batch_id)
+        dimensions.sync_products(table, catalogue, batch_id, revision)
     return table.read()
 
 
@@ -97,9 +97,9 @@ def upsert_fact_orders(
     table = _merged_table(spark, output_dir, ORDERS)
     if not table.exists():
         table.replace(facts.current_fact(read_raw(spark, data_dir, ORDERS), key_maps()))
-    for batch_id in _new_batches(bronze, ORDERS, table):
+    for batch_id, revision in _unmerged(bronze, ORDERS, table):
         batch = to_silver(bronze.read(ORDERS, [batch_id]), ORDERS, run_time)
-        facts.merge_orders(table, batch, key_maps(), batch_id)
+        facts.merge_orders(table, batch, key_maps(), {batch_id: revision})
     return table.read()
 
 
@@ -183,8 +183,9 @@ def _filled_warehouse(
     return warehouse
 
 
-def _new_batches(bronze: BronzeTables, feed: Feed, table: VersionedTable) -> list[str]:
-    return sorted(set(bronze.batch_ids(feed)).difference(table.merged_batches()))
+def _unmerged(bronze: BronzeTables, feed: Feed, table: VersionedTable) -> list[tuple[str, int]]:
+    landed = {(batch_id, bronze.revision(batch_id)) for batch_id in bronze.batch_ids(feed)}
+    return sorted(landed - table.merged_batches().items())
 
 
 def _all_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session falls back to a temporary one."""
@@ -44,10 +49,36 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write an intermediate result to the shared folder and return it read back.
 
     This cuts lineage in a way that survives lost executors, and gives later joins the result's
-    real size. The folder, which is made here, is removed when the application ends.
+    real size. The folder, which is made here, is removed when the application ends, or sooner
+    inside :func:`short_lived`.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder, compression=compression)
     Files(spark).remove_on_exit(folder)
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove what :func:`materialize` stores during a block at its end. Yields those folders."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield made
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            Files(spark).remove(folder)
+
+
+def run_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each step the stored result of the one before. Only the newest result stays on disk."""
+    previous: list[str] = []
+    for step in steps:
+        with short_lived(rows.sparkSession) as made:
+            rows = materialize(step(rows))
+            result = made.pop()
+            made += previous
+        previous = [result]
+    return rows

@@ -43,6 +43,9 @@ _REWRITE_SHARE = 0.25
 
 Audit = Callable[[DataFrame], None]
 
+# Batch ids, each with a revision that grows when rows are added to the batch.
+Batches = dict[str, int]
+
 
 class _Version(NamedTuple):
     number: int
@@ -106,10 +109,10 @@ class VersionedTable:
         """Every folder that has been written, whether or not it counts."""
         return [self._folder(version) for version in self._list(self.root)]
 
-    def merged_batches(self) -> list[str]:
-        """The ``batch_id`` of every merge since the table was last replaced, in ascending order."""
+    def merged_batches(self) -> Batches:
+        """The ``batches`` of all merges since the table was last replaced."""
         live = self._live()
-        return self._marker(live[-1]).get("batches", []) if live else []
+        return self._marker(live[-1]).get("batches", {}) if live else {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before`` was written."""
@@ -135,22 +138,22 @@ class VersionedTable:
 
         ``audit`` sees the stored rows first. If it raises, the table stays as it was.
         """
-        return self._write_snapshot(rows, self._next_number(), [], audit)
+        return self._write_snapshot(rows, self._next_number(), {}, audit)
 
     def merge(
-        self, changes: DataFrame, version: int | None = None, batch_id: str | None = None
+        self, changes: DataFrame, version: int | None = None, batches: Batches | None = None
     ) -> None:
         """Insert or replace rows by key, and delete those whose ``_deleted`` column is true.
 
         ``changes`` has at most one row per key. A stream passes its epoch as ``version``: when
-        an epoch is repeated after a stop, the two writes count as one. ``batch_id`` joins the
+        an epoch is repeated after a stop, the two writes count as one. ``batches`` join the
         :meth:`merged_batches` at the very moment when the changes come to count.
         """
         following = self._next_number()
         number = following if version is None else version
         if number < following - 1:
             raise TillstoneError(f"{self.root} is past version {number}; was a checkpoint lost?")
-        batches = sorted({*self.merged_batches(), batch_id} - {None})
+        batches = self.merged_batches() | (batches or {})
         if not self.exists(before=number):
             self._write_snapshot(_surviving(changes), number, batches)
             return
@@ -184,13 +187,13 @@ class VersionedTable:
         older = (version for version in self._list(self.root) if version.number < newest)
         return [self._folder(version) for version in older if version not in needed]
 
-    def _write_changes(self, rows: DataFrame, number: int, kind: str, batches: list[str]) -> None:
+    def _write_changes(self, rows: DataFrame, number: int, kind: str, batches: Batches) -> None:
         version = _Version(number, kind, 0, uuid4().hex)
         rows.write.parquet(self._folder(version))
         self._finish(version, rows.schema, batches)
 
     def _write_snapshot(
-        self, rows: DataFrame, number: int, batches: list[str], audit: Audit | None = None
+        self, rows: DataFrame, number: int, batches: Batches, audit: Audit | None = None
     ) -> DataFrame:
         buckets = buckets_for(rows) if self.bucketed else 0
         version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
@@ -236,7 +239,7 @@ class VersionedTable:
     def _folder(self, version: _Version) -> str:
         return f"{self.root}/{version.name}"
 
-    def _finish(self, version: _Version, schema: StructType, batches: list[str]) -> None:
+    def _finish(self, version: _Version, schema: StructType, batches: Batches) -> None:
         marker = json.dumps({"schema": schema.jsonValue(), "batches": batches})
         self._files.create(f"{self.root}/_finished/{version.name}", marker)
 

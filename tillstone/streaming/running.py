@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstone.runtime import local_table, session_settings
+from tillstone.scratch import short_lived
 
 POLL_SECONDS = 30
 
@@ -50,7 +51,8 @@ def for_each_epoch(
     def in_own_session(rows: DataFrame, epoch: int) -> None:
         # The stream's copy of the session has adaptive execution off, which skewed joins need. A
         # union runs in the session of its first part.
-        handle(local_table(spark, [], rows.schema).unionByName(rows), epoch)
+        with short_lived(spark):
+            handle(local_table(spark, [], rows.schema).unionByName(rows), epoch)
 
     with session_settings(spark, state or {}):
         writer = stream.writeStream.outputMode("update").foreachBatch(in_own_session)
