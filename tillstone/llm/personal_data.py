@@ -70,7 +70,9 @@ _SCANNED = (
     "start: bigint, end: bigint, instance: string, seed_kind: string, patterns: array<string>>>"
 )
 # Each pattern is taken to have had this many wrong instances, so that a rare one earns no trust.
-_PRIOR_MISSES = 2
+_PRIOR_MISSES = 1
+# An instance of no known kind may be a find, so it is only partly held against its pattern.
+_WEIGHT_OF_UNKNOWN = 0.25
 
 
 def find_personal_data(
@@ -83,7 +85,8 @@ def find_personal_data(
 
     Null and empty texts have no spans, and the time is linear in a text's length. Rows with a null
     or repeated id are treated like any other, but an instance counts for a pattern only once,
-    however many copies repeat it. Of equally sure kinds, the last by name is taken.
+    however many copies repeat it. Of equally sure kinds, the last by name is taken. Other columns
+    are ignored, and an empty table gives no rows.
     """
     scanned = materialize(scan(docs).withColumn("row", F.monotonically_increasing_id()))
     patterns = learn_patterns(scanned, min_confidence, iterations)
@@ -111,9 +114,9 @@ def learn_patterns(
 ) -> DataFrame:
     """The trusted ``pattern``s of a stored :func:`scan`, each with its ``kind`` and ``confidence``.
 
-    A pattern's confidence in a kind is the mean confidence of its distinct instances in that kind.
-    A seed's is 1, and any other instance takes that of its best trusted pattern. So confidence
-    falls with each step away from the seeds, which stops the patterns from drifting.
+    A pattern's confidence in a kind is a weighted mean of its distinct instances' confidence in
+    that kind. A seed's is 1, and any other instance takes that of its best trusted pattern. So
+    confidence falls with each step away from the seeds, which stops the patterns from drifting.
     """
     if not 0.5 < min_confidence <= 1 or iterations < 1:
         raise ValueError("Confidence must be over a half and at most 1, and iterations at least 1")
@@ -148,8 +151,9 @@ def _score_patterns(edges: DataFrame, claims: DataFrame, min_confidence: float)
         )
         for kind in BASE_KINDS
     ]
+    weight = F.when(F.isnull("best"), _WEIGHT_OF_UNKNOWN).otherwise(1)
     scored = rated.groupBy("pattern").agg(
-        F.greatest(*supports).alias("best"), F.count("*").alias("instances")
+        F.greatest(*supports).alias("best"), F.sum(weight).alias("instances")
     )
     confidence = F.col("best.support").cast("double") / (F.col("instances") + _PRIOR_MISSES)
     patterns = scored.select("pattern", "best.kind", confidence.alias("confidence"))
