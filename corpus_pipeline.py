@@ -6,12 +6,14 @@ is written to the shared folder and read back, so a lost executor never repeats
 Texts of any length are processed whole, and an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import decontamination, language_id, line_dedup, packing, simhash
 from tillstone.llm.jobs import piece_checksums, read_table
-from tillstone.scratch import materialize
+from tillstone.scratch import run_in_turn
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the pieces of the windows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -63,7 +63,7 @@ def format_conversations(
 
     Messages go by turn with null last, and ties by role and parts. A repeated row is a repeated
     turn. Null roles, parts and texts are empty, and a long message is never cut. The rows without
-    a ``conv_id`` form one conversation. No messages give no rows.
+    a ``conv_id`` form one conversation. Other columns are ignored, and no messages give no rows.
     """
     ordered = (
         messages.select(

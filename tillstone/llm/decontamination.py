@@ -58,7 +58,8 @@ def find_matches(
 
     An item of fewer than ``min_words`` words would turn up by chance, and matches only a document
     of exactly its words. Null and empty texts match nothing, and long ones are searched whole. Ids
-    are only carried along, so rows with a null or repeated id are treated like any other.
+    are only carried along, so rows with a null or repeated id are treated like any other. Other
+    columns are ignored, and if either table is empty there are no matches.
 
     Items are broadcast about ``block_bytes`` at a time. A larger benchmark takes several passes.
     """

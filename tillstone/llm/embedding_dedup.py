@@ -46,7 +46,8 @@ def near_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths. A cosine of exactly ``threshold`` links. A repeated row
-    is another row with the same vector, and a row without an id is left out.
+    is another row with the same vector, and a row without an id is left out. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -128,7 +128,10 @@ def prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``doc_id`` and :func:`prediction` of every row, also if its id is null or repeated."""
+    """The ``doc_id`` and :func:`prediction` of every row, also if its id is null or repeated.
+
+    An empty text is ``und``, and a long one counts whole. An empty table gives no rows.
+    """
     judged = docs.select(doc_id(), prediction(docs.sparkSession, model).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 

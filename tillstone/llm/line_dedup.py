@@ -42,6 +42,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
 
     Null and empty texts lose nothing, and a text may have any number of lines. Rows with one id
     count as one document, with a bitmap for each distinct text. Rows without an id take no part.
+    Other columns are ignored, and an empty table gives no bitmaps.
     """
     occurrences = materialize(_occurrences(docs, min_chars))
     runs = _stream_runs(_slice_common_lines(occurrences))

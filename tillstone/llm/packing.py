@@ -66,7 +66,7 @@ def pack(
 
     A null or empty text is ``end_id`` alone, and a long one spans as many windows as it needs.
     Null is a source like any other. Every row is packed, also a repeated one or one without an id.
-    No documents give no pieces.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     if window < 1 or any(not 0 <= weight < np.inf for weight in (weights or {}).values()):
         raise ValueError("The window must be positive, and weights finite and not negative")

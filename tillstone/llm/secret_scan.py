@@ -65,7 +65,8 @@ def find_secrets(
     or not it also has a known form.
 
     Null and empty texts have no spans, and the time is linear in a text's length. Rows with a null
-    or repeated id are scanned like any other. Tokens that tie at a cutoff are all reported.
+    or repeated id are scanned like any other. Tokens that tie at a cutoff are all reported. Other
+    columns are ignored, and an empty table gives no rows.
     """
     scanned = materialize(scan(docs, min_length))
     tokens = scanned.select(F.explode("tokens").alias("token"))

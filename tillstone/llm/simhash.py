@@ -75,7 +75,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Give each row of ``docs`` (``doc_id``, ``text``) its ``fingerprint`` and ``component_id``.
 
     Texts of any length count whole. Null and empty texts share the fingerprint 0 and so a group.
-    A repeated row is returned as often as it came, and a row without an id is left out.
+    A repeated row is returned as often as it came, and a row without an id is left out. Other
+    columns are ignored, and an empty table gives no rows.
     """
     identified = docs.where(F.isnotnull("doc_id"))
     return group_fingerprints(fingerprints(identified, shingle_words), max_distance)

@@ -46,7 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """Each row's ``doc_id``, ``text``, ``n_tokens``, and the ``token_tree`` for later edits.
 
     A null text counts as empty and has 0 tokens, and a long one is counted whole. Rows with a null
-    or repeated id are counted like any other.
+    or repeated id are counted like any other. Other columns are ignored, and an empty table gives
+    no rows.
     """
     counted = _run(docs, lambda batch: [()] * batch.num_rows, None, tokenizer_path)
     return counted.select("doc_id", "text", "token_tree", "n_tokens")
