@@ -72,7 +72,8 @@ def test_parts_become_ordered_placeholders(spark):
 def test_a_marker_cannot_be_forged_across_parts(spark):
     halves = [{"type": "text", "text": "<ima"}, {"text": None}, {"type": "text", "text": "ge>"}]
     rows = [(1, 0, "user", halves), (1, 1, "tool", None)]
-    (row,) = chat.format_conversations(messages(spark, rows, f"parts {PARTS}")).collect()
+    only_texts = "parts array<struct<text: string, type: string>>"
+    (row,) = chat.format_conversations(messages(spark, rows, only_texts)).collect()
     assert (row.text, row.attachments) == ("<s>[INST]<\\image>[/INST][ROLE]tool[/ROLE][/TURN]", [])
 
 

@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstone.llm.chat_parts import PARTS, Audio, Document, Image, Text, TokenCosts, typed_parts
 from tillstone.llm.chat_template import ChatTemplate
 from tillstone.llm.tasks import Batches, Columns, bounds_of, map_batches
 from tillstone.llm.tokenizing import encoder_for, share_tokenizer
 
+MESSAGES = f"conv_id bigint, turn bigint, role string, parts {PARTS}"
 SEGMENTS = (
     "conv_id bigint, segment struct<block: bigint, part: int>, n_turns bigint, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, "
@@ -39,8 +41,7 @@ _CHARS_AT_ONCE = 2 * 1024**2
 
 def text_parts(text: Column) -> Column:
     """The ``parts`` of a message that is plain text."""
-    no_attachment = [F.lit(None)] * 5
-    return F.array(F.struct(F.lit("text"), F.make_valid_utf8(text), *no_attachment)).cast(PARTS)
+    return F.array(F.struct(F.lit("text").alias("type"), F.make_valid_utf8(text).alias("text")))
 
 
 def format_conversations(
@@ -53,7 +54,7 @@ def format_conversations(
     segment_chars: int = 1024**2,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Flatten ``messages`` (``conv_id``, ``turn``, ``role``, and ``parts`` of type ``PARTS``).
+    """Flatten ``messages`` of the schema ``MESSAGES``. Fields match by name, and may be left out.
 
     A row of the result has the formatted ``text``, the ``loss_spans`` that cover what the
     ``trained_roles`` wrote, and ``attachments`` in the order of their placeholders. Offsets are
@@ -66,12 +67,8 @@ def format_conversations(
     a ``conv_id`` form one conversation. Other columns are ignored, and no messages give no rows.
     """
     ordered = (
-        messages.select(
-            F.col("conv_id").cast("bigint"),
-            F.col("turn").cast("bigint"),
-            F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
-            F.col("parts").cast(PARTS),
-        )
+        messages.to(StructType.fromDDL(MESSAGES))
+        .withColumn("role", F.coalesce(F.make_valid_utf8("role"), F.lit("")))
         .withColumn("block", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(_LAST_BLOCK)))
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")

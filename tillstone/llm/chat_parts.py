@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, fields
 from itertools import groupby
-from math import ceil, inf
+from math import ceil
 from typing import Protocol
 
 PARTS = (
@@ -103,4 +103,4 @@ def _type_of(record: Mapping) -> type[Part]:
 
 
 def _or_default(size: float | None, default: float) -> float:
-    return size if size is not None and 0 < size < inf else default
+    return size if size is not None and 0 < size < 2**31 else default
