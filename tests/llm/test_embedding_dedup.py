@@ -3,6 +3,7 @@ import pytest
 
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tillstone.llm.cells import Cells
 from tillstone.llm.cosine_tiles import Vectors, survivors
 from tillstone.llm.embedding_dedup import near_duplicates
 from tillstone.runtime import local_table
@@ -22,10 +23,10 @@ def by_brute_force(values, threshold):
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "noise", "threshold", "block_rows"),
-    [(48, 0.25, 0.95, 600), (3, 0.02, 0.999, 50)],
+    ("dimensions", "noise", "threshold", "block_rows", "miss_rate"),
+    [(48, 0.25, 0.95, 600, 0), (3, 0.02, 0.999, 50, 0), (48, 0.25, 0.95, 300, 1e-7)],
 )
-def test_links_equal_brute_force(spark, dimensions, noise, threshold, block_rows):
+def test_links_equal_brute_force(spark, dimensions, noise, threshold, block_rows, miss_rate):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(300, dimensions))
     # A third of the rows crowd around one centre, and a hundred are exact copies.
@@ -33,7 +34,7 @@ def test_links_equal_brute_force(spark, dimensions, noise, threshold, block_rows
     values = centres[chosen] + draw.normal(size=(1400, dimensions)) * noise
     values = draw.permutation(np.concatenate([values, values[draw.integers(490, 510, size=100)]]))
     table = vectors(spark, enumerate(values.tolist()))
-    found = near_duplicates(table, threshold, block_values=block_rows * dimensions)
+    found = near_duplicates(table, threshold, miss_rate, block_values=block_rows * dimensions)
     assert rows_of(found) == by_brute_force(values, threshold)
 
 
@@ -45,6 +46,18 @@ def test_the_bound_rules_out_far_pairs_and_keeps_a_close_one():
     assert (rows.tolist(), columns.tolist()) == ([7], [399])
 
 
+def test_cells_are_small_and_miss_no_more_pairs_than_allowed():
+    orthonormal_pairs = np.linalg.qr(np.random.default_rng(5).normal(size=(5000, 64, 2))).Q
+    ones, aside = orthonormal_pairs.transpose(2, 0, 1)
+    cells = Cells(length=64, count=10**9, cosine=0.95, miss_rate=0.01)
+
+    def share_meeting(others):
+        return (cells.of(ones) == cells.of(others)).any(axis=1).mean()
+
+    assert share_meeting(0.95 * ones + (1 - 0.95**2) ** 0.5 * aside) >= 0.98
+    assert share_meeting(aside) < 0.001
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [NAN, 1.0], [INFINITY, 1.0], [None, 1.0]]
     rows = [

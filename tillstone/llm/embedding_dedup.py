@@ -1,4 +1,4 @@
-"""Exact near-duplicate detection among embeddings, by cosine.
+"""Near-duplicate detection among embeddings, by cosine.
 
 Equal vectors are merged first. The rest are ordered along their leading principal axes and cut into
 blocks of bounded size, so a crowd of near copies simply fills several blocks. Two blocks meet in a
@@ -6,8 +6,9 @@ task only if their bounding boxes are close enough to hold a link, and there
 :mod:`tillstone.llm.cosine_tiles` compares them. A task returns counts of links and a spanning
 forest, never the pairs.
 
-No link is missed. The price is that the work is quadratic where vectors are spread evenly in all
-directions, since boxes then rule out little.
+By default no link is missed. The price is that the work is quadratic where vectors are spread
+evenly in all directions, since boxes then rule out little. A caller who accepts a small, stated
+chance of missing a link gets close to linear work, as tiles are then compared only within cells.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.llm.cells import Cells
 from tillstone.llm.cosine_tiles import Vectors, linked_pairs, rescale
 from tillstone.llm.groups import Forest, with_component_id
 from tillstone.llm.tasks import Batches, Columns, map_batches, map_groups
@@ -36,21 +38,22 @@ _ROUNDING = 1e-6
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.95, block_values: int = 2**21
+    vectors: DataFrame, threshold: float = 0.95, miss_rate: float = 0, block_values: int = 2**21
 ) -> DataFrame:
     """Link the rows of ``vectors`` (``vec_id``, ``embedding``) whose cosine reaches ``threshold``.
 
     Every row gets ``n_links``, the other rows linked to it directly, ``component_id``, the smallest
     id that links lead to, and ``kept``, which says that this is its own. A task holds two blocks of
-    at most ``block_values`` numbers.
+    at most ``block_values`` numbers. ``miss_rate`` is the chance of missing a link right at the
+    threshold; closer pairs are missed far less often, and no link is ever made below it.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths. A cosine of exactly ``threshold`` links. A repeated row
     is another row with the same vector, and a row without an id is left out. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
+        raise ValueError("The threshold must be in (0, 1], and the miss rate in [0, 1)")
     rows = vectors.where(F.isnotnull("vec_id")).select(F.col("vec_id").cast("bigint"), "embedding")
     is_usable = _is_usable(F.col("embedding"))
     classes = materialize(
@@ -60,10 +63,7 @@ def near_duplicates(
         .withColumn("number", F.monotonically_increasing_id())
     )
     lengths = classes.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
-    compared = [
-        _compare(classes.where(F.size("embedding") == length), length, n, threshold, block_values)
-        for length, n in lengths
-    ]
+    compared = [_compare(classes, *shape, threshold, miss_rate, block_values) for shape in lengths]
     nothing = vectors.sparkSession.createDataFrame([], _FINDINGS)
     findings = materialize(union_all(compared or [nothing]))
 
@@ -84,21 +84,27 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _compare(
-    classes: DataFrame, length: int, count: int, threshold: float, block_values: int
+    classes: DataFrame,
+    length: int,
+    count: int,
+    threshold: float,
+    miss_rate: float,
+    block_values: int,
 ) -> DataFrame:
-    """Compare ``count`` distinct vectors of one ``length``."""
-    spark = classes.sparkSession
-    basis = spark.sparkContext.broadcast(_principal_axes(classes, length))
+    """Compare the ``count`` distinct vectors of one ``length``."""
+    spark, classes = classes.sparkSession, classes.where(F.size("embedding") == length)
+    cells = Cells(length, count, threshold, miss_rate)
+    space = spark.sparkContext.broadcast((_principal_axes(classes, length), cells))
     # Unit vectors that link are at most this far apart.
     reach = sqrt(2 - 2 * threshold) + _ROUNDING
     enough_for_all_cores = ceil(count / isqrt(4 * spark.sparkContext.defaultParallelism))
     block_rows = min(max(enough_for_all_cores, _MIN_BLOCK_ROWS), ceil(block_values / length))
-    blocked = materialize(_into_blocks(classes, basis, reach, block_rows))
+    blocked = materialize(_into_blocks(classes, space, reach, block_rows))
 
     meetings = _close_blocks(blocked, min(length, _BOX_AXES), reach)
     guests = meetings.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     dealt = lookup(blocked.drop("axes"), guests, "block", "inner")
-    work = partial(_compare_blocks, basis, threshold)
+    work = partial(_compare_blocks, space, threshold)
     tasks = shuffle_partitions(spark)
     return map_groups(forget_partitioning(dealt), ["left", "right"], tasks, work, _FINDINGS)
 
@@ -130,34 +136,41 @@ def _principal_axes(classes: DataFrame, length: int) -> np.ndarray:
     return np.linalg.eigh(lower_triangle).eigenvectors[:, ::-1].copy()
 
 
-def _into_blocks(classes: DataFrame, basis: Broadcast, reach: float, block_rows: int) -> DataFrame:
-    """Add each vector's coordinates on the leading ``axes``, and its ``block``."""
+def _into_blocks(classes: DataFrame, space: Broadcast, reach: float, block_rows: int) -> DataFrame:
+    """A row for each vector and ``cell``, with its leading ``axes`` and a ``block``."""
 
     def project(batches: Batches) -> Iterator[Columns]:
+        basis, cells = space.value
         for batch in filter(len, batches):
-            axes = _unit_rows(batch["embedding"]) @ basis.value[:, :_BOX_AXES]
-            yield dict(zip(batch.column_names, batch.columns), axes=list(axes))
-
-    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in classes.dtypes)
-    projected = map_batches(classes, project, f"{columns}, axes array<double>")
-    # Going through a grid cell by cell makes a block narrow on as many axes as the data can fill.
-    cell = [F.floor(F.get("axes", axis) / reach) for axis in range(_BOX_AXES)]
-    ranked = running_totals(projected, [*cell, F.col("number")], {"rows": F.lit(1)})
+            units = _unit_rows(batch["embedding"])
+            added = {"axes": list(units @ basis[:, :_BOX_AXES]), "cell": list(cells.of(units))}
+            yield dict(zip(batch.column_names, batch.columns)) | added
+
+    schema = f"{classes.schema.toDDL()}, axes array<double>, cell array<bigint>"
+    projected = map_batches(classes, project, schema).withColumn("cell", F.explode("cell"))
+    # Going through a grid in order makes a block narrow on as many axes as the data can fill.
+    grid = [F.floor(F.get("axes", axis) / reach) for axis in range(_BOX_AXES)]
+    ranked = running_totals(projected, [F.col("cell"), *grid, F.col("number")], {"rows": F.lit(1)})
     block = F.floor(F.col("rows_before") / block_rows).alias("block")
     return ranked.select(*projected.columns, block)
 
 
 def _close_blocks(blocked: DataFrame, axes: int, reach: float) -> DataFrame:
-    """The blocks ``left`` and ``right``, in that order, whose boxes are within ``reach``."""
+    """The blocks ``left`` and ``right``, in that order, that share a cell and are close."""
     coordinates = [F.col("axes")[axis] for axis in range(axes)]
     boxes = blocked.groupBy("block").agg(
         F.array(*map(F.min, coordinates)).alias("low"),
         F.array(*map(F.max, coordinates)).alias("high"),
+        # The cells between these two lie in this block alone.
+        F.array_distinct(F.array(F.min("cell"), F.max("cell"))).alias("cells"),
     )
     # Widened by half the reach, two close boxes overlap, and so share a band of the first axis.
     first, last = F.floor(F.col("low")[0] / reach - 0.5), F.floor(F.col("high")[0] / reach + 0.5)
-    banded = boxes.select(F.explode(F.sequence(first, last)), F.struct("block", "low", "high"))
-    met = banded.toDF("band", "one").join(banded.toDF("band", "other"), "band")
+    banded = boxes.withColumn("cell", F.explode("cells")).select(
+        "cell", F.explode(F.sequence(first, last)), F.struct("block", "low", "high")
+    )
+    shared = ["cell", "band"]
+    met = banded.toDF(*shared, "one").join(banded.toDF(*shared, "other"), shared)
 
     def gap(axis: int) -> Column:
         above = F.col("one.low")[axis] - F.col("other.high")[axis]
@@ -169,16 +182,11 @@ def _close_blocks(blocked: DataFrame, axes: int, reach: float) -> DataFrame:
     return close.select("one.block", "other.block").toDF("left", "right").distinct()
 
 
-def _compare_blocks(basis: Broadcast, threshold: float, meeting: pa.Table) -> Columns:
-    meeting = meeting.sort_by("block")
-    values, copies = _matrix(meeting["embedding"]), meeting["copies"].to_numpy()
-    second = np.searchsorted(meeting["block"].to_numpy(), meeting["right"][0].as_py())
-    right = Vectors(values[second:], basis.value)
-    left = Vectors(values[:second], basis.value) if second else right
-
-    links, forest = np.zeros(len(values), np.int64), Forest(len(values))
-    for ones, others in linked_pairs(left, right, threshold):
-        others = others + second
+def _compare_blocks(space: Broadcast, threshold: float, meeting: pa.Table) -> Columns:
+    meeting = meeting.sort_by([("block", "ascending"), ("cell", "ascending")])
+    copies = meeting["copies"].to_numpy()
+    links, forest = np.zeros(len(copies), np.int64), Forest(len(copies))
+    for ones, others in _linked_rows(*space.value, threshold, meeting):
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
         forest.link(ones, others)
@@ -189,3 +197,20 @@ def _compare_blocks(basis: Broadcast, threshold: float, meeting: pa.Table) -> Co
         "links": links[found],
         "root": ids[forest.roots[found]],
     }
+
+
+def _linked_rows(
+    basis: np.ndarray, cells: Cells, threshold: float, meeting: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links within each cell of one block, or across two blocks in the cell that they share."""
+    values, cell_of = _matrix(meeting["embedding"]), meeting["cell"].to_numpy()
+    second = np.searchsorted(meeting["block"].to_numpy(), meeting["right"][0].as_py())
+    for cell in cell_of[[second]] if second else np.unique(cell_of):
+        start, end = np.searchsorted(cell_of, [cell, cell + 1])
+        middle = second or start
+        right = Vectors(values[middle:end], basis)
+        left = Vectors(values[start:middle], basis) if second else right
+        for ones, others in linked_pairs(left, right, threshold):
+            ones, others = ones + start, others + middle
+            is_new = cells.meet_first_in(cell, values, ones, others)
+            yield ones[is_new], others[is_new]
