@@ -5,8 +5,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstone.functions.text import empty_to_null
-
 BATCH_PREFIX = "batch_id="
 
 
@@ -16,12 +14,17 @@ def decoded(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), plain), text)
 
 
-def batch_in_path(uri: Column) -> Column:
-    """The id in the last folder ``batch_id=ID`` of a file's URI, or null if there is none."""
+def encoded_batch(uri: Column) -> Column:
+    """What follows ``batch_id=`` in the last such folder of a file's URI, or null."""
     rest = F.substring_index(uri, f"/{BATCH_PREFIX}", -1)
     is_folder = uri.contains(f"/{BATCH_PREFIX}") & rest.contains("/")
-    # The URI encodes the folder's name, which in turn encodes the id.
-    return empty_to_null(F.when(is_folder, decoded(decoded(F.substring_index(rest, "/", 1)))))
+    return F.when(is_folder, F.substring_index(rest, "/", 1))
+
+
+def batch_in_path(uri: Column) -> Column:
+    """The id in :func:`encoded_batch`. The URI encodes the folder's name, and that the id."""
+    name = encoded_batch(uri)
+    return F.when(uri.contains("%"), decoded(decoded(name))).otherwise(name)
 
 
 def file_identity() -> Column:

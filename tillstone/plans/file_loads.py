@@ -71,7 +71,7 @@ def load_files(folder: str, warehouse: Warehouse, feed: Feed) -> FileLoad:
         return FileLoad()
 
     census = _read(warehouse, feed, paths.values()).groupBy("file", "batch_id").count().collect()
-    refused = sorted(paths.pop(file) for file, batch_id, _ in census if batch_id is None)
+    refused = sorted(paths.pop(file) for file, batch_id, _ in census if not batch_id)
     census = [entry for entry in census if entry.file in paths]
     batch_ids = {entry.batch_id for entry in census}
     batch_ids = {batch_id for batch_id in batch_ids if not warehouse.is_withdrawn(feed, batch_id)}

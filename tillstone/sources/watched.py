@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstone.errors import RefusedFileError, TillstoneError
 from tillstone.feeds import ALL_COLUMNS, FEEDS, Feed
 from tillstone.functions.clock import batch_id_of, in_utc, is_batch_id, require_batch_id
-from tillstone.functions.paths import BATCH_PREFIX, batch_in_path, decoded
+from tillstone.functions.paths import BATCH_PREFIX, decoded, encoded_batch
 from tillstone.operators.batches import side_by_side
 from tillstone.operators.joins import lookup
 from tillstone.runtime import local_table
@@ -123,7 +123,8 @@ class WatchedFolder:
         return F.substr(F.col("_metadata.file_path"), F.lit(len(self.uri) + 2))
 
     def _batch_id(self) -> Column:
-        return F.coalesce(batch_in_path(self._encoded_path()), batch_id_of(_dropped_at()))
+        # A real id has no character that a URI would encode.
+        return F.coalesce(encoded_batch(self._encoded_path()), batch_id_of(_dropped_at()))
 
 
 def _entries(feed: Feed) -> tuple[str, str]:
