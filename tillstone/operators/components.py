@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = remaining.select(F.col("a").alias("vertex"), F.col("b").alias("component")).limit(0)
     passes = []
     while not remaining.isEmpty():
-        merged = materialize(_choose_neighbours(remaining, seed=len(passes)))
+        # After one pass a star's centre has its least hash, so the same hash then ends the star.
+        merged = materialize(_choose_neighbours(remaining, seed=len(passes) // 2))
         passes.append(merged)
         remaining = _store_edges(_contract(remaining, merged))
 
