@@ -25,6 +25,7 @@ from tillstone.scratch import materialize
 
 _WORD_BITS = 64
 _MAX_UNOPENED = 4096
+_EARLY_CHUNKS = 4
 # Comparing a word of bits takes about this share of the work of tallying an item.
 _COST_OF_A_WORD = 0.1
 
@@ -128,31 +129,47 @@ def _best_by_bits(items: DataFrame, count: int, min_shared: int, chunk_size: int
     Only these can win without sharing an opened basket. One item asks for all with the same bits,
     and of those only the first few are on offer, as ties go to the least.
     """
-    eligible = items.where(F.col("unopened") >= min_shared).select("code", "bits")
-    offers = materialize(top_per_group(eligible, ["bits"], [F.asc("code")], count + 1, "rank"))
-    askers = offers.where(F.col("rank") == 1)
-    chunks = max(1, ceil(offers.count() / chunk_size))
+    eligible = items.where(F.col("unopened") >= min_shared).select("code", "bits", "unopened")
+    offers = materialize(top_per_group(eligible, ["bits"], [F.asc("code")], count + 1, "place"))
+    askers = offers.where(F.col("place") == 1)
+    match = partial(_match, count=count + 1, min_shared=min_shared, chunk_size=chunk_size)
+
+    # An asker that finds enough supersets of its bits among the least items can do no better.
+    early = materialize(match(askers, offers.orderBy("code").limit(_EARLY_CHUNKS * chunk_size)))
+    is_unbeatable = (F.col("rank") > count) & (F.col("in_unopened") == F.col("unopened"))
+    settled = early.where(is_unbeatable).select("bits")
+    late = match(askers.join(settled, "bits", "left_anti"), offers)
+    answers = early.join(settled, "bits", "left_semi").unionByName(late)
+
+    partners = lookup(eligible, answers.select("bits", "other", "in_unopened"), "bits", "inner")
+    return partners.where(F.col("code") != F.col("other")).select(
+        "code", "other", F.lit(0).alias("in_opened"), "in_unopened"
+    )
+
+
+def _match(
+    askers: DataFrame, offers: DataFrame, count: int, min_shared: int, chunk_size: int
+) -> DataFrame:
+    """Rank the ``count`` offers that share the most bits with each asker, chunk against chunk."""
 
-    def in_chunks(rows: DataFrame, name: str) -> DataFrame:
-        chunk = F.pmod(F.xxhash64("code"), F.lit(chunks)).alias("chunk")
+    def in_chunks(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        chunks = max(1, ceil(rows.count() / chunk_size))
+        chunk = F.pmod(F.hash("code"), F.lit(chunks)).alias("chunk")
         members = F.sort_array(F.collect_list(F.struct("code", "bits")))
-        return rows.groupBy(chunk).agg(members.alias(name))
+        return rows.groupBy(chunk).agg(members.alias(name)), chunks
 
+    (asking, _), (offered, chunks) = in_chunks(askers, "askers"), in_chunks(offers, "offers")
     answers = (
-        in_chunks(askers, "askers")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1))))
-        .repartition(shuffle_partitions(items.sparkSession), "chunk")
-        .join(in_chunks(offers, "offers"), "chunk")
+        asking.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+        .join(offered, "chunk")
+        .repartition(shuffle_partitions(askers.sparkSession))
         .mapInArrow(
-            partial(tallies.match_bits, count + 1, min_shared),
-            "asker bigint, other bigint, in_unopened bigint",
+            partial(tallies.match_bits, count, min_shared),
+            "code bigint, other bigint, in_unopened bigint",
         )
     )
     order = [F.desc("in_unopened"), F.asc("other")]
-    best = top_per_group(answers, ["asker"], order, count + 1, "rank")
-    by_bits = best.join(askers.select(F.col("code").alias("asker"), "bits"), "asker")
-    partners = lookup(eligible, by_bits, "bits", "inner").where(F.col("code") != F.col("other"))
-    return partners.select("code", "other", F.lit(0).alias("in_opened"), "in_unopened")
+    return top_per_group(answers, ["code"], order, count, "rank").join(askers, "code")
 
 
 def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> DataFrame:

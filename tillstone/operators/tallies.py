@@ -45,7 +45,7 @@ def match_bits(count: int, min_shared: int, batches: Batches) -> Iterator[pa.Rec
                 shared = _shared_bits(own_bits, other_bits)
                 kept = _best(shared, count, min_shared)
                 found.append([np.full(len(kept), code), others[kept], shared[kept]])
-            yield pa.record_batch(list(np.hstack(found)), ["asker", "other", "in_unopened"])
+            yield pa.record_batch(list(np.hstack(found)), ["code", "other", "in_unopened"])
 
 
 def _stretches(batches: Batches) -> Iterator[tuple]:
