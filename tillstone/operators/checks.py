@@ -94,12 +94,14 @@ def run_checks(
     models: Mapping[str, DataFrame],
     checks: Sequence[Check] = MART_CHECKS,
     groups: DataFrame | None = None,
+    count_values: bool = False,
 ) -> DataFrame:
     """Run every check, and return one row for each: ``model_rows``, ``failures`` and ``passed``.
 
     Failures are repeated values for a uniqueness check, and rows for the others. With ``groups``,
     a table of values that the models' columns of the same names take, every group is checked on
-    its own, even one in which a model has no rows.
+    its own, even one in which a model has no rows. ``count_values`` adds the ``distinct_values`` of
+    each column that is checked for uniqueness, which come free.
 
     All checks share one scan of each model and one shuffle, and there is no join: counting the
     rows that hold each value of a column answers all three kinds of check on it.
@@ -116,6 +118,7 @@ def run_checks(
         .groupBy(*by, "subject")
         .agg(
             F.sum(rows).alias("model_rows"),
+            F.count_if(is_filled & (rows > 0)).alias("distinct_values"),
             F.count_if(is_filled & (rows > 1)).alias(UNIQUE),
             F.sum(F.when(is_filled, 0).otherwise(rows)).alias(NOT_NULL),
             F.sum(F.when(is_filled & ~F.col("in_parent"), rows).otherwise(0)).alias(RELATIONSHIPS),
@@ -127,6 +130,7 @@ def run_checks(
 
     failures = F.coalesce(*(F.when(F.col("check_name") == name, F.col(name)) for name in _KINDS))
     check_names = of_subject([subject.names for subject in subjects])
+    values = F.when(F.col("check_name") == UNIQUE, F.col("distinct_values"))
     return findings.withColumn("check_name", F.explode(check_names)).select(
         *by,
         of_subject([subject.model for subject in subjects]).alias("model"),
@@ -135,6 +139,7 @@ def run_checks(
         "model_rows",
         failures.alias("failures"),
         (failures == 0).alias("passed"),
+        *([values.alias("distinct_values")] if count_values else []),
     )
 
 

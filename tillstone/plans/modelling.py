@@ -43,26 +43,31 @@ def check_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """Check the marts, and report size, distinct ids and check results for all six models."""
 
-    def describe(name: str, feed: Feed) -> DataFrame:
+    def identity(name: str) -> tuple[str, str]:
         published = warehouse.spark.catalog.getTable(name)
-        return warehouse.spark.table(name).agg(
-            F.lit(published.name).alias("model"),
-            F.lit("view" if published.tableType == "VIEW" else "table").alias("materialized"),
+        return published.name, "view" if published.tableType == "VIEW" else "table"
+
+    def describe_view(feed: Feed) -> DataFrame:
+        model, materialized = identity(warehouse.staging_name(feed))
+        return warehouse.read_staging(feed).agg(
+            F.lit(model).alias("model"),
+            F.lit(materialized).alias("materialized"),
             F.count("*").alias("row_count"),
             F.count_distinct(feed.id).alias("distinct_ids"),
+            *(F.lit(0).alias(name) for name in ("checks_run", "checks_failed")),
         )
 
-    models = union_all(
-        describe(name_of(feed), feed)
-        for name_of in (warehouse.staging_name, warehouse.mart_name)
-        for feed in FEEDS
-    )
-    results = (
-        check_marts(warehouse)
-        .groupBy("model")
+    # The checks count each mart's rows and keys anyway, and there is one key to an id.
+    marts = {feed.mart: warehouse.read_mart(feed) for feed in FEEDS}
+    kinds = [F.lit(text) for feed in FEEDS for text in identity(warehouse.mart_name(feed))]
+    tables = (
+        run_checks(marts, count_values=True)
+        .groupBy("model", F.create_map(kinds)[F.col("model")].alias("materialized"))
         .agg(
+            F.max("model_rows").alias("row_count"),
+            F.max("distinct_values").alias("distinct_ids"),
             F.count("*").cast("int").alias("checks_run"),
             F.count_if(~F.col("passed")).cast("int").alias("checks_failed"),
         )
     )
-    return models.join(results, "model", "left").fillna(0)
+    return union_all([*map(describe_view, FEEDS), tables])
