@@ -20,9 +20,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn from the documents' own labels, and drop those for which no language is likely.
 
     A document stays if one language has a probability of a half or more, whatever its own label.
-    Null texts and texts without a letter go, and so does everything if no row has a label.
+    Null texts and texts without a letter go. Without any label to learn from, every row stays.
     """
-    return language_id.keep_identified(docs, language_id.fit(docs), min_score=0.5)
+    model = language_id.fit(docs)
+    return language_id.keep_identified(docs, model, min_score=0.5) if model.languages else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

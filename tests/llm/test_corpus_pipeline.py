@@ -57,6 +57,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tokenizer
     }
 
 
+def test_an_unlabelled_corpus_is_not_thrown_away(spark, small_dir):
+    docs = documents(spark, [(1, prose(1), None, "web", 0)], MORE)
+    assert corpus_pipeline.keep_known_languages(spark, docs, small_dir).count() == 1
+
+
 def test_a_leak_is_caught_after_line_dedup_has_cut_out_its_middle(spark, tmp_path):
     item = "\n".join(["one two three four five", prose(99, words=30), "six seven eight nine"])
     items = spark.createDataFrame([(1, item), (2, None)], "item_id bigint, text string")

@@ -20,6 +20,7 @@ from tillstone.llm import (
 )
 from tillstone.llm.documents import doc_id
 from tillstone.llm.spans import summarise_spans
+from tillstone.operators.joins import lookup
 from tillstone.sources.tables import table_path
 
 
@@ -101,20 +102,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document how many benchmark items it holds, and which one most closely."""
+    """Say for every document how many benchmark items it holds, and which one most closely.
+
+    Rows that share an id, null included, share the verdict.
+    """
     docs = read_table(spark, data_dir, "documents")
     matches = decontamination.find_matches(docs, read_table(spark, data_dir, "benchmark"))
-    leaks = matches.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest")
+    leaks = matches.groupBy(F.col("doc_id").alias("leaked_id")).agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.min(F.struct("distance", "item_id")).alias("closest"),
     )
-    return (
-        docs.select(doc_id())
-        .join(leaks, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
-            F.zeroifnull("n_items").alias("n_items"),
-            F.col("closest.item_id").alias("closest_item"),
-            F.col("closest.distance").alias("word_edits"),
-        )
+    same_id = F.col("doc_id").eqNullSafe(F.col("leaked_id"))
+    return lookup(docs.select(doc_id()), leaks, same_id).select(
+        "doc_id",
+        F.isnotnull("n_items").alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.col("closest.item_id").alias("closest_item"),
+        F.col("closest.distance").alias("word_edits"),
     )

@@ -117,9 +117,9 @@ def _runs(token: str, encoding: Encoding) -> float:
 
 
 def _serial_correlation(token: str, encoding: Encoding) -> float:
-    values = [encoding.value_of[symbol] for symbol in token]
-    mean = sum(values) / len(values)
-    deviations = [value - mean for value in values]
-    spread = sum(deviation**2 for deviation in deviations)
-    correlation = sum(one * other for one, other in pairwise(deviations)) / spread if spread else 1
-    return (correlation + 1 / len(token)) * sqrt(len(token))
+    values, length = bytes(map(encoding.value_of.get, token)), len(token)
+    mean = sum(values) / length
+    spread = sum(map(mul, values, values)) - length * mean**2
+    together = sum(map(mul, values, values[1:])) + (values[0] + values[-1]) * mean
+    correlation = (together - (length + 1) * mean**2) / spread if spread > 0 else 1
+    return (correlation + 1 / length) * sqrt(length)
