@@ -200,4 +200,7 @@ def _dropped_lines(rng: random.Random) -> list[dict]:
                 records = [(2 + n * 2 // 3, _csv_line(rng, feed)) for n in range(12)]
                 add_file(feed.name, name, at, [*((1, first) for first in firsts), *records])
             add_file(feed.name, "only_header.csv", at, [(1, header)])
+    for feed in FEEDS:
+        odd_records = [(2, "\t"), (3, "wide,C1" + ",x" * 21_000)]
+        add_file(feed.name, "wide.csv", minutes[1], [(1, ",".join(feed.header)), *odd_records])
     return lines

@@ -5,10 +5,12 @@ import pytest
 from tests.compare import rows_of
 from tests.shop_data import B1, B2, add_parquet
 from tillstone.errors import RefusedFileError, TillstoneError
-from tillstone.feeds import ORDERS
+from tillstone.feeds import CUSTOMERS, ORDERS
+from tillstone.maintenance.erasure import erase_customers
 from tillstone.maintenance.housekeeping import compact
 from tillstone.plans.file_loads import load_stage
 from tillstone.plans.loading import load_missing
+from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
@@ -86,6 +88,15 @@ def test_rows_loaded_by_batch_or_before_a_compaction_are_not_loaded_again(wareho
     assert loaded(warehouse) == [(B1, "O1"), (B1, "O2"), (B1, "O3")]
 
 
+def test_an_erased_customer_is_not_loaded_again_from_a_stage_elsewhere(spark, warehouse, silver):
+    add_parquet(silver, CUSTOMERS, B1, "C1")
+    load_missing(warehouse.stages.open("cleaned"), warehouse)
+    own_silver = ParquetLayer(spark, f"{warehouse.root}/own_silver")
+    erase_customers(warehouse.read_raw(CUSTOMERS), own_silver, warehouse)
+    assert not load_stage(warehouse, "cleaned")[CUSTOMERS].rows
+    assert rows_of(warehouse.read_raw(CUSTOMERS).select("email")) == [("erased",)]
+
+
 def test_a_withdrawn_batch_stays_out(warehouse, silver):
     add_parquet(silver, ORDERS, B1, "O1")
     load_missing(warehouse.stages.open("cleaned"), warehouse)

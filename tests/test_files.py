@@ -151,6 +151,12 @@ def test_landing_copies_bytes_and_takes_the_batch_from_the_clock(watched, inbox,
     }
 
 
+def test_a_file_of_many_blocks_lands_byte_for_byte(watched, inbox, bronze, tmp_path):
+    sent = drop_file(inbox, ORDERS, B1, *map("order number {},C1".format, range(800_000)))
+    land(watched, bronze)
+    assert (tmp_path / "bronze" / sent.relative_to(inbox)).read_bytes() == sent.read_bytes()
+
+
 def test_a_landed_file_is_never_overwritten(watched, inbox, bronze, tmp_path):
     drop_batch(inbox, B1, "O1")
     assert land(watched, bronze).succeeded

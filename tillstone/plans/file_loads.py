@@ -136,7 +136,8 @@ def _without_held_rows(
     loaded_paths = entries.where(in_doubt).agg(F.collect_set("path")).first()[0]
     offered = rows.unionByName(_read(warehouse, feed, loaded_paths).drop("file")).where(in_doubt)
     lacking = (
-        offered.withColumn("copies", F.lit(1))
+        warehouse.masked(feed, offered)
+        .withColumn("copies", F.lit(1))
         .unionByName(warehouse.ever_loaded(feed, doubtful).withColumn("copies", F.lit(-1)))
         .groupBy(*feed.columns, "batch_id")
         .agg(F.max("processed_at").alias("processed_at"), F.sum("copies").alias("copies"))

@@ -126,7 +126,7 @@ class ParquetLayer(BatchLayer):
         touched. Batches named in ``replacing`` are replaced even if they now have no rows.
         """
         written = Observation()
-        observed = self._masked(feed, rows).observe(
+        observed = self.masked(feed, rows).observe(
             written, F.count("*").alias("rows"), F.collect_set("batch_id").alias("batch_ids")
         )
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -142,7 +142,7 @@ class ParquetLayer(BatchLayer):
             return Counter()
         written, ordered = Observation(), sorted(batch_ids)
         counts = F.array(*(F.count_if(F.col("batch_id") == batch_id) for batch_id in ordered))
-        wanted = self._masked(feed, rows.where(F.col("batch_id").isin(ordered)))
+        wanted = self.masked(feed, rows.where(F.col("batch_id").isin(ordered)))
         writer = wanted.observe(written, counts.alias("rows")).write.mode("append")
         writer.partitionBy("batch_id").parquet(self.folder(feed))
         return +Counter(dict(zip(ordered, written.get["rows"])))
@@ -156,7 +156,7 @@ class ParquetLayer(BatchLayer):
         whole = next((path for path in attempts if self.files.exists(f"{path}/{_WHOLE}")), None)
         if whole is None:
             whole = f"{staging}/{len(attempts)}"
-            self._masked(feed, rows).write.partitionBy("batch_id").parquet(whole)
+            self.masked(feed, rows).write.partitionBy("batch_id").parquet(whole)
             self.files.create(f"{whole}/{_WHOLE}")
         self.adopt(feed, whole)
 
@@ -172,7 +172,8 @@ class ParquetLayer(BatchLayer):
         nothing = local_table(self.spark, [], feed.clean_schema).drop("batch_id")
         nothing.write.mode("overwrite").parquet(self.folder(feed, batch_id))
 
-    def _masked(self, feed: Feed, rows: DataFrame) -> DataFrame:
+    def masked(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        """``rows`` as this layer would store them."""
         if feed is CUSTOMERS and self.erased.exists():
             return erase_details(rows, self.erased.read())
         return rows

@@ -122,6 +122,10 @@ class Warehouse:
         self._add_partitions(feed, added)
         return added
 
+    def masked(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        """``rows`` as raw would store them, without the details of erased customers."""
+        return self._raw.masked(feed, rows)
+
     def ever_loaded(self, feed: Feed, batch_ids: Collection[str]) -> DataFrame:
         """These batches' rows, whether they are still in the raw table or in the archive."""
         kept = self.read_raw(feed).where(F.col("batch_id").isin(*batch_ids))
