@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import decontamination, language_id, line_dedup, packing, simhash
-from tillstone.llm.jobs import piece_checksums, read_table
+from tillstone.llm.jobs import read_table, with_checksums
 from tillstone.scratch import run_in_turn
 
 
@@ -55,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row out in windows of 1024 tokens. A null or empty text is the end token alone."""
-    return piece_checksums(packing.pack(docs, window=1024))
+    return with_checksums(packing.pack(docs, window=1024))
 
 
 STAGES = [
@@ -68,6 +68,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the pieces of the windows."""
+    """Apply all stages to the table ``documents``, and return the pieces of the windows.
+
+    They hold the token ids, which :func:`tillstone.llm.packing.assemble_windows` joins and pads.
+    """
     steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     return run_in_turn(read_table(spark, sf_dir, "documents"), steps)

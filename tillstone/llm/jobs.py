@@ -30,15 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows of 1024 tokens, and list the pieces with their checksums."""
-    return piece_checksums(packing.pack(read_table(spark, data_dir, "documents")))
+    return with_checksums(packing.pack(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, which come last."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
-    )
+    place = ["doc_tokens", "sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, *place, "source", "ids")
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
