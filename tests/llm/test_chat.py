@@ -109,6 +109,30 @@ def test_a_huge_conversation_comes_in_segments(spark):
     assert chat.digest_conversations(segments).first()[1:5] == digests(turns)
 
 
+def test_gaps_in_turn_numbers_do_not_cut_a_short_conversation(spark):
+    rows = [(1, 1_700_000_000, "user", "a"), (1, 1_700_086_400, "assistant", "b")]
+    texts = messages(spark, [*rows, (1, None, "user", "c")])
+    parts = texts.withColumn("parts", chat.text_parts(F.col("text")))
+    (row,) = chat.format_conversations(parts).collect()
+    assert (row.text, row.is_whole) == ("<s>[INST]a[/INST][REPLY]b</s>[INST]c[/INST]", True)
+
+
+def test_crowds_of_tied_and_equal_turns_are_cut_evenly(spark):
+    tied = [("user", f"turn {n:03}") for n in range(250)]
+    turns = {None: tied, 1: [("assistant", "again")] * 201, 2: tied[:100]}
+    texts = messages(spark, [(key, None, *turn) for key in turns for turn in turns[key][::-1]])
+    parts = texts.withColumn("parts", chat.text_parts(F.col("text")))
+    segments = chat.format_conversations(parts, segment_turns=100)
+    cuts = segments.orderBy("conv_id", "segment").select("conv_id", "n_turns", "is_whole")
+    assert cuts.collect() == [
+        *((None, size, False) for size in (100, 100, 50)),
+        *((1, size, False) for size in (100, 100, 1)),
+        (2, 100, True),
+    ]
+    found = chat.digest_conversations(segments).collect()
+    assert {row[0]: row[1:5] for row in found} == {key: digests(own) for key, own in turns.items()}
+
+
 def test_the_stored_conversations_read_back_exactly(spark, medium_dir):
     turns = defaultdict(list)
     for row in sorted(stored_rows(medium_dir, "conversations"), key=lambda row: row["turn"]):

@@ -1,11 +1,11 @@
 """Formatting conversations of typed parts as training text, with a loss mask and attachments.
 
 Turns are shuffled once and streamed in order through a visitor. Nearly every conversation comes out
-as one row. A very long one comes out in segments of whole turns, which different tasks make, so no
-row and no task has to hold it all.
+as one row. A very long one is first numbered by a sort over many tasks, and comes out in segments
+of whole turns, so no row and no task has to hold it all.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import groupby, islice
@@ -19,22 +19,24 @@ from pyspark.sql.types import StructType
 
 from tillstone.llm.chat_parts import PARTS, Audio, Document, Image, Text, TokenCosts, typed_parts
 from tillstone.llm.chat_template import ChatTemplate
-from tillstone.llm.tasks import Batches, Columns, bounds_of, map_batches
+from tillstone.llm.tasks import Batches, Columns, bounds_of, map_batches, text_slices
 from tillstone.llm.tokenizing import encoder_for, share_tokenizer
+from tillstone.operators.joins import lookup
+from tillstone.operators.ordering import running_totals
+from tillstone.scratch import materialize
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, parts {PARTS}"
 SEGMENTS = (
     "conv_id bigint, segment struct<block: bigint, part: int>, n_turns bigint, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<type: string, uri: string, position: bigint, tokens: bigint>>, "
-    "expanded_tokens bigint"
+    "expanded_tokens bigint, is_whole boolean"
 )
 DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_attachments bigint, expanded_tokens bigint"
 )
 
-_LAST_BLOCK = 2**63 - 1
 _ROWS_AT_ONCE = 1024
 _CHARS_AT_ONCE = 2 * 1024**2
 
@@ -60,18 +62,22 @@ def format_conversations(
     ``trained_roles`` wrote, and ``attachments`` in the order of their placeholders. Offsets are
     code points. ``expanded_tokens`` counts the texts' tokens, one for each marker, and what the
     attachments expand to. A conversation is its rows joined in the order of ``segment``; a new one
-    starts every ``segment_turns`` turn numbers, and after a turn that passes ``segment_chars``.
+    starts every ``segment_turns`` messages, however they are numbered, and after a turn that passes
+    ``segment_chars``. ``is_whole`` says that a row is the only one of its conversation.
 
     Messages go by turn with null last, and ties by role and parts. A repeated row is a repeated
     turn. Null roles, parts and texts are empty, and a long message is never cut. The rows without
     a ``conv_id`` form one conversation. Other columns are ignored, and no messages give no rows.
     """
+    if segment_turns < 1 or segment_chars < 1:
+        raise ValueError("A segment must have room for a turn and a character")
+    role = F.coalesce(F.make_valid_utf8("role"), F.lit(""))
+    turns = messages.to(StructType.fromDDL(MESSAGES)).withColumn("role", role)
+    order = [F.asc_nulls_last("turn"), F.col("role"), F.col("parts")]
     ordered = (
-        messages.to(StructType.fromDDL(MESSAGES))
-        .withColumn("role", F.coalesce(F.make_valid_utf8("role"), F.lit("")))
-        .withColumn("block", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(_LAST_BLOCK)))
+        _into_blocks(turns, order, segment_turns)
         .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")
+        .sortWithinPartitions("conv_id", "block", *order)
     )
     new_segment = partial(_Segment, template, costs, frozenset(trained_roles))
     tokenizer = share_tokenizer(messages.sparkSession, tokenizer_path)
@@ -82,11 +88,32 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate = ChatTempl
     """Read formatted conversations back, and give digests to compare with those of the source.
 
     ``turns_sha256`` covers each turn's role and content, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask. SHA-256 is sequential, so a
-    conversation's segments are streamed through one task, one at a time.
+    ``loss_sha256`` the unescaped text under the loss mask. A whole conversation is read where it
+    lies. SHA-256 is sequential, so any other's segments are streamed through one task in turn.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return map_batches(ordered, partial(_digest, template), DIGESTS)
+    either = f"digest struct<{DIGESTS}>, unread struct<{SEGMENTS}>"
+    read = materialize(map_batches(segments, partial(_digest_whole, template), either))
+    done, unread = (read.where(F.isnotnull(name)).select(f"{name}.*") for name in read.columns)
+    ordered = unread.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return done.union(map_batches(ordered, partial(_digest, template), DIGESTS))
+
+
+def _into_blocks(turns: DataFrame, order: list[Column], block_rows: int) -> DataFrame:
+    """Add ``block``, the number of each run of ``block_rows``, or null if there is only one."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = materialize(sizes.where(F.col("count") > block_rows))
+    undivided = turns.withColumn("block", F.lit(None).cast("bigint"))
+    if long_ones.isEmpty():
+        return undivided
+    same_id = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    starts = running_totals(long_ones, [F.col("long_id")], {"others": F.col("count")})
+    # Equal rows can stand in any order, and their origin lets the sort spread a crowd of them.
+    members = lookup(turns, starts, same_id, "inner").withColumn("origin", F.spark_partition_id())
+    full_order = [F.col("conv_id"), *order, F.col("origin")]
+    ranked = running_totals(members, full_order, {"rows": F.lit(1)})
+    block = F.floor((F.col("rows_before") - F.col("others_before")) / block_rows)
+    divided = ranked.select(*turns.columns, block.alias("block"))
+    return lookup(undivided, long_ones, same_id, "left_anti").union(divided)
 
 
 class _Segment:
@@ -98,6 +125,7 @@ class _Segment:
         self._template, self._costs, self._trained_roles = template, costs, trained_roles
         self._is_trained = False
         self.conv_id, *self.number = key
+        self.is_whole = False
         self.turns = self.chars = self.markers = 0
         self.pieces: list[str] = []
         self.plain_texts: list[str] = []
@@ -166,6 +194,7 @@ def _segments(new_segment: partial, max_chars: int, batches: Batches) -> Iterato
                 yield segment
                 segment = new_segment((conv_id, block, segment.number[1] + 1))
             segment.add_turn(message["role"], message["parts"])
+        segment.is_whole = segment.number == [None, 0]
         yield segment
 
 
@@ -196,9 +225,19 @@ def _as_columns(segments: list[_Segment], tokenizer: Broadcast) -> Columns:
         "loss_spans": [row.loss_spans for row in segments],
         "attachments": [row.attachments for row in segments],
         "expanded_tokens": text_tokens[1:] - text_tokens[:-1] + other_tokens,
+        "is_whole": [row.is_whole for row in segments],
     }
 
 
+def _digest_whole(template: ChatTemplate, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        rows = batch.to_pylist()
+        digests = [
+            _read_back(template, row["conv_id"], [row]) if row["is_whole"] else None for row in rows
+        ]
+        yield {"digest": digests, "unread": [None if row["is_whole"] else row for row in rows]}
+
+
 def _digest(template: ChatTemplate, batches: Batches) -> Iterator[Columns]:
     conversations = groupby(_rows(batches), itemgetter("conv_id"))
     digests = (_read_back(template, *conversation) for conversation in conversations)
@@ -206,7 +245,7 @@ def _digest(template: ChatTemplate, batches: Batches) -> Iterator[Columns]:
         yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _read_back(template: ChatTemplate, conv_id: int | None, segments: Iterator[dict]) -> dict:
+def _read_back(template: ChatTemplate, conv_id: int | None, segments: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     counted = ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "expanded_tokens")
     counts = dict.fromkeys(counted, 0)
