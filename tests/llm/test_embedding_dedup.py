@@ -46,6 +46,16 @@ def test_the_bound_rules_out_far_pairs_and_keeps_a_close_one():
     assert (rows.tolist(), columns.tolist()) == ([7], [399])
 
 
+@pytest.mark.parametrize("dimensions", [2, 16, 17, 64, 1536])
+def test_rounding_never_rules_out_a_pair_at_the_threshold(dimensions):
+    orthonormal_pairs = np.linalg.qr(np.random.default_rng(6).normal(size=(300, dimensions, 2))).Q
+    ones, aside = orthonormal_pairs.transpose(2, 0, 1)
+    left = Vectors(ones, np.eye(dimensions))
+    right = Vectors(0.95 * ones + (1 - 0.95**2) ** 0.5 * aside, np.eye(dimensions))
+    for pair in np.arange(300).reshape(-1, 1):
+        assert survivors(left, pair, right, pair, 0.95)[0].tolist() == pair.tolist()
+
+
 def test_cells_are_small_and_miss_no_more_pairs_than_allowed():
     orthonormal_pairs = np.linalg.qr(np.random.default_rng(5).normal(size=(5000, 64, 2))).Q
     ones, aside = orthonormal_pairs.transpose(2, 0, 1)

@@ -16,18 +16,23 @@ _LEADING_DIMENSIONS = 16
 
 
 class Vectors:
-    """Finite, non-zero vectors, prepared for comparison in the orthonormal ``basis``."""
+    """Finite, non-zero vectors, prepared for comparison in the orthonormal ``basis``.
+
+    Each of the ``steps`` has some of the dimensions, then the suffix norm after and before them.
+    """
 
     def __init__(self, values: np.ndarray, basis: np.ndarray) -> None:
         self.exact = rescale(values)
         self.norms = np.linalg.norm(self.exact, axis=1)
-        self.rotated = (self.exact / self.norms[:, None] @ basis).astype(np.float32)
-        self.stops = [0, min(_LEADING_DIMENSIONS, len(basis))]
-        while self.stops[-1] < len(basis):
-            self.stops.append(min(2 * self.stops[-1], len(basis)))
-        self.suffix_norms = {
-            stop: np.linalg.norm(self.rotated[:, stop:], axis=1) for stop in self.stops[1:]
-        }
+        rotated = (self.exact / self.norms[:, None] @ basis).astype(np.float32)
+        stops = [0, min(_LEADING_DIMENSIONS, len(basis))]
+        while stops[-1] < len(basis):
+            stops.append(min(2 * stops[-1], len(basis)))
+        suffix_norms = {stop: np.linalg.norm(rotated[:, stop:], axis=1) for stop in stops}
+        self.steps = [
+            np.column_stack([rotated[:, start:stop], suffix_norms[stop], suffix_norms[start]])
+            for start, stop in pairwise(stops)
+        ]
 
     def tiles(self) -> list[np.ndarray]:
         return np.split(np.arange(len(self.exact)), range(_TILE_ROWS, len(self.exact), _TILE_ROWS))
@@ -63,18 +68,24 @@ def linked_pairs(
 def survivors(
     left: Vectors, rows: np.ndarray, right: Vectors, columns: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``rows`` and ``columns`` of a tile that the bound cannot rule out."""
+    """The ``rows`` and ``columns`` of a tile that the bound cannot rule out.
+
+    A pair's bound starts at 1. In a single matrix product, a step adds its dimensions and the
+    product of the suffix norms after them, and takes back that of the suffix norms before them.
+    """
     # The bound is worked out in single precision, so it gets room for the worst rounding.
-    needed = np.float32(threshold - 4 * (left.stops[-1] + 2) * np.finfo(np.float32).eps)
-    partial = np.zeros((len(rows), len(columns)), np.float32)
-    for start, stop in pairwise(left.stops):
-        partial += left.rotated[rows, start:stop] @ right.rotated[columns, start:stop].T
-        bound = np.outer(left.suffix_norms[stop][rows], right.suffix_norms[stop][columns])
-        bound += partial
-        possible = bound >= needed
-        live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns = rows[live_rows], columns[live_columns]
+    rounding = 4 * (left.exact.shape[1] + 4 * len(left.steps)) * np.finfo(np.float32).eps
+    least_change, so_far = np.float32(threshold - 1 - rounding), None
+    for ours, theirs in zip(left.steps, right.steps):
+        factors = theirs.take(columns, axis=0)
+        factors[:, -1] *= -1
+        change = ours.take(rows, axis=0) @ factors.T
+        if so_far is not None:
+            change += so_far
+        live_rows = change.max(axis=1) >= least_change
+        rows, change = rows[live_rows], change[live_rows]
+        live_columns = (change >= least_change).any(axis=0)
+        columns, so_far = columns[live_columns], change[:, live_columns]
         if not len(rows):
             break
-        partial = partial[live_rows][:, live_columns]
     return rows, columns
