@@ -20,6 +20,7 @@ from tillstone.llm import (
 )
 from tillstone.llm.documents import doc_id
 from tillstone.llm.spans import summarise_spans
+from tillstone.llm.tasks import spread_over_cores
 from tillstone.operators.joins import lookup
 from tillstone.sources.tables import table_path
 
@@ -28,9 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, for work that costs far more than reading it."""
+    return spread_over_cores(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows of 1024 tokens, and list the pieces with their checksums."""
-    return with_checksums(packing.pack(read_table(spark, data_dir, "documents"))).drop("ids")
+    return with_checksums(packing.pack(read_documents(spark, data_dir))).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens as it stands, and after masking personal data and secrets."""
     rules = (*personal_data.RULES, *secret_scan.RULES)
-    masked = token_counts.mask_matches(read_table(spark, data_dir, "documents"), rules)
+    masked = token_counts.mask_matches(read_documents(spark, data_dir), rules)
     return masked.select(
         "doc_id",
         F.col("tokens_before").alias("n_tokens"),
@@ -55,7 +61,7 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict that of every one."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     predicted = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -96,7 +102,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of up to two bits."""
-    groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_copy_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -105,7 +111,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that share an id, null included, share the verdict.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     matches = decontamination.find_matches(docs, read_table(spark, data_dir, "benchmark"))
     leaks = matches.groupBy(F.col("doc_id").alias("leaked_id")).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),

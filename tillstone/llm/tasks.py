@@ -10,17 +10,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillstone
-from tillstone.scratch import new_folder
+from tillstone.scratch import materialize, new_folder
 from tillstone.sources.filesystem import Files
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
 
 _SLICE_BYTES = 2 * 1024**2
+_LEAST_BUSY_SHARE = 0.25
 
 _supplied_applications: set[str] = set()
 _supplying = Lock()
@@ -44,6 +46,20 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """The rows of a stored ``table``, in a layout that keeps the cores busy.
+
+    Spark cannot split a Parquet row group, and some writers put a million rows into one. A table
+    whose scan would use under a quarter of the cores is stored again with a file for each core.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    enough = cores * _LEAST_BUSY_SHARE
+    if len(table.inputFiles()) >= enough:
+        return table
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return materialize(table.repartition(cores)) if 0 < busy < enough else table
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
