@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import decontamination, language_id, line_dedup, packing, simhash
-from tillstone.llm.jobs import read_table, with_checksums
+from tillstone.llm.jobs import read_documents, read_table, with_checksums
 from tillstone.scratch import run_in_turn
 
 
@@ -73,4 +73,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     They hold the token ids, which :func:`tillstone.llm.packing.assemble_windows` joins and pads.
     """
     steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
-    return run_in_turn(read_table(spark, sf_dir, "documents"), steps)
+    return run_in_turn(read_documents(spark, sf_dir), steps)
