@@ -91,5 +91,13 @@ def test_odd_vectors(spark):
     )
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_the_sign_of_zero_and_the_order_of_components(spark, precision):
+    rows = enumerate([[1.0, -0.0], [1.0, 0.0], [0.0, 1.0], [1.0]])
+    table = local_table(spark, rows, f"vec_id bigint, embedding array<{precision}>")
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert rows_of(near_duplicates(table)) == in_order(expected)
+
+
 def test_no_vectors(spark):
     assert near_duplicates(vectors(spark, [])).isEmpty()

@@ -32,6 +32,7 @@ from tillstone.runtime import shuffle_partitions, union_all
 from tillstone.scratch import materialize
 
 _FINDINGS = "number bigint, class_id bigint, links bigint, root bigint"
+_HASH = ["hash_high", "hash_low"]
 _BOX_AXES = 8
 _MIN_BLOCK_ROWS = 1024
 _ROUNDING = 1e-6
@@ -69,9 +70,14 @@ def near_duplicates(
 
     edges = findings.select(F.col("class_id").alias("a"), F.col("root").alias("b"))
     totals = findings.groupBy("number").agg(F.sum("links").alias("links"))
-    labelled = with_component_id(classes.join(totals, "number", "left"), edges)
+    # Rows find their class by a 128-bit hash, so no vector is shuffled from here on.
+    hashes = {name: F.xxhash64(F.lit(name), "embedding") for name in _HASH}
+    members, hashed_classes = (
+        table.withColumns(hashes).drop("embedding") for table in (rows.where(is_usable), classes)
+    )
+    labelled = with_component_id(hashed_classes.join(totals, "number", "left"), edges)
     n_links = F.zeroifnull("links") + F.col("copies") - 1
-    linked = lookup(rows.where(is_usable), labelled, "embedding").select(
+    linked = lookup(members, labelled, _HASH).select(
         "vec_id", n_links.alias("n_links"), "component_id"
     )
     alone = rows.where(~is_usable).select("vec_id", F.lit(0), "vec_id")
