@@ -45,22 +45,31 @@ class DeficitRoundRobin:
     def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The round in which each queue gives its token of that number, counted from 0."""
         needed = (tokens + 1) << _FRACTION_BITS
-        phases = (self._credits[:, queues] < needed).sum(axis=0) - 1
+        phases = np.zeros_like(needed)
+        for queue in np.unique(queues):
+            own = queues == queue
+            phases[own] = np.searchsorted(self._credits[:, queue], needed[own]) - 1
         lacking = needed - self._credits[phases, queues]
         return self._first_rounds[phases] + _divide_up(lacking, self._quanta[phases, queues]) - 1
 
-    def given_before(self, queues: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
+    def given_before(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """How many tokens each queue has given before that round."""
-        phases = np.searchsorted(self._first_rounds, rounds, "right") - 1
-        earned = (rounds - self._first_rounds[phases]) * self._quanta[phases, queues]
-        credit = self._credits[phases, queues] + earned
-        return np.minimum(credit >> _FRACTION_BITS, self._sizes[queues])
+        return self._given(queues, *self._locate(rounds))
 
     def position_of_turn(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """How many tokens all queues together have given before each queue's turn in that round."""
-        return sum(
-            self.given_before(other, rounds + (other < queues)) for other in range(len(self._sizes))
-        )
+        phases, turns = self._locate(rounds)
+        everyone = range(len(self._sizes))
+        return sum(self._given(other, phases, turns + (other < queues)) for other in everyone)
+
+    def _locate(self, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each round's phase, and how many turns a queue has had in that phase before it."""
+        phases = np.searchsorted(self._first_rounds, rounds, "right") - 1
+        return phases, rounds - self._first_rounds[phases]
+
+    def _given(self, queues: np.ndarray | int, phases: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        credit = self._credits[phases, queues] + turns * self._quanta[phases, queues]
+        return np.minimum(credit >> _FRACTION_BITS, self._sizes[queues])
 
 
 def _divide_up(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
