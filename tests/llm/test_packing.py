@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -79,12 +80,36 @@ def test_a_share_below_one_token_is_carried_over_windows(spark):
     assert stream == (["web"] * 15 + ["rare"]) * 20
 
 
+def test_hundreds_of_sources_each_get_their_share_of_every_window(spark):
+    rows = [(n, " a" * 19, f"s{n}") for n in range(200)] + [(200, " a" * 999, None)]
+    stream = source_stream(pack(sourced(spark, rows), 500).collect(), 500)
+    target = {None: 100} | {f"s{n}": 2 for n in range(200)}
+    assert [Counter(stream[start : start + 500]) for start in range(0, 5000, 500)] == [target] * 10
+
+
+def test_sources_too_small_for_every_window_hold_their_joint_share(spark):
+    rows = [(n, "a", f"s{n}") for n in range(50)] + [(50, " a" * 299, "web")]
+    stream = source_stream(pack(sourced(spark, rows), 8).collect(), 8)
+    assert [source == "web" for source in stream] == ([True] * 6 + [False] * 2) * 50
+    assert Counter(stream) == {"web": 300} | {f"s{n}": 2 for n in range(50)}
+
+
+def test_memory_does_not_multiply_with_the_queues_that_run_dry():
+    order = DeficitRoundRobin(np.arange(1, 257) * 10**6, [1] * 256, 128)
+    tokens = np.arange(100_000)
+    tracemalloc.start()
+    rounds = order.round_of(np.zeros_like(tokens), tokens)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(rounds, 2 * tokens + 1) and peak < 20 * tokens.nbytes
+
+
 def test_partitioning_changes_nothing(spark):
     docs = sourced(spark, [(n, "word " * (n % 13), f"s{n % 5 and n % 3}") for n in range(120)])
-    whole = rows_of(pack(docs.coalesce(1), 16, max_queues=2))
+    whole = rows_of(pack(docs.coalesce(1), 16, min_quantum=5))
     many = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, many):
-        assert rows_of(pack(docs.repartition(3), 16, max_queues=2)) == whole
+        assert rows_of(pack(docs.repartition(3), 16, min_quantum=5)) == whole
 
 
 def test_odd_rows_come_back_whole_from_the_windows(spark, tokenizer):

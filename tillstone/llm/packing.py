@@ -12,6 +12,7 @@ sequential run would. A large source is spread over all buckets like any other.
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from math import ceil
 
 import numpy as np
 from pyspark import Broadcast
@@ -49,7 +50,7 @@ def pack(
     weights: Mapping[str | None, float] | None = None,
     *,
     end_id: int = 0,
-    max_queues: int = 64,
+    min_quantum: int = 1,
     seed: int = 0,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
@@ -61,15 +62,18 @@ def pack(
 
     ``weights`` gives the sources' target proportions. When a source runs dry the others take over
     its share, and sources without a weight come last. By default the targets are the corpus's own
-    proportions, the only ones that can hold to the end; the ``max_queues`` largest sources then
-    have a queue each, and all others share one.
+    proportions, the only ones that can hold to the end. Every source that is then owed
+    ``min_quantum`` tokens of a window has its own queue. Those too small to appear in each window
+    take turns by document, and every window holds their joint share.
 
     A null or empty text is ``end_id`` alone, and a long one spans as many windows as it needs.
     Null is a source like any other. Every row is packed, also a repeated one or one without an id.
     Other columns are ignored, and an empty table gives no pieces.
     """
-    if window < 1 or any(not 0 <= weight < np.inf for weight in (weights or {}).values()):
-        raise ValueError("The window must be positive, and weights finite and not negative")
+    if window < 1 or min_quantum < 1:
+        raise ValueError("A window and a quantum have at least one token")
+    if any(not 0 <= weight < np.inf for weight in (weights or {}).values()):
+        raise ValueError("Weights must be finite and not negative")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     encoded = _encode(docs, tokenizer, end_id, seed)
     tallies = materialize(encoded.groupBy("bucket", "source").agg(F.sum("tokens").alias("tokens")))
@@ -77,7 +81,7 @@ def pack(
     if weights:
         sources = sorted(weights, key=lambda source: (-weights[source], source or ""))
     else:
-        sources = _largest_sources(tallies, max_queues)
+        sources = _sources_with_share(tallies, min_quantum / window)
     queue = _queue_of(sources).alias("queue")
     by_queue = tallies.groupBy("bucket", queue).agg(F.sum("tokens").alias("tokens"))
     totals = dict(tallies.groupBy(queue).agg(F.sum("tokens")).collect())
@@ -141,15 +145,19 @@ def _encode(docs: DataFrame, tokenizer: Broadcast, end_id: int, seed: int) -> Da
     return encoded.withColumn("bucket", F.shiftright("place", 64 - bits))
 
 
-def _largest_sources(tallies: DataFrame, how_many: int) -> list[str | None]:
+def _sources_with_share(tallies: DataFrame, share: float) -> list[str | None]:
+    """The sources with ``share`` of all tokens, largest first. There are ``1 / share`` at most."""
+    least = share * (tallies.agg(F.sum("tokens")).first()[0] or 0)
     totals = tallies.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return [row.source for row in totals.orderBy(F.desc("tokens"), "source").take(how_many)]
+    largest = totals.orderBy(F.desc("tokens"), "source").take(ceil(1 / share))
+    return [row.source for row in largest if row.tokens >= least]
 
 
 def _queue_of(sources: list[str | None]) -> Column:
     """A listed source's place in the list, and the place after the last for all others."""
-    listed = [F.when(F.col("source").eqNullSafe(name), n) for n, name in enumerate(sources)]
-    return F.coalesce(*listed, F.lit(len(sources)))
+    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    of_null = [*sources, None].index(None)
+    return F.when(F.isnull("source"), of_null).when(place > 0, place - 1).otherwise(len(sources))
 
 
 def _cut_documents(order: DeficitRoundRobin, window: int, batches: Batches) -> Iterator[Columns]:
