@@ -1,11 +1,12 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, numbered, stored_rows, with_clashing_columns
-from tillstone.llm import jobs
+from tillstone.llm import decontamination, jobs
 from tillstone.llm.decontamination import best_occurrence, drop_contaminated, find_matches, words_of
 from tillstone.runtime import local_table
 
@@ -38,9 +39,10 @@ def test_case_punctuation_and_spacing_do_not_count():
     assert words_of("«STRASSE»,\n it\u2019s\xa0漢字!") == words_of("straße it s 漢 字")
 
 
-def test_matches_equal_brute_force_in_several_blocks(spark):
+@pytest.mark.parametrize("stock_phrase, block_bytes", [("", 400), ("vwxyz", 4000)])
+def test_matches_equal_brute_force(spark, stock_phrase, block_bytes):
     draw = random.Random(8)
-    items = [draw.choices("abcdef", k=draw.randint(5, 30)) for _ in range(20)]
+    items = [[*stock_phrase, *draw.choices("abcdef", k=draw.randint(5, 30))] for _ in range(20)]
     texts = []
     for _ in range(150):
         leak = list(draw.choice(items))
@@ -59,7 +61,15 @@ def test_matches_equal_brute_force_in_several_blocks(spark):
     docs = numbered(spark, map(" ".join, texts))
     questions = benchmark(spark, enumerate(map(" ".join, items)))
     assert len(expected) > 50
-    assert rows_of(find_matches(docs, questions, block_bytes=400)) == in_order(expected)
+    assert rows_of(find_matches(docs, questions, block_bytes=block_bytes)) == in_order(expected)
+
+
+def test_a_phrase_that_all_items_share_makes_none_of_them_a_candidate():
+    stock_phrase = "which of the following is true of"
+    items = [(n, stock_phrase + "".join(f" w{n}x{k}" for k in range(20))) for n in range(100)]
+    index = decontamination._PieceIndex(items, error_rate=0.2, min_words=5)
+    assert not index._hits(words_of(f"They asked {stock_phrase} rivers"))
+    assert list(index._hits(words_of(items[7][1]))) == [7]
 
 
 def test_odd_rows(spark):

@@ -3,7 +3,8 @@
 An item that occurs with at most ``k`` edits keeps one of any ``k + 1`` pieces intact. So each item
 is split into that many pieces, documents are searched for exact pieces, and only the stretch around
 a hit is verified, with the bit-parallel edit distance of Myers (1999). No occurrence within the
-budget is missed.
+budget is missed. Any split will do, so it avoids starting a piece with a phrase that many items
+share, such as "which of the following", which would have all of them verified wherever it occurs.
 
 Edits are counted in words, without regard to case, punctuation and spacing. The items go to the
 documents, so texts are not shuffled.
@@ -11,7 +12,7 @@ documents, so texts are not shuffled.
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import compress, count, islice, pairwise
@@ -32,6 +33,7 @@ _MATCH_COLUMNS = ("doc_id", "item_id", "distance", "item_words", "end_word")
 MATCHES = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
 
 _ANCHOR_WORDS = 3
+_STOCK_PHRASE_USES = 16
 _ITEM_OVERHEAD_BYTES = 16
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Spaces, punctuation and signs in Latin-1, General Punctuation, CJK and its full-width forms.
@@ -145,9 +147,9 @@ class _PieceIndex:
         self._items = [words for words in self._ids_of if len(words) >= min_words]
         self._budgets = [int(round(len(words) * error_rate, 9)) for words in self._items]
         self._pieces = defaultdict(list)
-        for number, (words, budget) in enumerate(zip(self._items, self._budgets)):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in pairwise(cuts):
+        for number, starts in enumerate(_piece_starts(self._items, self._budgets)):
+            words = self._items[number]
+            for start, end in pairwise([*starts, len(words)]):
                 piece = words[start:end]
                 self._pieces[piece[:_ANCHOR_WORDS]].append((number, start, list(piece)))
         self._anchor_sizes = {len(anchor) for anchor in self._pieces}
@@ -174,14 +176,40 @@ class _PieceIndex:
         """For each item with an exact piece in ``words``, where the item would then begin."""
         origins = defaultdict(set)
         for size in self._anchor_sizes:
-            anchors = zip(*(islice(words, skip, None) for skip in range(size)))
-            for place in compress(count(), map(self._pieces.__contains__, anchors)):
+            for place in compress(count(), map(self._pieces.__contains__, _phrases(words, size))):
                 for number, start, piece in self._pieces[tuple(words[place : place + size])]:
                     if words[place : place + len(piece)] == piece:
                         origins[number].add(place - start)
         return origins
 
 
+def _phrases(words: Sequence[bytes], size: int = _ANCHOR_WORDS) -> Iterator[tuple]:
+    return zip(*(islice(words, skip, None) for skip in range(size)))
+
+
+def _piece_starts(items: list[tuple], budgets: list[int]) -> list[list[int]]:
+    """Where each item's pieces start: at even steps, or beside stock phrases if it has the room."""
+    starts = [_evenly(range(len(words)), budget + 1) for words, budget in zip(items, budgets)]
+    filed = defaultdict(list)
+    for number, words in enumerate(items):
+        for start in starts[number]:
+            filed[words[start : start + _ANCHOR_WORDS]].append(number)
+    crowded = set().union(*(crowd for crowd in filed.values() if len(crowd) >= _STOCK_PHRASE_USES))
+    uses = Counter(phrase for number in crowded for phrase in _phrases(items[number]))
+    for number in crowded:
+        free: list[int] = []
+        for place, phrase in enumerate(_phrases(items[number])):
+            if uses[phrase] < _STOCK_PHRASE_USES and (not free or place >= free[-1] + len(phrase)):
+                free.append(place)
+        if len(free) > budgets[number]:
+            starts[number] = _evenly(free, budgets[number] + 1)
+    return starts
+
+
+def _evenly(places: Sequence[int], how_many: int) -> list[int]:
+    return [places[len(places) * step // how_many] for step in range(how_many)]
+
+
 def _stretches(origins: set[int], size: int, budget: int) -> list[list[int]]:
     """The ranges of words in which an item may lie, with overlapping ones merged."""
     merged: list[list[int]] = []
