@@ -11,6 +11,7 @@ from tillstone.llm.token_counts import EDITS, apply_edits, count_tokens, mask_ma
 from tillstone.llm.token_tree import TokenTree
 
 FRAGMENTS = [" ", " ", " ", "  ", "\n", "\xa0", "a", "the", "ing", "'s", "é", "12", ".", "🙂", "<"]
+UNSPACED = [*"語言のカ。，\n,.a7'", "'s", "the", "\u3000", "<|endoftext|>"]
 
 
 def plain_count(tokenizer, text):
@@ -29,11 +30,12 @@ def test_sums_follow_overwritten_leaves():
     assert (tree.leaf_at(4), tree.leaf_at(99)) == ((2, 4, 13), (4, 16, 18))
 
 
-def test_counts_stay_exact_over_generations_of_random_edits(spark, tokenizer):
+@pytest.mark.parametrize("fragments", [FRAGMENTS, UNSPACED])
+def test_counts_stay_exact_over_generations_of_random_edits(spark, tokenizer, fragments):
     draw = random.Random(5)
 
     def some_text(size):
-        return "".join(draw.choices(FRAGMENTS, k=size))
+        return "".join(draw.choices(fragments, k=size))
 
     texts = [some_text(draw.randrange(400)) for _ in range(300)]
     state = {row.doc_id: row for row in count_tokens(numbered(spark, texts)).collect()}
@@ -64,6 +66,13 @@ def test_an_edit_in_a_long_text_encodes_only_its_surroundings(spark):
     assert row.chars_reencoded < 100
 
 
+@pytest.mark.parametrize("clause", ["今天天气很好。", "17,open,3.50\n"])
+def test_an_edit_stays_local_in_a_text_without_spaces(spark, tokenizer, clause):
+    (row,) = edited(spark, [(1, clause * 5000, [(20_001, 20_003, "語")])])
+    assert row.n_tokens == plain_count(tokenizer, row.text)
+    assert row.chars_reencoded < 200
+
+
 def test_odd_rows_and_edits(spark):
     twice = (4, "abcdef", [(1, 3, "X"), (1, 3, "X"), (2, 4, "Y")])
     rows = [

@@ -34,6 +34,12 @@ def test_cutting_into_words_changes_no_id(encoder, tokenizer, texts):
     assert_same_ids(encoder, tokenizer, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS[1:], *",。のカ"]), min_size=1, max_size=9).map("".join))
+def test_cutting_long_runs_into_clauses_changes_no_id(encoder, tokenizer, run):
+    assert_same_ids(encoder, tokenizer, [run * 300, f"a b{run * 300} c"])
+
+
 def test_ids_of_the_corpus_and_of_very_long_words(encoder, tokenizer, small_dir):
     texts = [row["text"] for row in stored_rows(small_dir, "documents")]
     texts += ["x " + "ab" * 100_000, "x y" + " " * 100_000 + "z"]

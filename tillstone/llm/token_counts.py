@@ -37,7 +37,7 @@ Editor = Callable[[pa.RecordBatch], Sequence[Iterable[Edit]]]
 
 _WORDS_PER_LEAF = 8
 _MAX_WORDS_PER_LEAF = 64
-# A boundary is a space and the character after it.
+# A boundary depends on at most the character before it and the two after it.
 _BOUNDARY_CHARS = 2
 _SLICE_BYTES = 4 * 1024**2
 
@@ -177,7 +177,7 @@ def _touched_regions(tree: TokenTree, edits: list[Edit]) -> list[_Region]:
         first, leaf_start, _ = tree.leaf_at(start - _BOUNDARY_CHARS)
         if not regions or first > regions[-1].last:
             regions.append(_Region(first, leaf_start))
-        regions[-1].last, _, regions[-1].end = tree.leaf_at(end - 1)
+        regions[-1].last, _, regions[-1].end = tree.leaf_at(end)
         regions[-1].edits.append((start, end, replacement))
     return regions
 

@@ -2,7 +2,8 @@
 
 A byte-level tokenizer first splits a text into pre-tokens and never merges across them. A space
 before a visible character always starts a pre-token, so a text can be cut there into *words*, each
-a few whole pre-tokens, whose ids add up to exactly those of the text.
+a few whole pre-tokens, whose ids add up to exactly those of the text. A long run without spaces, as
+in Chinese or in CSV, is also cut where a line feed or a stop follows a letter or digit.
 
 The ids are those that ``tokenizers`` gives for the JSON file. Ordinary words get them from
 ``tiktoken``, loaded with the same vocabulary, which merges three times as fast.
@@ -10,6 +11,7 @@ The ids are those that ``tokenizers`` gives for the JSON file. Ordinary words ge
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,6 +34,9 @@ _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# ASCII, kana and Han that every version of Unicode takes for letters or digits, and clause ends.
+_SURE_LETTER = "[0-9A-Za-z\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5]"
+_STOPS = "\n\r\t!\",./:;?\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f"
 _MAX_ORDINARY_BYTES = 256
 
 
@@ -82,6 +87,8 @@ class WordEncoder:
         # An added token is cut out first, which leaves a space before it to the text on its left.
         self._starts_word[[added.encode()[0] for added in self._added]] = False
         self._starts_word &= not any(" " in added for added in self._added)
+        stops = "".join(f"[{stop}]|" for stop in _STOPS if stop not in "".join(self._added))
+        self._clause_end = re.compile(rf"(?<={_SURE_LETTER})(?={stops}\Z)")
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
@@ -111,10 +118,19 @@ class WordEncoder:
         # What follows a text's last byte belongs to the next text.
         is_cut[edges - 1] = False
         is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._with_clause_ends(data, np.flatnonzero(is_cut))
         words = split_bytes(data, cuts).dictionary_encode()
         return np.searchsorted(cuts, edges), words.dictionary, words.indices.to_numpy()
 
+    def _with_clause_ends(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Add cuts inside the words that would otherwise be long."""
+        further = []
+        for word in np.flatnonzero(np.diff(cuts) > _MAX_ORDINARY_BYTES):
+            clauses = self._clause_end.split(str(data[cuts[word] : cuts[word + 1]], "utf-8"))
+            sizes = [len(clause.encode()) for clause in clauses if clause]
+            further.extend(cuts[word] + bounds_of(sizes)[1:-1])
+        return np.insert(cuts, np.searchsorted(cuts, further), further) if further else cuts
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and the start and length of each word's ids in it."""
         ordinary = self._is_ordinary(words)
