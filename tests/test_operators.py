@@ -16,7 +16,7 @@ from tillstone.operators import checks, star
 from tillstone.operators.components import connected_components
 from tillstone.operators.cooccurrence import cheapest_unopened, top_partners
 from tillstone.operators.joins import as_of_lookup
-from tillstone.operators.ordering import explode_range, running_totals
+from tillstone.operators.ordering import explode_range, running_totals, with_rank
 from tillstone.operators.versions import current_rows, flag_current
 from tillstone.quality.orders import mismatched_amounts
 from tillstone.runtime import local_table, session_settings
@@ -121,6 +121,15 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     assert_same_rows(rows_of(summed), [(*row, start, total) for row, start in zip(values, before)])
 
 
+@pytest.mark.parametrize("size", [0, 500])
+def test_ranks_run_on_from_range_to_range_and_through_ties(spark, size):
+    values = random.Random(4).choices([*[0] * 50, *range(-50, 50)], k=size)
+    rows = local_table(spark, zip(values), "value int")
+    with session_settings(spark, MANY_PARTITIONS):
+        ranked = with_rank(rows, [F.desc("value")], "rank").select("rank", "value")
+    assert_same_rows(rows_of(ranked), list(enumerate(sorted(values, reverse=True))))
+
+
 def test_a_range_longer_than_a_chunk_is_whole(spark):
     rows = local_table(spark, [(5, 5), (10, 9000)], "low int, high int")
     numbers = explode_range(rows, F.col("low"), F.col("high"), "n").toArrow()["n"].to_pylist()

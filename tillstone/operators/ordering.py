@@ -11,6 +11,8 @@ from tillstone.runtime import local_table, shuffle_partitions
 from tillstone.scratch import materialize
 
 _RANGE_CHUNK = 4096
+# Spark's increasing ids count a partition's rows in their lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 def running_totals(
@@ -35,6 +37,21 @@ def running_totals(
     return ranged.join(_range_offsets(ranged, amounts), "_range").withColumns(before).drop("_range")
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 0 along ``order``, in the column ``name``. Ties stand in any order.
+
+    Unlike :func:`running_totals` this shuffles the rows only once, which suits wide ones.
+    """
+    places = {
+        "_range": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id() % _IDS_PER_PARTITION,
+    }
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.withColumns(places))
+    placed = ranged.join(_range_offsets(ranged, {"_rows": F.lit(1)}), "_range")
+    return placed.select(*rows.columns, (F.col("_rows_before") + F.col("_place")).alias(name))
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, held in ``name``.
 
