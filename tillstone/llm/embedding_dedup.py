@@ -27,7 +27,7 @@ from tillstone.llm.cosine_tiles import Vectors, linked_pairs, rescale
 from tillstone.llm.groups import Forest, with_component_id
 from tillstone.llm.tasks import Batches, Columns, map_batches, map_groups
 from tillstone.operators.joins import forget_partitioning, lookup
-from tillstone.operators.ordering import running_totals
+from tillstone.operators.ordering import with_rank
 from tillstone.runtime import shuffle_partitions, union_all
 from tillstone.scratch import materialize
 
@@ -156,8 +156,8 @@ def _into_blocks(classes: DataFrame, space: Broadcast, reach: float, block_rows:
     projected = map_batches(classes, project, schema).withColumn("cell", F.explode("cell"))
     # Going through a grid in order makes a block narrow on as many axes as the data can fill.
     grid = [F.floor(F.get("axes", axis) / reach) for axis in range(_BOX_AXES)]
-    ranked = running_totals(projected, [F.col("cell"), *grid, F.col("number")], {"rows": F.lit(1)})
-    block = F.floor(F.col("rows_before") / block_rows).alias("block")
+    ranked = with_rank(projected, [F.col("cell"), *grid, F.col("number")], "rank")
+    block = F.floor(F.col("rank") / block_rows).alias("block")
     return ranked.select(*projected.columns, block)
 
 
