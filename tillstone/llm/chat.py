@@ -22,7 +22,7 @@ from tillstone.llm.chat_template import ChatTemplate
 from tillstone.llm.tasks import Batches, Columns, bounds_of, map_batches, text_slices
 from tillstone.llm.tokenizing import encoder_for, share_tokenizer
 from tillstone.operators.joins import lookup
-from tillstone.operators.ordering import running_totals
+from tillstone.operators.ordering import running_totals, with_rank
 from tillstone.scratch import materialize
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, parts {PARTS}"
@@ -109,9 +109,8 @@ def _into_blocks(turns: DataFrame, order: list[Column], block_rows: int) -> Data
     starts = running_totals(long_ones, [F.col("long_id")], {"others": F.col("count")})
     # Equal rows can stand in any order, and their origin lets the sort spread a crowd of them.
     members = lookup(turns, starts, same_id, "inner").withColumn("origin", F.spark_partition_id())
-    full_order = [F.col("conv_id"), *order, F.col("origin")]
-    ranked = running_totals(members, full_order, {"rows": F.lit(1)})
-    block = F.floor((F.col("rows_before") - F.col("others_before")) / block_rows)
+    ranked = with_rank(members, [F.col("conv_id"), *order, F.col("origin")], "rank")
+    block = F.floor((F.col("rank") - F.col("others_before")) / block_rows)
     divided = ranked.select(*turns.columns, block.alias("block"))
     return lookup(undivided, long_ones, same_id, "left_anti").union(divided)
 
