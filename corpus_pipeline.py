@@ -4,8 +4,12 @@ A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the fold
 tables. All but the last return the columns that they were given, extra ones included. Each result
 is written to the shared folder and read back, so a lost executor never repeats an earlier stage.
 Texts of any length are processed whole, and an empty table passes through every stage.
+
+To write the padded windows for a trainer: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tillstone.llm import decontamination, language_id, line_dedup, packing, simhash
 from tillstone.llm.jobs import read_documents, read_table, with_checksums
+from tillstone.runtime import build_session
 from tillstone.scratch import run_in_turn
+from tillstone.sources.filesystem import Files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +80,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     return run_in_turn(read_documents(spark, sf_dir), steps)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training windows.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the windows, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if Files(spark).exists(options.output):
+        parser.error(f"{options.output} exists already")
+    packing.assemble_windows(run(spark, options.data_dir)).write.parquet(options.output)
+    print(f"Wrote {spark.read.parquet(options.output).count()} windows to {options.output}")
+
+
+if __name__ == "__main__":
+    main()

@@ -81,3 +81,14 @@ def test_whole_run(spark, tmp_path, size):
     no_items.write.parquet(str(tmp_path / "benchmark.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in pieces.collect()} == set(range(size))
+
+
+def test_the_command_writes_full_windows_to_a_new_folder(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    output = str(tmp_path / "windows")
+    corpus_pipeline.main([small_dir, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([small_dir, output])
+    *full, last = spark.read.parquet(output).orderBy("sequence_id").collect()
+    assert {(row.n_tokens, len(row.ids)) for row in full} == {(1024, 4096)}
+    assert last.sequence_id == len(full)
