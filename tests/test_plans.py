@@ -136,3 +136,11 @@ def test_the_gate_shuffles_all_orders_once_and_current_ones_for_two_joins(spark,
 
 def test_buckets_follow_the_bytes_beyond_the_shuffle_partitions(spark):
     assert buckets_for(spark.range(2**33)) == 1024
+
+
+def test_buckets_of_a_cached_join_follow_its_inputs_and_not_their_product(spark):
+    joined = spark.range(10**5).join(spark.range(10**5), "id", "left").persist()
+    try:
+        assert buckets_for(joined.where("id > 0")) == buckets_for(spark.range(2 * 10**5))
+    finally:
+        joined.unpersist()
