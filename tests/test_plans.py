@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import executed_plans
-from tests.shop_data import B1, B2, order, raw_frame
+from tests.compare import assert_matches_sql, executed_plans
+from tests.shop_data import B1, B2, order, raw_frame, write_tables
 from tillstone.catalog import JOBS
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import TillstoneError
 from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS
-from tillstone.operators import star
+from tillstone.operators import joins, star
 from tillstone.operators.cleaning import to_silver
 from tillstone.operators.sales import sales
 from tillstone.runtime import buckets_for, concurrently, session_settings
@@ -23,6 +23,7 @@ from tillstone.scratch import materialize, run_in_turn, shared_folder
 from tillstone.sources.tables import read_bronze, read_raw
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
+from tillstone.sql import statement_for
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -144,3 +145,24 @@ def test_buckets_of_a_cached_join_follow_its_inputs_and_not_their_product(spark)
         assert buckets_for(joined.where("id > 0")) == buckets_for(spark.range(2 * 10**5))
     finally:
         joined.unpersist()
+
+
+def test_a_merged_fact_shuffles_its_first_orders_once_and_each_batch_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_orders=[order("O1", B1)], bronze_orders=[order("O1", B2)])
+    assert shuffles_of_orders(spark, JOBS["upsert_fact_orders"], data_dir) == 2
+
+
+def test_an_order_without_a_product_id_gets_no_product_key(spark):
+    dimensions = {feed: raw_frame(spark, feed, {feed.id: "known"}) for feed in DIMENSION_FEEDS}
+    orders = raw_frame(spark, ORDERS, order("O1", customer_id="known", product_id=None))
+    keyed = star.keyed_current_orders(orders, dimensions).first()
+    assert keyed.customer_key and keyed.product_key is None
+
+
+def test_unknown_ids_that_are_too_many_to_broadcast_give_the_same_fact(
+    spark, awkward_dir, monkeypatch
+):
+    job = JOBS["upsert_fact_orders"]
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", -1)
+    with session_settings(spark, WITHOUT_BROADCASTS):
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement_for(job))

@@ -11,7 +11,7 @@ from tillstone.functions.text import normalize_text
 from tillstone.operators import star
 from tillstone.operators.joins import forget_partitioning, lookup
 from tillstone.operators.versions import current_rows
-from tillstone.scratch import materialize
+from tillstone.scratch import materialize, short_lived
 from tillstone.sources.versioned import DELETED, Batches, VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ WITHDRAWAL_SCHEMA = (
 
 def current_fact(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataFrame:
     """A fact with one row per order. ``key_maps`` must hold each id once."""
-    return star.fact(star.staged(current_rows(orders, ORDERS), ORDERS), key_maps)
+    return star.keyed_current_orders(orders, key_maps).select(*star.FACT_COLUMNS)
 
 
 def merge_orders(
@@ -38,12 +38,13 @@ def merge_orders(
     keeps ``record`` among its merged batches, so that the caller need not repeat them.
     """
     stored = fact.rows_for(batch).select(ORDERS.id, F.col("batch_id").alias("stored_batch"))
-    changes = (
-        current_fact(batch, key_maps)
-        .join(stored, ORDERS.id, "left")
-        .where(F.isnull("stored_batch") | (F.col("batch_id") > F.col("stored_batch")))
-    )
-    fact.merge(changes.select(*star.FACT_COLUMNS), batches=record)
+    with short_lived(fact.spark):
+        changes = (
+            current_fact(batch, key_maps)
+            .join(forget_partitioning(stored), ORDERS.id, "left")
+            .where(F.isnull("stored_batch") | (F.col("batch_id") > F.col("stored_batch")))
+        )
+        fact.merge(changes.select(*star.FACT_COLUMNS), batches=record)
 
 
 def withdraw_batch(warehouse: Warehouse, current: VersionedTable, batch_id: str) -> DataFrame:

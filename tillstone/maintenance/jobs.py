@@ -19,7 +19,7 @@ from tillstone.maintenance import dimensions, erasure, facts, housekeeping
 from tillstone.maintenance.current_star import CurrentStar
 from tillstone.operators.batches import side_by_side
 from tillstone.operators.cleaning import clean, to_silver
-from tillstone.operators.star import key_map
+from tillstone.operators.star import COMPRESSION, key_map
 from tillstone.operators.versions import current_rows
 from tillstone.plans.modelling import build_dimension
 from tillstone.plans.refining import backfill, refine_feeds
@@ -195,4 +195,4 @@ def _all_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def _merged_table(spark: SparkSession, output_dir: str | None, feed: Feed) -> VersionedTable:
     root = f"{output_folder(spark, output_dir)}/merged/{feed.mart}"
-    return VersionedTable(spark, root, keys=[feed.id], bucketed=True)
+    return VersionedTable(spark, root, keys=[feed.id], bucketed=True, compression=COMPRESSION)

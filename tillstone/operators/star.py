@@ -14,10 +14,15 @@ from pyspark.sql import types as T
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.clock import time_literal
 from tillstone.functions.keys import surrogate_key
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import lookup, unmatched_ids
+from tillstone.operators.versions import current_in_buckets
+from tillstone.runtime import concurrently
 
 COPIES = "copies"
 
+# Hex keys are most of a stored fact. Zstandard halves them, which Spark's default codec cannot.
+COMPRESSION = "zstd"
+
 FACT_COLUMNS = [
     "order_key",
     "order_id",
@@ -80,6 +85,31 @@ def fact(staged_orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> Data
     return with_key(lookup_keys(staged_orders, dimensions), ORDERS).select(*FACT_COLUMNS)
 
 
+def spell_keys(orders: DataFrame) -> DataFrame:
+    """Add the order's key, and turn the other key columns from flags of a match into keys.
+
+    Keys do not compress, and outweigh the rest of a row. So they come after its last shuffle.
+    """
+    keys = {feed.key: F.when(F.col(feed.key), surrogate_key(feed.id)) for feed in DIMENSION_FEEDS}
+    return with_key(orders.withColumns(keys), ORDERS)
+
+
+def keyed_current_orders(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each order's current row, staged, with its ids and keys. A null or unknown id has no key.
+
+    The rows are shuffled once, into their buckets, unless very many ids are unknown.
+    """
+
+    def unknown(feed: Feed) -> DataFrame:
+        return unmatched_ids(orders, dimensions[feed], feed.id).withColumn(feed.key, F.lit(False))
+
+    current = staged(current_in_buckets(orders, ORDERS), ORDERS)
+    for feed, ids in concurrently(orders.sparkSession, unknown, DIMENSION_FEEDS).items():
+        matched = F.coalesce(feed.key, F.isnotnull(feed.id))
+        current = lookup(current, ids, feed.id).withColumn(feed.key, matched)
+    return spell_keys(current)
+
+
 def counted_marts(rows: Mapping[Feed, DataFrame], by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The three marts for checking and counting, without spelling out multiplied fact rows.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import Feed
 from tillstone.operators.cleaning import has_keys
-from tillstone.runtime import shuffle_partitions
+from tillstone.runtime import buckets_for, shuffle_partitions
 
 _SAMPLES_OF_A_CROWDED_ID = 50
 
@@ -38,6 +38,17 @@ def current_rows(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     return _winners(rows, feed, [feed.id], columns)
 
 
+def current_in_buckets(rows: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`current_rows`, chosen in the very shuffle that a table bucketed by id needs.
+
+    Only the rows of an id that would crowd its bucket compete beforehand.
+    """
+    if crowded := _crowded_ids(rows, feed.id):
+        is_crowded = F.col(feed.id).isin(*crowded)
+        rows = rows.where(~is_crowded).unionByName(current_rows(rows.where(is_crowded), feed))
+    return current_rows(rows.repartition(buckets_for(rows), feed.id), feed)
+
+
 def batch_versions(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     """Like :func:`current_rows`, but one row for every id in every batch that has it."""
     return _winners(rows, feed, [feed.id, "batch_id"], columns)

@@ -24,11 +24,14 @@ def create_external_table(
     )
 
 
-def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
+def write_bucketed(
+    rows: DataFrame, folder: str, key: str, buckets: int, compression: str | None = None
+) -> None:
     """Write a new folder with one file for each bucket of ``key``."""
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    options = {"compression": compression} if compression else {}
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=folder, **options)
 
 
 def read_bucketed(

@@ -75,6 +75,7 @@ class VersionedTable:
         compact_after: The number of merges after which :meth:`compact` runs, so that reading
             does not slow down without end.
         partition_by: Columns whose values get folders of their own in an unbucketed snapshot.
+        compression: The Parquet codec of new files, by default the session's.
     """
 
     def __init__(
@@ -85,6 +86,7 @@ class VersionedTable:
         bucketed: bool = False,
         compact_after: int = 24,
         partition_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> None:
         if bucketed and len(keys) != 1:
             raise ValueError("A bucketed table has exactly one key")
@@ -93,6 +95,7 @@ class VersionedTable:
         self.bucketed = bucketed
         self.compact_after = compact_after
         self.partition_by = partition_by
+        self.compression = compression
         self._files = Files(spark)
         self.root = self._files.qualified(root)
         self._opened: dict[_Version, DataFrame] = {}
@@ -189,7 +192,7 @@ class VersionedTable:
 
     def _write_changes(self, rows: DataFrame, number: int, kind: str, batches: Batches) -> None:
         version = _Version(number, kind, 0, uuid4().hex)
-        rows.write.parquet(self._folder(version))
+        rows.write.parquet(self._folder(version), compression=self.compression)
         self._finish(version, rows.schema, batches)
 
     def _write_snapshot(
@@ -198,9 +201,10 @@ class VersionedTable:
         buckets = buckets_for(rows) if self.bucketed else 0
         version = _Version(number, _SNAPSHOT, buckets, uuid4().hex)
         if buckets:
-            write_bucketed(rows, self._folder(version), self.keys[0], buckets)
+            write_bucketed(rows, self._folder(version), self.keys[0], buckets, self.compression)
         else:
-            rows.write.partitionBy(*self.partition_by).parquet(self._folder(version))
+            writer = rows.write.partitionBy(*self.partition_by)
+            writer.parquet(self._folder(version), compression=self.compression)
         stored = self._open_snapshot(version, rows.schema)
         if audit:
             audit(stored)
