@@ -14,10 +14,11 @@ from tests.shop_data import B1, B2, order, raw_frame, write_tables
 from tillstone.catalog import JOBS
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import TillstoneError
-from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS
+from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillstone.operators import joins, star
 from tillstone.operators.cleaning import to_silver
 from tillstone.operators.sales import sales
+from tillstone.reports.sales import cube
 from tillstone.runtime import buckets_for, concurrently, session_settings
 from tillstone.scratch import materialize, run_in_turn, shared_folder
 from tillstone.sources.tables import read_bronze, read_raw
@@ -166,3 +167,23 @@ def test_unknown_ids_that_are_too_many_to_broadcast_give_the_same_fact(
     monkeypatch.setattr(joins, "_BROADCAST_BYTES", -1)
     with session_settings(spark, WITHOUT_BROADCASTS):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement_for(job))
+
+
+def numbered_orders(spark, count, **columns):
+    """Orders with ids of their own. ``columns`` are SQL over their number ``id``, the rest null."""
+    values = {"order_id": "id", "customer_id": "id", "product_id": "id", **columns}
+    typed = [
+        F.expr(values.get(field.name, "null")).cast(field.dataType).alias(field.name)
+        for field in ORDERS.clean_schema
+    ]
+    return spark.range(count).select(*typed)
+
+
+def test_the_cube_rolls_up_twice_the_orders_in_twice_the_tasks(spark):
+    def tasks(orders):
+        customers = raw_frame(spark, CUSTOMERS, {"customer_id": "1"}, {"customer_id": "2"})
+        with session_settings(spark, WITHOUT_BROADCASTS):
+            cells = cube(numbered_orders(spark, orders), customers, raw_frame(spark, PRODUCTS))
+            return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(cells))[1])
+
+    assert tasks(2**29) == 2 * tasks(2**28)

@@ -7,8 +7,10 @@ from tillstone.feeds import CUSTOMERS, ORDERS
 from tillstone.functions.clock import month_of
 from tillstone.functions.money import finite, ratio
 from tillstone.functions.sketches import distinct_sketch
+from tillstone.operators.joins import forget_partitioning
 from tillstone.operators.sales import is_sale, sales, totals, with_category
 from tillstone.operators.versions import current_rows
+from tillstone.runtime import buckets_for
 
 CUBE_DIMENSIONS = ("order_month", "category", "customer_city", "payment_method")
 GRAINS = ("day", "week", "month", "year")
@@ -82,6 +84,9 @@ def cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFr
     sums = [F.sum(name).alias(name) for name in ("order_count", "revenue")]
     own = ["order_month", "category", "payment_method"]
 
+    # Spark sizes tasks by the cells that they read, but they hold every roll-up of those cells.
+    partitions = buckets_for(orders, copies=2 ** len(own))
+
     # Distinct buyers do not add up over months, categories or payment methods, so those three are
     # rolled up customer by customer. A customer has one city, so that can be done on the totals.
     cells = (
@@ -89,8 +94,8 @@ def cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFr
         .withColumns({"order_month": month_of("order_date"), "rolled_up": F.lit(0)})
         .groupBy("customer_id", "rolled_up", *own)
         .agg(*totals())
-        .repartition("customer_id")
-        .join(cities, "customer_id", "left")
+        .repartition(partitions, "customer_id")
+        .join(forget_partitioning(cities), "customer_id", "left")
     )
     by_city = (
         _roll_up(cells, own)
