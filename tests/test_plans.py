@@ -129,7 +129,7 @@ def shuffles_of_orders(spark, job, data_dir):
 
 
 def test_the_current_star_shuffles_orders_for_versions_two_joins_and_buckets(spark, small_dir):
-    assert shuffles_of_orders(spark, JOBS["current_star_build"], small_dir) == 4
+    assert shuffles_of_orders(spark, JOBS["current_star_build"], small_dir) == 3
 
 
 def test_the_gate_shuffles_all_orders_once_and_current_ones_for_two_joins(spark, small_dir):
@@ -187,3 +187,14 @@ def test_the_cube_rolls_up_twice_the_orders_in_twice_the_tasks(spark):
             return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(cells))[1])
 
     assert tasks(2**29) == 2 * tasks(2**28)
+
+
+def plans_without_broadcasts(spark, name, data_dir):
+    with session_settings(spark, {**WITHOUT_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        return executed_plans(spark, lambda: JOBS[name](spark, data_dir))
+
+
+def test_the_current_star_derives_keys_after_the_last_shuffle_of_orders(spark, awkward_dir):
+    plans = plans_without_broadcasts(spark, "current_star_build", awkward_dir)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: .*shipping_city.*", plans)
+    assert shuffled and not any("order_key" in columns for columns in shuffled)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillstone.operators.checks import UNIQUE, mart_checks, require_passing
 from tillstone.operators.joins import lookup
 from tillstone.operators.versions import current_rows, current_with_history
 from tillstone.runtime import concurrently, union_all
-from tillstone.scratch import materialize
+from tillstone.scratch import materialize, short_lived
 from tillstone.sources.versioned import VersionedTable
 
 _NATURAL_IDS = (CUSTOMERS.id, PRODUCTS.id)
@@ -35,31 +36,27 @@ class CurrentStar:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        table = partial(VersionedTable, spark, compression=star.COMPRESSION)
         self.tables = {
-            feed: VersionedTable(spark, f"{root}/{feed.mart}", [feed.id], bucketed=feed is ORDERS)
-            for feed in FEEDS
+            feed: table(f"{root}/{feed.mart}", [feed.id], bucketed=feed is ORDERS) for feed in FEEDS
         }
-        self.flat = VersionedTable(spark, f"{root}/flat_orders")
-        self.late_keys = VersionedTable(spark, f"{root}/late_keys", keys=[ORDERS.id, "column_name"])
+        self.flat = table(f"{root}/flat_orders")
+        self.late_keys = table(f"{root}/late_keys", keys=[ORDERS.id, "column_name"])
 
     def build(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
         """Rebuild all three tables. Each is published only if it passes its uniqueness checks."""
         dimensions = self._build_dimensions(raw, run_time)
-        orders = star.with_key(_newest(raw, ORDERS), ORDERS)
-        self._publish_fact(star.lookup_keys(orders, dimensions))
+        with short_lived(self.spark):
+            self._publish_fact(star.keyed_current_orders(raw[ORDERS], dimensions))
 
     def build_and_export(self, raw: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
-        """Like :meth:`build` and then :meth:`export`, but orders meet each dimension only once.
-
-        The fact is cut from the stored export, which counts only once the fact has passed.
-        """
-        dimensions = self._build_dimensions(raw, run_time)
-        flat = _with_details(star.with_key(_newest(raw, ORDERS), ORDERS), dimensions)
-        return self.flat.replace(flat, audit=self._publish_fact).drop(*_NATURAL_IDS)
+        """:meth:`build` and then :meth:`export`, which is reached only once the fact has passed."""
+        self.build(raw, run_time)
+        return self.export()
 
     def export(self) -> DataFrame:
         """Store each order with its customer's and product's details, for dashboards."""
-        orders = self.tables[ORDERS].read().drop(*(feed.key for feed in DIMENSION_FEEDS))
+        orders = self.tables[ORDERS].read().drop(*(feed.key for feed in FEEDS))
         flat = _with_details(orders, {feed: self.tables[feed].read() for feed in DIMENSION_FEEDS})
         return self.flat.replace(flat).drop(*_NATURAL_IDS)
 
@@ -143,7 +140,8 @@ def _newest(raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
 
 def _with_details(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
     for feed, names in _DETAILS.items():
-        details = dimensions[feed].select(feed.id, feed.key, *names).withColumnsRenamed(names)
+        matched = F.lit(True).alias(feed.key)
+        details = dimensions[feed].select(feed.id, matched, *names).withColumnsRenamed(names)
         orders = lookup(orders, details, feed.id)
     added = [name for names in _DETAILS.values() for name in names.values()]
-    return orders.select(*star.FACT_COLUMNS, *added, *_NATURAL_IDS)
+    return star.spell_keys(orders).select(*star.FACT_COLUMNS, *added, *_NATURAL_IDS)
