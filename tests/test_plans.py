@@ -14,7 +14,7 @@ from tests.shop_data import B1, B2, order, raw_frame, write_tables
 from tillstone.catalog import JOBS
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import TillstoneError
-from tillstone.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
+from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, FEEDS, ORDERS, PRODUCTS
 from tillstone.operators import joins, star
 from tillstone.operators.cleaning import to_silver
 from tillstone.operators.sales import sales
@@ -198,3 +198,14 @@ def test_the_current_star_derives_keys_after_the_last_shuffle_of_orders(spark, a
     plans = plans_without_broadcasts(spark, "current_star_build", awkward_dir)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: .*shipping_city.*", plans)
     assert shuffled and not any("order_key" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("feeds", [DIMENSION_FEEDS, DIMENSION_FEEDS[::-1]])
+def test_no_task_of_the_fact_gets_all_orders_of_a_crowded_id(spark, feeds):
+    half_the_same = {feed.id: "if(id % 2 = 0, 0, id)" for feed in feeds}
+    orders = numbered_orders(spark, 20000, **half_the_same)
+    unaided = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**WITHOUT_BROADCASTS, **unaided}):
+        fact = star.fact(orders, {feed: materialize(star.key_map(orders, feed)) for feed in feeds})
+        sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20000 and max(sizes) < 3000

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS, Feed
 from tillstone.functions.clock import time_literal
 from tillstone.functions.keys import surrogate_key
-from tillstone.operators.joins import lookup, unmatched_ids
+from tillstone.operators.joins import crowded_ids, lookup, spread_lookup, unmatched_ids
 from tillstone.operators.versions import current_in_buckets
 from tillstone.runtime import concurrently
 
@@ -37,6 +37,8 @@ FACT_SCHEMA = T.StructType(
     [T.StructField(name, _ORDER_TYPES.get(name, T.StringType())) for name in FACT_COLUMNS]
 )
 
+Crowds = Mapping[Feed, Mapping[str, int]]
+
 
 def staging_rules(feed: Feed, columns: Sequence[str]) -> tuple[list[str], str]:
     """A feed's staging model as a SQL select list and filter, for DataFrames and views alike."""
@@ -73,16 +75,26 @@ def dimension(staged_rows: DataFrame, feed: Feed, run_time: datetime) -> DataFra
     return stamp_audit(with_key(staged_rows.select(*feed.columns), feed), run_time)
 
 
-def lookup_keys(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
+def crowds(orders: DataFrame) -> Crowds:
+    """The customers and products with so many of the orders that a join should spread them."""
+    spark = orders.sparkSession
+    return concurrently(spark, lambda feed: crowded_ids(orders, feed.id), DIMENSION_FEEDS)
+
+
+def lookup_keys(
+    orders: DataFrame, dimensions: Mapping[Feed, DataFrame], crowded: Crowds | None = None
+) -> DataFrame:
     """Add each dimension's surrogate key to the orders. An unknown id gives a null key."""
     for feed, table in dimensions.items():
-        orders = lookup(orders, table.select(feed.id, feed.key), feed.id)
+        keys = table.select(feed.id, feed.key)
+        orders = spread_lookup(orders, keys, feed.id, crowded[feed] if crowded else {})
     return orders
 
 
 def fact(staged_orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
     """The order fact, with the dimensions' keys in place of customer and product ids."""
-    return with_key(lookup_keys(staged_orders, dimensions), ORDERS).select(*FACT_COLUMNS)
+    keyed = lookup_keys(staged_orders, dimensions, crowds(staged_orders))
+    return with_key(keyed, ORDERS).select(*FACT_COLUMNS)
 
 
 def spell_keys(orders: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstone.feeds import Feed
 from tillstone.operators.cleaning import has_keys
-from tillstone.runtime import buckets_for, shuffle_partitions
-
-_SAMPLES_OF_A_CROWDED_ID = 50
+from tillstone.operators.joins import crowded_ids
+from tillstone.runtime import buckets_for
 
 
 def top_per_group(
@@ -43,7 +42,7 @@ def current_in_buckets(rows: DataFrame, feed: Feed) -> DataFrame:
 
     Only the rows of an id that would crowd its bucket compete beforehand.
     """
-    if crowded := _crowded_ids(rows, feed.id):
+    if crowded := crowded_ids(rows, feed.id):
         is_crowded = F.col(feed.id).isin(*crowded)
         rows = rows.where(~is_crowded).unionByName(current_rows(rows.where(is_crowded), feed))
     return current_rows(rows.repartition(buckets_for(rows), feed.id), feed)
@@ -87,22 +86,13 @@ def flag_current(rows: DataFrame, feed: Feed, flag: str) -> DataFrame:
         return F.coalesce(F.lag(F.lit(False)).over(window), F.col(flag))
 
     marked = rows.withColumns({flag: has_keys(feed), "_split": F.spark_partition_id()})
-    if crowded := _crowded_ids(rows, feed.id):
-        is_crowded = F.col(feed.id).isin(crowded).eqNullSafe(True)
+    if crowded := crowded_ids(rows, feed.id):
+        is_crowded = F.col(feed.id).isin(*crowded).eqNullSafe(True)
         thinned = marked.where(is_crowded).withColumn(flag, wins_among(F.col("_split")))
         marked = marked.where(~is_crowded).unionByName(thinned)
     return marked.withColumn(flag, wins_among(F.when(~F.col(flag), F.col("_split")))).drop("_split")
 
 
-def _crowded_ids(rows: DataFrame, column: str) -> list[str]:
-    """Ids that fill about half a partition or more, so at most two for each, judged by a sample."""
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, most * _SAMPLES_OF_A_CROWDED_ID / max(1, rows.count()))
-    sampled = rows.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
-    crowded = sampled.where(F.col("count") >= _SAMPLES_OF_A_CROWDED_ID).orderBy(F.desc("count"))
-    return [row[column] for row in crowded.take(most)]
-
-
 def _precedence(rows: DataFrame, feed: Feed) -> list[str]:
     present = set(rows.columns)
     return [name for name in ("batch_id", *feed.attributes, "processed_at") if name in present]
