@@ -209,3 +209,26 @@ def test_no_task_of_the_fact_gets_all_orders_of_a_crowded_id(spark, feeds):
         fact = star.fact(orders, {feed: materialize(star.key_map(orders, feed)) for feed in feeds})
         sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20000 and max(sizes) < 3000
+
+
+@pytest.fixture
+def guest_dir(tmp_path):
+    """A shop in which one customer, who is listed twice, places nearly all orders."""
+    orders = [order(f"O{n}", customer_id="guest", product_id=f"P{n % 2}") for n in range(400)]
+    return write_tables(
+        tmp_path,
+        raw_orders=[*orders, order("stray")],
+        raw_customers=[{"customer_id": "guest", "batch_id": B1}] * 2,
+        raw_products=[{"product_id": "P0", "batch_id": B1}] * 3,
+    )
+
+
+def assert_spreads_the_guest(spark, name, guest_dir):
+    plans = plans_without_broadcasts(spark, name, guest_dir)
+    assert re.search(r"hashpartitioning\(customer_id#\d+, _slice", plans)
+    assert_matches_sql(JOBS[name](spark, guest_dir), guest_dir, statement_for(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", ["fact_orders", "current_star_build", "quarantine_bad_orders"])
+def test_spreading_a_crowded_customer_changes_no_order_row(spark, guest_dir, name):
+    assert_spreads_the_guest(spark, name, guest_dir)

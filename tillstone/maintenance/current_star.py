@@ -11,7 +11,7 @@ from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, FEEDS, ORDERS, PRODUCTS,
 from tillstone.functions.keys import surrogate_key
 from tillstone.operators import star
 from tillstone.operators.checks import UNIQUE, mart_checks, require_passing
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import lookup, spread_lookup
 from tillstone.operators.versions import current_rows, current_with_history
 from tillstone.runtime import concurrently, union_all
 from tillstone.scratch import materialize, short_lived
@@ -139,9 +139,10 @@ def _newest(raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
 
 
 def _with_details(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
+    crowded = star.crowds(orders)
     for feed, names in _DETAILS.items():
         matched = F.lit(True).alias(feed.key)
         details = dimensions[feed].select(feed.id, matched, *names).withColumnsRenamed(names)
-        orders = lookup(orders, details, feed.id)
+        orders = spread_lookup(orders, details, feed.id, crowded[feed])
     added = [name for names in _DETAILS.values() for name in names.values()]
     return star.spell_keys(orders).select(*star.FACT_COLUMNS, *added, *_NATURAL_IDS)

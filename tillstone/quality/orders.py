@@ -88,7 +88,7 @@ def judge_orders(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataF
         .when(F.isnull("total_amount"), "missing_amount")
     )
     flagged = flag_current(orders, ORDERS, "is_current")
-    current = star.lookup_keys(flagged.where("is_current"), key_maps)
+    current = star.lookup_keys(flagged.where("is_current"), key_maps, star.crowds(orders))
     judged = union_all([current, flagged.where(~F.col("is_current"))], fill_missing=True)
     return judged.withColumn("reason", reason).drop("is_current")
 
