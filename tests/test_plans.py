@@ -232,3 +232,7 @@ def assert_spreads_the_guest(spark, name, guest_dir):
 @pytest.mark.parametrize("name", ["fact_orders", "current_star_build", "quarantine_bad_orders"])
 def test_spreading_a_crowded_customer_changes_no_order_row(spark, guest_dir, name):
     assert_spreads_the_guest(spark, name, guest_dir)
+
+
+def test_spreading_a_crowded_customer_changes_no_count_of_failures(spark, guest_dir):
+    assert_spreads_the_guest(spark, "quality_suite", guest_dir)
