@@ -236,3 +236,7 @@ def test_spreading_a_crowded_customer_changes_no_order_row(spark, guest_dir, nam
 
 def test_spreading_a_crowded_customer_changes_no_count_of_failures(spark, guest_dir):
     assert_spreads_the_guest(spark, "quality_suite", guest_dir)
+
+
+def test_building_and_repairing_the_fact_shuffles_its_orders_once(spark, guest_dir):
+    assert shuffles_of_orders(spark, JOBS["repair_late_keys"], guest_dir) == 1
