@@ -240,3 +240,27 @@ def test_spreading_a_crowded_customer_changes_no_count_of_failures(spark, guest_
 
 def test_building_and_repairing_the_fact_shuffles_its_orders_once(spark, guest_dir):
     assert shuffles_of_orders(spark, JOBS["repair_late_keys"], guest_dir) == 1
+
+
+@pytest.mark.parametrize("customer_id", ["id", "if(id % 10 = 0, 0, id)"])
+def test_tasks_of_the_fact_stay_small_when_orders_outgrow_the_shuffle_partitions(
+    spark, monkeypatch, customer_id
+):
+    # A range weighs eight bytes a row, so a partition is meant for 1,000 orders.
+    monkeypatch.setattr("tillstone.runtime._PARTITION_BYTES", 8000)
+    orders = numbered_orders(spark, 40000, customer_id=customer_id)
+    ids = numbered_orders(spark, 100)
+    unaided = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**WITHOUT_BROADCASTS, **unaided}):
+        fact = star.fact(orders, {feed: star.key_map(ids, feed) for feed in (PRODUCTS, CUSTOMERS)})
+        tasks = fact.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("customer_key"))
+        _, sizes, keyed = zip(*tasks.collect())
+    assert (sum(sizes), sum(keyed)) == (40000, orders.where("customer_id < 100").count())
+    assert max(sizes) < 3000
+
+
+def test_many_orders_are_not_shuffled_to_meet_a_small_dimension(spark):
+    keys = star.key_map(numbered_orders(spark, 100), CUSTOMERS)
+    keyed = joins.spread_lookup(numbered_orders(spark, 2**30), keys, "customer_id", {"0": 4})
+    above_table, broadcast, _ = plan_of(keyed).partition("BroadcastExchange")
+    assert broadcast and "Exchange" not in above_table

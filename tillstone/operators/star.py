@@ -87,7 +87,10 @@ def lookup_keys(
     """Add each dimension's surrogate key to the orders. An unknown id gives a null key."""
     for feed, table in dimensions.items():
         keys = table.select(feed.id, feed.key)
-        orders = spread_lookup(orders, keys, feed.id, crowded[feed] if crowded else {})
+        if crowded:
+            orders = spread_lookup(orders, keys, feed.id, crowded[feed])
+        else:
+            orders = lookup(orders, keys, feed.id)
     return orders
 
 
