@@ -264,3 +264,17 @@ def test_many_orders_are_not_shuffled_to_meet_a_small_dimension(spark):
     keyed = joins.spread_lookup(numbered_orders(spark, 2**30), keys, "customer_id", {"0": 4})
     above_table, broadcast, _ = plan_of(keyed).partition("BroadcastExchange")
     assert broadcast and "Exchange" not in above_table
+
+
+def test_a_repair_leaves_the_fact_in_place_when_partitions_outnumber_its_buckets(spark, tmp_path):
+    job = JOBS["repair_late_keys"]
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order("O1", customer_id="late"), order("O2", customer_id="never")],
+        bronze_customers=[{"customer_id": "late", "batch_id": B2}],
+    )
+    partitions = str(spark.sparkContext.defaultParallelism + 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert shuffles_of_orders(spark, job, data_dir) == 1
+        with session_settings(spark, WITHOUT_BROADCASTS):
+            assert_matches_sql(job(spark, data_dir), data_dir, statement_for(job))

@@ -122,7 +122,7 @@ class CurrentStar:
         found = F.map_from_entries(F.collect_list(F.struct("column_name", "repaired_key")))
         per_order = resolved.groupBy(ORDERS.id).agg(found.alias("found"))
         stored = self.tables[ORDERS].rows_for(resolved)
-        filled = stored.join(per_order, ORDERS.id).withColumns(
+        filled = lookup(stored, per_order, ORDERS.id, "inner").withColumns(
             {key: F.coalesce(key, F.try_element_at("found", F.lit(key))) for key in keys}
         )
         self.tables[ORDERS].merge(filled.select(*stored.columns))

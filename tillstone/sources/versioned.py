@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import TillstoneError
+from tillstone.operators.joins import forget_partitioning
 from tillstone.operators.versions import greatest_per_group
 from tillstone.runtime import buckets_for
 from tillstone.sources.external import read_bucketed, write_bucketed
@@ -130,7 +131,9 @@ class VersionedTable:
         """Like :meth:`read`, but only the rows whose keys occur in ``wanted``."""
         snapshot, changes = self._parts(before)
         keys = wanted.select(*self.keys).distinct()
-        stored = self._match(snapshot, keys, "left_semi")
+        # If the keys lay in more partitions than there are buckets, Spark would move the snapshot.
+        sought = forget_partitioning(keys) if self.bucketed else keys
+        stored = self._match(snapshot, sought, "left_semi")
         if changes is None:
             return stored
         changed = self._match(changes, keys, "left_semi")
