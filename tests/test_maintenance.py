@@ -1,8 +1,10 @@
 """Merges, repairs and withdrawals touch only what they must, and can be repeated."""
 
+import re
+
 import pytest
 
-from tests.compare import ask, assert_same_rows, fingerprint, rows_of
+from tests.compare import ask, assert_same_rows, executed_plans, fingerprint, rows_of
 from tests.shop_data import B1, B2, B3, order, raw_frame, write_tables
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import UnknownBatchError
@@ -10,10 +12,11 @@ from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS
 from tillstone.maintenance import dimensions, facts, jobs
 from tillstone.maintenance.current_star import CurrentStar
 from tillstone.operators.star import key_map
-from tillstone.operators.versions import current_rows
+from tillstone.operators.versions import current_in_buckets, current_rows
 from tillstone.quality.jobs import quarantine_bad_orders
 from tillstone.quality.orders import OrderGate
-from tillstone.sources.tables import read_all_raw
+from tillstone.runtime import session_settings
+from tillstone.sources.tables import read_all_raw, read_raw
 from tillstone.sources.versioned import VersionedTable
 from tillstone.sources.warehouse import Warehouse
 
@@ -75,6 +78,80 @@ def test_an_older_order_batch_never_replaces_a_newer_one(spark, tmp_path):
     assert rows_of(table.read().select("order_id", "batch_id")) == [("O1", B3), ("O2", B2)]
 
 
+@pytest.mark.parametrize("batches", [[B2], [B1, B2, B3]])
+def test_each_further_order_batch_costs_one_scan_and_none_of_the_fact(spark, tmp_path, batches):
+    landed = [order("O1", batch_id) for batch_id in batches]
+    data_dir = write_tables(tmp_path, raw_orders=[order("O1", B1)], bronze_orders=landed)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: jobs.upsert_fact_orders(spark, data_dir))
+
+    def scans(name):
+        return len(re.findall(rf"Location: .*{name}", plans))
+
+    assert scans("raw_orders") == 3
+    assert scans("bronze_orders") == 4 + len(batches)
+    assert scans("-snapshot-") == 1
+
+
+@pytest.mark.parametrize("crowded", [None, [], ["O1", "absent"]], ids=str)
+def test_naming_crowded_orders_changes_no_current_row(spark, awkward_dir, crowded):
+    orders = read_raw(spark, awkward_dir, ORDERS)
+    chosen = current_in_buckets(orders, ORDERS, crowded)
+    assert_same_rows(rows_of(chosen), rows_of(current_rows(orders, ORDERS)))
+
+
+@pytest.fixture
+def backlog_dir(tmp_path):
+    """Batches from before, with and after the stored one, with repeats and missing ids."""
+    return write_tables(
+        tmp_path,
+        raw_customers=[{"customer_id": "C1", "batch_id": B1}] * 2,
+        bronze_products=[{"product_id": "P1", "batch_id": B3}, {"batch_id": B3}],
+        raw_orders=[order(id_, B2, quantity=0) for id_ in ("late", "tied", "newer", None)],
+        bronze_orders=[
+            order("late", B1, quantity=1),
+            order("tied", B2, quantity=2),
+            order("tied", B3, customer_id=None),
+            order(None, B3),
+            *(order("newer", batch_id, quantity=3, product_id="P1") for batch_id in (B1, B3, B3)),
+            order("new", B1, quantity=9, product_id="P1"),
+            order("new", B2, quantity=4, customer_id="P1", product_id="C1"),
+        ],
+    )
+
+
+def assert_backlog_is_merged(fact):
+    keyed = [f"isnotnull({feed.key})" for feed in DIMENSION_FEEDS]
+    assert rows_of(fact.selectExpr("order_id", "batch_id", "quantity", *keyed)) == [
+        ("late", B2, 0, True, False),
+        ("new", B2, 4, False, False),
+        ("newer", B3, 3, True, True),
+        ("tied", B2, 0, True, False),
+    ]
+
+
+def test_a_backlog_replaces_stored_orders_only_from_greater_batches(spark, backlog_dir):
+    assert_backlog_is_merged(jobs.upsert_fact_orders(spark, backlog_dir))
+
+
+def test_a_backlog_that_stops_keeps_its_finished_batches_and_resumes(
+    spark, backlog_dir, tmp_path, monkeypatch
+):
+    def stop_at_second(table, changes, batches):
+        if B2 in batches:
+            raise InterruptedError
+        merge(table, changes, batches=batches)
+
+    output, merge = str(tmp_path / "output"), VersionedTable.merge
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "merge", stop_at_second)
+        jobs.upsert_fact_orders(spark, backlog_dir, output)
+    stopped = VersionedTable(spark, f"{output}/merged/{ORDERS.mart}", [ORDERS.id]).read()
+    batch_of = dict(rows_of(stopped.select("order_id", "batch_id")))
+    assert batch_of == {"late": B2, "new": B1, "newer": B2, "tied": B2}
+    assert_backlog_is_merged(jobs.upsert_fact_orders(spark, backlog_dir, output))
+
+
 def test_a_withdrawn_batch_leaves_no_trace_and_the_others_untouched(spark, tmp_path):
     kept = [order("restored", B1, status="Pending"), order("newer", B3)]
     bad = [order("restored", B2, status="Lost"), order("deleted", B2), order("newer", B2)]

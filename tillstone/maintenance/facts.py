@@ -1,6 +1,7 @@
 """Merging order batches into a stored fact, and taking a bad batch out again."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,34 @@ WITHDRAWAL_SCHEMA = (
 )
 
 
-def current_fact(orders: DataFrame, key_maps: Mapping[Feed, DataFrame]) -> DataFrame:
+class Backlog(NamedTuple):
+    """The odd ids of orders that wait to be merged, and the batches of their stored rivals."""
+
+    odd: star.OddIds
+    stored: DataFrame
+
+
+def current_fact(
+    orders: DataFrame, key_maps: Mapping[Feed, DataFrame], odd: star.OddIds | None = None
+) -> DataFrame:
     """A fact with one row per order. ``key_maps`` must hold each id once."""
-    return star.keyed_current_orders(orders, key_maps).select(*star.FACT_COLUMNS)
+    return star.keyed_current_orders(orders, key_maps, odd).select(*star.FACT_COLUMNS)
+
+
+def look_up_backlog(
+    fact: VersionedTable,
+    waiting: DataFrame,
+    key_maps: Mapping[Feed, DataFrame],
+    oldest_batch: str = "",
+) -> Backlog:
+    """Search the fact and the key maps once for ``waiting`` orders from ``oldest_batch`` on.
+
+    The answer serves all their batches if those are merged oldest first, since nothing that one of
+    them writes can hold off the next. Nor can a row stored from before ``oldest_batch``.
+    """
+    rivals = fact.rows_for(waiting).where(F.col("batch_id") >= oldest_batch)
+    stored = materialize(rivals.select(ORDERS.id, F.col("batch_id").alias("stored_batch")))
+    return Backlog(star.odd_ids(waiting, key_maps), stored)
 
 
 def merge_orders(
@@ -31,16 +57,18 @@ def merge_orders(
     batch: DataFrame,
     key_maps: Mapping[Feed, DataFrame],
     record: Batches | None = None,
+    backlog: Backlog | None = None,
 ) -> None:
     """Insert silver orders that are new, and replace those stored from an older batch.
 
-    Batches may be merged in any order and more than once, with the same result. The fact
-    keeps ``record`` among its merged batches, so that the caller need not repeat them.
+    Batches may be merged in any order and more than once, with the same result; only those that
+    share a ``backlog`` must come oldest first. The fact keeps ``record`` among its merged batches,
+    so that the caller need not repeat them.
     """
-    stored = fact.rows_for(batch).select(ORDERS.id, F.col("batch_id").alias("stored_batch"))
     with short_lived(fact.spark):
+        odd, stored = backlog or look_up_backlog(fact, batch, key_maps)
         changes = (
-            current_fact(batch, key_maps)
+            current_fact(batch, key_maps, odd)
             .join(forget_partitioning(stored), ORDERS.id, "left")
             .where(F.isnull("stored_batch") | (F.col("batch_id") > F.col("stored_batch")))
         )

@@ -24,7 +24,7 @@ from tillstone.operators.versions import current_rows
 from tillstone.plans.modelling import build_dimension
 from tillstone.plans.refining import backfill, refine_feeds
 from tillstone.runtime import concurrently, local_table, union_all
-from tillstone.scratch import materialize, output_folder
+from tillstone.scratch import materialize, output_folder, short_lived
 from tillstone.sources.bronze import BronzeTables
 from tillstone.sources.layers import ParquetLayer
 from tillstone.sources.tables import read_all_raw, read_bronze, read_raw
@@ -97,9 +97,15 @@ def upsert_fact_orders(
     table = _merged_table(spark, output_dir, ORDERS)
     if not table.exists():
         table.replace(facts.current_fact(read_raw(spark, data_dir, ORDERS), key_maps()))
-    for batch_id, revision in _unmerged(bronze, ORDERS, table):
-        batch = to_silver(bronze.read(ORDERS, [batch_id]), ORDERS, run_time)
-        facts.merge_orders(table, batch, key_maps(), {batch_id: revision})
+    unmerged = dict(_unmerged(bronze, ORDERS, table))
+    if not unmerged:
+        return table.read()
+    with short_lived(spark):
+        waiting = to_silver(bronze.read(ORDERS, unmerged), ORDERS, run_time)
+        backlog = facts.look_up_backlog(table, waiting, key_maps(), min(unmerged))
+        for batch_id, revision in unmerged.items():
+            batch = to_silver(bronze.read(ORDERS, [batch_id]), ORDERS, run_time)
+            facts.merge_orders(table, batch, key_maps(), {batch_id: revision}, backlog)
     return table.read()
 
 

@@ -6,6 +6,7 @@ the uniqueness checks are there to show it. Pass current rows to get one row per
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ COPIES = "copies"
 # Hex keys are most of a stored fact. Zstandard halves them, which Spark's default codec cannot.
 COMPRESSION = "zstd"
 
+# An order with fewer rows takes little of a bucket, as buckets follow the size of the data.
+_CROWDED_ROWS = 2**14
+
 FACT_COLUMNS = [
     "order_key",
     "order_id",
@@ -40,6 +44,13 @@ FACT_SCHEMA = T.StructType(
 Crowds = Mapping[Feed, Mapping[str, int]]
 
 
+class OddIds(NamedTuple):
+    """The order ids that would crowd a bucket, and by column the ids that a dimension lacks."""
+
+    crowded: Mapping[str, int]
+    unknown: Mapping[str, DataFrame]
+
+
 def staging_rules(feed: Feed, columns: Sequence[str]) -> tuple[list[str], str]:
     """A feed's staging model as a SQL select list and filter, for DataFrames and views alike."""
     tidied = {name: f"trim({name})" for name in feed.trimmed_in_staging}
@@ -109,17 +120,24 @@ def spell_keys(orders: DataFrame) -> DataFrame:
     return with_key(orders.withColumns(keys), ORDERS)
 
 
-def keyed_current_orders(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each order's current row, staged, with its ids and keys. A null or unknown id has no key.
+def odd_ids(orders: DataFrame, dimensions: Mapping[Feed, DataFrame]) -> OddIds:
+    """What :func:`keyed_current_orders` must know beforehand, for these orders or any of them."""
+    tables = {feed.id: dimensions[feed] for feed in DIMENSION_FEEDS}
+    return OddIds(crowded_ids(orders, ORDERS.id, _CROWDED_ROWS), unmatched_ids(orders, tables))
 
-    The rows are shuffled once, into their buckets, unless very many ids are unknown.
-    """
 
-    def unknown(feed: Feed) -> DataFrame:
-        return unmatched_ids(orders, dimensions[feed], feed.id).withColumn(feed.key, F.lit(False))
+def keyed_current_orders(
+    orders: DataFrame, dimensions: Mapping[Feed, DataFrame], odd: OddIds | None = None
+) -> DataFrame:
+    """Each order's current row, staged, with its ids and keys. A null or unknown id has no key.
 
-    current = staged(current_in_buckets(orders, ORDERS), ORDERS)
-    for feed, ids in concurrently(orders.sparkSession, unknown, DIMENSION_FEEDS).items():
+    The rows are shuffled once, into their buckets, unless very many ids are unknown. Given the
+    :func:`odd_ids` of orders that include these, they are also read only once.
+    """
+    crowded, unknown = odd or odd_ids(orders, dimensions)
+    current = staged(current_in_buckets(orders, ORDERS, crowded), ORDERS)
+    for feed in DIMENSION_FEEDS:
+        ids = unknown[feed.id].withColumn(feed.key, F.lit(False))
         matched = F.coalesce(feed.key, F.isnotnull(feed.id))
         current = lookup(current, ids, feed.id).withColumn(feed.key, matched)
     return spell_keys(current)

@@ -4,7 +4,7 @@ Batches send an id again and again. The version that counts is the greatest by b
 the other columns in table order with nulls lowest, so the choice never depends on row order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,12 +37,17 @@ def current_rows(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     return _winners(rows, feed, [feed.id], columns)
 
 
-def current_in_buckets(rows: DataFrame, feed: Feed) -> DataFrame:
+def current_in_buckets(
+    rows: DataFrame, feed: Feed, crowded: Collection[str] | None = None
+) -> DataFrame:
     """:func:`current_rows`, chosen in the very shuffle that a table bucketed by id needs.
 
-    Only the rows of an id that would crowd its bucket compete beforehand.
+    Only the rows of an id that would crowd its bucket compete beforehand. A caller who knows those
+    ids names them in ``crowded``, which affects only speed.
     """
-    if crowded := crowded_ids(rows, feed.id):
+    if crowded is None:
+        crowded = crowded_ids(rows, feed.id)
+    if crowded:
         is_crowded = F.col(feed.id).isin(*crowded)
         rows = rows.where(~is_crowded).unionByName(current_rows(rows.where(is_crowded), feed))
     return current_rows(rows.repartition(buckets_for(rows), feed.id), feed)
