@@ -1,24 +1,27 @@
 """The shared operators, against brute-force versions and hand-worked cases."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, executed_plans, rows_of
 from tests.shop_data import B1, B2, NAN, order, raw_frame
 from tillstone.defaults import RUN_TIME
 from tillstone.errors import FailedChecksError
 from tillstone.feeds import CUSTOMERS, DIMENSION_FEEDS, ORDERS, PRODUCTS
-from tillstone.operators import checks, star
+from tillstone.operators import checks, star, tallies
 from tillstone.operators.components import connected_components
 from tillstone.operators.cooccurrence import cheapest_unopened, top_partners
 from tillstone.operators.joins import as_of_lookup
 from tillstone.operators.ordering import explode_range, running_totals, with_rank
 from tillstone.operators.versions import current_rows, flag_current
 from tillstone.quality.orders import mismatched_amounts
+from tillstone.reports.products import bought_together
 from tillstone.runtime import local_table, session_settings
 from tillstone.sources.tables import read_all_raw, read_raw
 
@@ -159,6 +162,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
         {"unopened": 0},
         {"unopened": 3, "chunk_size": 4},
         {"unopened": 12, "chunk_size": 7, "part_size": 40},
+        {"unopened": 31},
+        {"unopened": 32},
         {"unopened": 70, "chunk_size": 7},
     ],
     ids=str,
@@ -187,6 +192,42 @@ def test_top_partners_are_exact_however_the_work_is_cut_up(spark, tuning):
         assert_same_rows(rows_of(top_partners(contents, 5, 3, **tuning)), expected)
 
 
+def test_baskets_are_gathered_in_one_shuffle_and_sent_as_narrow_numbers(spark):
+    contents = spark.range(60_000).selectExpr("id DIV 3 AS basket", "id % 50 AS item")
+    # The items fit under this threshold, but the baskets do not.
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": "32k"}
+    with session_settings(spark, {**threshold, "spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: top_partners(contents, 5, 3, unopened=2).collect())
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*basket#.*)", plans)
+    # One shuffle drops the repeats, and one gathers the baskets.
+    assert sum("item#" in columns or "code#" in columns for columns in shuffled) == 2
+    assert re.search(r"cast\(code#\d+L as int\)", plans)
+
+
+def test_a_part_that_outgrows_its_size_is_cut_and_passes_on_every_partner():
+    def arrays(*others):
+        row = {"code": 0, "part": 0, "parts": 1, "bits": [0], "other_bits": [0] * len(others)}
+        return pa.RecordBatch.from_pylist([{**row, "others": others}])
+
+    def tallied(part_size):
+        found = tallies.tally_arrays(1, 2, part_size, [arrays(0, 1, 2), arrays(0, 2, 3)])
+        return [[(row["other"], row["in_opened"]) for row in part.to_pylist()] for part in found]
+
+    assert tallied(12) == [[(2, 2)]]
+    assert tallied(11) == [[(1, 1), (2, 1)], [(2, 1), (3, 1)]]
+
+
+def test_repeated_keyless_and_cancelled_orders_add_no_shared_buyer(spark):
+    def purchase(customer, product, **values):
+        return order(f"{customer}/{product}", customer_id=customer, product_id=product, **values)
+
+    bought = [purchase(c, p) for c in ("C1", "C2", "", None) for p in ("P1", "", None)]
+    others = [purchase("C3", "P1"), purchase("C3", "", status=" Cancelled")]
+    found = bought_together(raw_frame(spark, ORDERS, *bought, *bought, *others))
+    assert_same_rows(rows_of(found), [("", 1, "P1", 3, 1.0, 1.0), ("P1", 1, "", 3, 0.75, 1.0)])
+    assert bought_together(raw_frame(spark, ORDERS)).isEmpty()
+
+
 def test_baskets_stay_unopened_only_where_that_is_cheaper():
     sizes = [10_000] * 30 + [5] * 1000
     assert cheapest_unopened(sizes, 10_000, sum(size**2 for size in sizes), 5) in range(30, 64)

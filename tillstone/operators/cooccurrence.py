products_bought_together: gather baskets once, as smaller arrays

Symptom: The report wrote 416 MB of shuffle for 0.03 GB of orders.
Evidence: Purchases were shuffled twice to learn their basket's size (54 MB) and three more times to join chunks with themselves (62 MB). Sending baskets to their items as arrays of bigints took 172 MB.
Fix: Look up only the large baskets, pair chunks in the one shuffle that gathers them, and send sorted arrays of ints where the numbers fit. A tally that outgrows its planned size is cut again in its task. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1345 -> 1218 s, shuffle 6.34 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5822 -> 4642 s, shuffle 40.26 -> 29.93 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.27 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1270 -> 1113 s, shuffle 5.15 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators import tallies
 from tillstone.operators.joins import lookup
+from tillstone.operators.ordering import with_rank
 from tillstone.operators.versions import top_per_group
 from tillstone.runtime import local_table, shuffle_partitions
 from tillstone.scratch import materialize
@@ -61,11 +62,12 @@ def top_partners(
         unopened = cheapest_unopened([row.size for row in largest], *totals, count)
     numbered = [(row.basket, bit) for bit, row in enumerate(largest[:unopened])]
     bits = local_table(contents.sparkSession, numbered, f"basket {baskets.dtypes[0][1]}, bit int")
-    sized = lookup(contents, baskets.join(bits, "basket", "left"), "basket")
+    sized = _with_sizes(contents, baskets.join(bits, "basket", "left"), chunk_size)
     items = materialize(_coded_items(sized, min_shared, len(numbered), part_size))
 
-    counted = _send_to_items(sized.where(F.isnull("bit")), items, chunk_size).mapInArrow(
-        partial(tallies.tally_arrays, count, min_shared),
+    arrays = _send_to_items(sized.where(F.isnull("bit")), items, len(numbered), chunk_size)
+    counted = arrays.mapInArrow(
+        partial(tallies.tally_arrays, count, min_shared, part_size),
         "code bigint, other bigint, in_opened bigint, in_unopened bigint",
     )
     if len(numbered) >= min_shared:
@@ -101,6 +103,19 @@ def cheapest_unopened(sizes: list[int], items: int, all_squares: float | None, c
     return costs.index(min(costs))
 
 
+def _with_sizes(contents: DataFrame, baskets: DataFrame, chunk_size: int) -> DataFrame:
+    """Add each basket's ``bit`` and ``size``. Opened baskets of one chunk all get a typical size.
+
+    Sizes only divide the work. So just the few large baskets are looked up, and the contents stay
+    where they are for as long as Spark can broadcast those.
+    """
+    size = F.col("size")
+    is_large = F.isnotnull("bit") | (size > chunk_size)
+    typical = baskets.where(~is_large).agg(F.sum(size**2) / F.sum(size)).first()[0] or 1
+    large = materialize(baskets.where(is_large))
+    return lookup(contents, large, "basket").fillna({"size": ceil(typical)})
+
+
 def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: int) -> DataFrame:
     """The items that can have partners, with ``bits`` and a ``code`` that sorts as they do."""
     in_word = F.expr(f"shiftleft(1L, bit % {_WORD_BITS})")
@@ -109,7 +124,7 @@ def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: in
         for word in range(ceil(unopened / _WORD_BITS))
     ]
     to_tally = F.sum(F.when(F.isnull("bit"), F.col("size")).otherwise(0)) * (1 + len(words))
-    return (
+    frequent = (
         sized.groupBy("item")
         .agg(
             F.count("*").alias("baskets"),
@@ -118,9 +133,8 @@ def _coded_items(sized: DataFrame, min_shared: int, unopened: int, part_size: in
             F.ceil(to_tally / part_size).alias("parts"),
         )
         .where(F.col("baskets") >= min_shared)
-        .orderBy("item")
-        .withColumn("code", F.monotonically_increasing_id())
     )
+    return with_rank(frequent, [F.col("item")], "code")
 
 
 def _best_by_bits(items: DataFrame, count: int, min_shared: int, chunk_size: int) -> DataFrame:
@@ -172,26 +186,44 @@ def _match(
     return top_per_group(answers, ["code"], order, count, "rank").join(askers, "code")
 
 
-def _send_to_items(opened: DataFrame, items: DataFrame, chunk_size: int) -> DataFrame:
+def _send_to_items(
+    opened: DataFrame, items: DataFrame, unopened: int, chunk_size: int
+) -> DataFrame:
     """One row for each item and each chunk of its baskets, with the rows of a part together."""
     # Spark cannot foresee how much these rows grow, and would merge their partitions.
     partitions = shuffle_partitions(items.sparkSession)
-    chunks = (
-        lookup(opened, items, "item", "inner")
-        .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .withColumn("chunk", F.pmod(F.xxhash64("code"), "chunks"))
-        .repartition(partitions, "basket", "chunk")
-        .groupBy("basket", "chunk", "chunks")
-        .agg(F.collect_list(F.struct("code", "parts", "bits")).alias("members"))
-    )
-    contents = F.col("members.code").alias("others"), F.flatten("members.bits").alias("other_bits")
+    chunks, step = F.ceil(F.col("size") / chunk_size), F.col("step")
+    own_chunk = F.pmod(F.xxhash64("code"), chunks)
+
+    # Each chunk of a basket is sent to each. An item goes to the chunks some steps ahead of its
+    # own, and gets those some steps behind. A basket of one chunk has only step 0, which is both.
+    route = {
+        "to_chunk": F.pmod(own_chunk + F.greatest(step, F.lit(0)), chunks),
+        "chunk": F.pmod(own_chunk + F.least(step, F.lit(0)), chunks),
+    }
+    members = F.collect_list(F.when(step <= 0, F.struct("code", "parts", "bits")))
+
+    # The arrays are most of what moves. Their numbers take no more room than they need, and equal
+    # bits lie side by side, where they compress well.
+    bits = F.col("bits").cast(f"array<{_integer_type(2**unopened)}>").alias("bits")
+    code = F.col("code").cast(_integer_type(items.count())).alias("code")
+    sent = F.sort_array(F.collect_list(F.when(step >= 0, F.struct(bits, code))))
+    contents = F.col("sent.code").alias("others"), F.flatten("sent.bits").alias("other_bits")
     return (
-        chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .repartition(partitions, "basket", "chunk")
-        .join(chunks.select("basket", "chunk", *contents), ["basket", "chunk"])
-        .withColumn("part", F.xxhash64("basket", "chunk"))
+        lookup(opened, items, "item", "inner")
+        .withColumn("step", F.explode(F.sequence(1 - chunks, chunks - 1)))
+        .withColumns(route)
+        .repartition(partitions, "basket", *route)
+        .groupBy("basket", *route)
+        .agg(members.alias("members"), sent.alias("sent"))
+        .select(F.xxhash64("basket", "chunk").alias("part"), *contents, "members")
         .select("part", "others", "other_bits", F.inline("members"))
         .withColumn("part", F.pmod("part", "parts"))
         .repartition(partitions, "code", "part")
         .sortWithinPartitions("code", "part")
     )
+
+
+def _integer_type(limit: int) -> str:
+    """A type for the numbers from 0 to below ``limit``."""
+    return "int" if limit <= 2**31 else "bigint"

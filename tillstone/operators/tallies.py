@@ -17,21 +17,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 
-def tally_arrays(count: int, min_shared: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def tally_arrays(
+    count: int, min_shared: int, part_size: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     """For each item and part, count how many of its arrays hold each other item, and shared bits.
 
-    An item whose arrays all meet here passes on only its ``count`` best partners.
+    An item whose arrays are all tallied at once passes on only its ``count`` best partners.
     """
-    for (code, _, parts), stretches in groupby(_stretches(batches), key=itemgetter(0)):
+    for code, stretches, is_whole in _parts(batches, part_size):
         _, own_bits, codes, bits = zip(*stretches)
         seen = np.concatenate(codes)
         others, first, in_opened = np.unique(seen, return_index=True, return_counts=True)
         other_bits = np.concatenate(bits).reshape(len(seen), len(own_bits[0]))[first]
         in_unopened = _shared_bits(own_bits[0], other_bits)
         kept = np.flatnonzero(others != code)
-        if parts <= 1:
+        if is_whole:
             kept = kept[_best((in_opened + in_unopened)[kept], count, min_shared)]
-        columns = [np.full(len(kept), code), others[kept], in_opened[kept], in_unopened[kept]]
+        partners = others[kept].astype(np.int64)
+        columns = [np.full(len(kept), code), partners, in_opened[kept], in_unopened[kept]]
         yield pa.record_batch(columns, ["code", "other", "in_opened", "in_unopened"])
 
 
@@ -48,6 +51,23 @@ def match_bits(count: int, min_shared: int, batches: Batches) -> Iterator[pa.Rec
             yield pa.record_batch(list(np.hstack(found)), ["code", "other", "in_unopened"])
 
 
+def _parts(batches: Batches, part_size: int) -> Iterator[tuple[int, list[tuple], bool]]:
+    """Each part's item and stretches, and whether it is the item's only part.
+
+    Parts are planned from typical sizes, so one that outgrows ``part_size`` is cut again here.
+    """
+    for (code, _, parts), stretches in groupby(_stretches(batches), key=itemgetter(0)):
+        held, numbers, is_whole = [], 0, parts <= 1
+        for stretch in stretches:
+            *_, codes, bits = stretch
+            if held and numbers + len(codes) + len(bits) > part_size:
+                yield code, held, False
+                held, numbers, is_whole = [], 0, False
+            held.append(stretch)
+            numbers += len(codes) + len(bits)
+        yield code, held, is_whole
+
+
 def _stretches(batches: Batches) -> Iterator[tuple]:
     """Each run of rows of one item and part: its key, its own bits, and its arrays joined."""
     for batch in filter(len, batches):
