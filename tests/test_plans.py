@@ -189,6 +189,28 @@ def test_the_cube_rolls_up_twice_the_orders_in_twice_the_tasks(spark):
     assert tasks(2**29) == 2 * tasks(2**28)
 
 
+def cube_of(spark, data_dir, **tuning):
+    tables = (read_raw(spark, data_dir, feed) for feed in (ORDERS, CUSTOMERS, PRODUCTS))
+    return cube(*tables, **tuning)
+
+
+def test_the_cube_shuffles_sales_only_for_versions_products_and_customers(spark, awkward_dir):
+    with session_settings(spark, {**WITHOUT_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: cube_of(spark, awkward_dir).collect())
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: .*customer_id.*payment_method.*", plans)
+    assert len(shuffled) == 3
+    assert not any("revenue" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "guest_dir"])
+def test_a_customer_who_is_cut_into_slices_stays_one_buyer_in_the_cube(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    with session_settings(spark, WITHOUT_BROADCASTS):
+        cells = cube_of(spark, data_dir, crowd_size=1)
+        assert re.search(r"hashpartitioning\(customer_id#\d+, slice", plan_of(cells))
+        assert_matches_sql(cells, data_dir, statement_for(JOBS["sales_cube"]))
+
+
 def plans_without_broadcasts(spark, name, data_dir):
     with session_settings(spark, {**WITHOUT_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
         return executed_plans(spark, lambda: JOBS[name](spark, data_dir))

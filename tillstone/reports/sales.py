@@ -1,13 +1,15 @@
 """Sales over time and across the dimensions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.feeds import CUSTOMERS, ORDERS
 from tillstone.functions.clock import month_of
-from tillstone.functions.money import finite, ratio
+from tillstone.functions.money import finite, money_or_zero, ratio
 from tillstone.functions.sketches import distinct_sketch
-from tillstone.operators.joins import forget_partitioning
+from tillstone.operators.joins import crowded_ids, forget_partitioning
 from tillstone.operators.sales import is_sale, sales, totals, with_category
 from tillstone.operators.versions import current_rows
 from tillstone.runtime import buckets_for
@@ -19,6 +21,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
 
+# Slices come on top of a task's other sales, so they are kept much smaller than a crowd.
+_SLICES_OF_A_CROWD = 16
+
 
 def by_day(orders: DataFrame) -> DataFrame:
     """Each day's orders, buyers, units and revenue, with trailing-week and year-to-date revenue."""
@@ -74,35 +79,50 @@ def by_month_and_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def cube(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, crowd_size: int = 2**14
+) -> DataFrame:
     """Orders, exact buyers and revenue for all 16 subsets of :data:`CUBE_DIMENSIONS`.
 
     ``rolled_up`` has one bit for each dimension that is left out, the first being the highest.
+    A customer's sales meet in one task. From about ``crowd_size`` order rows on they are cut into
+    slices instead, which affects only speed.
     """
     cities = current_rows(customers, CUSTOMERS, "city").withColumnRenamed("city", "customer_city")
-    sold = sales(orders, "customer_id", "product_id", "order_date", "payment_method")
+    ids = ["order_id", "customer_id", "product_id"]
+    sold = sales(orders, *ids, "order_date", "payment_method", "total_amount")
     sums = [F.sum(name).alias(name) for name in ("order_count", "revenue")]
     own = ["order_month", "category", "payment_method"]
 
-    # Spark sizes tasks by the cells that they read, but they hold every roll-up of those cells.
-    partitions = buckets_for(orders, copies=2 ** len(own))
+    # Spark sizes tasks by the sales that they read, but they hold every roll-up of those sales.
+    # Half as much again leaves room to sort the sales themselves for the join.
+    partitions = buckets_for(orders, copies=2 ** len(own) * 3 // 2)
 
-    # Distinct buyers do not add up over months, categories or payment methods, so those three are
-    # rolled up customer by customer. A customer has one city, so that can be done on the totals.
-    cells = (
+    crowded = crowded_ids(orders, "customer_id", crowd_size)
+    slices = _slices(crowded)
+    buyer = ["customer_id", "slice"] if crowded else ["customer_id"]
+    own_slice = F.pmod(F.xxhash64("order_id"), slices).cast("int")
+    sold = sold.withColumns({"order_month": month_of("order_date"), "slice": own_slice})
+    cities = cities.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    # An exact amount takes three times the room of a double, so it is made after the shuffles.
+    located = (
         with_category(sold, products)
-        .withColumns({"order_month": month_of("order_date"), "rolled_up": F.lit(0)})
-        .groupBy("customer_id", "rolled_up", *own)
-        .agg(*totals())
-        .repartition(partitions, "customer_id")
-        .join(forget_partitioning(cities), "customer_id", "left")
+        .repartition(partitions, *buyer)
+        .join(forget_partitioning(cities), buyer, "left")
+        .withColumns({"revenue": money_or_zero(F.col("total_amount")), "rolled_up": F.lit(0)})
     )
+
+    # Distinct buyers do not add up over months, categories or payment methods, so those three are
+    # rolled up customer by customer. A customer has one city, so that can be done on the totals.
+    # Until then a sliced customer has totals of their own, in which all slices count as one buyer.
     by_city = (
-        _roll_up(cells, own)
-        .groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("*").alias("buyers"))
+        _roll_up(located, own)
+        .groupBy(*buyer, "rolled_up", *CUBE_DIMENSIONS)
+        .agg(*totals())
+        .withColumn("sliced_buyer", F.when(slices > 1, F.col("customer_id")))
+        .groupBy("sliced_buyer", "rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums, F.when(F.isnull("sliced_buyer"), F.count("*")).otherwise(1).alias("buyers"))
     )
     return (
         _roll_up(by_city, ["customer_city"])
@@ -160,6 +180,15 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
+def _slices(crowded: Mapping[str, int]) -> Column:
+    """Into how many slices the sales of a row's customer are cut."""
+    if not crowded:
+        return F.lit(1)
+    customer = F.col("customer_id")
+    crowds = F.create_map(*(F.lit(part) for entry in crowded.items() for part in entry))
+    return F.when(customer.isin(*crowded), _SLICES_OF_A_CROWD * crowds[customer]).otherwise(1)
+
+
 def _roll_up(cells: DataFrame, dimensions: list[str]) -> DataFrame:
     """Repeat each cell for every subset of ``dimensions``, with those blanked out and marked.
 
